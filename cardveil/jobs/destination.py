@@ -66,10 +66,11 @@ class Destination:
 
         ``deliveries`` has each delivery's standing; ``new_parts`` are the complete parts staged in ``staging``.
         """
-        target = F.concat("data_path", F.substring_index("source", "/", -1)).alias("target")
+        # The digest keeps apart the parts of two deliveries whose names lead to one folder.
+        target = F.format_string("%spart-%05d-%s.parquet", "data_path", "part_no", F.md5("source")).alias("target")
         attempt = F.lit(self._journal.next_number()).cast("bigint").alias("attempt")
         free = deliveries.where(F.col("standing") == FREE)
-        planned = new_parts.select(*DELIVERY, "source", "rows").join(free, DELIVERY)
+        planned = new_parts.select(*DELIVERY, "part_no", "source", "rows").join(free, DELIVERY)
         self._journal.update(planned.select(*DELIVERY, "version", attempt, "marker_path", "source", target, "rows"))
 
         journaled = self._attempts_at(deliveries).join(deliveries.select(*DELIVERY, "standing"), DELIVERY)

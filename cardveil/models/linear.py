@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.sources.scratch import stage
+from cardveil.sources.scratch import dated_folder, stage
 
 
 def term(name: str, value: Column) -> Column:
@@ -30,14 +30,15 @@ def step_terms(name: Column, level: Column) -> Column:
 
 
 class TermModel(ABC):
-    """A fitted model. A subclass says which terms describe a row and what is to be learned from it."""
+    """A saved model. A subclass says which terms describe a row and what is to be learned from it."""
 
     model_class: type[Model]
     weights: int
     penalty: float
 
-    def __init__(self, model: Model):
-        self._model = model
+    def __init__(self, path: str):
+        self.path = path
+        self._model = self.model_class.load(path)
 
     @staticmethod
     @abstractmethod
@@ -58,22 +59,16 @@ class TermModel(ABC):
     def _output() -> Column: ...
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> Self:
-        """Learn from all rows that have a label."""
+    def fit(cls, rows: DataFrame, folder: str) -> Self:
+        """Learn from all rows that have a label, and save the model under a new ``path`` below a folder."""
         labelled = rows.select(cls.terms().alias("terms"), cls.label().cast("double").alias("label")).dropna()
         # Two examples without terms, labelled 0 and 1, keep the fit defined when labels are missing or all alike.
         prior = rows.sparkSession.range(2, numPartitions=1).select(F.array().cast("array<string>"), "id")
         examples = stage(labelled.union(prior), "examples")
-        return cls(cls._estimator(cls.penalty / examples.rows).fit(cls._hashed(examples.df)))
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        """Read a saved model."""
-        return cls(cls.model_class.load(path))
-
-    def save(self, path: str) -> None:
-        """Write the model to a path that does not exist yet."""
-        self._model.save(path)
+        path = dated_folder(rows.sparkSession, folder)
+        cls._estimator(cls.penalty / examples.rows).fit(cls._hashed(examples.df)).save(path)
+        # Scoring always uses the saved model: a freshly fitted one drags its session along into the tasks.
+        return cls(path)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's answer for each row as a column. It is never null."""

@@ -24,25 +24,28 @@ def classify_findings(
     """Learn from labelled findings which are true cards, save the model, and score the later findings."""
     tables = Warehouse(spark, data_dir, work_dir)
     earlier, later = _split(tables["finding_reviews"], "found_at", until)
-    model = FindingClassifier.fit(earlier)
-    model.save(tables.path("finding_model"))
+    model = FindingClassifier.fit(earlier, tables.path("models/findings"))
     return model.score(later, "card_score").select("review_id", "card_score", "is_card")
 
 
-def score_chargebacks(spark: SparkSession, data_dir: str, until: datetime = TRAINED_UNTIL) -> DataFrame:
+def score_chargebacks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = TRAINED_UNTIL
+) -> DataFrame:
     """Learn the chargeback risk from protected authorizations, and score the later ones."""
-    tables = Warehouse(spark, data_dir)
+    tables = Warehouse(spark, data_dir, work_dir)
     columns = ["auth_id", "file_name", "chargeback", *CATEGORIES]
     auths = latest_deliveries(protected_auths(tables["card_auths"], tables.tokenizer(), *columns))
     earlier, later = _split(stage(auths, "auths").df, "auth_time", until)
-    scored = ChargebackModel.fit(earlier).score(later, "risk_score")
+    scored = ChargebackModel.fit(earlier, tables.path("models/chargebacks")).score(later, "risk_score")
     return scored.select("auth_id", F.col("card_token").alias("token"), "risk_score", "chargeback")
 
 
-def predict_processing_time(spark: SparkSession, data_dir: str, until: datetime = TRAINED_UNTIL) -> DataFrame:
+def predict_processing_time(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, until: datetime = TRAINED_UNTIL
+) -> DataFrame:
     """Learn how long a file takes from its table and size, and predict the later runs."""
-    tables = Warehouse(spark, data_dir)
+    tables = Warehouse(spark, data_dir, work_dir)
     runs = stage(timed_runs(tables["queue_events"], tables["watch_events"]), "runs").df
     earlier, later = _split(runs, "started_at", until)
-    predicted = ProcessingTimeModel.fit(earlier).score(later, "predicted_seconds")
+    predicted = ProcessingTimeModel.fit(earlier, tables.path("models/times")).score(later, "predicted_seconds")
     return predicted.select("event_id", "file_name", "size_bytes", "work_seconds", "predicted_seconds")

@@ -65,4 +65,5 @@ def write_protected(df: DataFrame, path: str, expected_rows: int | None = None)
         lambda files, part: {"rows": files.footer(part["source"]).num_rows},
         "rows bigint",
     )
-    parts.replace_folders(listed.withColumns({name: F.lit("") for name in (*parts.DELIVERY, "folder")}), path, 1)
+    unnamed = listed.withColumns({name: F.lit("") for name in (*parts.DELIVERY, "folder")})
+    parts.replace_folders(parts.numbered(unnamed), path, deliveries=1)

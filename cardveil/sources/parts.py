@@ -42,10 +42,15 @@ def stage_record_parts(records: DataFrame, folder: str) -> DataFrame:
     return stage(written, "parts").df
 
 
+def numbered(parts: DataFrame) -> DataFrame:
+    """Add each part's ``part_no`` within its delivery, from 0."""
+    return parts.withColumn("part_no", F.row_number().over(Window.partitionBy(*DELIVERY).orderBy("source")) - 1)
+
+
 def complete_parts(parts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Join parts to their deliveries, leaving out a delivery whose staged rows differ from its ``rows_in``."""
-    rows_out = F.sum("rows").over(Window.partitionBy(*DELIVERY))
-    return parts.join(deliveries, DELIVERY).withColumn("rows_out", rows_out).where("rows_out = rows_in")
+    """Number the parts, leaving out every delivery whose staged rows differ from its ``rows_in``."""
+    counted = numbered(parts).withColumn("rows_in", F.sum("rows").over(Window.partitionBy(*DELIVERY)))
+    return counted.join(deliveries, [*DELIVERY, "rows_in"], "left_semi")
 
 
 def deliver(parts: DataFrame, root: str, replace: bool = False) -> Staged:
@@ -90,9 +95,8 @@ def replace_folders(parts: DataFrame, root: str, deliveries: int) -> None:
 
     Parts are numbered, so a new attempt rewrites the same names and touches no other file.
     """
-    number = F.row_number().over(Window.partitionBy(*DELIVERY).orderBy("source")) - 1
     targets = {
-        "target": F.concat("folder", F.format_string(transfer.PART_NAME, number)),
+        "target": F.concat("folder", F.format_string(transfer.PART_NAME, "part_no")),
         "marker_path": F.concat("folder", F.lit("_SUCCESS")),
     }
     written = deliver(parts.withColumns(targets), storage.qualify(parts.sparkSession, root), replace=True)

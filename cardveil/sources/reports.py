@@ -1,13 +1,11 @@
 """Append-only records of what the guards found. They locate card numbers but never repeat them."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions.values import utc_time
 from cardveil.sources import storage
-from cardveil.sources.scratch import OwnFolder
+from cardveil.sources.scratch import dated_folder
 from cardveil.sources.versioned import VersionedTable
 
 FINDING_COLUMNS = ["table_name", "file_name", "row_id", "column_name", "ordinal", "masked"]
@@ -40,6 +38,6 @@ class Reports:
 def write_json_lines(series: DataFrame, folder: str) -> DataFrame:
     """Write a series for monitoring tools as JSON lines, in a new folder below the given one, and read it back."""
     spark = series.sparkSession
-    path = OwnFolder(spark, folder, f"{datetime.now(UTC):%Y%m%dT%H%M%S}").path
+    path = dated_folder(spark, folder)
     series.write.json(path)
     return spark.read.schema(series.schema).json(storage.literal(path))

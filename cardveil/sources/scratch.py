@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -64,6 +65,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def dated_folder(spark: SparkSession, parent: str) -> str:
+    """The path of a new folder for a result that is kept. Such folders sort by the time they were made."""
+    return OwnFolder(spark, parent, f"{datetime.now(UTC):%Y%m%dT%H%M%S}").path
+
+
 def stage(df: DataFrame, label: str, **metrics: Column) -> Staged:
     """Compute a table once and read it back. Its rows and the given aggregates are measured on the way."""
     spark, observation = df.sparkSession, Observation()
