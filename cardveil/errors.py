@@ -17,5 +17,9 @@ class TokenServiceError(CardveilError):
     """The token service could not be reached, or did not answer every key exactly once."""
 
 
+class ConcurrentWriteError(CardveilError):
+    """Two jobs tried to change one stored table at the same time. The later one changed nothing."""
+
+
 class GuardError(CardveilError):
     """A table failed a guard, so nothing was written for it."""

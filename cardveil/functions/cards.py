@@ -62,6 +62,11 @@ def register_sql_functions(spark: SparkSession) -> None:
     )
 
 
+def is_long_enough(text: Column) -> Column:
+    """False for a text too short to hold a candidate, which spares most cells of a wide table the search."""
+    return F.octet_length(text) >= MIN_CARD_DIGITS
+
+
 def has_candidate(text: Column) -> Column:
     """Whether a text holds a candidate; null for null."""
     return text.rlike(_SEARCH)

@@ -2,15 +2,24 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Spark compiles a scan into one tight loop only while it is narrow.
+_COLUMNS_PER_SCAN = 24
+
+
+def quoted(name: str) -> str:
+    """A name as Spark must be given it to take dots, spaces and backticks literally."""
+    return "`" + name.replace("`", "``") + "`"
+
 
 def named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -25,11 +34,16 @@ def as_text(df: DataFrame, names: Iterable[str]) -> list[Column]:
 
 
 def cells_of(df: DataFrame, names: Sequence[str], *keep: str | Column) -> DataFrame:
-    """One row per non-null cell of the named columns: ``keep``, ``column_name`` and ``cell``."""
-    cells = F.array(*as_text(df, names)).cast("array<string>")
-    column_name = F.get(F.lit(list(names)).cast("array<string>"), "column_name")
-    exploded = df.select(*keep, F.posexplode(cells).alias("column_name", "cell"))
-    return exploded.where(F.col("cell").isNotNull()).withColumn("column_name", column_name)
+    """One row per non-null cell of the named columns: ``keep``, ``column_name`` and the ``cell`` as text.
+
+    A wide table is read as several narrow scans side by side, which costs a columnar source no extra reading.
+    """
+    if not names:
+        return df.select(*keep, F.lit("").alias("column_name"), F.lit("").alias("cell")).where("false")
+    strings = set(string_columns(df))
+    cells = [quoted(name) if name in strings else named(name).cast("string").alias(name) for name in names]
+    scans = (df.unpivot(list(keep), list(some), "column_name", "cell") for some in batched(cells, _COLUMNS_PER_SCAN))
+    return union_all(scans).where("cell is not null")
 
 
 def listed(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:

@@ -1,13 +1,16 @@
 """The published area: dated Parquet folders, each followed by an empty marker. Nothing there is overwritten."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardveil.functions.columns import union_all
-from cardveil.operators.routing import duplicate_deliveries
+from cardveil.operators.routing import with_listed_objects
+from cardveil.settings import cores
 from cardveil.sources import parts, storage, transfer
 from cardveil.sources.parts import DELIVERY
-from cardveil.sources.scratch import OwnFolder
+from cardveil.sources.scratch import OwnFolder, Staged, stage
 from cardveil.sources.versioned import MergedTable
 
 FREE, TAKEN, BEGUN, DONE = "free", "taken", "begun", "done"
@@ -39,47 +42,55 @@ class Destination:
         self._journal = MergedTable(spark, f"{self._state_folder}/journal", _JOURNAL, _latest_attempts)
         self._inventory = inventory
 
-    def with_standing(self, routed: DataFrame) -> DataFrame:
+    def with_standing(self, routed: DataFrame) -> Staged:
         """Add each routed delivery's ``standing``, which is null unless its route is ``protect``.
 
         It is *free* if neither data nor marker is there, *begun* or *done* if they are from an earlier attempt
         at the same ``version`` of the file, and otherwise *taken*. Without a version, marked means taken.
+        The journal is read only if something is there, which the metric ``present`` counts.
         """
-        found = self._with_presence(routed.where(F.col("route") == "protect"))
-        attempts = self._attempts_at(routed).select(*DELIVERY, F.col("version").alias("tried"), "attempt").distinct()
-        own = F.col("attempt").isNotNull() & F.col("version").eqNullSafe(F.col("tried"))
+        present = F.expr("has_data or marked")
+        found = stage(self._with_presence(routed), "deliveries", present=F.count_if(present))
+        standing = F.when(F.col("route") != "protect", None).when(~present & ~F.col("listed"), FREE)
+        if not found.metrics["present"]:
+            return replace(found, df=found.df.select(*routed.columns, standing.otherwise(TAKEN).alias("standing")))
+
+        attempts = self._attempts_at(found.df).select(*DELIVERY, F.col("version").alias("tried"), "attempt").distinct()
+        own = F.expr("attempt is not null and version <=> tried")
         standing = (
-            F.when(~(F.col("has_data") | F.col("marked") | F.col("listed")), FREE)
-            .when(own & F.col("marked") & F.col("version").isNotNull(), DONE)
-            .when(own & F.col("has_data") & ~F.col("marked"), BEGUN)
+            standing.when(own & F.expr("marked and version is not null"), DONE)
+            .when(own & F.expr("has_data and not marked"), BEGUN)
             .otherwise(TAKEN)
         )
-        standings = found.join(attempts, DELIVERY, "left").select(*DELIVERY, standing.alias("standing"))
-        return routed.join(standings, DELIVERY, "left")
+        judged = found.df.join(attempts, DELIVERY, "left").select(*routed.columns, standing.alias("standing"))
+        return replace(found, df=stage(judged, "standings").df)
 
     def new_staging_folder(self) -> OwnFolder:
         """A place for staged parts that outlives a stop."""
         return OwnFolder(self.spark, self._state_folder, "staging")
 
-    def publish(self, deliveries: DataFrame, new_parts: DataFrame, staging: OwnFolder) -> DataFrame:
-        """Publish newly staged parts and finish begun deliveries. Returns those now out, with their ``row_count``.
+    def publish(self, deliveries: Staged, new_parts: DataFrame, staging: OwnFolder) -> DataFrame:
+        """Publish newly staged parts and finish begun deliveries. Those now out are returned with a ``row_count``.
 
-        ``deliveries`` has each delivery's standing; ``new_parts`` are the complete parts staged in ``staging``.
+        ``deliveries`` comes from :meth:`with_standing`; ``new_parts`` are the complete parts staged in ``staging``.
         """
         # The digest keeps apart the parts of two deliveries whose names lead to one folder.
         target = F.format_string("%spart-%05d-%s.parquet", "data_path", "part_no", F.md5("source")).alias("target")
-        attempt = F.lit(self._journal.next_number()).cast("bigint").alias("attempt")
-        free = deliveries.where(F.col("standing") == FREE)
+        attempt = F.lit(self._journal.next_number()).cast("bigint")
+        free = deliveries.df.where(F.col("standing") == FREE)
         planned = new_parts.select(*DELIVERY, "part_no", "source", "rows").join(free, DELIVERY)
-        self._journal.update(planned.select(*DELIVERY, "version", attempt, "marker_path", "source", target, "rows"))
-
-        journaled = self._attempts_at(deliveries).join(deliveries.select(*DELIVERY, "standing"), DELIVERY)
-        wanted = journaled.where(F.col("source").startswith(staging.path) | (F.col("standing") == BEGUN))
-        delivered = parts.deliver(wanted, self.root)
-        if delivered.rows == wanted.select(DELIVERY).distinct().count():
+        entries = planned.select(*DELIVERY, "version", attempt.alias("attempt"), "marker_path", "source", target, "rows")
+        wanted = [self._journal.update(entries).df.where(F.col("attempt") == attempt)]
+
+        done = []
+        if deliveries.metrics["present"]:
+            wanted.append(self._attempts_at(deliveries.df.where(F.col("standing") == BEGUN)))
+            finished = self._attempts_at(deliveries.df.where(F.col("standing") == DONE))
+            done.append(finished.groupBy(DELIVERY).agg(F.sum("rows").alias("row_count")))
+        delivered = parts.publish_parts(union_all(wanted), self.root)
+        if delivered.metrics["marked"] == delivered.rows:
             staging.remove()
-        done = journaled.where(F.col("standing") == DONE).groupBy(DELIVERY).agg(F.sum("rows").alias("row_count"))
-        return union_all([delivered.df, done])
+        return union_all([delivered.df, *done])
 
     def _attempts_at(self, deliveries: DataFrame) -> DataFrame:
         return _latest_attempts(self._journal.read().join(deliveries.select(DELIVERY), DELIVERY, "left_semi"))
@@ -88,16 +99,18 @@ class Destination:
         root = self.root
 
         def look(files: transfer.Files, delivery: dict) -> dict:
-            has_data = files.has_content(f"{root}/{delivery['data_path']}")
-            return {"has_data": has_data, "marked": files.exists(f"{root}/{delivery['marker_path']}")}
+            has_place = delivery["route"] == "protect"
+            return {
+                "has_data": has_place and bool(files.names_below(f"{root}/{delivery['data_path']}")),
+                "marked": has_place and files.exists(f"{root}/{delivery['marker_path']}"),
+            }
 
-        found = routed.select(*DELIVERY, "version", "data_path", "marker_path")
-        if storage.exists(self.spark, root):
-            shared_out = found.repartition(self.spark.sparkContext.defaultParallelism, *DELIVERY)
-            found = transfer.for_each_file(shared_out, look, "has_data boolean, marked boolean")
-        else:
-            found = found.withColumns({"has_data": F.lit(False), "marked": F.lit(False)})
         if self._inventory is None:
-            return found.withColumn("listed", F.lit(False))
-        listed = duplicate_deliveries(routed, self._inventory).select(*DELIVERY, F.lit(True).alias("listed"))
-        return found.join(listed, DELIVERY, "left").fillna({"listed": False})
+            found = routed.withColumn("listed", F.lit(False))
+        else:
+            listed = F.expr("data_objects > 0 or has_marker").alias("listed")
+            found = with_listed_objects(routed, self._inventory).select(*routed.columns, listed)
+        if not storage.exists(self.spark, root):
+            return found.withColumns({"has_data": F.lit(False), "marked": F.lit(False)})
+        shared_out = found.repartition(cores(self.spark), *DELIVERY)
+        return transfer.for_each_file(shared_out, look, "has_data boolean, marked boolean")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardveil.errors import ConfigurationError
 from cardveil.functions import delimited, names
 from cardveil.functions.columns import union_all
 from cardveil.jobs import protect
@@ -14,10 +15,11 @@ from cardveil.jobs.publish import PUBLISHED, with_outcome
 from cardveil.operators import queue, records, routing
 from cardveil.operators.tokenize import Bundles
 from cardveil.operators.tokenizer import Resolution, Tokenizer
+from cardveil.sources import storage
 from cardveil.sources.landing import Landing
 from cardveil.sources.queue_log import DROPPED, FAILED, PENDING, PROCESSED, PROCESSING, QueueLog
 from cardveil.sources.reports import Reports
-from cardveil.sources.scratch import stage
+from cardveil.sources.scratch import Staged, stage
 
 MERGED = "merged"
 
@@ -45,6 +47,8 @@ class Intake:
 
     def __post_init__(self) -> None:
         protect.require_private_store(self.tokenizer, self.destination.root)
+        if self.archive and storage.is_inside(self.destination.spark, self.archive, self.destination.root):
+            raise ConfigurationError(f"the archive holds raw numbers and must lie outside {self.destination.root}")
 
     def ingest(self, landing: Landing) -> DataFrame:
         """Process every data file. Returns its ``outcome``, ``data_path``, ``row_count`` and ``keys_added``."""
@@ -54,7 +58,7 @@ class Intake:
 
     def work_off(self, landing: Landing, log: QueueLog) -> DataFrame:
         """Queue and process newly arrived files, logging each status. Adds the final ``status`` to the outcomes."""
-        log.record(routing.data_files(landing.files()), F.lit([PENDING, PROCESSING]))
+        log.record(routing.data_files(landing.files()).orderBy(_turn()), F.lit([PENDING, PROCESSING]))
         return self._process_logged(landing, log)
 
     def resume(self, landing: Landing, log: QueueLog) -> DataFrame:
@@ -70,7 +74,7 @@ class Intake:
             .when(recovery == "kept", F.lit([PROCESSING]))
             .when(recovery != "held", F.lit([PENDING, PROCESSING]))
         )
-        log.record(recovered, statuses)
+        log.record(recovered.orderBy(_turn()), statuses)
         waiting = landing.only(recovered.where(~recovery.isin("dropped", "held")))
         outcomes = self._process_logged(waiting, log)
         self.clear_finished(waiting, outcomes)
@@ -92,22 +96,22 @@ class Intake:
 
     def _process(self, landing: Landing) -> DataFrame:
         files = self._triage(landing)
-        taken_on = files.where((F.col("route") == "merge") | (F.col("standing") == FREE))
-        parsed = stage(records.parse_chunks(landing.only(taken_on), self.policies), "chunks").df
-        chunks = records.without_import(parsed)
+        taken_on = files.df.where((F.col("route") == "merge") | (F.col("standing") == FREE))
+        parsed = stage(records.parse_chunks(landing.only(taken_on), self.policies), "chunks", merges=_import_is_sound())
+        chunks = records.without_import(parsed.df)
         verdicts = protect.screen_files(chunks, self.reports)
 
         # A file that only leaks still gets its tokens, so that its corrected delivery finds them stored.
         tokenizable = verdicts.df.where(F.col("refusal").isNull() | (F.col("refusal") == "leak"))
         bundles = records.record_bundles(verdicts.rows_of(chunks, tokenizable), turn=F.min(_turn()))
-        imported = _imported_pairs(parsed)
+        imported = _imported_pairs(parsed.df) if parsed.metrics["merges"] else None
         resolution = self._grow_map(bundles, imported)
 
         accepted = verdicts.rows_of(chunks, verdicts.accepted)
         protected = records.tokenize_records(accepted, bundles, resolution)
         staging = self.destination.new_staging_folder()
         staged = protect.stage_files(accepted, protected, verdicts, staging.path)
-        outcomes = with_outcome(files, verdicts.df, self.destination.publish(files, staged, staging))
+        outcomes = with_outcome(files.df, verdicts.df, self.destination.publish(files, staged, staging))
 
         added = resolution.pairs.where("is_new").groupBy("file_name").agg(F.count(F.lit(1)).alias("keys_added"))
         outcomes = outcomes.replace("merge", "bad_import" if imported is None else MERGED, "outcome")
@@ -115,7 +119,7 @@ class Intake:
         self.reports.write_refusals(outcomes.withColumn("refusal", F.when(~succeeded(), F.col("outcome"))))
         return outcomes.select("file_name", "outcome", "data_path", "row_count", "keys_added")
 
-    def _triage(self, landing: Landing) -> DataFrame:
+    def _triage(self, landing: Landing) -> Staged:
         """Each data file's route and standing. Time and size tell one delivery of a name from the next."""
         routed = routing.route_files(routing.classify_arrivals(landing.manifest()), self.policies).withColumns(
             {
@@ -123,7 +127,7 @@ class Intake:
                 "version": F.concat_ws(" ", F.col("modified_at").cast("string"), F.col("size_bytes").cast("string")),
             }
         )
-        return stage(self.destination.with_standing(stage(routed, "routed").df), "files").df
+        return self.destination.with_standing(routed)
 
     def _grow_map(self, bundles: Bundles, imported: DataFrame | None) -> Resolution:
         """Give each key to the first file that brings it. An imported token counts only if the import is first."""
@@ -137,19 +141,15 @@ def _turn() -> Column:
     return F.struct("modified_at", "file_name")
 
 
-def _imported_pairs(parsed: DataFrame) -> DataFrame | None:
-    """The pairs that the import offers; None if there is none, or it lacks a column or a token."""
-    chunks = parsed.where(F.col("file_name") == names.IMPORT_FILE)
+def _import_is_sound() -> Column:
+    """Over all parsed chunks: whether the import has both columns and every token; null if there is no import."""
+    has_columns = F.array_contains("header", "card_key") & F.array_contains("header", "token")
+    has_tokens = F.forall("records", lambda fields: delimited.cell_named(fields, F.col("header"), "token").isNotNull())
+    return F.bool_and(F.when(F.col("file_name") == names.IMPORT_FILE, has_columns & has_tokens))
 
-    def cell(fields: Column, name: str) -> Column:
-        return delimited.cell_named(fields, F.col("header"), name)
 
-    has_columns = F.array_contains("header", "card_key") & F.array_contains("header", "token")
-    has_tokens = F.forall("records", lambda fields: cell(fields, "token").isNotNull())
-    if not chunks.agg(F.bool_and(has_columns & has_tokens)).first()[0]:
-        return None
-    fields = F.col("fields")
-    pairs = records.explode_records(chunks).select(
-        cell(fields, "card_key").alias("card_key"), _turn().alias("turn"), cell(fields, "token").alias("offered")
-    )
-    return pairs.where(F.col("card_key").isNotNull())
+def _imported_pairs(chunks: DataFrame) -> DataFrame:
+    """The pairs that the import offers, with its turn."""
+    key, token = (delimited.cell_named(F.col("fields"), F.col("header"), name) for name in ("card_key", "token"))
+    lines = records.explode_records(chunks.where(F.col("file_name") == names.IMPORT_FILE))
+    return lines.select(key.alias("card_key"), _turn().alias("turn"), token.alias("offered")).dropna(subset="card_key")

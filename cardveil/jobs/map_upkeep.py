@@ -1,55 +1,57 @@
 """Jobs that change the stored token map. None of them ever gives a stored key another token."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardveil.operators import minting, token_map
-from cardveil.operators.lookup import lookup_join
 from cardveil.operators.tokenizer import Tokenizer, read_token_map
 from cardveil.services import TokenService
 from cardveil.sources.reports import Reports
-from cardveil.sources.scratch import stage
 from cardveil.sources.token_store import DEFAULT_FILES, TokenStore
 
 _log = logging.getLogger(__name__)
 
 
-def merge_token_map(store: TokenStore, imports: DataFrame, reports: Reports, files: int = DEFAULT_FILES) -> int:
+class Merged(NamedTuple):
+    """The merged map as read back, with the ``delivery_id`` that added each key, and the refused deliveries' number."""
+
+    pairs: DataFrame
+    refused: int
+
+
+def merge_token_map(store: TokenStore, imports: DataFrame, reports: Reports, files: int = DEFAULT_FILES) -> Merged:
     """Merge deliveries of pairs into the map in the order of their ``delivery_id``, insert-only.
 
-    A delivery with a null token is reported and left out whole. Returns the number of those.
+    A delivery with a null token is reported and left out whole.
     """
     pairs = _checked_pairs(store)
-    refused = stage(token_map.refused_imports(imports), "refused")
-    accepted = imports.select("card_key", "token", "delivery_id")
+    accepted, refused = token_map.split_imports(imports)
     if refused.rows:
         _log.warning("%d imports hold null tokens and were refused", refused.rows)
         reports.write_refusals(_as_refusals(refused.df, "map_imports", "delivery_id", F.lit("null_token")))
-        accepted = lookup_join(accepted, refused.df, "delivery_id", refused.rows, "left_anti")
-    store.rewrite(token_map.extend_token_map(pairs, accepted), files)
-    return refused.rows
+        if accepted.isEmpty():
+            return Merged(token_map.extend_token_map(pairs, accepted), refused.rows)
+    return Merged(store.rewrite(token_map.extend_token_map(pairs, accepted), files).df, refused.rows)
 
 
 def compact_token_map(store: TokenStore, files: int = DEFAULT_FILES) -> DataFrame:
     """Rewrite the map as one row per key, and return it as read back, with what each key had before."""
-    store.rewrite(token_map.compact_pairs(_checked_pairs(store)), files)
-    return store.last_written()
+    return store.rewrite(token_map.compact_pairs(_checked_pairs(store)), files).df
 
 
 def grow_token_map(store: TokenStore, keys: DataFrame, service: TokenService) -> DataFrame:
     """Mint a token for every ``card_key`` that the map lacks, and return the appended pairs as read back."""
-    store.append(Tokenizer(store.pairs(), service).resolve(keys).new_pairs)
-    return store.last_written()
+    return store.append(Tokenizer(store.pairs(), service).resolve(keys).new_pairs).df
 
 
 def append_minted_pairs(store: TokenStore, requests: DataFrame, reports: Reports) -> DataFrame:
     """Append the unseen pairs of the service's complete replies and return them; report the other requests."""
     discarded = minting.mint_completeness(requests).where(F.col("verdict") != minting.COMPLETE)
     reports.write_refusals(_as_refusals(discarded, "mint_batches", "request_id", F.col("verdict")))
-    store.append(minting.recover_pairs(requests, store.pairs()))
-    return store.last_written()
+    return store.append(minting.recover_pairs(requests, store.pairs())).df
 
 
 def _checked_pairs(store: TokenStore) -> DataFrame:

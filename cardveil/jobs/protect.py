@@ -12,31 +12,47 @@ from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError, GuardError
 from cardveil.functions import names
-from cardveil.functions.columns import union_all
+from cardveil.functions.columns import total, union_all
 from cardveil.operators import guards, records
 from cardveil.operators.lookup import lookup_join
-from cardveil.operators.tokenize import TableTokenization, tokenize_table
+from cardveil.operators.tokenize import TableTokenization, protected_schema, tokenize_table
 from cardveil.operators.tokenizer import Tokenizer
+from cardveil.session import map_together
+from cardveil.settings import fits_broadcast
 from cardveil.sources import parts, storage
 from cardveil.sources.extracts import Extract, write_protected
 from cardveil.sources.landing import Landing
+from cardveil.sources.parts import DELIVERY
 from cardveil.sources.policies import Policy
 from cardveil.sources.reports import Reports
-from cardveil.sources.scratch import new_folder, stage
+from cardveil.sources.scratch import stage
+
+# Up to this many deliveries are chosen by a filter that names them, which lets the scan skip all others.
+_MAX_NAMED_DELIVERIES = 256
 
 
 class Verdicts:
     """The guards' verdict on each delivery, computed once."""
 
     def __init__(self, verdicts: DataFrame):
-        leaks = F.size("leaking_columns") > 0
-        staged = stage(verdicts, "verdicts", refused=F.count("refusal"), leaking=F.count_if(leaks))
+        passes, leaks = F.isnull("refusal"), F.size("leaking_columns") > 0
+        accepted_rows = F.when(passes, F.col("rows_in"))
+        staged = stage(
+            verdicts,
+            "verdicts",
+            refused=F.count("refusal"),
+            leaking=F.count_if(leaks),
+            accepted_rows=total(accepted_rows),
+            largest=F.max(accepted_rows),
+        )
         self.df = staged.df
-        self.accepted = staged.df.where(F.col("refusal").isNull())
+        self.accepted = staged.df.where(passes)
         self.leaking = staged.df.where(leaks)
-        self.count = staged.rows
-        self.refused_count = staged.metrics["refused"]
-        self.leaking_count = staged.metrics["leaking"]
+        self.count: int = staged.rows
+        self.refused_count: int = staged.metrics["refused"]
+        self.leaking_count: int = staged.metrics["leaking"]
+        self.accepted_rows: int = staged.metrics["accepted_rows"]
+        self.largest_accepted: int = staged.metrics["largest"] or 0
 
     def rows_of(self, rows: DataFrame, chosen: DataFrame) -> DataFrame:
         """The rows whose ``file_name`` is among some of these verdicts."""
@@ -58,42 +74,53 @@ def require_private_store(tokenizer: Tokenizer, output: str) -> None:
         raise ConfigurationError(f"the token map holds raw numbers and must lie outside {output}")
 
 
-def only_deliveries(extract: Extract, chosen: DataFrame, count: int) -> Extract:
-    """An extract cut down to those of at most ``count`` chosen deliveries that are its own."""
-    own = chosen.where(F.col("table_name") == extract.name).select("file_name")
-    return replace(extract, rows=lookup_join(extract.rows, own, "file_name", count, "left_semi"))
+def only_deliveries(extracts: Sequence[Extract], chosen: DataFrame, count: int) -> list[Extract]:
+    """The extracts cut down to the chosen deliveries, of which there are at most ``count``."""
+    few = count <= _MAX_NAMED_DELIVERIES and fits_broadcast(chosen.sparkSession, count)
+    named = chosen.select(DELIVERY).collect() if few else []
+
+    def rows_of(extract: Extract) -> DataFrame:
+        if few:
+            return extract.rows.where(F.col("file_name").isin([name for table, name in named if table == extract.name]))
+        own = chosen.where(F.col("table_name") == extract.name).select("file_name")
+        return lookup_join(extract.rows, own, "file_name", count, "left_semi")
 
+    return [replace(extract, rows=rows_of(extract)) for extract in extracts]
 
-def stage_extracts(
-    extracts: Sequence[Extract], tokenizer: Tokenizer, reports: Reports, staging: str
-) -> tuple[Verdicts, DataFrame]:
-    """Screen, report and tokenize deliveries. Returns the verdicts and the staged parts of the accepted ones."""
-    verdicts = Verdicts(guards.screen_extracts(extracts))
+
+def screen_extracts(extracts: Sequence[Extract], reports: Reports) -> Verdicts:
+    """Judge every delivery, and record the refused ones and, as masked findings, the leaks."""
+    findings = reports.write_findings(guards.scan_leaks(extracts))
+    verdicts = Verdicts(guards.screen_extracts(extracts, findings.df))
     if verdicts.refused_count:
         reports.write_refusals(verdicts.df)
-    if verdicts.leaking_count:
-        leaking = [only_deliveries(extract, verdicts.leaking, verdicts.count) for extract in extracts]
-        reports.write_findings(guards.scan_leaks(leaking))
+    return verdicts
+
+
+def stage_extracts(extracts: Sequence[Extract], verdicts: Verdicts, tokenizer: Tokenizer, staging: str) -> DataFrame:
+    """Tokenize the accepted deliveries, minting once for all tables, and return their staged parts."""
+    accepted = only_deliveries(extracts, verdicts.accepted, verdicts.count)
+    tokenizations = [TableTokenization(extract.rows, extract.roles.keys, extract.roles.texts) for extract in accepted]
+    resolution = tokenizer.resolve(union_all(tokenization.keys() for tokenization in tokenizations))
+
+    def stage_table(place: int) -> DataFrame:
+        protected, folder = tokenizations[place].apply(resolution), f"{staging}/{place}"
+        staged = parts.stage_table_parts(protected, folder, verdicts.accepted_rows, verdicts.largest_accepted)
+        return staged.withColumn("table_name", F.lit(extracts[place].name))
 
-    accepted = [only_deliveries(extract, verdicts.accepted, verdicts.count) for extract in extracts]
-    tokenizations = {e.name: TableTokenization(e.rows, e.roles.keys, e.roles.texts) for e in accepted}
-    resolution = tokenizer.resolve(union_all(tokenization.keys() for tokenization in tokenizations.values()))
-    staged = union_all(
-        parts.stage_table_parts(table.apply(resolution), f"{staging}/{place}").withColumn("table_name", F.lit(name))
-        for place, (name, table) in enumerate(tokenizations.items())
-    )
-    return verdicts, parts.complete_parts(staged, verdicts.accepted)
+    staged = map_together(verdicts.df.sparkSession, stage_table, range(len(extracts)))
+    return parts.complete_parts(union_all(staged), verdicts.accepted)
 
 
 def protect_extract(extract: Extract, tokenizer: Tokenizer, output: str, reports: Reports) -> Protected:
     """Write each delivery of a table that passes the guards to ``output/stem/``, and read the rows back."""
     require_private_store(tokenizer, output)
     spark = extract.rows.sparkSession
-    verdicts, staged = stage_extracts([extract], tokenizer, reports, new_folder(spark, "parts"))
-    _write_folders(staged, verdicts, output)
-    tokens = {name: F.lit("") for name in extract.roles.keys + extract.roles.texts}
-    written = parts.read_folders(spark, output, extract.rows.withColumns(tokens).schema)
-    return Protected(verdicts.rows_of(written, verdicts.accepted), verdicts.df)
+    verdicts = screen_extracts([extract], reports)
+    with parts.staging_below(spark, output) as staging:
+        _write_folders(stage_extracts([extract], verdicts, tokenizer, staging), verdicts, output)
+    schema = protected_schema(extract.rows.schema, extract.roles.keys + extract.roles.texts)
+    return Protected(verdicts.rows_of(parts.read_folders(spark, output, schema), verdicts.accepted), verdicts.df)
 
 
 def screen_files(chunks: DataFrame, reports: Reports) -> Verdicts:
@@ -131,8 +158,8 @@ def protect_files(
     bundles = records.record_bundles(accepted)
     protected = records.tokenize_records(accepted, bundles, tokenizer.resolve(bundles.keys()))
     if output is not None:
-        staging = new_folder(policies.sparkSession, "parts")
-        _write_folders(stage_files(accepted, protected, verdicts, staging), verdicts, output)
+        with parts.staging_below(policies.sparkSession, output) as staging:
+            _write_folders(stage_files(accepted, protected, verdicts, staging), verdicts, output)
     return Protected(protected, verdicts.df)
 
 
@@ -141,6 +168,8 @@ def protect_table(df: DataFrame, policy: Policy, tokenizer: Tokenizer, output: s
     require_private_store(tokenizer, output)
     if missing := policy.missing_columns(df):
         raise GuardError(f"{policy.table_name} is refused: missing_column in {missing}")
+    # The input may be a text file or any query. It is read once, so that what is written is what was screened.
+    df = stage(df, "input").df
     roles = policy.roles(df, ignore=())
     verdict = guards.screen_table(df, roles).first()
     if verdict.refusal:
@@ -151,6 +180,5 @@ def protect_table(df: DataFrame, policy: Policy, tokenizer: Tokenizer, output: s
 
 
 def _write_folders(staged: DataFrame, verdicts: Verdicts, output: str) -> None:
-    storage.make_folder(staged.sparkSession, output)
     folder = F.concat(names.output_folder(F.col("file_name")), F.lit("/"))
     parts.replace_folders(staged.withColumn("folder", folder), output, verdicts.count - verdicts.refused_count)

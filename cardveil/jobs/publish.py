@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from cardveil.functions.columns import union_all
 from cardveil.jobs.destination import FREE, TAKEN, Destination
-from cardveil.jobs.protect import only_deliveries, require_private_store, stage_extracts
+from cardveil.jobs.protect import only_deliveries, require_private_store, screen_extracts, stage_extracts
 from cardveil.operators.routing import destination_paths
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.sources.extracts import Extract
 from cardveil.sources.parts import DELIVERY
 from cardveil.sources.reports import Reports
-from cardveil.sources.scratch import stage
 
 PUBLISHED = "published"
 
@@ -46,11 +45,11 @@ def publish_extracts(
     require_private_store(tokenizer, destination.root)
     names = union_all(e.rows.select(F.lit(e.name).alias("table_name"), "file_name") for e in extracts).distinct()
     routed = destination_paths(names.withColumn("version", F.lit(None).cast("string")), policies)
-    deliveries = stage(destination.with_standing(stage(routed, "routed").df), "deliveries")
+    deliveries = destination.with_standing(routed)
 
     free = deliveries.df.where(F.col("standing") == FREE)
-    unpublished = [only_deliveries(extract, free, deliveries.rows) for extract in extracts]
+    verdicts = screen_extracts(only_deliveries(extracts, free, deliveries.rows), reports)
     staging = destination.new_staging_folder()
-    verdicts, staged = stage_extracts(unpublished, tokenizer, reports, staging.path)
-    outcomes = with_outcome(deliveries.df, verdicts.df, destination.publish(deliveries.df, staged, staging))
+    staged = stage_extracts(extracts, verdicts, tokenizer, staging.path)
+    outcomes = with_outcome(deliveries.df, verdicts.df, destination.publish(deliveries, staged, staging))
     return outcomes.select(*DELIVERY, "outcome", "data_path", "marker_path", "row_count")

@@ -1,26 +1,53 @@
 """The risk that an authorization is charged back."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardveil.models.linear import TermClassifier, step_terms, term
+from cardveil.operators.lookup import lookup_join
+from cardveil.sources.scratch import stage
 
 CATEGORIES = ("category", "country", "entry_mode")
 
 
+def with_profile(auths: DataFrame) -> DataFrame:
+    """Replace the facts of typed authorizations by a coarse ``profile``: where, how, when and how much was paid.
+
+    There are far fewer profiles than authorizations, so the model is trained on their counts and asked once for each.
+    """
+    profile = F.struct(
+        *[F.lower(F.trim(name)).alias(name) for name in CATEGORIES],
+        F.floor(F.hour("auth_time") / 6).alias("quarter"),
+        F.floor(F.log2(F.abs("amount") + 1)).alias("doublings"),
+    )
+    return auths.withColumn("profile", profile).drop("amount", *CATEGORIES)
+
+
 class ChargebackModel(TermClassifier):
-    """Scores typed, protected authorizations by where, how, when and how much was paid."""
+    """Scores a ``profile``, having learned from those whose ``chargeback`` is Y or N."""
 
     weights = 1 << 12
     penalty = 3.0
 
     @staticmethod
     def terms() -> Column:
-        quarter_of_day = term("quarter", F.floor(F.hour("auth_time") / 6))
-        facts = F.array(quarter_of_day, *[term(name, F.lower(F.trim(name))) for name in CATEGORIES])
-        amount = step_terms(F.lit("amount"), F.log2(F.abs("amount") + 1))
-        return F.concat(facts, F.when(F.col("amount").isNull(), F.lit(["no amount"])).otherwise(amount))
+        profile = F.col("profile")
+        facts = F.array(*[term(name, profile[name]) for name in ("quarter", *CATEGORIES)])
+        amount = step_terms(F.lit("amount"), profile["doublings"])
+        return F.concat(facts, F.when(profile["doublings"].isNull(), F.lit(["no amount"])).otherwise(amount))
 
     @staticmethod
     def label() -> Column:
         return F.when(F.col("chargeback") == "Y", 1).when(F.col("chargeback") == "N", 0)
+
+
+def learn_risk(profiled: DataFrame, folder: str) -> ChargebackModel:
+    """Train on all labelled authorizations, and save the model below a folder."""
+    return ChargebackModel.fit(profiled.groupBy("profile", "chargeback").count(), folder, copies=F.col("count"))
+
+
+def with_risk(profiled: DataFrame, model: ChargebackModel) -> DataFrame:
+    """Add each authorization's ``risk_score``."""
+    profiles = profiled.groupBy("profile").agg(F.count(F.lit(1)).alias("uses"))
+    scores = stage(model.score(profiles, "risk_score"), "scores")
+    return lookup_join(profiled, scores.df.drop("uses"), "profile", scores.rows, key_uses=scores.df)

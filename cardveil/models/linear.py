@@ -59,14 +59,19 @@ class TermModel(ABC):
     def _output() -> Column: ...
 
     @classmethod
-    def fit(cls, rows: DataFrame, folder: str) -> Self:
-        """Learn from all rows that have a label, and save the model under a new ``path`` below a folder."""
-        labelled = rows.select(cls.terms().alias("terms"), cls.label().cast("double").alias("label")).dropna()
+    def fit(cls, rows: DataFrame, folder: str, copies: Column | None = None) -> Self:
+        """Learn from all rows that have a label, and save the model under a new ``path`` below a folder.
+
+        ``copies`` says how many examples each row stands for, where equal ones have been counted before.
+        """
+        weight = (F.lit(1) if copies is None else copies).alias("weight")
+        labelled = rows.select(cls.terms().alias("terms"), cls.label().cast("double").alias("label"), weight)
         # Two examples without terms, labelled 0 and 1, keep the fit defined when labels are missing or all alike.
-        prior = rows.sparkSession.range(2, numPartitions=1).select(F.array().cast("array<string>"), "id")
-        examples = stage(labelled.union(prior), "examples")
+        prior = rows.sparkSession.range(2, numPartitions=1).select(F.array().cast("array<string>"), "id", F.lit(1))
+        examples = stage(labelled.where("label is not null").union(prior), "examples", weight=F.sum("weight"))
+        estimator = cls._estimator(cls.penalty / examples.metrics["weight"]).setWeightCol("weight")
         path = dated_folder(rows.sparkSession, folder)
-        cls._estimator(cls.penalty / examples.rows).fit(cls._hashed(examples.df)).save(path)
+        estimator.fit(cls._hashed(examples.df)).save(path)
         # Scoring always uses the saved model: a freshly fitted one drags its session along into the tasks.
         return cls(path)
 

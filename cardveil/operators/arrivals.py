@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardveil.functions import names, values
-from cardveil.operators.lookup import lookup_join
+from cardveil.functions.columns import union_all
+from cardveil.operators.ordered import group_sum, running_max, running_sum, scan
 from cardveil.operators.publication import markers_of
 from cardveil.operators.routing import data_files, parse_file_names
 
@@ -57,25 +58,27 @@ def missing_deliveries(sightings: DataFrame, policies: DataFrame) -> DataFrame:
 
 def delivery_latency(objects: DataFrame, sightings: DataFrame) -> DataFrame:
     """For every marker, the time since its file last arrived, and how often the file arrived again later."""
-    markers = markers_of(objects)
+    markers = markers_of(objects).select("table_name", "stem", F.col("marked_at").alias("time"))
     arrivals = (
         data_files(sightings)
         .where(is_arrival() & F.col("seen_at").isNotNull())
-        .select(names.stem_of(F.col("file_name")).alias("stem"), "event_id", "seen_at")
+        .select(names.stem_of(F.col("file_name")).alias("stem"), "event_id", F.col("seen_at").alias("time"))
         .distinct()
     )
-    seen_at = F.col("seen_at")
-    in_time = seen_at <= F.col("marked_at")
-    timings = (
-        lookup_join(arrivals, markers, "stem", objects.count(), "inner")
-        .groupBy("table_name", "stem")
-        .agg(F.max(F.when(in_time, seen_at)).alias("arrived_at"), F.count_if(~in_time).alias("later_arrivals"))
+    arrived = ~F.col("is_marker")
+    timeline = scan(
+        union_all([arrivals, markers]).withColumn("is_marker", F.isnull("event_id")),
+        ["stem"],
+        ["time", "is_marker"],
+        arrived_at=running_max(F.when(arrived, F.col("time"))),
+        arrivals_so_far=running_sum(arrived.cast("int")),
+        arrivals=group_sum(arrived.cast("int")),
     )
-    return markers.join(timings, ["table_name", "stem"], "left").select(
+    return timeline.where("is_marker").select(
         "table_name",
         "stem",
-        "marked_at",
+        F.col("time").alias("marked_at"),
         "arrived_at",
-        values.seconds_between(F.col("arrived_at"), F.col("marked_at")).alias("latency_seconds"),
-        F.coalesce("later_arrivals", F.lit(0)).alias("later_arrivals"),
+        values.seconds_between(F.col("arrived_at"), F.col("time")).alias("latency_seconds"),
+        (F.col("arrivals") - F.col("arrivals_so_far")).alias("later_arrivals"),
     )

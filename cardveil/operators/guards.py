@@ -1,6 +1,6 @@
 """The checks that a delivery must pass before it is written. Each gives a report; the jobs act on it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,31 +22,31 @@ def _leak_count(text: Column) -> Column:
     return F.array_size(F.filter(cards.extract_candidates(text), cards.is_leak))
 
 
-def _any_candidate(df: DataFrame, columns: Sequence[str]) -> Column:
-    """One search over a whole row, which spares most rows a search per cell."""
-    return cards.has_candidate(F.concat_ws(cards.CELL_BREAK, *as_text(df, columns)))
+def _faults(**columns: Column) -> Column:
+    """For each ``refusal=names``, one entry per column name, all in one array."""
 
+    def labelled(refusal: str) -> Column:
+        return F.transform(columns[refusal], lambda name: F.struct(F.lit(refusal).alias("refusal"), name.alias("name")))
+
+    return F.concat(*map(labelled, columns)).alias("faults")
 
-def _verdicts(checks: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Sum up checks of pieces of deliveries. A delivery's list holds each column and refusal once at most."""
 
-    def problems(refusal: str) -> Column:
-        return F.transform(REFUSALS[refusal], lambda n: F.struct(F.lit(refusal).alias("refusal"), n.alias("name")))
+def _verdicts(checks: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Sum up the counts and ``faults`` of pieces of deliveries. A delivery lists each column once at most."""
 
-    def names(refusal: str) -> Column:
-        return F.filter("problems", lambda problem: problem["refusal"] == refusal)["name"]
+    def columns_with(refusal: str) -> Column:
+        return F.filter("faults", lambda fault: fault["refusal"] == refusal)["name"]
 
-    found = F.posexplode_outer(F.concat(*map(problems, REFUSALS))).alias("place", "problem")
     counted = F.coalesce("place", F.lit(0)) == 0
     applies = {refusal: F.size(columns) > 0 for refusal, columns in REFUSALS.items()}
     return (
-        checks.select(*by, *counts, found)
+        checks.select(*by, *counts, F.posexplode_outer("faults").alias("place", "fault"))
         .groupBy(*by)
         .agg(
             *[total(F.when(counted, F.col(count))).alias(count) for count in counts],
-            F.sort_array(F.collect_set("problem")).alias("problems"),
+            F.sort_array(F.collect_set("fault")).alias("faults"),
         )
-        .select(*by, *counts, *[names(refusal).alias(columns) for refusal, columns in REFUSALS.items()])
+        .select(*by, *counts, *[columns_with(refusal).alias(columns) for refusal, columns in REFUSALS.items()])
         .withColumns(
             {
                 "refusal": F.coalesce(*[F.when(applies[refusal], refusal) for refusal in REFUSALS]),
@@ -56,31 +56,27 @@ def _verdicts(checks: DataFrame, by: Sequence[str], counts: Sequence[str]) -> Da
     )
 
 
-def _check_rows(df: DataFrame, roles: Roles, *by: Column) -> DataFrame:
-    def offenders(columns: Sequence[str], offends: Callable[[Column], Column]) -> Column:
-        cells = F.array(*as_text(df, columns)).cast("array<string>")
-        labels = F.lit(list(columns)).cast("array<string>")
-        return F.array_compact(F.zip_with(cells, labels, lambda cell, name: F.when(offends(cell), name)))
+def _check_lengths(df: DataFrame, key_columns: Sequence[str], *by: Column | str) -> DataFrame:
+    values = zip(key_columns, as_text(df, key_columns))
+    overlong = F.array(*[F.when(F.bool_or(cards.is_overlong(value)), name) for name, value in values])
+    counted = df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows_in"), overlong.cast("array<string>").alias("names"))
+    return counted.withColumn("faults", _faults(overlength=F.array_compact("names")))
 
-    any_overlong = F.greatest(F.lit(False), F.lit(False), *map(cards.is_overlong, as_text(df, roles.keys)))
-    overlong = F.when(any_overlong, offenders(roles.keys, cards.is_overlong))
-    leaking = F.when(_any_candidate(df, roles.scanned), offenders(roles.scanned, lambda cell: _leak_count(cell) > 0))
-    return df.groupBy(
-        *by,
-        F.coalesce(overlong, F.array()).alias("overlong_columns"),
-        F.coalesce(leaking, F.array()).alias("leaking_columns"),
-    ).agg(F.count(F.lit(1)).alias("rows_in"), F.array().cast("array<string>").alias("missing_columns"))
+
+def _check_leaks(leaks: DataFrame, *by: str) -> DataFrame:
+    return leaks.select(*by, "column_name").distinct().select(*by, _faults(leak=F.array("column_name")))
 
 
 def screen_table(df: DataFrame, roles: Roles) -> DataFrame:
     """One verdict for a whole table: ``rows_in``, the ``refusal`` if there is one, and its ``columns``."""
-    return _verdicts(_check_rows(df, roles), [], ["rows_in"])
+    checks = [_check_lengths(df, roles.keys), _check_leaks(find_leaks(df, roles.scanned))]
+    return _verdicts(union_all(checks), [], ["rows_in"])
 
 
-def screen_extracts(extracts: Sequence[Extract]) -> DataFrame:
-    """The same verdict for every delivery, from one pass over each table's key and scanned columns."""
-    checks = [_check_rows(e.rows, e.roles, F.lit(e.name).alias("table_name"), F.col("file_name")) for e in extracts]
-    return _verdicts(union_all(checks), DELIVERY, ["rows_in"])
+def screen_extracts(extracts: Sequence[Extract], findings: DataFrame) -> DataFrame:
+    """The same verdict for every delivery, from the key columns and the findings of :func:`scan_leaks`."""
+    lengths = [_check_lengths(e.rows, e.roles.keys, F.lit(e.name).alias("table_name"), "file_name") for e in extracts]
+    return _verdicts(union_all([*lengths, _check_leaks(findings, *DELIVERY)]), DELIVERY, ["rows_in"])
 
 
 def screen_chunks(chunks: DataFrame) -> DataFrame:
@@ -92,16 +88,17 @@ def screen_chunks(chunks: DataFrame) -> DataFrame:
     def header_names(slots: Column) -> Column:
         return F.transform(slots, lambda slot: F.get("header", slot))
 
-    overlong = F.filter("key_slots", lambda slot: F.exists(column(slot), cards.is_overlong))
     leaks = F.transform("scan_slots", lambda slot: _leak_count(F.array_join(column(slot), cards.CELL_BREAK)))
-    checks = chunks.withColumn("slot_leaks", leaks).withColumns(
-        {
-            "rows_in": F.size("records"),
-            "scanned_columns": F.size("scan_slots"),
-            "leaks": F.aggregate("slot_leaks", F.lit(0), lambda so_far, more: so_far + more),
-            "overlong_columns": header_names(overlong),
-            "leaking_columns": header_names(F.filter("scan_slots", lambda _, place: F.get("slot_leaks", place) > 0)),
-        }
+    checks = chunks.withColumn("slot_leaks", leaks).select(
+        *DELIVERY,
+        F.size("records").alias("rows_in"),
+        F.size("scan_slots").alias("scanned_columns"),
+        F.aggregate("slot_leaks", F.lit(0), lambda so_far, more: so_far + more).alias("leaks"),
+        _faults(
+            missing_column=F.col("missing_columns"),
+            overlength=header_names(F.filter("key_slots", lambda slot: F.exists(column(slot), cards.is_overlong))),
+            leak=header_names(F.filter("scan_slots", lambda _, place: F.get("slot_leaks", place) > 0)),
+        ),
     )
     return _verdicts(checks, [*DELIVERY, "scanned_columns"], ["rows_in", "leaks"])
 
@@ -123,30 +120,25 @@ def overlength_report(extract: Extract) -> DataFrame:
 
 
 def _leaks_in_cells(cells: DataFrame) -> DataFrame:
-    found = F.posexplode(cards.extract_candidates(F.col("cell"))).alias("ordinal", "candidate")
-    candidate = F.col("candidate")
+    cell, candidate = F.col("cell"), F.col("candidate")
     return (
-        cells.select("*", found)
+        cells.where(cards.is_long_enough(cell))
+        .select("*", F.posexplode(cards.extract_candidates(cell)).alias("ordinal", "candidate"))
         .where(cards.is_leak(candidate))
         .withColumns({"ordinal": F.col("ordinal") + 1, "card_key": cards.candidate_key(candidate)})
         .drop("cell", "candidate")
     )
 
 
-def cells_with_candidates(df: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
-    """The cells of the given columns, from only those rows in which one of them holds a candidate."""
-    return cells_of(df.where(_any_candidate(df, columns)), columns, *keep)
-
-
 def find_leaks(df: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
     """One row per leak in the given columns: ``keep``, ``column_name``, ``ordinal`` and the raw ``card_key``."""
-    return _leaks_in_cells(cells_with_candidates(df, columns, *keep))
+    return _leaks_in_cells(cells_of(df, columns, *keep))
 
 
 def extract_leaks(extract: Extract) -> DataFrame:
     """The leaks in an extract's scanned columns, located by delivery and ``row_id``. Copies count once."""
     row_id = named(extract.row_id) if extract.row_id else F.lit(None)
-    place = [F.lit(extract.name).alias("table_name"), "file_name", row_id.cast("bigint").alias("row_id")]
+    place = [F.lit(extract.name).alias("table_name"), "file_name", row_id.try_cast("bigint").alias("row_id")]
     return find_leaks(extract.rows, extract.roles.scanned, *place).distinct()
 
 

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.settings import fits_broadcast, slice_rows
+from cardveil.settings import fits_broadcast, fits_hash_join, slice_rows
+from cardveil.sources.scratch import stage
 
 # Only the hottest keys are split, which bounds their broadcast. Each other key then holds less than
 # one row in this many, and is joined the ordinary way.
 _MAX_HOT_KEYS = 100_000
 _MAX_SLICES = 10_000
 
+# A key that fills one slice shows up about this often in the sample that finds the hot keys.
+_SAMPLES_PER_SLICE = 100
+
 _HASH, _SLICES, _SALT = "__hot_hash", "__hot_slices", "__hot_salt"
 
 
@@ -25,26 +29,29 @@ def lookup_join(
 
     ``table_rows`` is a counted upper bound of the table's size. A small table is broadcast. Otherwise the
     rows of each hot key, null included, are spread over slices, and its table rows are copied to each slice.
-    ``key_uses`` may give the keys of ``rows`` with a ``uses`` weight, where that is cheaper to read.
+    Hot keys are found in ``key_uses`` (``on`` and ``uses``) if the caller has counted them, else in a sample.
+    They decide only how the work is shared out, never a result.
     """
-    if fits_broadcast(rows.sparkSession, table_rows):
+    spark = rows.sparkSession
+    if fits_broadcast(spark, table_rows):
         joined = rows.join(F.broadcast(table), on, how)
     else:
-        hot = _hot_keys(rows.select(on, F.lit(1).alias("uses")) if key_uses is None else key_uses, on)
-        joined = _salted_join(rows, table, on, how, hot)
+        # Hashing the narrow table spares the wide rows a sort.
+        strategy = "shuffle_hash" if fits_hash_join(spark, table_rows) else "merge"
+        hot = stage(_hot_keys(estimate_uses(rows.select(on)) if key_uses is None else key_uses, on), "hot")
+        if hot.rows:
+            salted, copies = _salt(rows, table, on, hot.df)
+            joined = salted.join(copies.hint(strategy), [on, _SALT], how).drop(_SALT)
+        else:
+            joined = rows.join(table.hint(strategy), on, how)
     # Joining moves the key to the front; a join that only filters should leave the columns as they were.
     return joined.to(rows.schema) if how in ("left_semi", "left_anti") else joined
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str, hot: DataFrame) -> DataFrame:
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn(_HASH, F.xxhash64(on)).join(F.broadcast(hot), _HASH, "left").drop(_HASH)
-
-    slices = F.coalesce(_SLICES, F.lit(1))
-    # The partition number spreads even identical rows, and a retried task gives each row the same salt again.
-    salted = with_slices(rows).withColumn(_SALT, F.pmod(F.spark_partition_id(), slices))
-    copies = with_slices(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop(_SLICES).join(copies.drop(_SLICES), [on, _SALT], how).drop(_SALT)
+def estimate_uses(keys: DataFrame) -> DataFrame:
+    """A thin sample of rows, each with the number of ``uses`` that it stands for."""
+    one_in = max(slice_rows(keys.sparkSession) // _SAMPLES_PER_SLICE, 1)
+    return keys.sample(1 / one_in, seed=0).withColumn("uses", F.lit(one_in))
 
 
 def _hot_keys(key_uses: DataFrame, on: str) -> DataFrame:
@@ -53,3 +60,14 @@ def _hot_keys(key_uses: DataFrame, on: str) -> DataFrame:
     hottest = counts.where(F.col("uses") > limit).orderBy(F.desc("uses"), _HASH).limit(_MAX_HOT_KEYS)
     slices = F.least(F.ceil(F.col("uses") / limit), F.lit(_MAX_SLICES)).cast("int")
     return hottest.select(_HASH, slices.alias(_SLICES))
+
+
+def _salt(rows: DataFrame, table: DataFrame, on: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def with_slices(side: DataFrame) -> DataFrame:
+        return side.withColumn(_HASH, F.xxhash64(on)).join(F.broadcast(hot), _HASH, "left").drop(_HASH)
+
+    slices = F.coalesce(_SLICES, F.lit(1))
+    # The partition number spreads even identical rows, and a retried task gives each row the same salt again.
+    salted = with_slices(rows).withColumn(_SALT, F.pmod(F.spark_partition_id(), slices))
+    copies = with_slices(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.drop(_SLICES), copies.drop(_SLICES)

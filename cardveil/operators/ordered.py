@@ -57,6 +57,17 @@ def running_sum(value: Column | str) -> Measure:
     return _running(value, F.sum, lambda own, carried: F.coalesce(own + carried, own, carried))
 
 
+def group_sum(value: Column | str) -> Measure:
+    """The sum over all of the group's rows."""
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    return Measure(
+        lambda rows: F.sum(value).over(rows.rowsBetween(*whole)),
+        lambda position: F.sum(value),
+        lambda summary, blocks: F.sum(summary).over(blocks.rowsBetween(*whole)),
+        lambda own, carried: F.coalesce(carried, own),
+    )
+
+
 def running_max(value: Column | str) -> Measure:
     """The greatest non-null value of the group's rows up to and including this one."""
     return _running(value, F.max, F.greatest)
@@ -150,5 +161,4 @@ def _block_number(staged: Staged, by: Sequence[str], order: Sequence[str]) -> Co
         F.lit(0),
         lambda low, stride: F.when(F.get(cut_points, low + stride - 1) <= position, low + stride).otherwise(low),
     )
-    split_groups = F.from_json(F.lit(str(sorted({cut.group for cut in cuts}))), "array<bigint>")
-    return F.when(F.array_contains(split_groups, group), cuts_passed)
+    return F.when(group.isin(sorted({cut.group for cut in cuts})), cuts_passed)

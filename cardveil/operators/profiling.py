@@ -103,20 +103,22 @@ def already_tokenized_files(values: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _filled_cells(table: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows whose ``filled_cells`` add up to each column's non-null cells. Every column has at least one."""
+    counts = cells_of(df, columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("filled_cells"))
+    return union_all([counts.withColumn("table_name", F.lit(table)), column_list(table, df, columns)])
+
+
 def audit_skip_lists(extracts: Sequence[Extract], stored: TokenLookup) -> DataFrame:
     """Judge each column that is only skipped: quiet, noisy with false alarms, or exposed with known cards."""
-    filled, leaks, columns = [], [], []
-    for extract in extracts:
-        table, skipped = F.lit(extract.name).alias("table_name"), extract.roles.skipped
-        filled.append(cells_of(extract.rows, skipped, table).select(*COLUMN, F.lit(True).alias("filled")))
-        leaks.append(find_leaks(extract.rows, skipped, table).select(*COLUMN, "card_key"))
-        columns.append(column_list(extract.name, extract.rows, skipped))
+    filled = [_filled_cells(e.name, e.rows, e.roles.skipped) for e in extracts]
+    leaks = union_all(find_leaks(e.rows, e.roles.skipped, F.lit(e.name).alias("table_name")) for e in extracts)
     verdict = F.when(F.col("known_cards") > 0, "exposed").when(F.col("leaks") > 0, "noisy").otherwise("quiet")
     return (
-        union_all([stored.attach(union_all(leaks), {"token": F.col("card_key")}), *filled, *columns])
+        union_all([stored.attach(leaks, {"token": F.col("card_key")}), *filled])
         .groupBy(COLUMN)
         .agg(
-            F.count("filled").alias("filled_cells"),
+            total("filled_cells").alias("filled_cells"),
             F.count("card_key").alias("leaks"),
             F.count("token").alias("known_cards"),
         )
@@ -124,36 +126,42 @@ def audit_skip_lists(extracts: Sequence[Extract], stored: TokenLookup) -> DataFr
     )
 
 
-def discover_card_columns(table: str, df: DataFrame) -> DataFrame:
-    """Profile every text column for card numbers, without any policy.
+def discover_card_columns(**tables: DataFrame) -> DataFrame:
+    """Profile every text column of the named tables for card numbers, without any policy.
 
     A key column shows as whole cards, a text column as cards among other text, and a column to skip as
     candidates of which about one in ten passes Luhn.
     """
-    columns = [name for name in string_columns(df) if name != "file_name"]
-    cell, candidate = F.col("cell"), F.col("candidate")
-    # Cells too short for a candidate are only counted, which spares most cells of a wide table the search.
-    found = F.when(F.octet_length(cell) >= cards.MIN_CARD_DIGITS, cards.extract_candidates(cell))
-    searched = (
-        cells_of(df, columns, F.lit(table).alias("table_name"))
-        .withColumn("found", found)
+    columns = {table: [name for name in string_columns(df) if name != "file_name"] for table, df in tables.items()}
+    cells = union_all(cells_of(df, columns[table], F.lit(table).alias("table_name")) for table, df in tables.items())
+    cell, first = F.col("cell"), F.get("found", 0)
+    # Array functions are slow and few cells have a second candidate. So cells are first counted by what their
+    # first candidate is, and only the rare further ones are kept to be looked at afterwards.
+    further = F.when(F.size("found") > 1, F.slice("found", 2, F.size("found")))
+    alike = (
+        cells.withColumn("found", F.when(cards.is_long_enough(cell), cards.extract_candidates(cell)))
+        .groupBy(
+            *COLUMN,
+            F.call_function("luhn_check", cards.digits_of(first)).alias("first_is_card"),
+            (first == cell).alias("is_whole"),
+            F.coalesce(further, F.array()).alias("further"),
+        )
+        .agg(F.count(F.lit(1)).alias("cells"))
         .withColumns(
             {
-                "candidate": F.get("found", 0),
-                "candidates": F.array_size("found"),
-                "cards": F.array_size(F.array_compact(cards.card_keys(F.col("found")))),
+                "candidates": F.when(F.isnotnull("first_is_card"), F.size("further") + 1),
+                "cards": F.col("first_is_card").cast("int") + F.size(F.array_compact(cards.card_keys(F.col("further")))),
             }
         )
     )
-    has_card = F.col("cards") > 0
     return (
-        union_all([searched, column_list(table, df, columns)])
+        union_all([alike, *(column_list(table, df, columns[table]) for table, df in tables.items())])
         .groupBy(COLUMN)
         .agg(
-            F.count(cell).alias("filled_cells"),
-            F.count(candidate).alias("candidate_cells"),
-            F.count_if(has_card).alias("card_cells"),
-            F.count_if(has_card & (candidate == cell)).alias("whole_card_cells"),
-            F.try_divide(F.sum("cards"), F.sum("candidates")).alias("luhn_share"),
+            total("cells").alias("filled_cells"),
+            total(F.expr("if(candidates > 0, cells, 0)")).alias("candidate_cells"),
+            total(F.expr("if(cards > 0, cells, 0)")).alias("card_cells"),
+            total(F.expr("if(cards > 0 and is_whole, cells, 0)")).alias("whole_card_cells"),
+            F.expr("try_divide(sum(cells * cards), sum(cells * candidates))").alias("luhn_share"),
         )
     )

@@ -43,23 +43,19 @@ def verify_publication(objects: DataFrame) -> DataFrame:
     """Pair the staged data files of each stem with the published ones, and compare their digests."""
     name = F.col("object_name")
     is_data = (name != "_SUCCESS") & ~name.endswith(".crc")
-    staged = staged_objects(objects).where(is_data)
-    stems = staged.select("stem").distinct()
-    published = lookup_join(published_objects(objects).where(is_data), stems, "stem", objects.count(), "left_semi")
-    pairs = staged.select("stem", name, F.lit(True).alias("staged"), F.lower("md5").alias("staged_md5")).join(
-        published.select("stem", name, F.col("object_path").alias("published_path"), F.lower("md5").alias("md5")),
-        ["stem", "object_name"],
-        "full",
+    place = F.concat_ws("/", "stem", name).alias("place")
+    staged = staged_objects(objects).where(is_data).select("stem", name, place, F.lower("md5").alias("md5"))
+    published = published_objects(objects).where(is_data).select("stem", name, place, "object_path", "md5")
+    missing = staged.join(published.select("place").distinct(), "place", "left_anti")
+
+    count = staged.count()
+    checked = lookup_join(published, staged.select("stem").distinct(), "stem", count, "left_semi")
+    same = F.col("staged.md5") == F.lower("md5")
+    verdict = F.when(F.isnull("staged"), "extra").when(same, "match").when(~same, "differs").otherwise("unverified")
+    found = lookup_join(checked, staged.select("place", F.struct("md5").alias("staged")), "place", count).select(
+        "stem", name, F.col("object_path").alias("published_path"), verdict.alias("verdict")
     )
-    same = F.col("staged_md5") == F.col("md5")
-    verdict = (
-        F.when(F.col("published_path").isNull(), "missing")
-        .when(F.col("staged").isNull(), "extra")
-        .when(same.isNull(), "unverified")
-        .when(same, "match")
-        .otherwise("differs")
-    )
-    return pairs.select("stem", name, "published_path", verdict.alias("verdict"))
+    return union_all([found, missing.select("stem", name, F.lit("missing").alias("verdict"))])
 
 
 def audit_markers(objects: DataFrame) -> DataFrame:

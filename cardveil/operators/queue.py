@@ -77,7 +77,7 @@ def recover_queue(events: DataFrame, files: DataFrame) -> DataFrame:
         .when(status == PENDING, "kept")
         .otherwise("enqueued")
     )
-    return reconcile_ledger(events, files).select("file_name", recovery.alias("recovery"))
+    return reconcile_ledger(events, files).select("file_name", "modified_at", recovery.alias("recovery"))
 
 
 def unresolved_failures(events: DataFrame, files: DataFrame, as_of: datetime) -> DataFrame:

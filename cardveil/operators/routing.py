@@ -55,32 +55,41 @@ def route_files(files: DataFrame, policies: DataFrame) -> DataFrame:
     return destination_paths(parse_file_names(data_files(files)), policies).withColumn("route", route)
 
 
-def duplicate_deliveries(routed: DataFrame, objects: DataFrame) -> DataFrame:
-    """The routed files whose data or marker a listing of the destination already has.
+def with_listed_objects(routed: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add what a listing of the destination has for each file: ``data_objects``, ``has_marker`` and ``last_written``.
 
-    Adds ``data_objects``, ``has_marker`` and ``last_written``. Objects are counted under each folder above
-    them, which turns "starts with" into an equality join.
+    Objects are counted under each folder above them, which turns "starts with" into an equality join.
     """
     path = F.col("object_path")
     depth = F.regexp_count(path, F.lit("/"))
     folders = (
         objects.where(depth >= _DATA_FOLDER_DEPTH)
         .withColumn("depth", F.explode(F.sequence(F.lit(_DATA_FOLDER_DEPTH), depth)))
-        .groupBy(F.expr("concat(substring_index(object_path, '/', depth), '/')").alias("data_path"))
+        .groupBy(F.expr("concat(substring_index(object_path, '/', depth), '/')").alias("folder"))
         .agg(F.count(F.lit(1)).alias("data_objects"), F.max("written_at").alias("data_written"))
     )
-    markers = objects.where(path.startswith(f"{names.MARKER_FOLDER}/")).select(
-        path.alias("marker_path"), F.lit(True).alias("has_marker"), F.col("written_at").alias("marker_written")
-    )
+    is_marker = path.startswith(f"{names.MARKER_FOLDER}/") & path.endswith(names.MARKER_SUFFIX)
+    markers = objects.where(is_marker).select(path.alias("marker"), F.col("written_at").alias("marker_written"))
+    # Files without a destination get a key that matches nothing, since their nulls would all meet in one task.
+    nowhere = F.concat("file_name", F.lit("?"))
     return (
-        routed.where(F.col("route") == "protect")
-        .join(folders, "data_path", "left")
-        .join(markers, "marker_path", "left")
-        .where(F.col("data_objects").isNotNull() | F.col("has_marker"))
+        routed.join(folders, F.coalesce("data_path", nowhere) == F.col("folder"), "left")
+        .join(markers, F.coalesce("marker_path", nowhere) == F.col("marker"), "left")
         .select(
             *routed.columns,
             F.coalesce("data_objects", F.lit(0)).alias("data_objects"),
-            F.coalesce("has_marker", F.lit(False)).alias("has_marker"),
+            F.isnotnull("marker").alias("has_marker"),
             F.greatest("data_written", "marker_written").alias("last_written"),
         )
     )
+
+
+def duplicate_deliveries(routed: DataFrame, objects: DataFrame) -> DataFrame:
+    """The routed files whose data or marker is already at the destination, with what is there."""
+    return with_listed_objects(routed.where("route = 'protect'"), objects).where("data_objects > 0 or has_marker")
+
+
+def unpublished_files(routed: DataFrame, objects: DataFrame) -> DataFrame:
+    """The routed files that have a destination at which there is nothing yet."""
+    listed = with_listed_objects(routed.where("route = 'protect'"), objects)
+    return listed.where("data_objects = 0 and not has_marker").select(routed.columns)

@@ -8,7 +8,7 @@ from cardveil.functions.columns import listed, total, union_all
 from cardveil.operators.graph import connected_components, follow_links
 from cardveil.operators.lookup import lookup_join
 from cardveil.operators.tokenizer import TokenLookup, distinct_keys
-from cardveil.sources.scratch import stage
+from cardveil.sources.scratch import Staged, stage
 from cardveil.sources.token_store import dedup_token_map
 
 
@@ -24,9 +24,11 @@ def compact_pairs(pairs: DataFrame) -> DataFrame:
     )
 
 
-def refused_imports(imports: DataFrame) -> DataFrame:
-    """The deliveries of pairs that hold a null token. Storing one would stop every later run."""
-    return imports.where(F.col("token").isNull()).select("delivery_id").distinct()
+def split_imports(imports: DataFrame) -> tuple[DataFrame, Staged]:
+    """The pairs of the sound deliveries, and the ids of those with a null token, which would stop every later run."""
+    refused = stage(imports.where(F.col("token").isNull()).select("delivery_id").distinct(), "refused")
+    pairs = imports.select("card_key", "token", "delivery_id")
+    return lookup_join(pairs, refused.df, "delivery_id", refused.rows, "left_anti") if refused.rows else pairs, refused
 
 
 def extend_token_map(pairs: DataFrame, imports: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cardveil.functions import cards
-from cardveil.functions.columns import as_text, named, total
+from cardveil.functions.columns import as_text, named, quoted, total
 from cardveil.operators.lookup import lookup_join
 from cardveil.operators.tokenizer import Tokenizer, TokenLookup, keys_of
 from cardveil.settings import fits_broadcast
@@ -129,13 +130,18 @@ class TableTokenization:
     def _through_bundles(self, df: DataFrame, lookup: TokenLookup, count_column: str | None) -> DataFrame:
         places = {name: place for place, name in enumerate(self._key_columns + self._text_columns)}
         columns = [
-            F.get(PROTECTED, places[name]).alias(name) if name in places else named(name) for name in df.columns
+            F.get(PROTECTED, places[name]).alias(name) if name in places else quoted(name) for name in df.columns
         ]
         if count_column:
             columns.append(F.size(F.array_compact(F.coalesce(TOKENS, F.array()))).alias(count_column))
         return self._bundles.protect(df, lookup).select(*columns)
 
 
+def protected_schema(schema: StructType, tokenized: Sequence[str]) -> StructType:
+    """The schema of a table once the named columns hold tokens, which are always text."""
+    return StructType([StructField(field.name, StringType()) if field.name in tokenized else field for field in schema])
+
+
 class Tokenized(NamedTuple):
     """Protected rows, and the pairs that the map did not have before."""
 
@@ -182,6 +188,6 @@ def tokenize_with_origins(df: DataFrame, tokenizer: Tokenizer, **columns: str) -
     resolution = tokenizer.resolve(keys_of(df, *keys.values()))
     origin = F.when(F.col("is_new"), "minted").otherwise("stored").alias("origin")
     described = TokenLookup(resolution.pairs.withColumn("token", F.struct("token", origin)), resolution.rows)
-    kept = [named(column) for column in df.columns if column not in columns.values()]
+    kept = [quoted(column) for column in df.columns if column not in columns.values()]
     added = [F.col(name)[part].alias(f"{name}_{part}") for name in keys for part in ("token", "origin")]
     return Tokenized(described.attach(df, keys).select(*kept, *added), resolution.new_pairs)

@@ -1,12 +1,13 @@
 """Giving keys their tokens: from the map where it has them, else from the token service."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardveil.errors import TokenMapError, TokenServiceError
-from cardveil.operators.lookup import lookup_join
+from cardveil.operators.lookup import estimate_uses, lookup_join
 from cardveil.services import ExpressionService, TokenService
 from cardveil.settings import fits_broadcast
 from cardveil.sources.scratch import stage
@@ -27,7 +28,7 @@ class TokenLookup:
         table = self.pairs.select(F.col("card_key").alias(_KEY), F.col("token").alias(_TOKEN))
         result = df
         for name, key in keys.items():
-            uses = df.select(key.alias(_KEY), F.lit(1).alias("uses"))
+            uses = estimate_uses(df.select(key.alias(_KEY)))
             joined = lookup_join(result.withColumn(_KEY, key), table, _KEY, self.rows, key_uses=uses)
             result = joined.withColumn(name, F.col(_TOKEN)).drop(_KEY, _TOKEN)
         return result
@@ -99,9 +100,10 @@ class Tokenizer:
 
         An unseen key takes the token in ``offered``, if there is one, instead of a minted one.
         """
-        matched = self._with_stored_tokens(claims).withColumns(
-            {"is_new": F.col("token").isNull(), "token": F.coalesce("token", "offered")}
-        )
+        # An expression can answer in the same pass; any other service is asked afterwards, for what is left.
+        at_hand = self.service.token(F.col("card_key")) if isinstance(self.service, ExpressionService) else F.lit("")
+        token = F.coalesce("token", "offered", F.nullif(at_hand, F.lit("")))
+        matched = self._with_stored_tokens(claims).withColumns({"is_new": F.isnull("token"), "token": token})
         known = stage(matched.drop("offered"), "keys", new=F.count_if("is_new"), answered=F.count("token"))
         pairs = known.df
         if unanswered := known.rows - known.metrics["answered"]:
@@ -119,18 +121,23 @@ class Tokenizer:
         # With nothing to store and no request to save, unseen keys are answered in place, in the same pass.
         held = {name: F.col(f"{_KEY}_{name}") for name in keys}
         keyed = df.withColumns({f"{_KEY}_{name}": key for name, key in keys.items()})
-        stored = read_token_map(self._token_map).attach(keyed, held)
+        stored = self._fixed_map.attach(keyed, held)
         tokens = {name: F.coalesce(name, self.service.token(key)) for name, key in held.items()}
         return stored.withColumns(tokens).drop(*[f"{_KEY}_{name}" for name in keys])
 
+    @cached_property
+    def _fixed_map(self) -> TokenLookup:
+        return read_token_map(self._token_map)
+
     def _with_stored_tokens(self, claims: DataFrame) -> DataFrame:
+        """Both sides have one row per key, so this join has no hot key."""
         spark = claims.sparkSession
         pairs = self.store.pairs() if self.store else self._token_map
-        stored = read_token_map(pairs)
-        if fits_broadcast(spark, stored.rows):
-            return claims.join(F.broadcast(stored.pairs), "card_key", "left")
-        asked = stage(claims, "claims")
-        if fits_broadcast(spark, asked.rows):
-            # A small batch only scans a large map; none of the map's other rows is shuffled.
-            pairs = pairs.join(F.broadcast(asked.df.select("card_key")), "card_key", "left_semi")
-        return asked.df.join(dedup_token_map(pairs), "card_key", "left")
+        stored = read_token_map(pairs) if self.store else self._fixed_map
+        if not fits_broadcast(spark, stored.rows):
+            asked = stage(claims, "claims")
+            claims = asked.df
+            if fits_broadcast(spark, asked.rows):
+                # A small batch only scans a large map; none of the map's other rows is shuffled.
+                pairs = pairs.join(F.broadcast(claims.select("card_key")), "card_key", "left_semi")
+        return claims.join(dedup_token_map(pairs), "card_key", "left")

@@ -95,7 +95,7 @@ def auths_before_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each card that a note mentions, its authorizations in the week before the note, joined on tokens."""
     tables = Warehouse(spark, data_dir)
     tokenizer = tables.tokenizer()
-    mentions = views.protected_mentions(tables["card_notes"], NOTE_COLUMNS, tokenizer)
+    mentions = views.protected_mentions(tables.to_search("card_notes"), NOTE_COLUMNS, tokenizer)
     return analytics.auths_before_mentions(mentions, views.protected_auths(tables["card_auths"], tokenizer))
 
 

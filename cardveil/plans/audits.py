@@ -15,9 +15,7 @@ def overlength_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_leaks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append a masked finding for each raw card number in an unlisted column, and return this scan's findings."""
     tables = Warehouse(spark, data_dir, work_dir)
-    reports = tables.reports()
-    reports.write_findings(guards.scan_leaks(tables.extracts()))
-    return reports.findings.last_written().drop("scanned_at")
+    return tables.reports().write_findings(guards.scan_leaks(tables.extracts())).df.drop("scanned_at")
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +50,4 @@ def audit_skip_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_card_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every text column holds candidates and cards, as evidence for writing a policy."""
     tables = Warehouse(spark, data_dir)
-    return union_all(profiling.discover_card_columns(table, tables[table]) for table in CARD_COLUMNS)
+    return profiling.discover_card_columns(**{table: tables[table] for table in CARD_COLUMNS})

@@ -8,8 +8,8 @@ from cardveil.jobs import protect, publish
 from cardveil.operators import records
 from cardveil.plans.warehouse import Warehouse
 from cardveil.sources.landing import TableLanding
+from cardveil.sources.policies import Policy
 from cardveil.sources.queue_log import QueueLog
-from cardveil.sources.versioned import VersionedTable
 from cardveil.streaming.intake import IntakeStream
 
 PAYMENT_COLUMNS = ["rec_no", "card_no", "memo", "amount", "posted_stamp", "remark", "channel"]
@@ -36,6 +36,13 @@ def protect_master(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return _protect_extract(Warehouse(spark, data_dir, work_dir), "card_master")
 
 
+def protect_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Protect a typed table that is no delivery, all or nothing: tokenize its text, scan the rest, and write it."""
+    tables = Warehouse(spark, data_dir, work_dir)
+    policy, output = Policy("documents", text_columns=("text",)), tables.path("protected/documents")
+    return protect.protect_table(tables.to_search("documents"), policy, tables.storing_tokenizer(), output)
+
+
 def protect_landing_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write each landed file that passes the guards as Parquet under its own header, and list the protected cells."""
     tables = Warehouse(spark, data_dir, work_dir)
@@ -50,10 +57,7 @@ def combine_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None
     landing = TableLanding(tables["landing_files"].where(names.table_of(F.col("file_name")) == "payments"))
     tokenizer = tables.storing_tokenizer()
     protected = protect.protect_files(landing, tables["table_policies"], tokenizer, None, tables.reports())
-    rows = records.select_by_name(protected.rows, PAYMENT_COLUMNS)
-    combined = VersionedTable(spark, tables.path("combined/payments"), rows.schema)
-    combined.replace(rows)
-    return combined.read()
+    return tables.save("combined/payments", records.select_by_name(protected.rows, PAYMENT_COLUMNS))
 
 
 def publish_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

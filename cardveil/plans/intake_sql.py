@@ -48,6 +48,11 @@ PROTECT_AUTHS = _protected_extract("card_auths")
 PROTECT_NOTES = _protected_extract("card_notes")
 PROTECT_MASTER = _protected_extract("card_master")
 
+PROTECT_DOCUMENTS = f"""
+    WITH {IN_FORCE},
+    rewritten AS ({protected_texts("(SELECT doc_id, text AS cell FROM documents)", "doc_id")})
+    SELECT documents.* REPLACE (rewritten.text AS text) FROM documents LEFT JOIN rewritten USING (doc_id)"""
+
 _DELIVERIES = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, file_name, count(*) AS records FROM {table} GROUP BY 2" for table in EXTRACTS
 )

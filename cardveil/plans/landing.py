@@ -59,6 +59,13 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.select("file_name", "data_objects", "has_marker", "last_written")
 
 
+def unpublished_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting files at whose destination there is nothing yet: the work that the next run would take on."""
+    tables = Warehouse(spark, data_dir)
+    unpublished = routing.unpublished_files(_routed(tables), tables["storage_objects"])
+    return unpublished.select("file_name", "table_name", "data_path", "marker_path")
+
+
 def verify_publication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged file reached the destination with the same digest, and what is missing or extra."""
     return publication.verify_publication(Warehouse(spark, data_dir)["storage_objects"])

@@ -15,6 +15,11 @@ ROUTE_FILES = f"WITH {ROUTED} SELECT * FROM routed"
 
 DUPLICATE_DELIVERIES = f"WITH {ROUTED} SELECT * FROM duplicates"
 
+UNPUBLISHED_FILES = f"""
+    WITH {ROUTED}
+    SELECT file_name, table_name, data_path, marker_path FROM routed
+    WHERE route = 'protect' AND file_name NOT IN (SELECT file_name FROM duplicates)"""
+
 READ_EXTRACTS = f"WITH {LANDED_CELLS} SELECT file_name, record_no, column_no, column_name, cell FROM cells"
 
 RAGGED_RECORDS = f"""

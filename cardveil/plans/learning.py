@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions.values import moment
-from cardveil.models.chargebacks import CATEGORIES, ChargebackModel
+from cardveil.models import chargebacks
 from cardveil.models.findings import FindingClassifier
 from cardveil.models.processing_time import ProcessingTimeModel, timed_runs
 from cardveil.operators.protected_views import latest_deliveries, protected_auths
@@ -33,10 +33,10 @@ def score_chargebacks(
 ) -> DataFrame:
     """Learn the chargeback risk from protected authorizations, and score the later ones."""
     tables = Warehouse(spark, data_dir, work_dir)
-    columns = ["auth_id", "file_name", "chargeback", *CATEGORIES]
+    columns = ["auth_id", "file_name", "chargeback", *chargebacks.CATEGORIES]
     auths = latest_deliveries(protected_auths(tables["card_auths"], tables.tokenizer(), *columns))
-    earlier, later = _split(stage(auths, "auths").df, "auth_time", until)
-    scored = ChargebackModel.fit(earlier, tables.path("models/chargebacks")).score(later, "risk_score")
+    earlier, later = _split(stage(chargebacks.with_profile(auths), "auths").df, "auth_time", until)
+    scored = chargebacks.with_risk(later, chargebacks.learn_risk(earlier, tables.path("models/chargebacks")))
     return scored.select("auth_id", F.col("card_token").alias("token"), "risk_score", "chargeback")
 
 

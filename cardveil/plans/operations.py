@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardveil.operators import arrivals, queue
+from cardveil.operators import alerts, arrivals, queue
 from cardveil.plans.warehouse import LISTED_AT, Warehouse
 from cardveil.sources.reports import write_json_lines
 
@@ -54,6 +54,12 @@ def stale_uploads(spark: SparkSession, data_dir: str, as_of: datetime = LISTED_A
     return arrivals.stale_uploads(tables["watch_events"], tables.landing().files(), as_of)
 
 
+def intake_alerts(spark: SparkSession, data_dir: str, as_of: datetime = LISTED_AT) -> DataFrame:
+    """Stale uploads, unresolved failures, and files that only the queue or only the folder has, in one feed."""
+    tables = Warehouse(spark, data_dir)
+    return alerts.intake_alerts(tables["queue_events"], tables.landing().files(), tables["watch_events"], as_of)
+
+
 def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days for which a table sent no file."""
     tables = Warehouse(spark, data_dir)

@@ -72,6 +72,12 @@ STALE_UPLOADS = f"""
     WHERE (ends_with(file_name, '.tmp') OR ends_with(file_name, '.filepart'))
       AND first_seen < {LISTED_AT} - INTERVAL 1 HOUR"""
 
+INTAKE_ALERTS = f"""
+    SELECT 'unresolved_failure' AS alert, file_name, failed_at AS since, reason AS detail FROM ({UNRESOLVED_FAILURES})
+    UNION ALL SELECT 'stale_upload', file_name, first_seen, NULL FROM ({STALE_UPLOADS})
+    UNION ALL SELECT finding || '_file', file_name, modified_at, last_status FROM ({RECONCILE_QUEUE})
+              WHERE finding <> 'known'"""
+
 MISSING_DELIVERIES = f"""
     WITH days AS (SELECT DISTINCT {table_name("file_name")} AS table_name,
                          ({strict_time(name_date("file_name"), "%Y%m%d")})::DATE AS day

@@ -31,7 +31,7 @@ def stream_queue_metrics(spark: SparkSession, data_dir: str, work_dir: str | Non
 def stream_tokenize_notes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The notes with tokens in their card column and their texts, while the map grows from batch to batch."""
     tables = Warehouse(spark, data_dir, work_dir)
-    notes = tables["card_notes"].select("note_id", "card_no", *NOTE_COLUMNS)
+    notes = tables.to_search("card_notes").select("note_id", "card_no", *NOTE_COLUMNS)
     tokenizer = tables.storing_tokenizer()
     stream = TokenizeStream(spark, tables.path("notes"), notes.schema, tokenizer, ["card_no"], NOTE_COLUMNS)
     return stream.replay(notes, batches=3)

@@ -8,7 +8,7 @@ from cardveil.sources.extracts import with_stable_row_id
 
 
 def _note_segments(tables: Warehouse) -> DataFrame:
-    numbered = segments.number_segments(tables["card_notes"], "note_id", NOTE_COLUMNS)
+    numbered = segments.number_segments(tables.to_search("card_notes"), "note_id", NOTE_COLUMNS)
     return segments.attach_segment_tokens(numbered, tables.tokenizer())
 
 
@@ -22,19 +22,19 @@ def tokenize_key_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its cards replaced by their tokens and all other text intact."""
     tables = Warehouse(spark, data_dir)
-    documents = tables["documents"].select("doc_id", "text").withColumnRenamed("text", "protected_text")
+    documents = tables.to_search("documents").select("doc_id", "text").withColumnRenamed("text", "protected_text")
     return tokenize.tokenize_text(documents, "protected_text", tables.tokenizer()).rows
 
 
 def tokenize_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page with the cards in its address and its markup replaced, one token per card in both."""
     tables = Warehouse(spark, data_dir)
-    return tokenize.tokenize_text_columns(tables["pages"], ["url", "html"], tables.tokenizer()).rows
+    return tokenize.tokenize_text_columns(tables.to_search("pages"), ["url", "html"], tables.tokenizer()).rows
 
 
 def extract_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card-shaped number in the notes, with its place, its Luhn verdict and its key."""
-    return segments.list_candidates(Warehouse(spark, data_dir)["card_notes"], "note_id", NOTE_COLUMNS)
+    return segments.list_candidates(Warehouse(spark, data_dir).to_search("card_notes"), "note_id", NOTE_COLUMNS)
 
 
 def segment_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,13 @@ def reassemble_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cards that would stay readable in protected notes, because of the way they are written."""
     tables = Warehouse(spark, data_dir)
-    return near_misses.scan_blind_spots(tables["card_notes"], "note_id", NOTE_COLUMNS, tables.token_map())
+    return near_misses.scan_blind_spots(tables.to_search("card_notes"), "note_id", NOTE_COLUMNS, tables.token_map())
 
 
 def mistyped_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers in notes that fail Luhn, and so stay readable, although they are one digit from a stored card."""
     tables = Warehouse(spark, data_dir)
-    return near_misses.mistyped_cards(tables["card_notes"], "note_id", NOTE_COLUMNS, tables.token_map())
+    return near_misses.mistyped_cards(tables.to_search("card_notes"), "note_id", NOTE_COLUMNS, tables.token_map())
 
 
 def stable_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:

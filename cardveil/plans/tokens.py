@@ -11,24 +11,16 @@ from cardveil.services.configured import configured_ff1, configured_remote
 from cardveil.services.ff1 import FF1Service
 from cardveil.services.rehearsal import REHEARSAL_SECRET, REHEARSAL_SETTINGS, rehearsal_transport
 from cardveil.services.remote import http_service
-from cardveil.sources.versioned import VersionedTable
 
 
 def _auth_keys(tables: Warehouse, *columns: str) -> DataFrame:
     return profiling.card_values("card_auths", tables["card_auths"], columns or CARD_COLUMNS["card_auths"])
 
 
-def _stored(tables: Warehouse, name: str, summary: DataFrame) -> DataFrame:
-    table = VersionedTable(tables.spark, tables.path(name), summary.schema)
-    table.replace(summary)
-    return table.read()
-
-
 def merge_token_map(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merge the imported pairs into the map, insert-only, and read it back with the delivery that added each key."""
     tables = Warehouse(spark, data_dir, work_dir)
-    map_upkeep.merge_token_map(tables.store, tables["map_imports"], tables.reports())
-    return tables.store.last_written()
+    return map_upkeep.merge_token_map(tables.store, tables["map_imports"], tables.reports()).pairs
 
 
 def compact_token_map(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -93,6 +85,13 @@ def preview_map_imports(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_map.preview_imports(tables["map_imports"], tables.token_map())
 
 
+def new_seed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very pairs that merging the imports would add, with the delivery of each. The map is not changed."""
+    tables = Warehouse(spark, data_dir)
+    accepted, _ = token_map.split_imports(tables["map_imports"])
+    return token_map.new_seed_rows(tables["token_map"], accepted)
+
+
 def map_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each card column that the stored map already answers."""
     tables = Warehouse(spark, data_dir)
@@ -120,12 +119,12 @@ def token_conflict_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_cards(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a sketch of each delivery's cards, and estimate from those the cards per delivery, table and in all."""
     tables = Warehouse(spark, data_dir, work_dir)
-    stored = _stored(tables, "card_sketches", sketches.delivery_sketches(tables.card_values("card_no")))
+    stored = tables.save("card_sketches", sketches.delivery_sketches(tables.card_values("card_no")))
     return sketches.distinct_cards(stored, listed(spark, "table_name", CARD_COLUMNS))
 
 
 def approx_map_membership(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Store a Bloom filter beside the map, and screen the authorizations' keys against it alone."""
     tables = Warehouse(spark, data_dir, work_dir)
-    stored = _stored(tables, "token_map_filter", sketches.membership_filter(tables["token_map"]))
+    stored = tables.save("token_map_filter", sketches.membership_filter(tables["token_map"]))
     return sketches.screen_keys(_auth_keys(tables), stored)

@@ -12,6 +12,8 @@ MERGE_TOKEN_MAP = f"""
     WHERE {_UNSEEN} AND delivery_id NOT IN (SELECT delivery_id FROM map_imports WHERE token IS NULL)
     QUALIFY row_number() OVER (PARTITION BY card_key ORDER BY delivery_id, token) = 1"""
 
+NEW_SEED_ROWS = f"SELECT * FROM ({MERGE_TOKEN_MAP}) WHERE delivery_id IS NOT NULL"
+
 COMPACT_TOKEN_MAP = """
     SELECT card_key, min(token) AS token, count(*) AS stored_rows, count(DISTINCT token) AS distinct_tokens
     FROM token_map WHERE card_key IS NOT NULL GROUP BY 1"""

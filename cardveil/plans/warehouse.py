@@ -14,12 +14,13 @@ from cardveil.operators.tokenizer import Tokenizer, TokenLookup, read_token_map
 from cardveil.services import TokenService
 from cardveil.services.configured import configured_service
 from cardveil.services.rehearsal import REHEARSAL_SERVICE
-from cardveil.sources.extracts import Extract
+from cardveil.sources.extracts import Extract, read_text_table
 from cardveil.sources.landing import TableLanding
 from cardveil.sources.policies import policies_for
 from cardveil.sources.reports import Reports
 from cardveil.sources.scratch import new_folder
 from cardveil.sources.token_store import TokenStore
+from cardveil.sources.versioned import VersionedTable
 
 # The extracts, each with the columns that hold one card number.
 CARD_COLUMNS = {
@@ -29,6 +30,9 @@ CARD_COLUMNS = {
 }
 NOTE_COLUMNS = [f"note_{number}" for number in range(1, 8)]
 
+# The tables that are mostly free text, which costs far more to search than to read.
+_TEXT_TABLES = ("card_notes", "documents", "pages")
+
 # When the warehouse's folders were listed, and up to when its models learn.
 LISTED_AT = datetime(2025, 2, 1)
 TRAINED_UNTIL = datetime(2025, 1, 1)
@@ -51,15 +55,26 @@ class Warehouse:
             self._tables[table] = self.spark.read.parquet(f"{self._data_dir}/{table}.parquet")
         return self._tables[table]
 
+    def to_search(self, table: str) -> DataFrame:
+        """A table for a job that searches its cells, shared out among all cores if it is mostly text."""
+        if table not in _TEXT_TABLES:
+            return self[table]
+        return read_text_table(self.spark, f"{self._data_dir}/{table}.parquet")
+
     def path(self, name: str) -> str:
         """A place in the work folder."""
         self._work_dir = self._work_dir or new_folder(self.spark, "work")
         return f"{self._work_dir}/{name}"
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows as a table in the work folder, in place of its earlier content, and read them back."""
+        return VersionedTable(self.spark, self.path(name), rows.schema).replace(rows).df
+
     def extracts(self, *tables: str) -> list[Extract]:
         """The named extracts, or all of them, under their policies. The first column locates a row."""
         policies = policies_for(self["table_policies"], *(tables or CARD_COLUMNS))
-        return [Extract(self[table], policy, self[table].columns[0]) for table, policy in policies.items()]
+        frames = {table: self.to_search(table) for table in policies}
+        return [Extract(frames[table], policy, frames[table].columns[0]) for table, policy in policies.items()]
 
     def card_values(self, *columns: str) -> DataFrame:
         """One row per value in the named card columns of every extract, or in all card columns."""
@@ -67,7 +82,7 @@ class Warehouse:
 
     def used_keys(self) -> DataFrame:
         """The ``card_key`` of every value in a card column and of every card in a note."""
-        return self.card_values().select("card_key").union(mentioned_keys(self["card_notes"], NOTE_COLUMNS))
+        return self.card_values().select("card_key").union(mentioned_keys(self.to_search("card_notes"), NOTE_COLUMNS))
 
     def landing(self) -> TableLanding:
         """The landed files."""

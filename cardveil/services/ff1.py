@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError
 from cardveil.functions.cards import KEY_DIGITS
+from cardveil.settings import cores
 from cardveil.sources import storage
 
 _RADIX = 10
@@ -54,7 +55,7 @@ class FF1Service:
         secret = keys.sparkSession.createDataFrame(pa.table({"secret": [self.secret]})).scalar()
         left_digits = self.digits // 2
         right_digits = self.digits - left_digits
-        state = keys.select(
+        state = keys.repartition(cores(keys.sparkSession), "card_key").select(
             "card_key",
             secret.alias("secret"),
             F.substring("card_key", 1, left_digits).try_cast("bigint").alias("left"),

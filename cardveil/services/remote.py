@@ -2,7 +2,6 @@
 
 import json
 import ssl
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
@@ -10,6 +9,7 @@ from dataclasses import dataclass, field
 from http.client import HTTPException
 from itertools import batched
 from pathlib import Path
+from time import sleep
 from typing import Any
 
 import pyarrow as pa
@@ -127,7 +127,7 @@ class ServiceClient:
     def _post(self, url: str, body: dict[str, Any], session: str | None) -> tuple[int, Any]:
         for attempt in range(RETRIES + 1):
             if attempt:
-                time.sleep(BACKOFF_SECONDS * 2 ** (attempt - 1))
+                sleep(BACKOFF_SECONDS * 2 ** (attempt - 1))
             try:
                 status, reply = self._transport(self._settings, url, body, session)
             except (OSError, HTTPException, json.JSONDecodeError) as error:

@@ -1,7 +1,10 @@
 """A Spark session set up for these jobs. They also run, with the same results, in any session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -19,3 +22,10 @@ DEFAULTS = {
 def get_session(name: str = "cardveil", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. ``settings`` override the defaults."""
     return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()
+
+
+def map_together[T, R](spark: SparkSession, job: Callable[[T], R], items: Sequence[T], at_once: int = 8) -> list[R]:
+    """Run one independent Spark job per item side by side, so that the tail of one leaves no executor idle."""
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in started]

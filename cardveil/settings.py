@@ -11,6 +11,17 @@ def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     return rows <= int(spark.conf.get(BROADCAST_ROWS, "500000"))
 
 
+def fits_hash_join(spark: SparkSession, rows: int) -> bool:
+    """Whether each task's share of so many narrow rows with different keys may be held in memory."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return partitions.isdigit() and fits_broadcast(spark, rows // int(partitions))
+
+
 def slice_rows(spark: SparkSession) -> int:
     """The number of rows above which one key counts as hot and is split over several tasks."""
     return int(spark.conf.get(SLICE_ROWS, "100000"))
+
+
+def cores(spark: SparkSession) -> int:
+    """The number of tasks for work that Spark cannot size by its bytes, such as copying files or encrypting."""
+    return spark.sparkContext.defaultParallelism

@@ -1,4 +1,4 @@
-"""Single extracts: reading one delimited file as a table, and writing one table as a folder."""
+"""Single extracts: reading one file as a table, and writing one table as a folder."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -6,12 +6,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.errors import GuardError, TokenMapError
+from cardveil.errors import GuardError
+from cardveil.settings import cores
 from cardveil.sources import parts, storage, transfer
 from cardveil.sources.policies import DEFAULT_SEPARATOR, Policy, Roles
-from cardveil.sources.scratch import stage
+from cardveil.sources.scratch import stage, write_table
 from cardveil.sources.token_store import as_pairs
 
+# The usual greatest size of a Parquet row group, and the least compressed text that is worth a task of its own.
+_ROW_GROUP_BYTES = 128 << 20
+_TASK_BYTES = 256 << 10
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -42,12 +47,22 @@ def read_extract(
     return spark.read.csv(storage.literal(path), header=True, sep=delimiter, escape='"', multiLine=multi_line)
 
 
+def read_text_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of free text whose first column identifies a row.
+
+    No row group is shared among tasks. A single file that may have fewer of them than there are cores is
+    therefore dealt out anew, which costs less than searching its text on a few cores.
+    """
+    table = spark.read.parquet(storage.literal(path))
+    size = storage.file_size(spark, path)
+    if size is None or not 2 * _TASK_BYTES <= size < cores(spark) * _ROW_GROUP_BYTES:
+        return table
+    return table.repartition(min(cores(spark), size // _TASK_BYTES), table[0])
+
+
 def read_seed(spark: SparkSession, path: str, key_column: str = "card_key", token_column: str = "token") -> DataFrame:
     """Read a headed CSV of pairs from another system as ``card_key`` and ``token``, exactly as written."""
-    seed = read_extract(spark, path)
-    if missing := [name for name in (key_column, token_column) if name not in seed.columns]:
-        raise TokenMapError(f"the import {path} lacks the columns {missing}")
-    return as_pairs(seed, key_column, token_column)
+    return as_pairs(read_extract(spark, path), key_column, token_column)
 
 
 def with_stable_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
@@ -57,13 +72,14 @@ def with_stable_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
 
 def write_protected(df: DataFrame, path: str, expected_rows: int | None = None) -> None:
     """Write a table as one Parquet folder in place of any earlier attempt, unless its row count is wrong."""
-    staged = stage(df, "protected")
-    if expected_rows not in (None, staged.rows):
-        raise GuardError(f"{expected_rows} rows went in, but {staged.rows} came out")
-    listed = transfer.for_each_file(
-        storage.files_of(staged.df).toDF("source"),
-        lambda files, part: {"rows": files.footer(part["source"]).num_rows},
-        "rows bigint",
-    )
-    unnamed = listed.withColumns({name: F.lit("") for name in (*parts.DELIVERY, "folder")})
-    parts.replace_folders(parts.numbered(unnamed), path, deliveries=1)
+    with parts.staging_below(df.sparkSession, path) as staging:
+        staged = write_table(df, staging)
+        if expected_rows not in (None, staged.rows):
+            raise GuardError(f"{expected_rows} rows went in, but {staged.rows} came out")
+        listed = transfer.for_each_file(
+            storage.files_of(staged.df).toDF("source"),
+            lambda files, part: {"rows": files.footer(part["source"]).num_rows},
+            "rows bigint",
+        )
+        unnamed = listed.withColumns({name: F.lit("") for name in (*parts.DELIVERY, "folder")})
+        parts.replace_folders(parts.numbered(unnamed), path, deliveries=1)

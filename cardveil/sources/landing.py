@@ -4,21 +4,31 @@ Both give their data files as *chunks*: short runs of a file's lines, each with
 can be parsed on its own, so one job handles files of every layout, and a large file is shared among tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError
 from cardveil.functions import delimited, names
+from cardveil.functions.columns import total
 from cardveil.functions.values import utc_time
+from cardveil.settings import cores, fits_broadcast
 from cardveil.sources import storage, transfer
 from cardveil.sources.scratch import stage
 
 CHUNK_LINES = 256
 _PART_LINES = 256 * CHUNK_LINES
+_NARROW_ROW_BYTES = 64
+_PIECES = (
+    "file_name string, part bigint, filled_before bigint, lines array<string>, all_lines bigint, bytes bigint, "
+    "modified_at timestamp_ntz"
+)
 
 
 class Landing(Protocol):
@@ -115,10 +125,11 @@ class FolderLanding:
 
     def manifest(self) -> DataFrame:
         read = self._pieces.groupBy("file_name").agg(F.sum("all_lines").alias("lines"), F.sum("bytes").alias("bytes"))
-        # Every line was counted with a line feed. The file is one byte shorter if the last line has none,
-        # and three bytes longer if it starts with a byte order mark.
-        unterminated = ((F.col("size_bytes") - F.col("bytes")) % 3 != 0).cast("bigint")
-        line_feeds = F.when(F.col("size_bytes") == 0, 0).otherwise(F.col("lines") - unterminated)
+        # Every line was counted with a line feed. The file is one byte shorter if the last line has none, and three
+        # bytes longer if it starts with a byte order mark. With any other size it was not read whole.
+        surplus, lines = F.col("size_bytes") - F.col("bytes"), F.col("lines")
+        line_feeds = F.when(F.col("size_bytes") == 0, 0).when(surplus.isin(0, 3), lines)
+        line_feeds = line_feeds.when(surplus.isin(-1, 2), lines - 1)
         listed = self._listing.join(read, "file_name", "left")
         return listed.select("file_name", "modified_at", "size_bytes", line_feeds.alias("line_feeds"))
 
@@ -126,8 +137,11 @@ class FolderLanding:
         return self._splits().select("file_name", "header_line").dropna().distinct()
 
     def chunks(self) -> DataFrame:
-        before = F.col("lines_before") + F.col("chunk") * CHUNK_LINES
-        return self._pieces.join(self._splits(), ["file_name", "part"]).select(
+        before = F.col("lines_before") + F.col("filled_before")
+        whole = _named_in(self._splits(), self.manifest().dropna(subset="line_feeds"))
+        splits = stage(whole, "splits", bytes=total(F.octet_length(F.concat_ws("", "file_name", "header_line"))))
+        small = fits_broadcast(self._spark, splits.rows + splits.metrics["bytes"] // _NARROW_ROW_BYTES)
+        return self._pieces.join(splits.df.hint("broadcast" if small else "merge"), ["file_name", "part"]).select(
             "file_name",
             "modified_at",
             "header_line",
@@ -158,13 +172,13 @@ class FolderLanding:
         unchanged = present.join(_named_in(self._listing, files), ["file_name", "modified_at"], "left_semi")
         stamp = F.regexp_replace(F.col("modified_at").cast("string"), "[^0-9]", "").alias("stamp")
         moves = stage(unchanged.select("path", "file_name", stamp), "finished").df
-        shared_out = moves.repartition(self._spark.sparkContext.defaultParallelism, "file_name")
+        shared_out = moves.repartition(cores(self._spark), "file_name")
         stage(transfer.for_each_file(shared_out, move, "archived boolean"), "archived")
         return FolderLanding(self._spark, self._paths, self._selection)
 
     def _read(self, source: str, **options: str) -> DataFrame:
-        # Senders rename their uploads at any moment, also between the listing and the scan.
-        reader = self._spark.read.format(source).options(ignoreMissingFiles=source == "binaryFile", **options)
+        # A file that is renamed after the listing, or cannot be read, must not stop the others.
+        reader = self._spark.read.format(source).options(ignoreMissingFiles=True, ignoreCorruptFiles=True, **options)
         return reader.load([storage.literal(path) for path in self._paths])
 
     def _selected(self, df: DataFrame) -> DataFrame:
@@ -182,30 +196,23 @@ class FolderLanding:
 
     @cached_property
     def _pieces(self) -> DataFrame:
-        """The data files, read once, in runs of filled lines. A part is one of Spark's splits of a file."""
+        """The data files, read once and without a shuffle, in runs of lines. A part is one of Spark's file splits."""
+        line = _without_carriage_return(F.make_valid_utf8("value"))
         lines = self._read("text", lineSep="\n", pathGlobFilter=f"*{names.DATA_SUFFIX}").select(
-            _decoded(F.col("_metadata.file_name")).alias("file_name"),
-            utc_time(F.col("_metadata.file_modification_time")).alias("modified_at"),
+            "_metadata.file_name",
             F.col("_metadata.file_block_start").alias("part"),
-            F.monotonically_increasing_id().alias("place"),
+            F.when(delimited.is_filled_line(line), line).alias("line"),
             (F.octet_length("value") + 1).alias("bytes"),
-            _without_carriage_return(F.col("value")).alias("line"),
+            utc_time(F.col("_metadata.file_modification_time")).alias("modified_at"),
         )
-        filled = delimited.is_filled_line(F.col("line"))
-        so_far = Window.partitionBy("file_name", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-        chunk = F.floor(F.greatest(F.count_if(filled).over(so_far) - 1, F.lit(0)) / CHUNK_LINES)
-        pieces = (
-            self._selected(lines)
-            .withColumn("chunk", chunk)
-            .groupBy("file_name", "part", "chunk", "modified_at")
-            .agg(
-                F.sort_array(F.collect_list(F.when(filled, F.struct("place", "line"))))["line"].alias("lines"),
-                F.count(F.lit(1)).alias("all_lines"),
-                F.sum("bytes").alias("bytes"),
-            )
-            .withColumns({"filled_lines": F.size("lines"), "opening": F.when(F.col("chunk") == 0, F.get("lines", 0))})
+        pieces = lines.mapInArrow(_gather_lines, _PIECES).withColumns(
+            {
+                "file_name": _decoded(F.col("file_name")),
+                "filled_lines": F.size("lines"),
+                "opening": F.when(F.col("filled_before") == 0, F.get("lines", 0)),
+            }
         )
-        return stage(pieces, "lines").df
+        return self._selected(stage(pieces, "lines").df)
 
     def _splits(self) -> DataFrame:
         """For each part, the file's header line and the number of filled lines in the parts before it."""
@@ -233,6 +240,31 @@ def describe_files(scan: DataFrame) -> DataFrame:
     )
 
 
+def _gather_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn lines, in the order in which a task reads them, into one row per short run within one part."""
+    current, filled_before = None, 0
+    for batch in batches:
+        moves_on = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_name", "part")])
+        part_starts = (place + 1 for place in pc.indices_nonzero(moves_on).to_pylist())
+        for start, end in pairwise(sorted({*range(0, len(batch), CHUNK_LINES), *part_starts, len(batch)})):
+            run = batch[start:end]
+            if current != (part := (run["file_name"][0].as_py(), run["part"][0].as_py())):
+                current, filled_before = part, 0
+            filled = run["line"].drop_null()
+            yield pa.record_batch(
+                {
+                    "file_name": run["file_name"][:1],
+                    "part": run["part"][:1],
+                    "filled_before": [filled_before],
+                    "lines": pa.ListArray.from_arrays([0, len(filled)], filled),
+                    "all_lines": [len(run)],
+                    "bytes": [pc.sum(run["bytes"]).as_py()],
+                    "modified_at": run["modified_at"][:1],
+                }
+            )
+            filled_before += len(filled)
+
+
 def _decoded(uri_segment: Column) -> Column:
     decoded = F.url_decode(F.replace(uri_segment, F.lit("+"), F.lit("%2B")))
     return F.when(uri_segment.contains("%"), decoded).otherwise(uri_segment)

@@ -1,30 +1,46 @@
 """Writing many deliveries at once, each into a Parquet folder of its own.
 
 Rows are first staged as *parts*, which are listed with their ``source`` path and their ``rows``. Only then
-are the parts of complete deliveries copied to their folders, verified there and marked.
+are the parts of complete deliveries brought to their folders, verified there and marked.
 """
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardveil.errors import GuardError
+from cardveil.settings import cores, slice_rows
 from cardveil.sources import storage, transfer
-from cardveil.sources.scratch import Staged, stage
+from cardveil.sources.scratch import OwnFolder, Staged, stage
 
 DELIVERY = ["table_name", "file_name"]
 
+_TAG = "delivery__"
+
+
+def stage_table_parts(df: DataFrame, folder: str, rows: int, largest: int) -> DataFrame:
+    """Stage a table's rows apart by ``file_name``, and list the parts as read back.
 
-def stage_table_parts(df: DataFrame, folder: str) -> DataFrame:
-    """Stage a table's rows apart by ``file_name``, and list the parts as read back."""
-    # Rebalancing gathers small deliveries into one part each and splits large ones.
-    tagged = df.withColumn("delivery__", F.sha1("file_name")).hint("rebalance", "delivery__")
-    tagged.write.partitionBy("delivery__").parquet(folder)
+    ``rows`` bounds the size of the table and ``largest`` that of one delivery.
+    """
+    spark = df.sparkSession
+    tag = F.xxhash64("file_name")
+    tagged = df.withColumn(_TAG, tag)
+    if largest <= slice_rows(spark):
+        tagged = tagged.repartition(max(cores(spark), math.ceil(rows / (4 * slice_rows(spark)))), _TAG)
+    elif largest < rows:
+        # Rebalancing gathers small deliveries into one part each and splits large ones. A lone one needs neither.
+        tagged = tagged.hint("rebalance", _TAG)
+    tagged.write.partitionBy(_TAG).parquet(folder)
     return (
-        read_folders(df.sparkSession, folder, "file_name string")
+        read_folders(spark, folder, "file_name string")
         .groupBy("file_name", F.col("_metadata.file_name").alias("part"))
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("source", F.concat(F.lit(f"{folder}/delivery__="), F.sha1("file_name"), F.lit("/"), "part"))
+        .withColumn("source", F.format_string(f"%s/{_TAG}=%d/%s", F.lit(folder), tag, "part"))
         .drop("part")
     )
 
@@ -35,7 +51,7 @@ def stage_record_parts(records: DataFrame, folder: str) -> DataFrame:
     ``records`` has ``file_name``, ``part``, ``record_no`` and ``cells``; record 0 of a part is its header.
     A part is a bounded stretch of one file. Only the parts of tasks that succeeded are listed.
     """
-    files = transfer.Files()
+    files = transfer.files_for(records.sparkSession)
     written = records.groupBy("file_name", "part").applyInArrow(
         lambda part: transfer.write_records(files, folder, part), "file_name string, source string, rows bigint"
     )
@@ -53,45 +69,28 @@ def complete_parts(parts: DataFrame, deliveries: DataFrame) -> DataFrame:
     return counted.join(deliveries, [*DELIVERY, "rows_in"], "left_semi")
 
 
-def deliver(parts: DataFrame, root: str, replace: bool = False) -> Staged:
-    """Copy each part to ``root/target`` and verify it, then write ``root/marker_path`` once per delivery.
+def publish_parts(parts: DataFrame, root: str) -> Staged:
+    """Copy each part to ``root/target`` and compare digests, then write ``root/marker_path`` once per delivery.
 
-    Returns the deliveries that were marked, with the ``row_count`` read back. Unless ``replace`` is set, a
-    file that is already at its target is verified and left alone. No path may lead out of ``root``.
+    A file that is already at its target is verified and left alone. Returns each delivery with the ``row_count``
+    read back, which is null unless it was marked; the metric ``marked`` counts those that were.
     """
+    return _deliver(parts, root, transfer.copy_part, transfer.write_marker)
 
-    def copy(files: transfer.Files, part: dict) -> dict:
-        return {"rows_read": transfer.deliver_part(files, part["source"], f"{root}/{part['target']}", replace)}
-
-    def mark(files: transfer.Files, delivery: dict) -> dict:
-        marker = f"{root}/{delivery['marker_path']}"
-        if replace:
-            transfer.supersede_parts(files, marker.rpartition("/")[0] + "/", delivery["parts"])
-        if not files.exists(marker):
-            files.create(marker).close()
-        return {"marked": files.exists(marker)}
-
-    # These rows are tiny next to the files they stand for, so Spark must not size the tasks by them.
-    tasks = parts.sparkSession.sparkContext.defaultParallelism
-    leaves_root = F.concat_ws("/", "target", "marker_path").rlike(r"(?:\A|/)\.\./")
-    wanted = parts.where(~leaves_root).select(*DELIVERY, "marker_path", "source", "target", "rows")
-    verified = (
-        transfer.for_each_file(wanted.repartition(tasks, "source"), copy, "rows_read bigint")
-        .repartition(tasks, *DELIVERY)
-        .groupBy(*DELIVERY, "marker_path")
-        .agg(
-            F.count(F.lit(1)).alias("parts"),
-            F.sum("rows_read").alias("row_count"),
-            F.bool_and(F.col("rows_read").eqNullSafe(F.col("rows"))).alias("verified"),
-        )
-        .where("verified")
-    )
-    marked = transfer.for_each_file(verified, mark, "marked boolean").where("marked")
-    return stage(marked.select(*DELIVERY, "row_count"), "delivered")
+
+@contextmanager
+def staging_below(spark: SparkSession, output: str) -> Iterator[str]:
+    """A hidden folder in an output folder, from which parts can be moved into place without being copied."""
+    folder = OwnFolder(spark, storage.qualify(spark, output), "_staging")
+    storage.make_folder(spark, folder.path)
+    try:
+        yield f"{folder.path}/parts"
+    finally:
+        folder.remove()
 
 
 def replace_folders(parts: DataFrame, root: str, deliveries: int) -> None:
-    """Deliver parts to ``root/folder``, in place of any earlier attempt, and end each folder with ``_SUCCESS``.
+    """Move parts to ``root/folder``, in place of any earlier attempt, and end each folder with ``_SUCCESS``.
 
     Parts are numbered, so a new attempt rewrites the same names and touches no other file.
     """
@@ -99,9 +98,47 @@ def replace_folders(parts: DataFrame, root: str, deliveries: int) -> None:
         "target": F.concat("folder", F.format_string(transfer.PART_NAME, "part_no")),
         "marker_path": F.concat("folder", F.lit("_SUCCESS")),
     }
-    written = deliver(parts.withColumns(targets), storage.qualify(parts.sparkSession, root), replace=True)
-    if written.rows != deliveries:
-        raise GuardError(f"rows in and out differ for {deliveries - written.rows} of {deliveries} deliveries")
+    root = storage.qualify(parts.sparkSession, root)
+    # The list is frozen first: recomputed after the loss of an executor, it would miss the parts already moved.
+    moves = stage(parts.withColumns(targets), "moves").df
+    marked = _deliver(moves, root, transfer.move_part, transfer.close_folder).metrics["marked"]
+    if marked != deliveries:
+        raise GuardError(
+            f"{deliveries - marked} of {deliveries} folders below {root} are not complete: "
+            "their rows in and out differ, or they hold files that this job did not write"
+        )
+
+
+def _deliver(
+    parts: DataFrame,
+    root: str,
+    bring: Callable[[transfer.Files, str, str], int | None],
+    finish: Callable[[transfer.Files, str, int], bool],
+) -> Staged:
+    """``bring`` every part to its target, then ``finish`` each delivery all of whose rows arrived."""
+
+    def bring_part(files: transfer.Files, part: dict) -> dict:
+        leaves_root = ".." in f"{part['target']}/{part['marker_path']}".split("/")
+        return {"rows_read": None if leaves_root else bring(files, part["source"], f"{root}/{part['target']}")}
+
+    def finish_delivery(files: transfer.Files, delivery: dict) -> dict:
+        marked = delivery["verified"] and finish(files, f"{root}/{delivery['marker_path']}", delivery["parts"])
+        return {"row_count": delivery["rows_read"] if marked else None}
+
+    tasks = cores(parts.sparkSession)
+    wanted = parts.select(*DELIVERY, "marker_path", "source", "target", "rows").repartition(tasks, "source")
+    deliveries = (
+        transfer.for_each_file(wanted, bring_part, "rows_read bigint")
+        .repartition(tasks, *DELIVERY)
+        .groupBy(*DELIVERY, "marker_path")
+        .agg(
+            F.count(F.lit(1)).alias("parts"),
+            F.sum("rows_read").alias("rows_read"),
+            F.bool_and(F.equal_null("rows_read", "rows")).alias("verified"),
+        )
+    )
+    finished = transfer.for_each_file(deliveries, finish_delivery, "row_count bigint")
+    return stage(finished.select(*DELIVERY, "row_count"), "delivered", marked=F.count("row_count"))
 
 
 def read_folders(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:

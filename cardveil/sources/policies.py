@@ -54,15 +54,14 @@ class Policy:
         return [name for name in self.key_columns + self.text_columns if name not in df.columns]
 
     def roles(self, df: DataFrame, ignore: Sequence[str] = ("file_name",)) -> Roles:
-        """Apply the policy to a table's columns, leaving out those that only say which delivery a row is from."""
+        """Apply the policy to a table's columns. Those that only name a row's delivery are left alone."""
         present = set(df.columns) - set(ignore)
-        untouched = present - {*self.key_columns, *self.text_columns}
-        others = [name for name in string_columns(df) if name in untouched]
+        others = [name for name in string_columns(df) if name not in self.key_columns + self.text_columns]
         return Roles(
             keys=[name for name in self.key_columns if name in present],
             texts=[name for name in self.text_columns if name in present],
             skipped=[name for name in others if name in self.skip_columns],
-            scanned=[name for name in others if name not in self.skip_columns],
+            scanned=[name for name in others if name in present and name not in self.skip_columns],
         )
 
 

@@ -19,6 +19,7 @@ class QueueLog:
     def __init__(self, spark: SparkSession, path: str, adopted: DataFrame | None = None):
         self._table = MergedTable(spark, path, EVENT_SCHEMA, merge=lambda events: events.hint("rebalance"))
         self._adopted = adopted
+        self._last_id: int | None = None
 
     def events(self) -> DataFrame:
         """All events so far."""
@@ -27,8 +28,10 @@ class QueueLog:
 
     def record(self, files: DataFrame, statuses: Column, reason: Column | None = None) -> None:
         """Append an event for each file and each of its statuses, in order, with ids above all earlier ones."""
-        last_id = self.events().agg(F.max("event_id")).first()[0] or 0
+        if self._last_id is None:
+            self._last_id = self.events().agg(F.max("event_id")).first()[0] or 0
         reason = F.lit(None).cast("string") if reason is None else reason
         events = files.select("file_name", F.explode(statuses).alias("status"), reason.alias("reason"))
-        stamps = {"event_id": F.monotonically_increasing_id() + last_id + 1, "event_at": utc_time(F.now())}
-        self._table.update(events.withColumns(stamps))
+        stamps = {"event_id": F.monotonically_increasing_id() + self._last_id + 1, "event_at": utc_time(F.now())}
+        written = self._table.update(events.withColumns(stamps), last_id=F.max("event_id"))
+        self._last_id = written.metrics["last_id"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardveil.functions.values import utc_time
 from cardveil.sources import storage
-from cardveil.sources.scratch import dated_folder
+from cardveil.sources.scratch import Staged, dated_folder
 from cardveil.sources.versioned import VersionedTable
 
 FINDING_COLUMNS = ["table_name", "file_name", "row_id", "column_name", "ordinal", "masked"]
@@ -24,9 +24,9 @@ class Reports:
         self.findings = VersionedTable(spark, f"{folder}/findings", _FINDINGS)
         self.refusals = VersionedTable(spark, f"{folder}/refusals", _REFUSALS)
 
-    def write_findings(self, findings: DataFrame) -> None:
-        """Append one masked record per leak, with the time of the scan."""
-        self.findings.append(findings.select(*FINDING_COLUMNS, utc_time(F.now()).alias("scanned_at")))
+    def write_findings(self, findings: DataFrame) -> Staged:
+        """Append one masked record per leak, with the time of the scan, and read these records back."""
+        return self.findings.append(findings.select(*FINDING_COLUMNS, utc_time(F.now()).alias("scanned_at")))
 
     def write_refusals(self, verdicts: DataFrame) -> None:
         """Append one record per delivery that has a ``refusal``, with the ``columns`` that caused it."""

@@ -34,12 +34,20 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._name = f"{label}-{uuid.uuid4().hex}"
+        self._entries: list[str] = []
+        self.path = f"{parent}/{self._name}"
+
+    def list_in(self, index: str) -> None:
+        """Create an empty file with this folder's name in another folder."""
+        storage.touch(self._spark, entry := f"{index}/{self._name}")
+        self._entries.append(entry)
 
     def remove(self) -> None:
-        """Delete the folder with all that was written to it."""
-        files, location = storage.hadoop_path(self._spark, self.path)
-        files.delete(location, True)
+        """Delete the files that list the folder, then the folder with all that was written to it."""
+        for path in (*self._entries, self.path):
+            files, location = storage.hadoop_path(self._spark, path)
+            files.delete(location, True)
 
     def remove_at_exit(self) -> None:
         """Create the folder now, and delete it when the application ends."""
@@ -50,7 +58,7 @@ class OwnFolder:
 
 @dataclass(frozen=True)
 class Staged:
-    """A table as read back from scratch space, with what was measured while it was written."""
+    """A table as read back, with what was measured while it was written."""
 
     df: DataFrame
     rows: int
@@ -70,15 +78,20 @@ def dated_folder(spark: SparkSession, parent: str) -> str:
     return OwnFolder(spark, parent, f"{datetime.now(UTC):%Y%m%dT%H%M%S}").path
 
 
-def stage(df: DataFrame, label: str, **metrics: Column) -> Staged:
-    """Compute a table once and read it back. Its rows and the given aggregates are measured on the way."""
-    spark, observation = df.sparkSession, Observation()
-    path = new_folder(spark, label)
+def write_table(df: DataFrame, path: str, **metrics: Column) -> Staged:
+    """Write a table to a new folder and read it back. Its rows and the given aggregates are measured on the way."""
+    observation = Observation()
     measures = [measure.alias(name) for name, measure in metrics.items()]
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), *measures)
     observed.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     measured = dict(observation.get)
-    return Staged(spark.read.schema(df.schema).parquet(storage.literal(path)), measured.pop("rows"), measured)
+    written = df.sparkSession.read.schema(df.schema).parquet(storage.literal(path))
+    return Staged(written, measured.pop("rows"), measured)
+
+
+def stage(df: DataFrame, label: str, **metrics: Column) -> Staged:
+    """Compute a table once, in scratch space."""
+    return write_table(df, new_folder(df.sparkSession, label), **metrics)
 
 
 @contextmanager

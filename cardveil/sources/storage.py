@@ -7,12 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path or URI."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """One value of the configuration that Spark's file systems use."""
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """A path with its scheme and authority filled in from the session's default file system."""
     files, location = hadoop_path(spark, path)
@@ -30,12 +39,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of the file at a path; None for a folder."""
+    files, location = hadoop_path(spark, path)
+    status = files.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly below a folder, if it exists."""
+    files, location = hadoop_path(spark, folder)
+    if not files.exists(location):
+        return []
+    # Joined on the Java side, since fetching the entries one by one would take several calls each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(files.listStatus(location))
+    joined = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     files, location = hadoop_path(spark, path)
     files.mkdirs(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file where there is none yet."""
+    files, location = hadoop_path(spark, path)
+    files.create(location, False).close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder another path on the same file system."""
     files, location = hadoop_path(spark, source)
@@ -48,12 +81,6 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly below ``parent`` that Spark finished writing."""
-    files, pattern = hadoop_path(spark, f"{literal(parent)}/*/_SUCCESS")
-    return [status.getPath().getParent().getName() for status in files.globStatus(pattern) or []]
-
-
 def files_of(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark has listed for a scan, also of those that give no row."""
     paths = pa.array([unquote(uri) for uri in scan.inputFiles()], pa.string())

@@ -6,19 +6,32 @@ from pyspark.sql import functions as F
 from cardveil.errors import TokenMapError
 from cardveil.functions.columns import named
 from cardveil.sources import storage
+from cardveil.sources.scratch import Staged
 from cardveil.sources.versioned import VersionedTable
 
 PAIR_SCHEMA = "card_key string, token string"
 DEFAULT_FILES = 24
 
+# A stream appends with nearly every batch; after this many appends the map is gathered into few files again.
+_MAX_APPENDS = 64
+
 
 def as_pairs(df: DataFrame, key_column: str = "card_key", token_column: str = "token") -> DataFrame:
     """Two columns of any table as ``card_key`` and ``token``, both text."""
+    if missing := [name for name in (key_column, token_column) if name not in df.columns]:
+        raise TokenMapError(f"the pairs lack the columns {missing}")
     return df.select(
         named(key_column).cast("string").alias("card_key"), named(token_column).cast("string").alias("token")
     )
 
 
+def read_pairs(spark: SparkSession, path: str, key_column: str = "card_key", token_column: str = "token") -> DataFrame:
+    """The pairs of a map that another system keeps as plain Parquet."""
+    if not storage.exists(spark, path):
+        raise TokenMapError(f"there is no token map at {path}")
+    return as_pairs(spark.read.parquet(storage.literal(path)), key_column, token_column)
+
+
 def dedup_token_map(pairs: DataFrame) -> DataFrame:
     """The map in force: each non-null key with its smallest token, so that all readers agree."""
     return pairs.where(F.col("card_key").isNotNull()).groupBy("card_key").agg(F.min("token").alias("token"))
@@ -48,14 +61,13 @@ class TokenStore:
             raise TokenMapError(f"there is no token map at {self.path}")
         return self._table.read()
 
-    def append(self, new_pairs: DataFrame) -> None:
-        """Store pairs whose keys are not in the map yet. Either all of them appear or none."""
-        self._table.append(new_pairs)
-
-    def rewrite(self, pairs: DataFrame, files: int = DEFAULT_FILES) -> None:
-        """Make these pairs the map. Until the write is complete, readers see the map as it was."""
-        self._table.replace(pairs.repartition(files, "card_key").sortWithinPartitions("card_key"))
+    def append(self, new_pairs: DataFrame) -> Staged:
+        """Store pairs whose keys are not in the map yet, and read them back. Either all of them appear or none."""
+        appended = self._table.append(new_pairs)
+        if len(self._table.versions()) > _MAX_APPENDS:
+            self._table.replace(self.pairs().hint("rebalance"))
+        return appended
 
-    def last_written(self) -> DataFrame:
-        """What the latest append or rewrite stored, with any columns that it added to the pairs."""
-        return self._table.last_written()
+    def rewrite(self, pairs: DataFrame, files: int = DEFAULT_FILES) -> Staged:
+        """Make these pairs the map, and read them back. Until then, readers see the map as it was."""
+        return self._table.replace(pairs.repartition(files, "card_key").sortWithinPartitions("card_key"))

@@ -17,43 +17,59 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardveil.sources import storage
+
 PART_NAME = "part-%05d.parquet"
 
 _BLOCK_BYTES = 8 << 20
+_NUMBERED_PART = re.compile(r"part-([0-9]+)\.parquet")
 _URI = re.compile(r"([a-z0-9]+):(?://([^/]*))?/(.*)", re.DOTALL)
-# Hadoop's names for stores that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+# Hadoop's names for S3, and its S3 settings by the names that Arrow has for them.
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+_S3_SETTINGS = {
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+}
 
 
 class Files:
     """Resolves qualified paths, keeping one connection per store for the life of a task."""
 
-    def __init__(self) -> None:
-        self._stores: dict[str, tuple[fs.FileSystem, str]] = {}
+    def __init__(self, s3_settings: dict[str, str] | None = None):
+        self._s3_settings = s3_settings
+        self._stores: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The store that holds a path, and the path within it."""
         scheme, authority, path = _URI.fullmatch(uri).groups(default="")
-        root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-        if root not in self._stores:
-            self._stores[root] = fs.FileSystem.from_uri(root)
-        store, base = self._stores[root]
+        if (scheme, authority) not in self._stores:
+            self._stores[scheme, authority] = self._connect(scheme, authority)
+        store, base = self._stores[scheme, authority]
         return store, posixpath.join(base, path)
 
+    def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
+        if scheme in _S3_SCHEMES and self._s3_settings:
+            return fs.S3FileSystem(**self._s3_settings), authority
+        return fs.FileSystem.from_uri(f"{'s3' if scheme in _S3_SCHEMES else scheme}://{authority}/")
+
     def exists(self, uri: str) -> bool:
         """Whether there is a file at a path."""
         store, path = self.locate(uri)
         return store.get_file_info(path).is_file
 
-    def has_content(self, uri: str) -> bool:
-        """Whether any file lies below a folder."""
+    def names_below(self, uri: str) -> list[str]:
+        """The names of the files at any depth below a folder."""
         store, path = self.locate(uri)
         below = fs.FileSelector(path.rstrip("/"), allow_not_found=True, recursive=True)
-        return any(entry.is_file for entry in store.get_file_info(below))
+        return [entry.base_name for entry in store.get_file_info(below) if entry.is_file]
 
     def create(self, uri: str) -> pa.NativeFile:
         """Open a file for writing, creating its folder."""
@@ -98,32 +114,61 @@ class Files:
         return pq.read_metadata(path, filesystem=store)
 
 
+def files_for(spark: SparkSession) -> Files:
+    """Reach S3 the way the session does. Other stores use the credentials of the executor's environment."""
+    settings = {name: storage.hadoop_setting(spark, setting) for name, setting in _S3_SETTINGS.items()}
+    return Files({name: value for name, value in settings.items() if value})
+
+
 def for_each_file(df: DataFrame, action: Callable[[Files, dict], dict[str, Any]], added: str) -> DataFrame:
     """Run an action on every row inside the tasks, adding the columns that it returns."""
     schema = StructType([*df.schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
+    files = files_for(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = Files()
         for batch in batches:
             yield pa.RecordBatch.from_pylist([row | action(files, row) for row in batch.to_pylist()], arrow_schema)
 
     return df.mapInArrow(run, schema)
 
 
-def deliver_part(files: Files, source: str, target: str, replace: bool) -> int | None:
-    """Bring a Parquet file to its target. Returns the rows read back there, or None if the digests differ."""
-    expected = files.copy(source, target) if replace or not files.exists(target) else files.digest(source)
+def copy_part(files: Files, source: str, target: str) -> int | None:
+    """Copy a Parquet file unless it is at its target. Returns the rows read there, or None if it cannot be verified."""
+    if not files.exists(source):
+        return None
+    expected = files.digest(source) if files.exists(target) else files.copy(source, target)
     return files.footer(target).num_rows if files.digest(target) == expected else None
 
 
-def supersede_parts(files: Files, folder: str, count: int) -> None:
-    """Rewrite without rows the numbered parts by which an earlier attempt was longer than the present one."""
-    while files.exists(surplus := folder + PART_NAME % count):
-        schema = files.footer(folder + PART_NAME % 0).schema.to_arrow_schema()
-        with files.create(surplus) as stream:
+def move_part(files: Files, source: str, target: str) -> int:
+    """Move a Parquet file to its target, in place of an earlier one. Returns the rows read there."""
+    if files.exists(source):
+        files.move(source, target)
+    return files.footer(target).num_rows
+
+
+def write_marker(files: Files, marker: str, _parts: int = 0) -> bool:
+    """Write an empty file unless it is there, and confirm that it is."""
+    if not files.exists(marker):
+        files.create(marker).close()
+    return files.exists(marker)
+
+
+def close_folder(files: Files, marker: str, parts: int) -> bool:
+    """Mark a folder whose data is its first so many numbered parts, unless it holds somebody else's files.
+
+    The parts by which an earlier attempt was longer are rewritten without rows.
+    """
+    folder = posixpath.dirname(marker)
+    found = [_NUMBERED_PART.fullmatch(name) for name in files.names_below(folder) if not name.startswith((".", "_"))]
+    if not all(found):
+        return False
+    for surplus in (part[0] for part in found if int(part[1]) >= parts):
+        schema = files.footer(f"{folder}/{PART_NAME % 0}").schema.to_arrow_schema()
+        with files.create(f"{folder}/{surplus}") as stream:
             pq.write_table(schema.empty_table(), stream)
-        count += 1
+    return write_marker(files, marker)
 
 
 def write_records(files: Files, folder: str, part: pa.Table) -> pa.Table:

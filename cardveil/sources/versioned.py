@@ -1,15 +1,19 @@
-"""Parquet tables that change by adding folders, so that a stop never damages what is stored."""
+"""Parquet tables that change by adding folders, so that a stop never damages what is stored.
+
+Every write goes to a new numbered folder. It counts once an empty file of the same name is in ``_commits``.
+"""
 
 import re
 from collections.abc import Callable
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cardveil.errors import ConcurrentWriteError
 from cardveil.sources import storage
-from cardveil.sources.scratch import OwnFolder
+from cardveil.sources.scratch import OwnFolder, Staged, write_table
 
 _FOLDER_NAME = re.compile(r"([0-9]+)-(added|whole)-[0-9a-f]+")
 
@@ -25,31 +29,36 @@ class Version(NamedTuple):
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer drops from any plan that uses it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+    return spark.range(1).select().to(fields.toNullable()).limit(0)
+
+
+def _after(versions: list[Version]) -> int:
+    return versions[-1].number + 1 if versions else 0
 
 
 class VersionedTable:
-    """A table made of its last whole version and the rows added since. It has one writer at a time.
+    """A table made of its last whole version and the rows added since.
 
-    Every write goes to a new numbered folder and counts once Spark has marked it complete. A write may name
-    its number, such as a stream's batch id; repeating it then changes nothing.
+    A write may name its number, such as a stream's batch id, and ``has`` then tells whether it is done. The table
+    has one writer at a time: a write fails if somebody else has written since this object last read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._read_at: int | None = None
 
     def versions(self) -> list[Version]:
         """The versions that make up the table, oldest first."""
-        names = map(_FOLDER_NAME.fullmatch, storage.completed_folders(self.spark, self.path))
+        names = map(_FOLDER_NAME.fullmatch, storage.names_in(self.spark, f"{self.path}/_commits"))
         found = sorted(Version(int(n[1]), n[2] == "whole", f"{self.path}/{n[0]}") for n in names if n)
         start = max((index for index, version in enumerate(found) if version.whole), default=0)
         return found[start:]
 
     def next_number(self) -> int:
         """The lowest number that no write has completed or passed."""
-        return max((version.number + 1 for version in self.versions()), default=0)
+        return _after(self.versions())
 
     def has(self, number: int) -> bool:
         """Whether the write with this number is already part of the table."""
@@ -57,37 +66,46 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        paths = [storage.literal(version.path) for version in self.versions()]
-        if not paths:
+        versions = self.versions()
+        self._read_at = _after(versions)
+        if not versions:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows, unless the write with this number is done."""
-        if number is None or not self.has(number):
-            self._write(rows, "added", number)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table. They may be computed from the table itself."""
-        self._write(rows, "whole", None)
-
-    def last_written(self) -> DataFrame:
-        """The rows of the latest write as read back, with any columns they had beyond the table's."""
-        return self.spark.read.parquet(storage.literal(self.versions()[-1].path))
-
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> OwnFolder:
-        number = self.next_number() if number is None else number
-        folder = OwnFolder(self.spark, self.path, f"{number:010d}-{kind}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
-        return folder
+        return self.spark.read.schema(self.schema).parquet(*[storage.literal(version.path) for version in versions])
+
+    def append(self, rows: DataFrame, number: int | None = None) -> Staged:
+        """Add rows and read them back, with any columns that they have beyond the table's."""
+        folder = self._new_folder("added", number)
+        written = write_table(rows, folder.path)
+        if not written.rows and number is None:
+            folder.remove()
+            return replace(written, df=no_rows(self.spark, rows.schema))
+        self._commit(folder)
+        return written
+
+    def replace(self, rows: DataFrame) -> Staged:
+        """Make these rows the whole table and read them back. They may be computed from the table itself."""
+        folder = self._new_folder("whole", None)
+        written = write_table(rows, folder.path)
+        self._commit(folder)
+        return written
+
+    def _new_folder(self, kind: str, number: int | None) -> OwnFolder:
+        return OwnFolder(self.spark, self.path, f"{self.next_number() if number is None else number:010d}-{kind}")
+
+    def _commit(self, folder: OwnFolder) -> None:
+        if self._read_at is not None and self._read_at != self.next_number():
+            folder.remove()
+            raise ConcurrentWriteError(f"another job has changed {self.path}; run this one again")
+        folder.list_in(f"{self.path}/_commits")
+        self._read_at = None
 
 
 class MergedTable(VersionedTable):
     """A versioned table whose rows are folded together by ``merge``, such as "the latest row per key".
 
     An update appends only its own rows, so its cost does not grow with the table, and readers merge what has
-    piled up. Every so many updates the merged table is written whole. ``merge`` must give the same result
-    when some of its input has been merged before.
+    piled up. Every so many updates the merged table is written whole, in the order of ``sort_by`` if readers ask
+    for ranges of a column. ``merge`` must give the same result when some of its input has been merged before.
     """
 
     def __init__(
@@ -97,28 +115,39 @@ class MergedTable(VersionedTable):
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
+        sort_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.merge = merge
         self.compact_after = compact_after
+        self._sort_by = sort_by
         self._own: list[OwnFolder] = []
 
     def current(self) -> DataFrame:
         """The merged table."""
         return self.merge(self.read())
 
-    def update(self, rows: DataFrame, number: int | None = None) -> None:
-        """Merge rows into the table, unless the update with this number is done."""
+    def update(self, rows: DataFrame, number: int | None = None, **metrics: Column) -> Staged | None:
+        """Merge rows into the table and return what was written; None if the update with this number is done."""
         live = self.versions()
-        if number is not None and live and number <= live[-1].number:
-            return
-        if len(live) < self.compact_after:
-            self._own.append(self._write(rows, "added", number))
-            return
-        whole = self._write(self.merge(self.read().unionByName(rows)), "whole", number)
-        # Readers may still be using the versions just replaced; this run's older ones can go.
-        replaced = {version.path for version in live}
+        if number is not None and number < _after(live):
+            return None
+        compact = len(live) >= self.compact_after
+        folder = self._new_folder("whole" if compact else "added", _after(live) if number is None else number)
+        written = write_table(self._whole_with(rows) if compact else rows, folder.path, **metrics)
+        self._commit(folder)
+        if compact:
+            self._remove_own_folders(keep={version.path for version in live})
+        self._own.append(folder)
+        return written
+
+    def _whole_with(self, rows: DataFrame) -> DataFrame:
+        merged = self.merge(self.read().unionByName(rows))
+        return merged.orderBy(self._sort_by) if self._sort_by else merged
+
+    def _remove_own_folders(self, keep: set[str]) -> None:
+        """Readers may still be using the versions just replaced; this run's older ones can go."""
         for folder in self._own:
-            if folder.path not in replaced:
+            if folder.path not in keep:
                 folder.remove()
-        self._own = [folder for folder in self._own if folder.path in replaced] + [whole]
+        self._own = [folder for folder in self._own if folder.path in keep]

@@ -71,14 +71,21 @@ class StreamJob(ABC):
         return self.result()
 
 
+def stage_offers(rows: DataFrame, key: str) -> Staged:
+    """Stage a batch's rows, one per ``key``, for :func:`signed_changes`."""
+    return scratch.stage(rows, "offers", least=F.min(key), greatest=F.max(key))
+
+
 def signed_changes(latest: MergedTable, offered: Staged, key: str, rank: str) -> DataFrame:
     """What offering rows changes in a table that keeps the row of the greatest ``rank`` per ``key``.
 
     An offered row that wins has the ``sign`` 1 and the stored row that it replaces has -1, so totals can be
-    corrected without adding up the table again. The stored rows are only scanned for the offered keys.
+    corrected without adding up the table again. Only stored rows with an offered key are shuffled, and where
+    keys rise with time, the range of the offered ones lets the scan skip the older files.
     """
     columns = offered.df.columns
-    stored = latest.merge(lookup_join(latest.read(), offered.df.select(key), key, offered.rows, "left_semi"))
+    in_range = latest.read().where(F.col(key).between(offered.metrics["least"], offered.metrics["greatest"]))
+    stored = latest.merge(lookup_join(in_range, offered.df.select(key), key, offered.rows, "left_semi"))
     new = offered.df.select(key, F.struct(F.lit(1).alias("sign"), *columns).alias("new"))
     old = stored.select(key, F.struct(F.lit(-1).alias("sign"), *columns).alias("old"))
     wins = F.col("old").isNull() | (F.col("new")[rank] > F.col("old")[rank])

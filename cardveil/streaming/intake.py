@@ -15,6 +15,7 @@ from cardveil.sources.versioned import MergedTable
 from cardveil.streaming.base import StreamJob
 
 FILES_PER_BATCH = 1000
+POLL_SECONDS = 10
 
 _VERSION = ["file_name", "modified_at", "size_bytes"]
 _OUTCOMES = (
@@ -60,7 +61,7 @@ def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int = FIL
     files = files.options(
         pathGlobFilter=f"*{names.DATA_SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
     )
-    return describe_files(files.load(folder))
+    return describe_files(files.load(storage.literal(folder)))
 
 
 class FolderIntakeStream(IntakeStream):
@@ -85,11 +86,14 @@ class FolderIntakeStream(IntakeStream):
 
     def watch(self, poll_seconds: int | None = None) -> StreamingQuery:
         """Start watching. Without ``poll_seconds`` the stream works off what is there and stops."""
+        arrivals = stream_arrivals(self.spark, self._landing_folder, self._files_per_batch).select("file_name")
+        # Ticks make Spark run a batch when no new name has come, so that unannounced files need not wait for one.
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {}
-        return self.start(stream_arrivals(self.spark, self._landing_folder, self._files_per_batch), **trigger)
+        return self.start(arrivals.union(ticks.select(F.lit(None))), **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("file_name").union(self._unannounced()).distinct()
+        arrived = batch.dropna().union(self._unannounced()).distinct()
         paths = [f"{self._landing_folder}/{row.file_name}" for row in arrived.take(2 * self._files_per_batch)]
         if paths:
             self._take_in(FolderLanding(self.spark, paths), batch_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions import cards
-from cardveil.operators.guards import cells_with_candidates
+from cardveil.functions.columns import cells_of
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources.policies import Policy
 from cardveil.sources.scratch import stage
@@ -40,8 +40,10 @@ class LeakAlertStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         row_id = F.col(self._row_id).cast("bigint").alias("row_id")
-        cells = cells_with_candidates(stream, self._policy.roles(stream).scanned, "file_name", row_id)
-        leaks = F.posexplode(F.filter(cards.extract_candidates(F.col("cell")), cards.is_leak)).alias("place", "leak")
+        scanned, cell = self._policy.roles(stream).scanned, F.col("cell")
+        cells = cells_of(stream, scanned, "file_name", row_id)
+        cells = cells.where(cards.is_long_enough(cell) & cards.has_candidate(cell))
+        leaks = F.posexplode(F.filter(cards.extract_candidates(cell), cards.is_leak)).alias("place", "leak")
         digest = F.sha2(F.to_json(F.array(*_PLACE, cards.candidate_key(F.col("leak")))), 256)
         return cells.select(*_PLACE, "row_id", leaks).withColumn("digest", digest).drop("leak")
 

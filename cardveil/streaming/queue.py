@@ -7,9 +7,8 @@ from cardveil.functions import names
 from cardveil.functions.columns import total, union_all
 from cardveil.operators.queue import COUNTERS
 from cardveil.sources.queue_log import FAILED, PROCESSED, WAITING
-from cardveil.sources.scratch import stage
 from cardveil.sources.versioned import MergedTable
-from cardveil.streaming.base import StreamJob, signed_changes
+from cardveil.streaming.base import StreamJob, signed_changes, stage_offers
 
 _FILES = "file_name string, event_id bigint, status string, processed bigint"
 _COUNTS = "table_name string, processed bigint, failed bigint, queue_size bigint"
@@ -38,7 +37,7 @@ class QueueMetricsStream(StreamJob):
         return stream.select("file_name", "event_id", "status", processed).dropDuplicates(["event_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offered = stage(_file_states(batch), "states")
+        offered = stage_offers(_file_states(batch), "file_name")
         status, sign = F.col("status"), F.col("sign")
         moves = signed_changes(self._files, offered, "file_name", "event_id").select(
             "file_name",

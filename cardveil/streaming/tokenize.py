@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cardveil.jobs.protect import require_private_store
-from cardveil.operators.tokenize import tokenize_table
+from cardveil.operators.tokenize import protected_schema, tokenize_table
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.sources.versioned import VersionedTable
 from cardveil.streaming.base import StreamJob
@@ -26,9 +26,7 @@ class TokenizeStream(StreamJob):
     ):
         super().__init__(spark, folder)
         require_private_store(tokenizer, f"{folder}/rows")
-        tokenized = {*key_columns, *text_columns}
-        fields = [StructField(field.name, StringType()) if field.name in tokenized else field for field in schema]
-        self._rows = VersionedTable(spark, f"{folder}/rows", StructType(fields))
+        self._rows = VersionedTable(spark, f"{folder}/rows", protected_schema(schema, [*key_columns, *text_columns]))
         self._tokenizer = tokenizer
         self._key_columns = key_columns
         self._text_columns = text_columns
