@@ -91,6 +91,14 @@ class Commands:
         merged = map_upkeep.merge_token_map(self._store(create=True), delivery, self._reports(), self._options.files)
         return NEEDS_ATTENTION if merged.refused else OK
 
+    def adopt_map(self) -> int:
+        """Start the token map as a copy of a map that another system keeps as Parquet. That one is only read."""
+        if not self._store(create=True).pairs().isEmpty():
+            raise ConfigurationError(f"{self._options.state} has a token map already")
+        adopted = read_pairs(self._spark, self._options.input, *self._options.pair_columns)
+        map_upkeep.compact_token_map(TokenStore(self._spark, self._state("token_map"), adopted), self._options.files)
+        return OK
+
     def compact_map(self) -> int:
         """Rewrite the token map as one row per key."""
         map_upkeep.compact_token_map(self._store(create=False), self._options.files)
@@ -124,9 +132,7 @@ class Commands:
         return HealthCheck(self._spark, self._state("health")).run(self._landing(), self._queue_log())
 
     def _store(self, create: bool) -> TokenStore:
-        options = self._options
-        adopted = read_pairs(self._spark, options.adopt_map, *options.pair_columns) if options.adopt_map else None
-        return TokenStore(self._spark, self._state("token_map"), adopted, create)
+        return TokenStore(self._spark, self._state("token_map"), create=create)
 
     def _service(self) -> TokenService:
         options = self._options
@@ -161,22 +167,23 @@ def _add_state_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--state", required=True, help="private folder for the token map, the queue and the reports")
 
 
-def _add_map_options(command: argparse.ArgumentParser) -> None:
+def _add_rewrite_options(command: argparse.ArgumentParser) -> None:
     _add_state_options(command)
-    command.add_argument("--adopt-map", metavar="PARQUET", help="an existing map to start from; it is only read")
+    command.add_argument("--files", type=int, default=DEFAULT_FILES, help="number of files of the new map")
+
+
+def _add_import_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input", help="the pairs")
+    _add_rewrite_options(command)
     command.add_argument(
-        "--pair-columns",
-        nargs=2,
-        default=("card_key", "token"),
-        metavar=("KEY", "TOKEN"),
-        help="the column names in an adopted map or a merged CSV",
+        "--pair-columns", nargs=2, default=("card_key", "token"), metavar=("KEY", "TOKEN"), help="their column names"
     )
 
 
 def _add_protect_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("input", help="a delivered file or a landing folder")
     command.add_argument("policies", help="JSON file of column policies, keyed by table")
-    _add_map_options(command)
+    _add_state_options(command)
     command.add_argument("--create-map", action="store_true", help="start an empty token map if there is none")
     service = command.add_mutually_exclusive_group()
     service.add_argument("--service-settings", metavar="FILE", help="JSON settings of an HTTP token service")
@@ -215,10 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     status = add(Commands.status, _add_state_options)
     status.add_argument("input", help="the landing folder")
 
-    merge = add(Commands.merge_map, _add_map_options)
-    merge.add_argument("input", help="the CSV of pairs")
-    for rewriting in (merge, add(Commands.compact_map, _add_map_options)):
-        rewriting.add_argument("--files", type=int, default=DEFAULT_FILES, help="number of files of the new map")
+    add(Commands.merge_map, _add_import_options)
+    add(Commands.adopt_map, _add_import_options)
+    add(Commands.compact_map, _add_rewrite_options)
 
     query = add(Commands.query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

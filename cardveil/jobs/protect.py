@@ -170,7 +170,7 @@ def protect_table(df: DataFrame, policy: Policy, tokenizer: Tokenizer, output: s
         raise GuardError(f"{policy.table_name} is refused: missing_column in {missing}")
     # The input may be a text file or any query. It is read once, so that what is written is what was screened.
     df = stage(df, "input").df
-    roles = policy.roles(df, ignore=())
+    roles = policy.roles(df, ignore=(), any_type=True)
     verdict = guards.screen_table(df, roles).first()
     if verdict.refusal:
         raise GuardError(f"{policy.table_name} is refused: {verdict.refusal} in {verdict['columns']}")

@@ -39,7 +39,8 @@ def protect_master(spark: SparkSession, data_dir: str, work_dir: str | None = No
 def protect_documents(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Protect a typed table that is no delivery, all or nothing: tokenize its text, scan the rest, and write it."""
     tables = Warehouse(spark, data_dir, work_dir)
-    policy, output = Policy("documents", text_columns=("text",)), tables.path("protected/documents")
+    policy = Policy("documents", text_columns=("text",), skip_columns=("doc_id",))
+    output = tables.path("protected/documents")
     return protect.protect_table(tables.to_search("documents"), policy, tables.storing_tokenizer(), output)
 
 

@@ -53,10 +53,13 @@ class Policy:
         """The key and text columns that a table lacks."""
         return [name for name in self.key_columns + self.text_columns if name not in df.columns]
 
-    def roles(self, df: DataFrame, ignore: Sequence[str] = ("file_name",)) -> Roles:
-        """Apply the policy to a table's columns. Those that only name a row's delivery are left alone."""
-        present = set(df.columns) - set(ignore)
-        others = [name for name in string_columns(df) if name not in self.key_columns + self.text_columns]
+    def roles(self, df: DataFrame, ignore: Sequence[str] = ("file_name",), any_type: bool = False) -> Roles:
+        """Apply the policy to a table's columns. Those that only name a row's delivery are left alone.
+
+        All that is delivered is text, so other columns, such as row numbers, are scanned only with ``any_type``.
+        """
+        present, tokenized = set(df.columns) - set(ignore), self.key_columns + self.text_columns
+        others = [name for name in (df.columns if any_type else string_columns(df)) if name not in tokenized]
         return Roles(
             keys=[name for name in self.key_columns if name in present],
             texts=[name for name in self.text_columns if name in present],

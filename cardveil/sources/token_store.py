@@ -50,15 +50,13 @@ class TokenStore:
         self.path = storage.qualify(spark, path)
         self._table = VersionedTable(spark, self.path, PAIR_SCHEMA)
         self._adopted = adopted
-        self._create = create
+        if adopted is None and not create and not self._table.versions():
+            raise TokenMapError(f"there is no token map at {self.path}")
 
     def pairs(self) -> DataFrame:
         """All stored pairs as they lie, repeats included."""
-        versions = self._table.versions()
-        if self._adopted is not None and not any(version.whole for version in versions):
+        if self._adopted is not None and not any(version.whole for version in self._table.versions()):
             return as_pairs(self._adopted).unionByName(self._table.read())
-        if not versions and not self._create:
-            raise TokenMapError(f"there is no token map at {self.path}")
         return self._table.read()
 
     def append(self, new_pairs: DataFrame) -> Staged:

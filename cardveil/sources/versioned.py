@@ -93,11 +93,11 @@ class VersionedTable:
         return OwnFolder(self.spark, self.path, f"{self.next_number() if number is None else number:010d}-{kind}")
 
     def _commit(self, folder: OwnFolder) -> None:
-        if self._read_at is not None and self._read_at != self.next_number():
+        read_at, self._read_at = self._read_at, None
+        if read_at is not None and read_at != self.next_number():
             folder.remove()
             raise ConcurrentWriteError(f"another job has changed {self.path}; run this one again")
         folder.list_in(f"{self.path}/_commits")
-        self._read_at = None
 
 
 class MergedTable(VersionedTable):

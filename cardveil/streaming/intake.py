@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardveil.errors import ConfigurationError
 from cardveil.functions import names
 from cardveil.jobs.intake import Intake
 from cardveil.jobs.publish import PUBLISHED
@@ -81,6 +82,8 @@ class FolderIntakeStream(IntakeStream):
         files_per_batch: int = FILES_PER_BATCH,
     ):
         super().__init__(spark, folder, intake, log)
+        if not storage.exists(spark, landing_folder):
+            raise ConfigurationError(f"there is no folder at {landing_folder}")
         self._landing_folder = storage.qualify(spark, landing_folder)
         self._files_per_batch = files_per_batch
 

@@ -6,21 +6,27 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardveil import settings
+from cardveil.operators.tokenizer import Tokenizer
+from cardveil.services.rehearsal import REHEARSAL_SERVICE
+from cardveil.session import get_session
+from cardveil.sources.reports import Reports
+from cardveil.sources.token_store import TokenStore
 from tests import awkward_tables
 from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .getOrCreate()
-    )
+    local = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never run long enough to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = get_session("tests", local)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
@@ -48,6 +54,21 @@ def either_size(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def store(spark, tmp_path) -> TokenStore:
+    return TokenStore(spark, str(tmp_path / "state" / "token_map"), create=True)
+
+
+@pytest.fixture
+def tokenizer(store) -> Tokenizer:
+    return Tokenizer(store, REHEARSAL_SERVICE)
+
+
+@pytest.fixture
+def reports(spark, tmp_path) -> Reports:
+    return Reports(spark, str(tmp_path / "state" / "reports"))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -1,14 +1,19 @@
 """Plain-Python versions of the rules, and helpers for comparing results."""
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CANDIDATE = re.compile(r"(?<![0-9])0{0,2}(?:[0-9]{14,16}|(?:[0-9]{4}[-\s]){3}[0-9]{2,4})(?![0-9])", re.ASCII)
 
@@ -40,6 +45,38 @@ def protected_text(text: str | None) -> str | None:
     return None if text is None else CANDIDATE.sub(replace, text)
 
 
+def table(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def land(folder: Path, files: dict[str, str | bytes], first_time: int = 1_700_000_000) -> str:
+    """Put files into a folder the way a sender does, each a minute younger than the one before."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for place, (name, content) in enumerate(files.items()):
+        upload = folder / ".upload"
+        upload.write_bytes(content.encode() if isinstance(content, str) else content)
+        os.utime(upload, (first_time + 60 * place,) * 2)
+        upload.rename(folder / name)
+    return str(folder)
+
+
+def files_below(folder: Path) -> dict[str, bytes]:
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def records_in(folder: Path) -> list[dict]:
+    """A Parquet folder's rows in order, as a reader other than Spark sees them."""
+    return [record for part in sorted(folder.glob("*.parquet")) for record in pq.ParquetFile(part).read().to_pylist()]
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """A table's rows as tuples, sorted with nulls first."""
     found = [tuple(row) for row in (df.select(*columns) if columns else df).collect()]

@@ -1,21 +1,20 @@
 """Every query that SQL can state gives exactly the rows of its statement."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from cardveil.plans.catalog import QUERIES
 from tests.support import assert_matches_sql
 
-AREAS = ["intake", "landing", "tokens", "text", "audits", "operations", "analytics", "streams"]
-
 
 def stated_queries() -> list:
     pairs = []
-    for area in AREAS:
-        queries, statements = import_module(f"cardveil.plans.{area}"), import_module(f"cardveil.plans.{area}_sql")
-        for name, query in vars(queries).items():
-            if getattr(query, "__module__", None) == queries.__name__ and hasattr(statements, name.upper()):
-                pairs.append(pytest.param(query, getattr(statements, name.upper()), id=name))
+    for name, query in QUERIES.items():
+        beside = f"{query.__module__}_sql"
+        if statement := find_spec(beside) and getattr(import_module(beside), name.upper(), None):
+            pairs.append(pytest.param(query, statement, id=name))
     return pairs
 
 
