@@ -82,21 +82,26 @@ def split_gaps(text: Column) -> Column:
     return F.split(text, _SEARCH, -1)
 
 
+def candidate_digits(candidate: Column) -> Column:
+    """A candidate's digits. Only one that is longer than a key can hold separators."""
+    return F.when(F.octet_length(candidate) <= KEY_DIGITS, candidate).otherwise(digits_of(candidate))
+
+
 def candidate_key(candidate: Column) -> Column:
     """A candidate's last 16 digits, padded, so that a zero prefix does not make it another card."""
-    padded = F.lpad(digits_of(candidate), _MAX_CANDIDATE_DIGITS, "0")
+    padded = F.lpad(candidate_digits(candidate), _MAX_CANDIDATE_DIGITS, "0")
     return F.substring(padded, -KEY_DIGITS, KEY_DIGITS)
 
 
 def card_keys(candidates: Column) -> Column:
     """For an array of candidates, the key of each card, and null in the place of each other candidate."""
-    keys = F.transform(candidates, lambda candidate: candidate_key(candidate))
+    keys = F.transform(candidates, candidate_key)
     return F.transform(keys, lambda key: F.when(F.call_function("luhn_check", key), key))
 
 
 def is_leak(candidate: Column) -> Column:
     """Whether a candidate has at most 16 digits and passes the Luhn check."""
-    digits = digits_of(candidate)
+    digits = candidate_digits(candidate)
     return F.call_function("luhn_check", digits) & (F.length(digits) <= KEY_DIGITS)
 
 

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 # appended to this pattern. Possessive repeats keep the matcher's stack flat on very long fields.
 _FIELD = r'(?s)\G("[^"]*+(?:""[^"]*+)*+"|.*?)'
 
+# A *packed column* is a run of one column's cells as a single text, which can be stored, shuffled and searched
+# without touching each cell. No cell holds a line feed, and no card number reaches across these two marks.
+NEXT_CELL = "\n;"
+NULL_CELL = "\n!"
+
 
 def is_filled_line(line: Column) -> Column:
     """False for a line that is empty or all spaces."""
@@ -47,6 +52,26 @@ def cell_at(fields: Column, slot: Column) -> Column:
     return F.when(field != "", field)
 
 
-def cell_named(fields: Column, header: Column, name: str) -> Column:
-    """The cell under the first header position with exactly this name; null if there is none."""
-    return cell_at(fields, (F.array_position(header, name) - 1).cast("int"))
+def pack_column(records: Column, slot: Column) -> Column:
+    """The cells that an array of records has at one position, as a packed column."""
+    return pack(F.transform(records, lambda fields: cell_at(fields, slot)))
+
+
+def pack(cells: Column) -> Column:
+    """An array of cells as a packed column."""
+    return F.array_join(cells, NEXT_CELL, NULL_CELL)
+
+
+def split_packed(column: Column, count: Column) -> Column:
+    """The ``count`` pieces of a packed column; :func:`unpacked` turns each into its cell."""
+    return F.slice(F.split(column, NEXT_CELL, -1), 1, count)
+
+
+def unpacked(piece: Column) -> Column:
+    """The cell that a piece of a packed column stands for."""
+    return F.when(piece != NULL_CELL, piece)
+
+
+def column_named(columns: Column, header: Column, name: str) -> Column:
+    """The column under the first header position with exactly this name; null if there is none."""
+    return F.get(columns, (F.array_position(header, name) - 1).cast("int"))

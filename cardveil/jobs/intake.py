@@ -23,6 +23,9 @@ from cardveil.sources.scratch import Staged, stage
 
 MERGED = "merged"
 
+# Files take their turns oldest first.
+_TURN = ["modified_at", "file_name"]
+
 _log = logging.getLogger(__name__)
 
 
@@ -58,7 +61,7 @@ class Intake:
 
     def work_off(self, landing: Landing, log: QueueLog) -> DataFrame:
         """Queue and process newly arrived files, logging each status. Adds the final ``status`` to the outcomes."""
-        log.record(routing.data_files(landing.files()).orderBy(_turn()), F.lit([PENDING, PROCESSING]))
+        log.record(routing.data_files(landing.files()).orderBy(_TURN), F.lit([PENDING, PROCESSING]))
         return self._process_logged(landing, log)
 
     def resume(self, landing: Landing, log: QueueLog) -> DataFrame:
@@ -74,7 +77,7 @@ class Intake:
             .when(recovery == "kept", F.lit([PROCESSING]))
             .when(recovery != "held", F.lit([PENDING, PROCESSING]))
         )
-        log.record(recovered.orderBy(_turn()), statuses)
+        log.record(recovered.orderBy(_TURN), statuses)
         waiting = landing.only(recovered.where(~recovery.isin("dropped", "held")))
         outcomes = self._process_logged(waiting, log)
         self.clear_finished(waiting, outcomes)
@@ -97,20 +100,19 @@ class Intake:
     def _process(self, landing: Landing) -> DataFrame:
         files = self._triage(landing)
         taken_on = files.df.where((F.col("route") == "merge") | (F.col("standing") == FREE))
-        parsed = stage(records.parse_chunks(landing.only(taken_on), self.policies), "chunks", merges=_import_is_sound())
+        parsed = records.stage_chunks(records.parse_chunks(landing.only(taken_on), self.policies), merges=_can_merge())
         chunks = records.without_import(parsed.df)
         verdicts = protect.screen_files(chunks, self.reports)
 
         # A file that only leaks still gets its tokens, so that its corrected delivery finds them stored.
         tokenizable = verdicts.df.where(F.col("refusal").isNull() | (F.col("refusal") == "leak"))
-        bundles = records.record_bundles(verdicts.rows_of(chunks, tokenizable), turn=F.min(_turn()))
+        bundles = records.chunk_bundles(verdicts.rows_of(chunks, tokenizable), *_TURN)
         imported = _imported_pairs(parsed.df) if parsed.metrics["merges"] else None
         resolution = self._grow_map(bundles, imported)
 
-        accepted = verdicts.rows_of(chunks, verdicts.accepted)
-        protected = records.tokenize_records(accepted, bundles, resolution)
+        protected = records.tokenize_chunks(verdicts.rows_of(chunks, verdicts.accepted), bundles, resolution)
         staging = self.destination.new_staging_folder()
-        staged = protect.stage_files(accepted, protected, verdicts, staging.path)
+        staged = protect.stage_files(protected, verdicts, staging.path)
         outcomes = with_outcome(files.df, verdicts.df, self.destination.publish(files, staged, staging))
 
         added = resolution.pairs.where("is_new").groupBy("file_name").agg(F.count(F.lit(1)).alias("keys_added"))
@@ -133,23 +135,19 @@ class Intake:
         """Give each key to the first file that brings it. An imported token counts only if the import is first."""
         used = bundles.keys().withColumn("offered", F.lit(None).cast("string"))
         claims = used if imported is None else union_all([used, imported])
-        firsts = claims.groupBy("card_key").agg(F.min(F.struct("turn", "offered")).alias("first"))
-        return self.tokenizer.resolve_claims(firsts.select("card_key", "first.turn.file_name", "first.offered"))
-
-
-def _turn() -> Column:
-    return F.struct("modified_at", "file_name")
+        firsts = claims.groupBy("card_key").agg(F.min(F.struct(*_TURN, "offered")).alias("first"))
+        return self.tokenizer.resolve_claims(firsts.select("card_key", "first.file_name", "first.offered"))
 
 
-def _import_is_sound() -> Column:
+def _can_merge() -> Column:
     """Over all parsed chunks: whether the import has both columns and every token; null if there is no import."""
-    has_columns = F.array_contains("header", "card_key") & F.array_contains("header", "token")
-    has_tokens = F.forall("records", lambda fields: delimited.cell_named(fields, F.col("header"), "token").isNotNull())
-    return F.bool_and(F.when(F.col("file_name") == names.IMPORT_FILE, has_columns & has_tokens))
+    keys, tokens = (delimited.column_named(F.col("columns"), F.col("header"), name) for name in ("card_key", "token"))
+    is_sound = keys.isNotNull() & tokens.isNotNull() & ~tokens.contains(delimited.NULL_CELL)
+    return F.bool_and(F.when(F.col("file_name") == names.IMPORT_FILE, is_sound))
 
 
 def _imported_pairs(chunks: DataFrame) -> DataFrame:
     """The pairs that the import offers, with its turn."""
-    key, token = (delimited.cell_named(F.col("fields"), F.col("header"), name) for name in ("card_key", "token"))
-    lines = records.explode_records(chunks.where(F.col("file_name") == names.IMPORT_FILE))
-    return lines.select(key.alias("card_key"), _turn().alias("turn"), token.alias("offered")).dropna(subset="card_key")
+    imported = chunks.where(F.col("file_name") == names.IMPORT_FILE)
+    pairs = records.select_by_name(imported, ["card_key", "token"], "modified_at")
+    return pairs.withColumnRenamed("token", "offered").dropna(subset="card_key")

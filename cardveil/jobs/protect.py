@@ -131,35 +131,33 @@ def screen_files(chunks: DataFrame, reports: Reports) -> Verdicts:
     return verdicts
 
 
-def stage_files(chunks: DataFrame, protected: DataFrame, verdicts: Verdicts, staging: str) -> DataFrame:
-    """Stage the protected records of the accepted files' chunks, each file under its own header."""
-    headers = chunks.select("file_name", "part", F.lit(0).alias("record_no"), F.col("header").alias("cells"))
-    body = protected.select("file_name", "part", "record_no", F.col("fields").alias("cells"))
-    staged = parts.stage_record_parts(body.unionByName(headers), staging)
+def stage_files(protected_chunks: DataFrame, verdicts: Verdicts, staging: str) -> DataFrame:
+    """Stage the accepted files, each under its own header, and return their parts."""
+    staged = parts.stage_chunk_parts(protected_chunks, staging)
     return parts.complete_parts(staged.withColumn("table_name", names.table_of(F.col("file_name"))), verdicts.accepted)
 
 
 def protect_files(
     landing: Landing, policies: DataFrame, tokenizer: Tokenizer, output: str | None, reports: Reports
 ) -> Protected:
-    """Protect delimited files of any layout, each under its table's policy, and return their records.
+    """Protect delimited files of any layout, each under its table's policy, and return their chunks.
 
     Each accepted file is written to ``output/stem/`` with the columns of its own header, unless ``output``
     is None. An import of pairs is left alone.
     """
     if output is not None:
         require_private_store(tokenizer, output)
-    chunks = stage(records.without_import(records.parse_chunks(landing, policies)), "chunks").df
+    chunks = records.stage_chunks(records.without_import(records.parse_chunks(landing, policies))).df
     verdicts = screen_files(chunks, reports)
     if verdicts.refused_count:
         reports.write_refusals(verdicts.df)
 
     accepted = verdicts.rows_of(chunks, verdicts.accepted)
-    bundles = records.record_bundles(accepted)
-    protected = records.tokenize_records(accepted, bundles, tokenizer.resolve(bundles.keys()))
+    bundles = records.chunk_bundles(accepted)
+    protected = records.tokenize_chunks(accepted, bundles, tokenizer.resolve(bundles.keys()))
     if output is not None:
         with parts.staging_below(policies.sparkSession, output) as staging:
-            _write_folders(stage_files(accepted, protected, verdicts, staging), verdicts, output)
+            _write_folders(stage_files(protected, verdicts, staging), verdicts, output)
     return Protected(protected, verdicts.df)
 
 

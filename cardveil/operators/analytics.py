@@ -9,6 +9,7 @@ from cardveil.functions.columns import total, union_all
 from cardveil.operators.graph import follow_links
 from cardveil.operators.lookup import lookup_join
 from cardveil.operators.ordered import following, previous, running_max, running_min, running_sum, scan
+from cardveil.settings import fits_broadcast
 from cardveil.sources.scratch import stage
 
 HOT_SHARE = 0.002
@@ -134,7 +135,9 @@ def auths_before_mentions(mentions: DataFrame, auths: DataFrame, hours: int = ME
     edges = F.create_map(F.lit(-1), logged_at - F.make_dt_interval(hours=F.lit(hours)), F.lit(1), logged_at)
     probes = distinct.df.select("card_token", "note_id", F.explode(edges).alias("sign", "time"))
     spent = auths.select("card_token", F.col("auth_time").alias("time"), "amount").dropna(subset="time")
-    spent = lookup_join(spent, distinct.df.select("card_token").distinct(), "card_token", distinct.rows, "left_semi")
+    if fits_broadcast(auths.sparkSession, distinct.rows):
+        # Leaving out the cards that no note mentions pays only while it needs no shuffle of its own.
+        spent = spent.join(F.broadcast(distinct.df.select("card_token").distinct()), "card_token", "left_semi")
     timeline = scan(
         union_all([probes.withColumn("is_auth", F.lit(0)), spent.withColumn("is_auth", F.lit(1))]),
         ["card_token"],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardveil.functions import cards
 from cardveil.functions.columns import as_text, cells_of, named, total, union_all
-from cardveil.operators.records import explode_records
+from cardveil.operators.records import chunk_cells, column_cells
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.sources.extracts import Extract
 from cardveil.sources.parts import DELIVERY
@@ -82,21 +82,21 @@ def screen_extracts(extracts: Sequence[Extract], findings: DataFrame) -> DataFra
 def screen_chunks(chunks: DataFrame) -> DataFrame:
     """The same verdict for every landed file, with its ``scanned_columns`` and its number of ``leaks``."""
 
-    def column(slot: Column) -> Column:
-        return F.transform("records", lambda fields: F.get(fields, slot))
+    def is_overlong(slot: Column) -> Column:
+        return F.exists(column_cells(slot), cards.is_overlong)
 
     def header_names(slots: Column) -> Column:
         return F.transform(slots, lambda slot: F.get("header", slot))
 
-    leaks = F.transform("scan_slots", lambda slot: _leak_count(F.array_join(column(slot), cards.CELL_BREAK)))
+    leaks = F.transform("scan_slots", lambda slot: _leak_count(F.get("columns", slot)))
     checks = chunks.withColumn("slot_leaks", leaks).select(
         *DELIVERY,
-        F.size("records").alias("rows_in"),
+        F.col("records").alias("rows_in"),
         F.size("scan_slots").alias("scanned_columns"),
         F.aggregate("slot_leaks", F.lit(0), lambda so_far, more: so_far + more).alias("leaks"),
         _faults(
             missing_column=F.col("missing_columns"),
-            overlength=header_names(F.filter("key_slots", lambda slot: F.exists(column(slot), cards.is_overlong))),
+            overlength=header_names(F.filter("key_slots", is_overlong)),
             leak=header_names(F.filter("scan_slots", lambda _, place: F.get("slot_leaks", place) > 0)),
         ),
     )
@@ -144,15 +144,8 @@ def extract_leaks(extract: Extract) -> DataFrame:
 
 def chunk_leaks(chunks: DataFrame) -> DataFrame:
     """The leaks in landed files' scanned columns, with the record number as ``row_id``."""
-    slots = explode_records(chunks).withColumn("slot", F.explode("scan_slots"))
-    return _leaks_in_cells(
-        slots.select(
-            *DELIVERY,
-            F.col("record_no").alias("row_id"),
-            F.get("header", "slot").alias("column_name"),
-            F.get("fields", "slot").alias("cell"),
-        )
-    )
+    leaking = F.filter("scan_slots", lambda slot: _leak_count(F.get("columns", slot)) > 0)
+    return _leaks_in_cells(chunk_cells(chunks, leaking, "table_name").withColumnRenamed("record_no", "row_id"))
 
 
 def as_findings(leaks: DataFrame) -> DataFrame:

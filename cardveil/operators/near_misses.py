@@ -9,6 +9,7 @@ from cardveil.functions import cards
 from cardveil.functions.columns import cells_of, once, union_all
 from cardveil.operators.lookup import lookup_join
 from cardveil.operators.tokenizer import TokenLookup
+from cardveil.settings import cores
 from cardveil.sources.scratch import stage
 
 _ASCII_DIGITS = "0123456789"
@@ -54,7 +55,8 @@ def scan_blind_spots(df: DataFrame, row_key: str, columns: Sequence[str], stored
 def _with_repairs(numbers: DataFrame, column: str) -> DataFrame:
     """For each of a number's 16 positions, the one ``repaired`` number that passes Luhn with that digit changed."""
     return (
-        numbers.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(cards.KEY_DIGITS))))
+        numbers.repartition(cores(numbers.sparkSession), column)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(cards.KEY_DIGITS))))
         .withColumn("digit", F.explode(F.lit(list(_ASCII_DIGITS))))
         .withColumn("repaired", F.overlay(column, F.col("digit"), F.col("position")))
         .where(F.call_function("luhn_check", F.col("repaired")))

@@ -115,7 +115,7 @@ def scan(df: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Mea
     # Only split groups have summaries, at most two per cut, so their number is bounded.
     return (
         rows.withColumns({n: m.within_block(within) for n, m in measures.items()})
-        .withColumn("__scan_key", F.struct(*by, _BLOCK))
+        .withColumn("__scan_key", F.when(F.isnotnull(_BLOCK), F.struct(*by, _BLOCK)))
         .join(F.broadcast(carried), "__scan_key", "left")
         .withColumns({n: m.combine(F.col(n), F.col("__carried")[n]) for n, m in measures.items()})
         .drop("__scan_key", "__carried", _BLOCK, _ROW)

@@ -142,7 +142,7 @@ def discover_card_columns(**tables: DataFrame) -> DataFrame:
         cells.withColumn("found", F.when(cards.is_long_enough(cell), cards.extract_candidates(cell)))
         .groupBy(
             *COLUMN,
-            F.call_function("luhn_check", cards.digits_of(first)).alias("first_is_card"),
+            F.call_function("luhn_check", cards.candidate_digits(first)).alias("first_is_card"),
             (first == cell).alias("is_whole"),
             F.coalesce(further, F.array()).alias("further"),
         )

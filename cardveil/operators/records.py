@@ -1,4 +1,8 @@
-"""Landed files as headers, records and cells. A file's layout is data here, so one plan fits all files."""
+"""Landed files as headers, records and cells. A file's layout is data here, so one plan fits all files.
+
+Guards and tokens apply to whole columns. For them a chunk's records are turned into packed ``columns``, so that
+a column that is only copied costs next to nothing, and one that is searched is searched in one go.
+"""
 
 from collections.abc import Sequence
 
@@ -13,6 +17,7 @@ from cardveil.operators.tokenize import PROTECTED, Bundles, CardCells
 from cardveil.operators.tokenizer import TokenLookup
 from cardveil.sources.landing import Landing
 from cardveil.sources.policies import COLUMN_LISTS, DEFAULT_SEPARATOR, tidy_policies
+from cardveil.sources.scratch import Staged, stage
 
 _LAYOUT = ["table_name", "header", "key_slots", "text_slots", "scan_slots", "missing_columns"]
 
@@ -59,63 +64,97 @@ def read_headers(landing: Landing, policies: DataFrame) -> DataFrame:
     return headers.select("file_name", "table_name", "name_date", "header")
 
 
+def read_records(landing: Landing, policies: DataFrame) -> DataFrame:
+    """One row per record of every extract: ``file_name``, ``record_no``, the ``header`` and all its ``fields``."""
+    chunks = _with_layout(without_import(landing.chunks()), policies)
+    # An inner explode would make Spark add a filter for empty arrays, which splits the text a second time.
+    lines = chunks.select("*", F.posexplode_outer("lines").alias("place", "line")).where("line is not null")
+    return lines.select("file_name", _record_no(), "header", _fields(F.col("line")).alias("fields"))
+
+
+def read_cells(records: DataFrame) -> DataFrame:
+    """One row per record and header position. Empty and missing fields are null; extra fields are dropped."""
+    named = records.select("*", F.posexplode_outer("header").alias("slot", "column_name"))
+    cell = delimited.cell_at(F.col("fields"), F.col("slot")).alias("cell")
+    return named.select("file_name", "record_no", (F.col("slot") + 1).alias("column_no"), "column_name", cell)
+
+
+def _record_no() -> Column:
+    return (F.col("first_record") + F.col("place")).alias("record_no")
+
+
 def parse_chunks(landing: Landing, policies: DataFrame) -> DataFrame:
-    """The data files' chunks with their layout, and their lines split into ``records`` of fields."""
+    """The data files' chunks with their layout, their number of ``records`` and one packed column per header name."""
+
+    def packed_columns(records: Column) -> Column:
+        return F.transform("header", lambda _, slot: delimited.pack_column(records, slot))
+
+    columns = once(F.transform("lines", _fields), packed_columns).alias("columns")
     return _with_layout(landing.chunks(), policies).select(
-        "file_name", "modified_at", "part", "first_record", *_LAYOUT, F.transform("lines", _fields).alias("records")
+        "file_name", "modified_at", "part", "first_record", *_LAYOUT, F.size("lines").alias("records"), columns
     )
 
 
-def explode_records(chunks: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no``, its ``fields`` and its chunk's other columns."""
-    # An inner explode would make Spark add a filter for empty arrays, which parses the chunk a second time.
-    exploded = chunks.select("*", F.posexplode_outer("records").alias("record_no", "fields")).drop("records")
-    numbered = exploded.withColumn("record_no", F.col("first_record") + F.col("record_no"))
-    return numbered.where(F.col("fields").isNotNull())
+def stage_chunks(chunks: DataFrame, **metrics: Column) -> Staged:
+    """Parse once for all later passes, and give each chunk the ``chunk_id`` by which it fetches its tokens."""
+    return stage(chunks.withColumn("chunk_id", F.monotonically_increasing_id()), "chunks", **metrics)
 
 
-def explode_cells(records: DataFrame) -> DataFrame:
-    """One row per record and header position. Empty and missing fields are null; extra fields are dropped."""
-    named = records.select("file_name", "record_no", "fields", F.posexplode_outer("header").alias("slot", "name"))
-    return named.select(
-        "file_name",
-        "record_no",
-        (F.col("slot") + 1).alias("column_no"),
-        F.col("name").alias("column_name"),
-        delimited.cell_at(F.col("fields"), F.col("slot")).alias("cell"),
+def column_cells(slot: Column) -> Column:
+    """The array of a chunk's cells at one header position."""
+    return F.transform(delimited.split_packed(F.get("columns", slot), F.col("records")), delimited.unpacked)
+
+
+def chunk_cells(chunks: DataFrame, slots: Column | None = None, *keep: str) -> DataFrame:
+    """The cells of chunks, like those of :func:`read_cells`, at all header positions or at the given ones."""
+    slots = F.transform("header", lambda _, slot: slot) if slots is None else slots
+    pieces = delimited.split_packed(F.get("columns", "slot"), F.col("records"))
+    return (
+        chunks.withColumn("slot", F.explode(slots))
+        .withColumns({"column_no": F.col("slot") + 1, "column_name": F.get("header", "slot")})
+        .select("*", F.posexplode(pieces).alias("place", "piece"))
+        .withColumn("cell", delimited.unpacked(F.col("piece")))
+        .select(*keep, "file_name", _record_no(), "column_no", "column_name", "cell")
     )
 
 
-def select_by_name(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Line up records of differing layouts under the given header names."""
-    cells = [delimited.cell_named(F.col("fields"), F.col("header"), name).alias(name) for name in columns]
-    return records.select("file_name", "record_no", names.name_date(F.col("file_name")).alias("name_date"), *cells)
+def select_by_name(chunks: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
+    """One row per record, lining up differing layouts under the given header names. A missing column is null."""
 
+    def pieces(name: str) -> Column:
+        packed = delimited.column_named(F.col("columns"), F.col("header"), name)
+        absent = F.array_repeat(F.lit(delimited.NULL_CELL), F.col("records"))
+        return F.coalesce(delimited.split_packed(packed, F.col("records")), absent).alias(name)
 
-def record_bundles(chunks: DataFrame, **measures: Column) -> Bundles:
-    """The keys that the records use in their key cells and text cells."""
+    records = chunks.select("*", F.posexplode(F.arrays_zip(*map(pieces, columns))).alias("place", "record"))
+    cells = [delimited.unpacked(F.col("record")[name]).alias(name) for name in columns]
+    return records.select("file_name", _record_no(), *keep, *cells)
 
-    def cells(slots: str) -> Column:
-        return F.transform(slots, lambda slot: delimited.cell_at(F.col("fields"), slot))
 
-    keys = F.transform(cells("key_slots"), cards.normalize_key)
-    return Bundles(explode_records(chunks), CardCells(keys, cells("text_slots")), **measures)
+def chunk_bundles(chunks: DataFrame, *keep: str) -> Bundles:
+    """The keys that staged chunks use: those of one key column after the other, then those in the text columns."""
+    keys = F.transform(F.flatten(F.transform("key_slots", column_cells)), cards.normalize_key)
+    texts = F.transform("text_slots", lambda slot: F.get("columns", slot))
+    return Bundles(chunks, CardCells(keys, texts), row_id="chunk_id", keep=keep)
 
 
-def tokenize_records(chunks: DataFrame, bundles: Bundles, lookup: TokenLookup) -> DataFrame:
-    """The records with tokens in their ``fields``: exactly one per header position, null where empty."""
-    tokenized_slots = F.concat("key_slots", "text_slots")
-    places = F.transform("header", lambda _, slot: (F.array_position(tokenized_slots, slot) - 1).cast("int"))
+def tokenize_chunks(chunks: DataFrame, bundles: Bundles, lookup: TokenLookup) -> DataFrame:
+    """The chunks with tokens in their key and text columns."""
+    records = F.col("records")
 
-    def all_fields(protected: Column) -> Column:
-        def field(place: Column, slot: Column) -> Column:
-            return F.when(place >= 0, F.get(protected, place)).otherwise(delimited.cell_at(F.col("fields"), slot))
+    def all_columns(protected: Column) -> Column:
+        def column(raw: Column, slot: Column) -> Column:
+            key_no, text_no = (F.array_position(slots, slot).cast("int") - 1 for slots in ("key_slots", "text_slots"))
+            return (
+                F.when(key_no >= 0, delimited.pack(F.slice(protected, key_no * records + 1, records)))
+                .when(text_no >= 0, F.get(protected, F.size("key_slots") * records + text_no))
+                .otherwise(raw)
+            )
 
-        return F.transform("places", field)
+        return F.transform("columns", column)
 
-    records = bundles.protect(explode_records(chunks.withColumn("places", places)), lookup)
-    fields = once(F.col(PROTECTED), all_fields).alias("fields")
-    return records.select("table_name", "file_name", "part", "record_no", "header", fields)
+    protected_chunks = bundles.protect(chunks, lookup).withColumn("columns", once(F.col(PROTECTED), all_columns))
+    return protected_chunks.select("file_name", "part", "first_record", "header", "records", "columns")
 
 
 def ragged_records(records: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ class CardCells(NamedTuple):
 
     def protected(self) -> Column:
         """The tokens of the key cells, then the rewritten texts, for a row that has its bundle's tokens."""
-        tokens = F.coalesce(TOKENS, F.array())
+        tokens = F.col(TOKENS)
         if self.texts is None:
             return tokens
         key_cells = F.size(tokens) - F.size(F.flatten(_FOUND))
@@ -58,36 +58,44 @@ class CardCells(NamedTuple):
 
 
 class Bundles:
-    """The distinct bundles of a table, found in one pass. ``measures`` aggregate each bundle's rows."""
+    """The bundles of a table, found in one pass.
 
-    def __init__(self, df: DataFrame, cells: CardCells, **measures: Column):
-        aggregates = [measure.alias(name) for name, measure in measures.items()]
-        counted = cells.with_bundle_keys(df).groupBy(_KEYS).agg(F.count(F.lit(1)).alias("uses"), *aggregates)
-        staged = stage(counted.withColumn(_BUNDLE, _bundle_id()), "bundles", entries=total(F.size(_KEYS)))
-        self._df = staged.df
+    Equal bundles are kept once. If the rows have a unique ``row_id`` and hardly ever agree, each keeps its own
+    bundle under that id instead, together with its ``keep`` columns.
+    """
+
+    def __init__(self, df: DataFrame, cells: CardCells, row_id: str | None = None, keep: Sequence[str] = ()):
         self._cells = cells
-        self._measures = list(measures)
+        self._keep = keep
+        self._id = _bundle_id() if row_id is None else F.col(row_id).cast("string")
+        found = cells.with_bundle_keys(df)
+        if row_id is None:
+            counted = found.groupBy(_KEYS).agg(F.count(F.lit(1)).alias("uses"))
+        else:
+            counted = found.withColumn("uses", F.lit(1))
+        bundles = counted.select(self._id.alias(_BUNDLE), _KEYS, "uses", *keep)
+        staged = stage(bundles, "bundles", entries=total(F.greatest(F.size(_KEYS), F.lit(1))))
+        self._df = staged.df
         self.entries: int = staged.metrics["entries"]
 
     def keys(self) -> DataFrame:
-        """One row per bundle and ``card_key``, with the bundle's measures."""
-        exploded = self._df.select(F.explode(_KEYS).alias("card_key"), *self._measures)
+        """One row per bundle and ``card_key``, with the kept columns."""
+        exploded = self._df.select(F.explode(_KEYS).alias("card_key"), *self._keep)
         return exploded.where(F.col("card_key").isNotNull())
 
     def protect(self, df: DataFrame, lookup: TokenLookup) -> DataFrame:
         """Add the columns ``PROTECTED`` and ``TOKENS`` to any of the rows that the bundles came from."""
-        entries = self._df.select(_BUNDLE, F.posexplode(_KEYS).alias("place", "card_key"))
+        entries = self._df.select(_BUNDLE, F.posexplode_outer(_KEYS).alias("place", "card_key"))
+        entry = F.when(F.isnotnull("place"), F.struct("place", "token"))
         tokens = (
             lookup.attach(entries, {"token": F.col("card_key")})
             .groupBy(_BUNDLE)
-            .agg(F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias(TOKENS))
+            .agg(F.sort_array(F.collect_list(entry))["token"].alias(TOKENS))
         )
-        rows = self._cells.with_bundle_keys(df).withColumn(_BUNDLE, _bundle_id()).drop(_KEYS)
+        rows = self._cells.with_bundle_keys(df).withColumn(_BUNDLE, self._id).drop(_KEYS)
         joined = lookup_join(rows, tokens, _BUNDLE, self.entries, key_uses=self._df)
-        # A row with keys but no tokens can only mean that the input changed between the two passes.
-        unseen = F.col(TOKENS).isNull() & (F.col(_BUNDLE) != "")
         failure = F.raise_error(F.lit("the input changed while it was being tokenized"))
-        return joined.withColumn(PROTECTED, F.when(unseen, failure).otherwise(self._cells.protected()))
+        return joined.withColumn(PROTECTED, F.when(F.isnull(TOKENS), failure).otherwise(self._cells.protected()))
 
 
 def _bundle_id() -> Column:
@@ -133,7 +141,7 @@ class TableTokenization:
             F.get(PROTECTED, places[name]).alias(name) if name in places else quoted(name) for name in df.columns
         ]
         if count_column:
-            columns.append(F.size(F.array_compact(F.coalesce(TOKENS, F.array()))).alias(count_column))
+            columns.append(F.size(F.array_compact(TOKENS)).alias(count_column))
         return self._bundles.protect(df, lookup).select(*columns)
 
 

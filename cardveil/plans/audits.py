@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardveil.functions.cards import register_sql_functions
 from cardveil.functions.columns import union_all
 from cardveil.operators import guards, profiling
 from cardveil.plans.warehouse import CARD_COLUMNS, Warehouse
@@ -25,7 +26,11 @@ def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_column_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the card columns really hold, since they are tokenized without any check of the number."""
+    """What the card columns really hold, since they are tokenized without any check of the number.
+
+    Afterwards ``luhn_valid`` can be called from SQL in this session, for looking into a class of values.
+    """
+    register_sql_functions(spark)
     return profiling.key_column_quality(Warehouse(spark, data_dir).card_values())
 
 

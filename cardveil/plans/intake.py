@@ -49,7 +49,7 @@ def protect_landing_files(spark: SparkSession, data_dir: str, work_dir: str | No
     tables = Warehouse(spark, data_dir, work_dir)
     output, tokenizer = tables.path("protected/landing"), tables.storing_tokenizer()
     protected = protect.protect_files(tables.landing(), tables["table_policies"], tokenizer, output, tables.reports())
-    return records.explode_cells(protected.rows)
+    return records.chunk_cells(protected.rows)
 
 
 def combine_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,8 @@ def combine_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None
     landing = TableLanding(tables["landing_files"].where(names.table_of(F.col("file_name")) == "payments"))
     tokenizer = tables.storing_tokenizer()
     protected = protect.protect_files(landing, tables["table_policies"], tokenizer, None, tables.reports())
-    return tables.save("combined/payments", records.select_by_name(protected.rows, PAYMENT_COLUMNS))
+    name_date = names.name_date(F.col("file_name")).alias("name_date")
+    return tables.save("combined/payments", records.select_by_name(protected.rows, PAYMENT_COLUMNS, name_date))
 
 
 def publish_extracts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

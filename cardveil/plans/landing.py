@@ -6,8 +6,8 @@ from cardveil.operators import guards, publication, records, routing
 from cardveil.plans.warehouse import Warehouse
 
 
-def _chunks(tables: Warehouse) -> DataFrame:
-    return records.without_import(records.parse_chunks(tables.landing(), tables["table_policies"]))
+def _records(tables: Warehouse) -> DataFrame:
+    return records.read_records(tables.landing(), tables["table_policies"])
 
 
 def _routed(tables: Warehouse) -> DataFrame:
@@ -26,17 +26,19 @@ def route_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every landed extract as text, each file read with its own header and separator."""
-    return records.explode_cells(records.explode_records(_chunks(Warehouse(spark, data_dir))))
+    return records.read_cells(_records(Warehouse(spark, data_dir)))
 
 
 def ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with more or fewer fields than their header, which reading would silently cut or pad."""
-    return records.ragged_records(records.explode_records(_chunks(Warehouse(spark, data_dir))))
+    return records.ragged_records(_records(Warehouse(spark, data_dir)))
 
 
 def leak_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether raw card numbers in unlisted columns block each landed file, and which columns those are."""
-    return guards.leak_gate(guards.screen_chunks(_chunks(Warehouse(spark, data_dir))))
+    tables = Warehouse(spark, data_dir)
+    chunks = records.without_import(records.parse_chunks(tables.landing(), tables["table_policies"]))
+    return guards.leak_gate(guards.screen_chunks(chunks))
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,15 +45,14 @@ def stage_table_parts(df: DataFrame, folder: str, rows: int, largest: int) -> Da
     )
 
 
-def stage_record_parts(records: DataFrame, folder: str) -> DataFrame:
+def stage_chunk_parts(chunks: DataFrame, folder: str) -> DataFrame:
     """Stage files of any layout in one job, each with the columns of its own header, and list the parts.
 
-    ``records`` has ``file_name``, ``part``, ``record_no`` and ``cells``; record 0 of a part is its header.
-    A part is a bounded stretch of one file. Only the parts of tasks that succeeded are listed.
+    A ``part`` is a bounded stretch of one file. Only the parts of tasks that succeeded are listed.
     """
-    files = transfer.files_for(records.sparkSession)
-    written = records.groupBy("file_name", "part").applyInArrow(
-        lambda part: transfer.write_records(files, folder, part), "file_name string, source string, rows bigint"
+    files = transfer.files_for(chunks.sparkSession)
+    written = chunks.groupBy("file_name", "part").applyInArrow(
+        lambda part: transfer.write_chunks(files, folder, part), "file_name string, source string, rows bigint"
     )
     return stage(written, "parts").df
 

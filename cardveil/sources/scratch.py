@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from cardveil.errors import ConfigurationError
 from cardveil.sources import storage
 
-# Small row groups bound a reader's memory when single rows are large.
-_ROW_GROUP_BYTES = 32 << 20
+# Small row groups, whose size is checked from the first row on, bound the memory used when single rows are large.
+_WRITE_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
 
 _scope: ContextVar[list["OwnFolder"] | None] = ContextVar("scratch_scope", default=None)
 _roots: dict[str, str] = {}
@@ -83,7 +83,7 @@ def write_table(df: DataFrame, path: str, **metrics: Column) -> Staged:
     observation = Observation()
     measures = [measure.alias(name) for name, measure in metrics.items()]
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), *measures)
-    observed.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    observed.write.options(**_WRITE_OPTIONS).parquet(path)
     measured = dict(observation.get)
     written = df.sparkSession.read.schema(df.schema).parquet(storage.literal(path))
     return Staged(written, measured.pop("rows"), measured)

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardveil.functions.delimited import NEXT_CELL, NULL_CELL
 from cardveil.sources import storage
 
 PART_NAME = "part-%05d.parquet"
@@ -171,16 +173,24 @@ def close_folder(files: Files, marker: str, parts: int) -> bool:
     return write_marker(files, marker)
 
 
-def write_records(files: Files, folder: str, part: pa.Table) -> pa.Table:
-    """Write one part of a file as Parquet, with a text column per header name, and describe what was written."""
-    part = part.sort_by("record_no")
-    header = part["cells"][0].as_py()
-    body = part["cells"].filter(pc.greater(part["record_no"], 0))
-    columns = [pc.list_element(body, slot) for slot in range(len(header))]
-    source = f"{folder}/part-{part['part'][0].as_py():015d}-{uuid.uuid4().hex}.parquet"
+def write_chunks(files: Files, folder: str, chunks: pa.Table) -> pa.Table:
+    """Write the chunks of one part as Parquet, with a text column per header name, and describe what was written."""
+    names = column_names(chunks["header"][0].as_py())
+    filled = chunks.filter(pc.cast(chunks["records"], pa.bool_()))
+    table = pa.table(_unpack(filled["columns"].take(pc.sort_indices(filled["first_record"])), len(names)), names=names)
+    source = f"{folder}/part-{chunks['part'][0].as_py():015d}-{uuid.uuid4().hex}.parquet"
     with files.create(source) as stream:
-        pq.write_table(pa.table(columns, names=column_names(header)), stream, store_schema=False)
-    return pa.table({"file_name": part["file_name"][:1], "source": [source], "rows": [len(body)]})
+        pq.write_table(table, stream, store_schema=False)
+    return pa.table({"file_name": chunks["file_name"][:1], "source": [source], "rows": [len(table)]})
+
+
+def _unpack(chunks: pa.ChunkedArray, width: int) -> list[pa.ChunkedArray]:
+    """The whole columns of consecutive chunks. All are split at once, since most files are small and some are wide."""
+    column_by_column = np.arange(len(chunks) * width).reshape(len(chunks), width).T.ravel()
+    pieces = pc.list_flatten(pc.split_pattern(pc.list_flatten(chunks).take(column_by_column), NEXT_CELL))
+    cells = pc.if_else(pc.equal(pieces, pa.scalar(NULL_CELL, pieces.type)), pa.scalar(None, pieces.type), pieces)
+    rows = len(cells) // max(width, 1)
+    return [cells.slice(slot * rows, rows) for slot in range(width)]
 
 
 def column_names(header: list[str]) -> list[str]:

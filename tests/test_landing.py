@@ -15,8 +15,7 @@ from tests.support import files_below, land, rows, session_settings, table
 
 
 def records_of(landing, policies):
-    parsed = records.explode_records(records.parse_chunks(landing, policies))
-    return rows(parsed, "file_name", "record_no", "header", "fields")
+    return rows(records.read_records(landing, policies))
 
 
 def test_files_cut_into_many_splits_read_like_whole_texts(spark, awkward_dir, tmp_path, either_size):
