@@ -76,11 +76,12 @@ class Destination:
         """
         # The digest keeps apart the parts of two deliveries whose names lead to one folder.
         target = F.format_string("%spart-%05d-%s.parquet", "data_path", "part_no", F.md5("source")).alias("target")
-        attempt = F.lit(self._journal.next_number()).cast("bigint")
+        number = self._journal.next_number()
+        attempt = F.lit(number).cast("bigint").alias("attempt")
         free = deliveries.df.where(F.col("standing") == FREE)
         planned = new_parts.select(*DELIVERY, "part_no", "source", "rows").join(free, DELIVERY)
-        entries = planned.select(*DELIVERY, "version", attempt.alias("attempt"), "marker_path", "source", target, "rows")
-        wanted = [self._journal.update(entries).df.where(F.col("attempt") == attempt)]
+        entries = planned.select(*DELIVERY, "version", attempt, "marker_path", "source", target, "rows")
+        wanted = [self._journal.update(entries).df.where(F.col("attempt") == number)]
 
         done = []
         if deliveries.metrics["present"]:

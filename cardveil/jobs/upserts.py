@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardveil.operators.analytics import current_records
 from cardveil.operators.protected_views import protected_master, typed_auths, with_tokens
 from cardveil.operators.tokenizer import Tokenizer
-from cardveil.sources.versioned import MergedTable
+from cardveil.sources.versioned import KeyedTable
 
 _AUTH_FACTS = ["auth_time", "card_token", "account_token", "amount"]
 _AUTH_SCHEMA = (
@@ -32,18 +32,22 @@ def _merge_auths(rows: DataFrame) -> DataFrame:
     return merged.select("auth_id", "latest.*", "delivered_in")
 
 
+def _merge_cards(rows: DataFrame) -> DataFrame:
+    return current_records(rows, *_CARD_FACTS)
+
+
 class AuthTable:
     """One protected, typed row per authorization: that of the last file to deliver it."""
 
     def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer):
-        self._table = MergedTable(spark, path, _AUTH_SCHEMA, _merge_auths)
+        self._table = KeyedTable(spark, path, _AUTH_SCHEMA, "auth_id", _merge_auths)
         self._tokenizer = tokenizer
 
     def upsert(self, auths: DataFrame) -> None:
         """Apply raw deliveries."""
         typed = typed_auths(auths, "auth_id", "file_name", "card_no", "account_no")
         protected = with_tokens(typed, self._tokenizer, card_token="card_no", account_token="account_no")
-        self._table.update(protected.withColumn("delivered_in", F.array("file_name")))
+        self._table.upsert(protected.withColumn("delivered_in", F.array("file_name")))
 
     def read(self) -> DataFrame:
         """The table, with the number of ``deliveries`` that held each authorization."""
@@ -55,13 +59,13 @@ class CardTable:
     """The current record of every card, keyed by token. An outdated record never replaces a newer one."""
 
     def __init__(self, spark: SparkSession, path: str, tokenizer: Tokenizer):
-        self._table = MergedTable(spark, path, _CARD_SCHEMA, lambda rows: current_records(rows, *_CARD_FACTS))
+        self._table = KeyedTable(spark, path, _CARD_SCHEMA, "card_token", _merge_cards)
         self._tokenizer = tokenizer
 
     def upsert(self, master: DataFrame) -> None:
         """Apply raw deliveries."""
         protected = protected_master(master, self._tokenizer, "product", "card_status", parents=True)
-        self._table.update(self._table.merge(protected))
+        self._table.upsert(protected)
 
     def read(self) -> DataFrame:
         """The table."""

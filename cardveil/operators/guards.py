@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardveil.functions import cards
 from cardveil.functions.columns import as_text, cells_of, named, total, union_all
-from cardveil.operators.records import chunk_cells, column_cells
+from cardveil.operators.records import cells_at, explode_cells, explode_columns
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.sources.extracts import Extract
 from cardveil.sources.parts import DELIVERY
@@ -83,7 +83,7 @@ def screen_chunks(chunks: DataFrame) -> DataFrame:
     """The same verdict for every landed file, with its ``scanned_columns`` and its number of ``leaks``."""
 
     def is_overlong(slot: Column) -> Column:
-        return F.exists(column_cells(slot), cards.is_overlong)
+        return F.exists(cells_at(slot), cards.is_overlong)
 
     def header_names(slots: Column) -> Column:
         return F.transform(slots, lambda slot: F.get("header", slot))
@@ -144,8 +144,9 @@ def extract_leaks(extract: Extract) -> DataFrame:
 
 def chunk_leaks(chunks: DataFrame) -> DataFrame:
     """The leaks in landed files' scanned columns, with the record number as ``row_id``."""
-    leaking = F.filter("scan_slots", lambda slot: _leak_count(F.get("columns", slot)) > 0)
-    return _leaks_in_cells(chunk_cells(chunks, leaking, "table_name").withColumnRenamed("record_no", "row_id"))
+    suspect = F.array_contains("scan_slots", F.col("slot")) & cards.has_candidate(F.col("packed"))
+    cells = explode_cells(explode_columns(chunks).where(suspect), "table_name")
+    return _leaks_in_cells(cells.withColumnRenamed("record_no", "row_id"))
 
 
 def as_findings(leaks: DataFrame) -> DataFrame:

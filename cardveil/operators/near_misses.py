@@ -55,7 +55,7 @@ def scan_blind_spots(df: DataFrame, row_key: str, columns: Sequence[str], stored
 def _with_repairs(numbers: DataFrame, column: str) -> DataFrame:
     """For each of a number's 16 positions, the one ``repaired`` number that passes Luhn with that digit changed."""
     return (
-        numbers.repartition(cores(numbers.sparkSession), column)
+        numbers.repartition(cores(numbers.sparkSession), F.xxhash64(column))
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(cards.KEY_DIGITS))))
         .withColumn("digit", F.explode(F.lit(list(_ASCII_DIGITS))))
         .withColumn("repaired", F.overlay(column, F.col("digit"), F.col("position")))

@@ -138,6 +138,7 @@ def discover_card_columns(**tables: DataFrame) -> DataFrame:
     # Array functions are slow and few cells have a second candidate. So cells are first counted by what their
     # first candidate is, and only the rare further ones are kept to be looked at afterwards.
     further = F.when(F.size("found") > 1, F.slice("found", 2, F.size("found")))
+    further_cards = F.size(F.array_compact(cards.card_keys(F.col("further"))))
     alike = (
         cells.withColumn("found", F.when(cards.is_long_enough(cell), cards.extract_candidates(cell)))
         .groupBy(
@@ -150,7 +151,7 @@ def discover_card_columns(**tables: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "candidates": F.when(F.isnotnull("first_is_card"), F.size("further") + 1),
-                "cards": F.col("first_is_card").cast("int") + F.size(F.array_compact(cards.card_keys(F.col("further")))),
+                "cards": F.col("first_is_card").cast("int") + further_cards,
             }
         )
     )

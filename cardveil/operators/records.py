@@ -100,22 +100,22 @@ def stage_chunks(chunks: DataFrame, **metrics: Column) -> Staged:
     return stage(chunks.withColumn("chunk_id", F.monotonically_increasing_id()), "chunks", **metrics)
 
 
-def column_cells(slot: Column) -> Column:
+def cells_at(slot: Column) -> Column:
     """The array of a chunk's cells at one header position."""
     return F.transform(delimited.split_packed(F.get("columns", slot), F.col("records")), delimited.unpacked)
 
 
-def chunk_cells(chunks: DataFrame, slots: Column | None = None, *keep: str) -> DataFrame:
-    """The cells of chunks, like those of :func:`read_cells`, at all header positions or at the given ones."""
-    slots = F.transform("header", lambda _, slot: slot) if slots is None else slots
-    pieces = delimited.split_packed(F.get("columns", "slot"), F.col("records"))
-    return (
-        chunks.withColumn("slot", F.explode(slots))
-        .withColumns({"column_no": F.col("slot") + 1, "column_name": F.get("header", "slot")})
-        .select("*", F.posexplode(pieces).alias("place", "piece"))
-        .withColumn("cell", delimited.unpacked(F.col("piece")))
-        .select(*keep, "file_name", _record_no(), "column_no", "column_name", "cell")
-    )
+def explode_columns(chunks: DataFrame) -> DataFrame:
+    """One row per chunk and ``slot``, with its ``column_name`` and its ``packed`` cells."""
+    columns = chunks.select("*", F.posexplode_outer("columns").alias("slot", "packed"))
+    return columns.withColumn("column_name", F.get("header", "slot"))
+
+
+def explode_cells(columns: DataFrame, *keep: str) -> DataFrame:
+    """The cells of exploded columns, in the form that :func:`read_cells` gives."""
+    pieces = F.posexplode(delimited.split_packed(F.col("packed"), F.col("records"))).alias("place", "piece")
+    column_no, cell = (F.col("slot") + 1).alias("column_no"), delimited.unpacked(F.col("piece")).alias("cell")
+    return columns.select("*", pieces).select(*keep, "file_name", _record_no(), column_no, "column_name", cell)
 
 
 def select_by_name(chunks: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
@@ -133,7 +133,7 @@ def select_by_name(chunks: DataFrame, columns: Sequence[str], *keep: str | Colum
 
 def chunk_bundles(chunks: DataFrame, *keep: str) -> Bundles:
     """The keys that staged chunks use: those of one key column after the other, then those in the text columns."""
-    keys = F.transform(F.flatten(F.transform("key_slots", column_cells)), cards.normalize_key)
+    keys = F.transform(F.flatten(F.transform("key_slots", cells_at)), cards.normalize_key)
     texts = F.transform("text_slots", lambda slot: F.get("columns", slot))
     return Bundles(chunks, CardCells(keys, texts), row_id="chunk_id", keep=keep)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cardveil.errors import ConfigurationError
 from cardveil.functions import cards
 from cardveil.functions.columns import as_text, named, quoted, total
 from cardveil.operators.lookup import lookup_join
@@ -22,11 +23,15 @@ from cardveil.sources.scratch import stage
 
 PROTECTED = "__protected_cells"
 TOKENS = "__bundle_tokens"
-_FOUND, _KEYS, _BUNDLE = "__candidates", "__bundle_keys", "__bundle"
+_FOUND, _KEYS, _BUNDLE, _COPIED = "__candidates", "__bundle_keys", "__bundle", "__copied"
 
 # Bundles up to this size are joined on their text, longer ones on its SHA-256 digest.
 _SHORT_BUNDLE = 4
 
+# In a wide table Spark rebuilds each row field by field at every step. Beyond this many, the columns that are
+# only copied therefore travel as one struct, which moves as a block of bytes.
+_MANY_COLUMNS = 48
+
 
 class CardCells(NamedTuple):
     """Where a row holds card numbers: an array of its key cells' keys, and one of its text cells, if any."""
@@ -107,9 +112,15 @@ class TableTokenization:
     """The two halves of tokenizing a table, kept apart so that several tables can share one minting."""
 
     def __init__(self, df: DataFrame, key_columns: Sequence[str], text_columns: Sequence[str]):
-        self._df = df
+        self._names = df.columns
         self._key_columns = list(dict.fromkeys(key_columns))
         self._text_columns = [name for name in dict.fromkeys(text_columns) if name not in key_columns]
+        self._tokenized = self._key_columns + self._text_columns
+        if missing := [name for name in self._tokenized if name not in self._names]:
+            raise ConfigurationError(f"the table has no columns named exactly {missing}")
+        copied = [quoted(name) for name in self._names if name not in self._tokenized]
+        self._is_wide = len(copied) > _MANY_COLUMNS
+        self._df = df.select(F.struct(copied).alias(_COPIED), *map(quoted, self._tokenized)) if self._is_wide else df
         self._keys = [cards.normalize_key(value) for value in as_text(df, self._key_columns)]
         self._texts = as_text(df, self._text_columns)
 
@@ -127,22 +138,27 @@ class TableTokenization:
         df, spark = self._df, self._df.sparkSession
         cheap_joins = len(self._keys) < 2 or fits_broadcast(spark, lookup.rows)
         if not self._texts and not count_column and cheap_joins:
-            return lookup.attach(df, dict(zip(self._key_columns, self._keys)))
+            attached = lookup.attach(df, dict(zip(self._key_columns, self._keys)))
+            return attached.select(self._in_order([named(name) for name in self._key_columns]))
         if self._keys or fits_broadcast(spark, self._bundles.entries):
             return self._through_bundles(df, lookup, count_column)
         # Most free text mentions no number at all, and such rows can go around the shuffle.
         mentions = cards.has_candidate(F.concat_ws(cards.CELL_BREAK, *self._texts))
-        untouched = df.where(~mentions).withColumns({count_column: F.lit(0)} if count_column else {})
-        return self._through_bundles(df.where(mentions), lookup, count_column).unionByName(untouched)
+        unchanged = self._in_order(self._texts) + ([F.lit(0).alias(count_column)] if count_column else [])
+        rewritten = self._through_bundles(df.where(mentions), lookup, count_column)
+        return rewritten.union(df.where(~mentions).select(unchanged))
 
     def _through_bundles(self, df: DataFrame, lookup: TokenLookup, count_column: str | None) -> DataFrame:
-        places = {name: place for place, name in enumerate(self._key_columns + self._text_columns)}
-        columns = [
-            F.get(PROTECTED, places[name]).alias(name) if name in places else quoted(name) for name in df.columns
-        ]
+        columns = self._in_order([F.get(PROTECTED, place) for place in range(len(self._tokenized))])
         if count_column:
             columns.append(F.size(F.array_compact(TOKENS)).alias(count_column))
-        return self._bundles.protect(df, lookup).select(*columns)
+        return self._bundles.protect(df, lookup).select(columns)
+
+    def _in_order(self, values: Sequence[Column]) -> list[Column | str]:
+        """The table's columns under their own names, with these values for the key and then the text columns."""
+        replaced = {name: value.alias(name) for name, value in zip(self._tokenized, values)}
+        holder = f"{_COPIED}." if self._is_wide else ""
+        return [replaced.get(name, holder + quoted(name)) for name in self._names]
 
 
 def protected_schema(schema: StructType, tokenized: Sequence[str]) -> StructType:

@@ -49,7 +49,7 @@ def protect_landing_files(spark: SparkSession, data_dir: str, work_dir: str | No
     tables = Warehouse(spark, data_dir, work_dir)
     output, tokenizer = tables.path("protected/landing"), tables.storing_tokenizer()
     protected = protect.protect_files(tables.landing(), tables["table_policies"], tokenizer, output, tables.reports())
-    return records.chunk_cells(protected.rows)
+    return records.explode_cells(records.explode_columns(protected.rows))
 
 
 def combine_deliveries(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

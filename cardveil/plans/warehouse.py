@@ -14,6 +14,7 @@ from cardveil.operators.tokenizer import Tokenizer, TokenLookup, read_token_map
 from cardveil.services import TokenService
 from cardveil.services.configured import configured_service
 from cardveil.services.rehearsal import REHEARSAL_SERVICE
+from cardveil.sources import storage
 from cardveil.sources.extracts import Extract, read_text_table
 from cardveil.sources.landing import TableLanding
 from cardveil.sources.policies import policies_for
@@ -52,7 +53,7 @@ class Warehouse:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = self.spark.read.parquet(f"{self._data_dir}/{table}.parquet")
+            self._tables[table] = self.spark.read.parquet(storage.literal(f"{self._data_dir}/{table}.parquet"))
         return self._tables[table]
 
     def to_search(self, table: str) -> DataFrame:

@@ -1,14 +1,34 @@
 """Session settings that tune how the jobs scale. None of them changes a result."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS = "spark.cardveil.broadcastRows"
 SLICE_ROWS = "spark.cardveil.sliceRows"
 
+# A broadcast key-token pair takes about 130 bytes, so by default a broadcast stays near 3% of the smallest heap.
+_BROADCAST_ROWS_PER_GB = 250_000
+_MAX_BROADCAST_ROWS = 2_000_000
+
 
 def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a counted number of narrow rows, such as key-token pairs, may be sent to every executor."""
-    return rows <= int(spark.conf.get(BROADCAST_ROWS, "500000"))
+    if (limit := spark.conf.get(BROADCAST_ROWS, None)) is not None:
+        return rows <= int(limit)
+    heaps = ["spark.driver.memory"] if is_local(spark) else ["spark.driver.memory", "spark.executor.memory"]
+    smallest = min(_gigabytes(spark.conf.get(heap, "1g")) for heap in heaps)
+    return rows <= min(smallest * _BROADCAST_ROWS_PER_GB, _MAX_BROADCAST_ROWS)
+
+
+def _gigabytes(size: str) -> float:
+    written = re.fullmatch(r"([0-9]+)([mg])b?", size.strip().lower())
+    return int(written[1]) / (1024 if written[2] == "m" else 1) if written else 1
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def fits_hash_join(spark: SparkSession, rows: int) -> bool:

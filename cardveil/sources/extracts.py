@@ -13,9 +13,9 @@ from cardveil.sources.policies import DEFAULT_SEPARATOR, Policy, Roles
 from cardveil.sources.scratch import stage, write_table
 from cardveil.sources.token_store import as_pairs
 
-# The usual greatest size of a Parquet row group, and the least compressed text that is worth a task of its own.
-_ROW_GROUP_BYTES = 128 << 20
-_TASK_BYTES = 256 << 10
+# The least compressed text that is worth a task of its own, and the gain in busy cores that is worth a shuffle.
+_TASK_BYTES = 512 << 10
+_WORTHWHILE_GAIN = 4
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,15 @@ def read_extract(
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table of free text whose first column identifies a row.
 
-    No row group is shared among tasks. A single file that may have fewer of them than there are cores is
-    therefore dealt out anew, which costs less than searching its text on a few cores.
+    No row group is shared among tasks. A single file with far fewer of them than there are cores is therefore
+    dealt out anew, which takes less time than searching its text on a few cores. A large table never is.
     """
     table = spark.read.parquet(storage.literal(path))
-    size = storage.file_size(spark, path)
-    if size is None or not 2 * _TASK_BYTES <= size < cores(spark) * _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(min(cores(spark), size // _TASK_BYTES), table[0])
+    if layout := storage.parquet_layout(spark, path):
+        size, row_groups = layout
+        if (tasks := min(cores(spark), size // _TASK_BYTES)) >= _WORTHWHILE_GAIN * max(row_groups, 1):
+            return table.repartition(tasks, table[0])
+    return table
 
 
 def read_seed(spark: SparkSession, path: str, key_column: str = "card_key", token_column: str = "token") -> DataFrame:
@@ -79,9 +80,9 @@ def write_protected(df: DataFrame, path: str, expected_rows: int | None = None)
         if expected_rows not in (None, staged.rows):
             raise GuardError(f"{expected_rows} rows went in, but {staged.rows} came out")
         listed = transfer.for_each_file(
-            storage.files_of(staged.df).toDF("source"),
+            storage.files_of(staged.df).toDF("source", "part_no"),
             lambda files, part: {"rows": files.footer(part["source"]).num_rows},
             "rows bigint",
         )
         unnamed = listed.withColumns({name: F.lit("") for name in (*parts.DELIVERY, "folder")})
-        parts.replace_folders(parts.numbered(unnamed), path, deliveries=1)
+        parts.replace_folders(unnamed, path, deliveries=1)

@@ -57,14 +57,12 @@ def stage_chunk_parts(chunks: DataFrame, folder: str) -> DataFrame:
     return stage(written, "parts").df
 
 
-def numbered(parts: DataFrame) -> DataFrame:
-    """Add each part's ``part_no`` within its delivery, from 0."""
-    return parts.withColumn("part_no", F.row_number().over(Window.partitionBy(*DELIVERY).orderBy("source")) - 1)
-
-
 def complete_parts(parts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Number the parts, leaving out every delivery whose staged rows differ from its ``rows_in``."""
-    counted = numbered(parts).withColumn("rows_in", F.sum("rows").over(Window.partitionBy(*DELIVERY)))
+    """Give each part its ``part_no`` from 0, leaving out every delivery whose rows differ from its ``rows_in``."""
+    delivery = Window.partitionBy(*DELIVERY)
+    counted = parts.withColumns(
+        {"part_no": F.row_number().over(delivery.orderBy("source")) - 1, "rows_in": F.sum("rows").over(delivery)}
+    )
     return counted.join(deliveries, [*DELIVERY, "rows_in"], "left_semi")
 
 

@@ -39,11 +39,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of the file at a path; None for a folder."""
+def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The bytes and the number of row groups of a single Parquet file; None for a folder."""
     files, location = hadoop_path(spark, path)
     status = files.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    if not status.isFile():
+        return None
+    footer = _java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(files.getConf(), location)
+    return status.getLen(), footer.getBlocks().size()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -82,6 +85,7 @@ def literal(path: str) -> str:
 
 
 def files_of(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file that Spark has listed for a scan, also of those that give no row."""
-    paths = pa.array([unquote(uri) for uri in scan.inputFiles()], pa.string())
-    return scan.sparkSession.createDataFrame(pa.table({"path": paths}))
+    """The ``path`` and ``number`` of every file that Spark has listed for a scan, also of those that give no row."""
+    paths = pa.array(sorted(unquote(uri) for uri in scan.inputFiles()), pa.string())
+    numbers = pa.array(range(len(paths)), pa.int32())
+    return scan.sparkSession.createDataFrame(pa.table({"path": paths, "number": numbers}))

@@ -7,7 +7,7 @@ from cardveil.errors import TokenMapError
 from cardveil.functions.columns import named
 from cardveil.sources import storage
 from cardveil.sources.scratch import Staged
-from cardveil.sources.versioned import VersionedTable
+from cardveil.sources.versioned import Version, VersionedTable
 
 PAIR_SCHEMA = "card_key string, token string"
 DEFAULT_FILES = 24
@@ -42,7 +42,8 @@ class TokenStore:
 
     ``adopted`` is an existing map that is read in place, never changed, and copied in by the first rewrite.
     A store that has neither pairs nor an adopted map is an error unless ``create`` is set, since a mistyped
-    path would otherwise give every card a new token.
+    path would otherwise give every card a new token. A write fails if another job has changed the map since it was
+    read, since the two might have given one key different tokens.
     """
 
     def __init__(self, spark: SparkSession, path: str, adopted: DataFrame | None = None, create: bool = False):
@@ -50,22 +51,29 @@ class TokenStore:
         self.path = storage.qualify(spark, path)
         self._table = VersionedTable(spark, self.path, PAIR_SCHEMA)
         self._adopted = adopted
+        self._last_read: list[Version] | None = None
         if adopted is None and not create and not self._table.versions():
             raise TokenMapError(f"there is no token map at {self.path}")
 
     def pairs(self) -> DataFrame:
         """All stored pairs as they lie, repeats included."""
-        if self._adopted is not None and not any(version.whole for version in self._table.versions()):
-            return as_pairs(self._adopted).unionByName(self._table.read())
-        return self._table.read()
+        self._last_read = versions = self._table.versions()
+        if self._adopted is not None and not any(version.whole for version in versions):
+            return as_pairs(self._adopted).unionByName(self._table.read(versions))
+        return self._table.read(versions)
 
     def append(self, new_pairs: DataFrame) -> Staged:
         """Store pairs whose keys are not in the map yet, and read them back. Either all of them appear or none."""
-        appended = self._table.append(new_pairs)
+        appended = self._table.append(new_pairs, based_on=self._take_last_read())
         if len(self._table.versions()) > _MAX_APPENDS:
-            self._table.replace(self.pairs().hint("rebalance"))
+            self._table.replace(self.pairs().hint("rebalance"), self._take_last_read())
         return appended
 
     def rewrite(self, pairs: DataFrame, files: int = DEFAULT_FILES) -> Staged:
         """Make these pairs the map, and read them back. Until then, readers see the map as it was."""
-        return self._table.replace(pairs.repartition(files, "card_key").sortWithinPartitions("card_key"))
+        in_files = pairs.repartition(files, "card_key").sortWithinPartitions("card_key")
+        return self._table.replace(in_files, self._take_last_read())
+
+    def _take_last_read(self) -> list[Version] | None:
+        last_read, self._last_read = self._last_read, None
+        return last_read

@@ -99,16 +99,20 @@ class Files:
         store.create_dir(posixpath.dirname(path))
         store.move(self.locate(source)[1], path)
 
-    def copy(self, source: str, target: str) -> str:
-        """Copy under a hidden name and rename, so that no reader sees half a file. Returns the source's digest."""
+    def copy(self, source: str, target: str) -> None:
+        """Copy under a hidden name, compare digests, and only then rename, so that no reader sees a bad file.
+
+        A damaged copy fails the task, which Spark then tries again.
+        """
         unfinished = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.tmp")
-        digest = hashlib.md5(usedforsecurity=False)
+        sent = hashlib.md5(usedforsecurity=False)
         with self.create(unfinished) as stream:
             for block in self.blocks(source):
-                digest.update(block)
+                sent.update(block)
                 stream.write(block)
+        if self.digest(unfinished) != sent.hexdigest():
+            raise OSError(f"the copy meant for {target} differs from its source")
         self.move(unfinished, target)
-        return digest.hexdigest()
 
     def footer(self, uri: str) -> pq.FileMetaData:
         """The footer of a Parquet file."""
@@ -139,8 +143,11 @@ def copy_part(files: Files, source: str, target: str) -> int | None:
     """Copy a Parquet file unless it is at its target. Returns the rows read there, or None if it cannot be verified."""
     if not files.exists(source):
         return None
-    expected = files.digest(source) if files.exists(target) else files.copy(source, target)
-    return files.footer(target).num_rows if files.digest(target) == expected else None
+    if not files.exists(target):
+        files.copy(source, target)
+    elif files.digest(target) != files.digest(source):
+        return None
+    return files.footer(target).num_rows
 
 
 def move_part(files: Files, source: str, target: str) -> int:

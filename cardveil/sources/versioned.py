@@ -5,16 +5,18 @@ Every write goes to a new numbered folder. It counts once an empty file of the s
 
 import re
 from collections.abc import Callable
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardveil.errors import ConcurrentWriteError
 from cardveil.sources import storage
 from cardveil.sources.scratch import OwnFolder, Staged, write_table
 
+Merge = Callable[[DataFrame], DataFrame]
+
 _FOLDER_NAME = re.compile(r"([0-9]+)-(added|whole)-[0-9a-f]+")
 
 
@@ -32,7 +34,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select().to(fields.toNullable()).limit(0)
 
 
-def _after(versions: list[Version]) -> int:
+def _number_after(versions: list[Version]) -> int:
     return versions[-1].number + 1 if versions else 0
 
 
@@ -40,14 +42,15 @@ class VersionedTable:
     """A table made of its last whole version and the rows added since.
 
     A write may name its number, such as a stream's batch id, and ``has`` then tells whether it is done. The table
-    has one writer at a time: a write fails if somebody else has written since this object last read.
+    has one writer at a time: a write fails if the versions that it is ``based_on``, by default those at its start,
+    are no longer the latest.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._read_at: int | None = None
+        self._own: list[OwnFolder] = []
 
     def versions(self) -> list[Version]:
         """The versions that make up the table, oldest first."""
@@ -58,70 +61,65 @@ class VersionedTable:
 
     def next_number(self) -> int:
         """The lowest number that no write has completed or passed."""
-        return _after(self.versions())
+        return _number_after(self.versions())
 
     def has(self, number: int) -> bool:
         """Whether the write with this number is already part of the table."""
         return number < self.next_number()
 
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        versions = self.versions()
-        self._read_at = _after(versions)
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[storage.literal(version.path) for version in versions])
+    def read(self, versions: list[Version] | None = None) -> DataFrame:
+        """The stored rows, or those of some versions."""
+        paths = [storage.literal(version.path) for version in (self.versions() if versions is None else versions)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> Staged:
+    def append(self, rows: DataFrame, number: int | None = None, based_on: list[Version] | None = None) -> Staged:
         """Add rows and read them back, with any columns that they have beyond the table's."""
-        folder = self._new_folder("added", number)
-        written = write_table(rows, folder.path)
-        if not written.rows and number is None:
-            folder.remove()
-            return replace(written, df=no_rows(self.spark, rows.schema))
-        self._commit(folder)
-        return written
+        return self._write(rows, "added", number, based_on)
 
-    def replace(self, rows: DataFrame) -> Staged:
+    def replace(self, rows: DataFrame, based_on: list[Version] | None = None) -> Staged:
         """Make these rows the whole table and read them back. They may be computed from the table itself."""
-        folder = self._new_folder("whole", None)
-        written = write_table(rows, folder.path)
-        self._commit(folder)
-        return written
-
-    def _new_folder(self, kind: str, number: int | None) -> OwnFolder:
-        return OwnFolder(self.spark, self.path, f"{self.next_number() if number is None else number:010d}-{kind}")
-
-    def _commit(self, folder: OwnFolder) -> None:
-        read_at, self._read_at = self._read_at, None
-        if read_at is not None and read_at != self.next_number():
+        return self._write(rows, "whole", None, based_on)
+
+    def _write(
+        self, rows: DataFrame, kind: str, number: int | None, based_on: list[Version] | None, **metrics: Column
+    ) -> Staged:
+        based_on = self.versions() if based_on is None else based_on
+        label = f"{_number_after(based_on) if number is None else number:010d}-{kind}"
+        folder = OwnFolder(self.spark, self.path, label)
+        written = write_table(rows, folder.path, **metrics)
+        if self.versions() != based_on:
             folder.remove()
             raise ConcurrentWriteError(f"another job has changed {self.path}; run this one again")
+        if kind == "added" and number is None and not written.rows:
+            folder.remove()
+            return Staged(no_rows(self.spark, rows.schema), 0, written.metrics)
+
         folder.list_in(f"{self.path}/_commits")
+        if kind == "whole":
+            self._remove_own_folders(keep={version.path for version in based_on})
+        self._own.append(folder)
+        return written
+
+    def _remove_own_folders(self, keep: set[str]) -> None:
+        """Readers may still be using the versions just replaced; the older ones that this object wrote can go."""
+        for folder in self._own:
+            if folder.path not in keep:
+                folder.remove()
+        self._own = [folder for folder in self._own if folder.path in keep]
 
 
 class MergedTable(VersionedTable):
     """A versioned table whose rows are folded together by ``merge``, such as "the latest row per key".
 
     An update appends only its own rows, so its cost does not grow with the table, and readers merge what has
-    piled up. Every so many updates the merged table is written whole, in the order of ``sort_by`` if readers ask
-    for ranges of a column. ``merge`` must give the same result when some of its input has been merged before.
+    piled up. Every so many updates the merged table is written whole. ``merge`` must give the same result
+    when some of its input has been merged before.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
-        sort_by: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, compact_after: int = 16):
         super().__init__(spark, path, schema)
         self.merge = merge
         self.compact_after = compact_after
-        self._sort_by = sort_by
-        self._own: list[OwnFolder] = []
 
     def current(self) -> DataFrame:
         """The merged table."""
@@ -130,24 +128,38 @@ class MergedTable(VersionedTable):
     def update(self, rows: DataFrame, number: int | None = None, **metrics: Column) -> Staged | None:
         """Merge rows into the table and return what was written; None if the update with this number is done."""
         live = self.versions()
-        if number is not None and number < _after(live):
+        if number is not None and number < _number_after(live):
             return None
-        compact = len(live) >= self.compact_after
-        folder = self._new_folder("whole" if compact else "added", _after(live) if number is None else number)
-        written = write_table(self._whole_with(rows) if compact else rows, folder.path, **metrics)
-        self._commit(folder)
-        if compact:
-            self._remove_own_folders(keep={version.path for version in live})
-        self._own.append(folder)
-        return written
+        if len(live) < self.compact_after:
+            return self._write(rows, "added", number, live, **metrics)
+        return self._write(self._merged_with(live, rows), "whole", number, live, **metrics)
 
-    def _whole_with(self, rows: DataFrame) -> DataFrame:
-        merged = self.merge(self.read().unionByName(rows))
-        return merged.orderBy(self._sort_by) if self._sort_by else merged
+    def _merged_with(self, versions: list[Version], rows: DataFrame) -> DataFrame:
+        return self.merge(self.read(versions).unionByName(rows))
 
-    def _remove_own_folders(self, keep: set[str]) -> None:
-        """Readers may still be using the versions just replaced; this run's older ones can go."""
-        for folder in self._own:
-            if folder.path not in keep:
-                folder.remove()
-        self._own = [folder for folder in self._own if folder.path in keep]
+
+class KeyedTable(MergedTable):
+    """A merged table in which every version has one row per non-null ``key``, stored in its order.
+
+    Where keys rise with time, updates touch only the end of their range. The rows before it are read, and
+    compacted, without a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, merge: Merge):
+        super().__init__(spark, path, schema, lambda rows: merge(rows).sortWithinPartitions(key))
+        self.key = key
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Like ``update``, for rows that may repeat a key."""
+        self.update(self.merge(rows))
+
+    def current(self) -> DataFrame:
+        return self._merged_with(self.versions(), self.read([]))
+
+    def _merged_with(self, versions: list[Version], rows: DataFrame) -> DataFrame:
+        oldest, later = self.read(versions[:1]), self.read(versions[1:]).unionByName(rows)
+        least = later.agg(F.min(self.key)).first()[0]
+        if least is None:
+            return oldest
+        untouched = F.col(self.key) < least
+        return oldest.where(untouched).unionByName(self.merge(oldest.where(~untouched).unionByName(later)))

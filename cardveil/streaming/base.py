@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources import scratch, storage
 from cardveil.sources.scratch import Staged
-from cardveil.sources.versioned import MergedTable
+from cardveil.sources.versioned import KeyedTable
 
 
 class StreamJob(ABC):
@@ -76,14 +76,14 @@ def stage_offers(rows: DataFrame, key: str) -> Staged:
     return scratch.stage(rows, "offers", least=F.min(key), greatest=F.max(key))
 
 
-def signed_changes(latest: MergedTable, offered: Staged, key: str, rank: str) -> DataFrame:
-    """What offering rows changes in a table that keeps the row of the greatest ``rank`` per ``key``.
+def signed_changes(latest: KeyedTable, offered: Staged, rank: str) -> DataFrame:
+    """What offering rows changes in a table that keeps the row of the greatest ``rank`` per key.
 
     An offered row that wins has the ``sign`` 1 and the stored row that it replaces has -1, so totals can be
     corrected without adding up the table again. Only stored rows with an offered key are shuffled, and where
     keys rise with time, the range of the offered ones lets the scan skip the older files.
     """
-    columns = offered.df.columns
+    key, columns = latest.key, offered.df.columns
     in_range = latest.read().where(F.col(key).between(offered.metrics["least"], offered.metrics["greatest"]))
     stored = latest.merge(lookup_join(in_range, offered.df.select(key), key, offered.rows, "left_semi"))
     new = offered.df.select(key, F.struct(F.lit(1).alias("sign"), *columns).alias("new"))

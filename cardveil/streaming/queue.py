@@ -7,7 +7,7 @@ from cardveil.functions import names
 from cardveil.functions.columns import total, union_all
 from cardveil.operators.queue import COUNTERS
 from cardveil.sources.queue_log import FAILED, PROCESSED, WAITING
-from cardveil.sources.versioned import MergedTable
+from cardveil.sources.versioned import KeyedTable, MergedTable
 from cardveil.streaming.base import StreamJob, signed_changes, stage_offers
 
 _FILES = "file_name string, event_id bigint, status string, processed bigint"
@@ -29,7 +29,7 @@ class QueueMetricsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._files = MergedTable(spark, f"{folder}/files", _FILES, _file_states)
+        self._files = KeyedTable(spark, f"{folder}/files", _FILES, "file_name", _file_states)
         self._counts = MergedTable(spark, f"{folder}/counts", _COUNTS, _add_up, compact_after=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class QueueMetricsStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         offered = stage_offers(_file_states(batch), "file_name")
         status, sign = F.col("status"), F.col("sign")
-        moves = signed_changes(self._files, offered, "file_name", "event_id").select(
+        moves = signed_changes(self._files, offered, "event_id").select(
             "file_name",
             F.when(status == FAILED, sign).alias("failed"),
             F.when(status.isin(*WAITING), sign).alias("queue_size"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardveil.functions.columns import total
 from cardveil.operators.protected_views import latest_deliveries, protected_auths
 from cardveil.operators.tokenizer import Tokenizer
-from cardveil.sources.versioned import MergedTable
+from cardveil.sources.versioned import KeyedTable, MergedTable
 from cardveil.streaming.base import StreamJob, signed_changes, stage_offers
 
 INPUT_COLUMNS = ["auth_id", "file_name", "auth_time", "card_no", "amount"]
@@ -26,7 +26,7 @@ class DailySpendStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tokenizer: Tokenizer):
         super().__init__(spark, folder)
         self._tokenizer = tokenizer
-        self._counted = MergedTable(spark, f"{folder}/counted", _COUNTED, latest_deliveries, sort_by="auth_id")
+        self._counted = KeyedTable(spark, f"{folder}/counted", _COUNTED, "auth_id", latest_deliveries)
         self._totals = MergedTable(spark, f"{folder}/totals", _TOTALS, _add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ class DailySpendStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         protected = protected_auths(batch, self._tokenizer, "auth_id", "file_name")
         offered = stage_offers(latest_deliveries(protected), "auth_id")
-        changes = signed_changes(self._counted, offered, "auth_id", "file_name").select(
+        changes = signed_changes(self._counted, offered, "file_name").select(
             F.col("card_token").alias("token"),
             F.col("auth_time").cast("date").alias("auth_date"),
             F.col("sign").alias("auth_count"),

@@ -15,6 +15,9 @@ from tests.support import token_of, with_check_digit
 NOTES = [f"note_{number}" for number in range(1, 8)]
 FULL_WIDTH = str.maketrans("0123456789", "０１２３４５６７８９")
 
+# Days on which clocks change, the models' training ends, and the folders are listed.
+BUSY_DAYS = [datetime(2024, 11, 3), datetime(2024, 12, 31), datetime(2025, 1, 31, 20), datetime(2024, 3, 10)]
+
 POLICIES = [
     ("card_auths", "risk", ["card_no", "account_no", "card_no", None, "absent"], ["country"], ["ref_no"], ","),
     ("card_notes", "a/b", ["card_no"], [*NOTES, "card_no"], ["logged_stamp", "device_no", "note_id"], None),
@@ -72,7 +75,7 @@ class Maker:
         return self.mostly(plain, card, f"1234567890123456 {card}x{card}", self.written_number(), share=leaking)
 
     def time(self) -> datetime:
-        start = self.one(datetime(2024, 11, 3), datetime(2024, 12, 31), datetime(2025, 1, 31, 20), datetime(2024, 3, 10))
+        start = self.one(*BUSY_DAYS)
         return start + timedelta(minutes=30 * self.random.randrange(10), microseconds=self.mostly(0, 1, -1, 250_000))
 
     def written_time(self, layout: str) -> str | None:

@@ -5,14 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cardveil import settings
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.services.rehearsal import REHEARSAL_SERVICE
 from cardveil.session import get_session
 from cardveil.sources.reports import Reports
 from cardveil.sources.token_store import TokenStore
 from tests import awkward_tables
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +22,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs never run long enough to repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.stage.maxConsecutiveAttempts": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -36,14 +36,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Nothing counts as small enough to broadcast, a few rows make a key hot, and the clock has summer time."""
-    large = {
-        settings.BROADCAST_ROWS: "0",
-        settings.SLICE_ROWS: "16",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-    }
-    with session_settings(spark, large):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -15,6 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardveil import settings
+
+# Nothing counts as small enough to broadcast, a few rows make a key hot, and the clock has summer time.
+AS_IF_LARGE = {
+    settings.BROADCAST_ROWS: "0",
+    settings.SLICE_ROWS: "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 CANDIDATE = re.compile(r"(?<![0-9])0{0,2}(?:[0-9]{14,16}|(?:[0-9]{4}[-\s]){3}[0-9]{2,4})(?![0-9])", re.ASCII)
 
 # Public test card numbers, not real accounts.

@@ -117,5 +117,6 @@ def test_segments_rebuild_the_raw_and_the_protected_text(spark, texts):
     assert rows(raw, "id", "text") == list(enumerate(texts))
 
     expected = list(enumerate(map(protected_text, texts)))
-    assert rows(segments.reassemble_text(segments.attach_segment_tokens(cut, tokenizer), "id"), "id", "text") == expected
+    protected = segments.reassemble_text(segments.attach_segment_tokens(cut, tokenizer), "id")
+    assert rows(protected, "id", "text") == expected
     assert rows(tokenize_text(df, "text", tokenizer).rows, "id", "text") == expected

@@ -136,6 +136,23 @@ def test_every_later_row_gets_a_score_however_odd(spark, awkward_dir, as_if_larg
     assert_matches_sql(scored.select(run_sql(statement, awkward_dir).column_names), statement, awkward_dir)
 
 
+def test_the_models_find_rules_planted_in_odd_rows(spark, awkward_dir, tmp_path):
+    planted = {
+        "token_map": "FROM token_map",
+        "card_auths": "SELECT * REPLACE (merchant_code AS category, if(merchant_code = 'M1', 'Y', 'N') AS chargeback) "
+        "FROM card_auths",
+        "finding_reviews": "SELECT * REPLACE (if(text_before ILIKE 'paid%', 1, 0) AS is_card) FROM finding_reviews",
+    }
+    for name, statement in planted.items():
+        pq.write_table(run_sql(statement, awkward_dir), tmp_path / f"{name}.parquet")
+
+    findings = rows(learning.classify_findings(spark, str(tmp_path)), "card_score", "is_card")
+    auths = rows(learning.score_chargebacks(spark, str(tmp_path)), "risk_score", "chargeback")
+    for scored in (findings, auths):
+        labels = [label for _, label in scored]
+        assert labels == sorted(labels) and len(set(labels)) == 2
+
+
 def test_later_labels_do_not_influence_the_scores(spark, awkward_dir, tmp_path):
     flipped = "SELECT * REPLACE (if(found_at >= '2025-01-01', 1 - is_card, is_card) AS is_card) FROM finding_reviews"
     pq.write_table(run_sql(flipped, awkward_dir), tmp_path / "finding_reviews.parquet")

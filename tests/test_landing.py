@@ -75,6 +75,14 @@ def test_empty_and_repeated_header_names_become_distinct_columns():
     assert column_names(["a", "", "A", "b", "a0"]) == ["a0_", "_c1", "A2", "b", "a0"]
 
 
+def test_a_copy_that_arrives_damaged_never_gets_its_name(tmp_path, monkeypatch):
+    land(tmp_path, {"source": "content"})
+    monkeypatch.setattr(Files, "digest", lambda *_: "another digest")
+    with pytest.raises(OSError, match="differs"):
+        Files().copy(f"file:{tmp_path}/source", f"file:{tmp_path}/out/target")
+    assert not (tmp_path / "out" / "target").exists()
+
+
 def test_hadoop_names_of_s3_use_the_given_settings():
     # Made-up settings; resolving a path sends no request.
     settings = {"region": "made-up-1", "endpoint_override": "store.invalid", "access_key": "a", "secret_key": "b"}

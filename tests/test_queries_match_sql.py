@@ -1,28 +1,54 @@
 """Every query that SQL can state gives exactly the rows of its statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from cardveil.plans.catalog import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
 
 
-def stated_queries() -> list:
-    pairs = []
-    for name, query in QUERIES.items():
-        beside = f"{query.__module__}_sql"
-        if statement := find_spec(beside) and getattr(import_module(beside), name.upper(), None):
-            pairs.append(pytest.param(query, statement, id=name))
-    return pairs
+def statement_of(name: str) -> str | None:
+    beside = f"{QUERIES[name].__module__}_sql"
+    return find_spec(beside) and getattr(import_module(beside), name.upper(), None)
 
 
-@pytest.mark.parametrize(("query", "statement"), stated_queries())
-def test_on_the_sample_tables(spark, sample_dir, query, statement):
-    assert_matches_sql(query(spark, sample_dir), statement, sample_dir)
+STATED = [name for name in QUERIES if statement_of(name)]
 
 
-@pytest.mark.parametrize(("query", "statement"), stated_queries())
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+def compare_selected(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
+    """Starts the comparisons of a class's selected tests side by side, since small jobs leave most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, sample_dir):
+        yield from compare_selected(request, spark, sample_dir)
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOnAwkwardTablesWithThePlansForLargeData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, awkward_dir):
+        with session_settings(spark, AS_IF_LARGE):
+            yield from compare_selected(request, spark, awkward_dir)
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, comparisons, name):
+        comparisons[name].result()

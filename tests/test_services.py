@@ -12,6 +12,7 @@ from cardveil.plans.tokens import mint_tokens_ff1
 from cardveil.services import remote
 from cardveil.services.configured import FF1_SECRET_FILE, configured_service
 from cardveil.services.ff1 import FF1Service
+from cardveil.services.rehearsal import REHEARSAL_SECRET
 from cardveil.services.remote import BatchService, ServiceClient, ServiceSettings
 from tests.support import VISA, key_of, plan_of, rows, run_sql, session_settings, table
 
@@ -36,10 +37,28 @@ def test_ff1_gives_the_published_samples(spark, key_bytes, tweak, expected):
     assert rows(service.mint(table(spark, "card_key string", ("0123456789",))), "token") == [(expected,)]
 
 
+def plain_ff1(spark, secret: bytes):
+    """FF1 for 16 digits and no tweak, one number at a time, with the JVM's AES as the block cipher."""
+    crypto = spark._jvm.javax.crypto
+    aes = crypto.Cipher.getInstance("AES/ECB/NoPadding")
+    aes.init(crypto.Cipher.ENCRYPT_MODE, crypto.spec.SecretKeySpec(secret, "AES"))
+    parameters = int.from_bytes(aes.doFinal(bytes([1, 2, 1, 0, 0, 10, 10, 8, 0, 0, 0, 16, 0, 0, 0, 0])))
+
+    def encrypt(key: str) -> str:
+        left, right = int(key[:8]), int(key[8:])
+        for step in range(10):
+            block = aes.doFinal((parameters ^ (step << 32 | right)).to_bytes(16))
+            left, right = right, (left + int.from_bytes(block[:8])) % 10**8
+        return f"{left:08}{right:08}"
+
+    return encrypt
+
+
 def test_ff1_gives_every_key_of_a_table_its_own_sixteen_digits(spark, awkward_dir):
     pairs = rows(mint_tokens_ff1(spark, awkward_dir))
     values = run_sql("SELECT unnest([card_no, account_no]) FROM card_auths", awkward_dir)[0].to_pylist()
-    assert [key for key, _ in pairs] == sorted(set(map(key_of, values)) - {None})
+    encrypt = plain_ff1(spark, REHEARSAL_SECRET)
+    assert pairs == [(key, encrypt(key)) for key in sorted(set(map(key_of, values)) - {None})]
     assert len({token for _, token in pairs}) == len(pairs)
     assert all(len(token) == 16 and token.isdigit() for _, token in pairs)
     assert pairs[0] == ("0000000000000000", "2769449929752245")
@@ -115,7 +134,12 @@ def test_the_client_retries_with_growing_pauses_and_renews_its_session(pauses):
 
 @pytest.mark.parametrize(
     "answers",
-    [[(400, None)], [(500, None)] * 4, [logged_in("s"), (200, {"errors": [VISA]})], [logged_in("s"), *[OSError(VISA)] * 4]],
+    [
+        [(400, None)],
+        [(500, None)] * 4,
+        [logged_in("s"), (200, {"errors": [VISA]})],
+        [logged_in("s"), *[OSError(VISA)] * 4],
+    ],
     ids=["login refused", "service down", "odd reply", "connection lost"],
 )
 def test_failures_quote_neither_numbers_nor_credentials(pauses, answers):

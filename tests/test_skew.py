@@ -27,7 +27,8 @@ def largest_task(df) -> int:
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_join_is_a_join(spark, either_size, how):
-    facts, names = skewed(spark, 600), table(spark, "key bigint, name string", (7, "a"), (7, "b"), (2, "c"), (None, "d"))
+    facts = skewed(spark, 600)
+    names = table(spark, "key bigint, name string", (7, "a"), (7, "b"), (2, "c"), (None, "d"))
     found, expected = lookup_join(facts, names, "key", 4, how), facts.join(names, "key", how)
     assert rows(found, *expected.columns) == rows(expected)
 

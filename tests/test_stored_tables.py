@@ -14,7 +14,7 @@ from cardveil.plans import analytics_sql
 from cardveil.plans.warehouse import Warehouse
 from cardveil.sources import scratch, token_store
 from cardveil.sources.token_store import PAIR_SCHEMA, TokenStore
-from cardveil.sources.versioned import MergedTable
+from cardveil.sources.versioned import KeyedTable, MergedTable
 from tests.support import assert_matches_sql, rows, table
 
 IMPORTS = "delivery_id bigint, card_key string, token string"
@@ -94,16 +94,31 @@ def test_a_numbered_update_counts_once_across_compactions(spark, tmp_path):
     def add_up(counts):
         return counts.groupBy("name").agg(F.sum("n").alias("n"))
 
-    totals = MergedTable(spark, str(tmp_path / "t [1]"), "name string, n bigint", add_up, compact_after=2, sort_by="name")
+    totals = MergedTable(spark, str(tmp_path / "t [1]"), "name string, n bigint", add_up, compact_after=2)
     for number in [0, 0, 1, 2, 2, 1, 3, 4, 5, 6]:
         totals.update(table(spark, "name string, n bigint", ("a", 1), (None, 2)), number)
     assert rows(totals.current()) == [(None, 14), ("a", 7)]
     assert len(list((tmp_path / "t [1]").glob("0*"))) == 3
 
 
+def test_a_keyed_table_merges_only_from_the_least_updated_key_on(spark, tmp_path):
+    def greatest(values):
+        return values.groupBy("id").agg(F.max("n").alias("n"))
+
+    keyed = KeyedTable(spark, str(tmp_path), "id int, n int", "id", greatest)
+    keyed.compact_after, expected = 2, {}
+    for update in ([(1, 1), (1, 2), (5, 5), (9, 9)], [(5, 6), (9, 0)], [(7, 7), (9, 10)], [], [(0, 0)]):
+        keyed.upsert(table(spark, "id int, n int", *update))
+        expected = dict(sorted([*expected.items(), *update]))
+        assert rows(keyed.current()) == list(expected.items())
+
+
 @pytest.mark.parametrize(
     ("kind", "source", "statement"),
-    [(AuthTable, "card_auths", analytics_sql.UPSERT_AUTHS), (CardTable, "card_master", analytics_sql.UPSERT_CARD_MASTER)],
+    [
+        (AuthTable, "card_auths", analytics_sql.UPSERT_AUTHS),
+        (CardTable, "card_master", analytics_sql.UPSERT_CARD_MASTER),
+    ],
     ids=["auths", "cards"],
 )
 def test_upserts_may_come_in_any_order_and_twice(spark, tmp_path, awkward_dir, kind, source, statement):
@@ -124,7 +139,8 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(ConfigurationError):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.errors import TokenMapError, TokenServiceError
+from cardveil.errors import ConfigurationError, TokenMapError, TokenServiceError
 from cardveil.operators.tokenize import tokenize_columns, tokenize_table, tokenize_text
 from cardveil.operators.tokenizer import Tokenizer, unseen_keys
 from cardveil.services import ExpressionService
@@ -54,6 +54,20 @@ def test_names_order_and_other_types_are_kept(spark, tokenizer, either_size):
     ]
 
 
+@pytest.mark.parametrize("key_columns", [["card"], []])
+def test_a_wide_table_keeps_all_its_copied_columns(spark, tokenizer, either_size, key_columns):
+    copied = [(F.col("id") + number).alias(f"c.{number} `") for number in range(60)]
+    df = table(spark, "id int, card string, memo string", (1, VISA, AMEX), (None, None, "x")).select("*", *copied)
+    protected = tokenize_table(df, tokenizer, key_columns, ["memo", "card"]).rows
+    assert protected.columns == df.columns
+    assert rows(protected) == [(None, None, "x", *[None] * 60), (1, token_of(VISA), token_of(AMEX), *range(1, 61))]
+
+
+def test_a_column_name_must_match_exactly(spark, tokenizer):
+    with pytest.raises(ConfigurationError):
+        tokenize_text(table(spark, "Memo string", (VISA,)), "memo", tokenizer)
+
+
 def test_a_join_on_tokens_matches_the_join_on_numbers(spark, tokenizer, either_size):
     hot_or_rare = F.expr("string(if(id % 3 = 0, 7, id % 40))")
     left = spark.range(120, numPartitions=5).select(F.col("id").alias("left"), hot_or_rare.alias("card"))
