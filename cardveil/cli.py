@@ -30,7 +30,7 @@ from cardveil.services.remote import ServiceSettings, http_service
 from cardveil.session import get_session
 from cardveil.sources import scratch
 from cardveil.sources.extracts import read_seed
-from cardveil.sources.landing import FolderLanding
+from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import read_policies
 from cardveil.sources.queue_log import DROPPED, QueueLog
 from cardveil.sources.reports import Reports

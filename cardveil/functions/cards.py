@@ -16,8 +16,9 @@ ZERO_KEY = "0" * KEY_DIGITS
 CANDIDATE_PATTERN = r"(?<![0-9])0{0,2}(?:[0-9]{14,16}|(?:[0-9]{4}[-\s]){3}[0-9]{2,4})(?![0-9])"
 _MAX_CANDIDATE_DIGITS = 18
 
-# Testing for a digit first lets the matcher pass over prose about five times faster.
-_SEARCH = "(?=[0-9])" + CANDIDATE_PATTERN
+# The same matches, found several times faster in prose: look for four digits, ask only then whether a candidate
+# starts with them, and take its remaining digits or groups.
+_SEARCH = rf"\d\d\d\d(?<=(?={CANDIDATE_PATTERN})\d{{4}})(?:\d{{10,}}|\d*(?:[-\s]\d+){{3}})"
 
 # No candidate holds this character, so cells joined by it can be searched in one go.
 CELL_BREAK = "|"

@@ -12,6 +12,8 @@ STAGING_FOLDER = "staging"
 # The endings under which senders write a file that is not finished yet.
 _PARTIAL_ENDING = r"\.(?:tmp|filepart)\z"
 
+_LONGEST_FOLDER = 200
+
 
 def is_data_file(name: Column) -> Column:
     """Whether a name ends in ``.csv``; case matters."""
@@ -65,7 +67,10 @@ def output_folder(name: Column) -> Column:
     """A delivery's folder name: its stem, percent-encoded so that it is one visible path segment.
 
     Names without a usable stem are encoded whole and end in ``~``, so that no two names share a folder.
+    One that grows too long for a file system is cut and ends in its digest.
     """
     usual = is_data_file(name) & (name != DATA_SUFFIX)
     folder = F.when(usual, F.url_encode(stem_of(name))).otherwise(F.concat(F.url_encode(name), F.lit("~")))
-    return F.regexp_replace(F.regexp_replace(folder, r"\A\.", "%2E"), r"\A_", "%5F")
+    visible = F.regexp_replace(F.regexp_replace(folder, r"\A\.", "%2E"), r"\A_", "%5F")
+    digest = F.when(F.length(visible) > _LONGEST_FOLDER, F.sha1(name))
+    return F.concat_ws("~", F.substring(visible, 1, _LONGEST_FOLDER), digest)

@@ -13,7 +13,8 @@ from cardveil.jobs import protect
 from cardveil.jobs.destination import FREE, Destination
 from cardveil.jobs.publish import PUBLISHED, with_outcome
 from cardveil.operators import queue, records, routing
-from cardveil.operators.tokenize import Bundles
+from cardveil.operators.bundles import Bundles
+from cardveil.operators.lookup import broadcast_if_few
 from cardveil.operators.tokenizer import Resolution, Tokenizer
 from cardveil.sources import storage
 from cardveil.sources.landing import Landing
@@ -70,19 +71,19 @@ class Intake:
         Interrupted files are redone, missed ones picked up and vanished ones forgotten. Failed ones are left
         to an operator. Returns ``recovery``, ``outcome``, ``row_count`` and ``final_status`` per file.
         """
-        recovered = stage(queue.recover_queue(log.events(), landing.files()), "recovered").df
+        recovered = stage(queue.recover_queue(log.events(), landing.files()), "recovered")
         recovery = F.col("recovery")
         statuses = (
             F.when(recovery == "dropped", F.lit([DROPPED]))
             .when(recovery == "kept", F.lit([PROCESSING]))
             .when(recovery != "held", F.lit([PENDING, PROCESSING]))
         )
-        log.record(recovered.orderBy(_TURN), statuses)
-        waiting = landing.only(recovered.where(~recovery.isin("dropped", "held")))
+        log.record(recovered.df.orderBy(_TURN), statuses)
+        waiting = _chosen(landing, recovered, ~recovery.isin("dropped", "held"))
         outcomes = self._process_logged(waiting, log)
         self.clear_finished(waiting, outcomes)
         final_status = F.when(recovery == "held", FAILED).otherwise(F.col("status")).alias("final_status")
-        report = recovered.join(outcomes, "file_name", "left")
+        report = recovered.df.join(outcomes, "file_name", "left")
         return report.select("file_name", "recovery", "outcome", "row_count", final_status)
 
     def clear_finished(self, landing: Landing, outcomes: DataFrame) -> None:
@@ -99,18 +100,17 @@ class Intake:
 
     def _process(self, landing: Landing) -> DataFrame:
         files = self._triage(landing)
-        taken_on = files.df.where((F.col("route") == "merge") | (F.col("standing") == FREE))
-        parsed = records.stage_chunks(records.parse_chunks(landing.only(taken_on), self.policies), merges=_can_merge())
+        taken_on = _chosen(landing, files, (F.col("route") == "merge") | (F.col("standing") == FREE))
+        parsed = records.stage_chunks(records.parse_chunks(taken_on, self.policies), merges=_can_merge())
         chunks = records.without_import(parsed.df)
         verdicts = protect.screen_files(chunks, self.reports)
 
         # A file that only leaks still gets its tokens, so that its corrected delivery finds them stored.
-        tokenizable = verdicts.df.where(F.col("refusal").isNull() | (F.col("refusal") == "leak"))
-        bundles = records.chunk_bundles(verdicts.rows_of(chunks, tokenizable), *_TURN)
+        bundles = records.chunk_bundles(verdicts.without_refused(chunks, ["missing_column", "overlength"]), *_TURN)
         imported = _imported_pairs(parsed.df) if parsed.metrics["merges"] else None
         resolution = self._grow_map(bundles, imported)
 
-        protected = records.tokenize_chunks(verdicts.rows_of(chunks, verdicts.accepted), bundles, resolution)
+        protected = records.tokenize_chunks(verdicts.without_refused(chunks), bundles, resolution)
         staging = self.destination.new_staging_folder()
         staged = protect.stage_files(protected, verdicts, staging.path)
         outcomes = with_outcome(files.df, verdicts.df, self.destination.publish(files, staged, staging))
@@ -139,6 +139,10 @@ class Intake:
         return self.tokenizer.resolve_claims(firsts.select("card_key", "first.file_name", "first.offered"))
 
 
+def _chosen(landing: Landing, files: Staged, condition: Column) -> Landing:
+    return landing.only(broadcast_if_few(files.df.where(condition).select("file_name"), files.rows))
+
+
 def _can_merge() -> Column:
     """Over all parsed chunks: whether the import has both columns and every token; null if there is no import."""
     keys, tokens = (delimited.column_named(F.col("columns"), F.col("header"), name) for name in ("card_key", "token"))

@@ -3,7 +3,7 @@
 The number of Spark jobs here depends neither on the number of files nor on the number of columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -35,28 +35,34 @@ class Verdicts:
     """The guards' verdict on each delivery, computed once."""
 
     def __init__(self, verdicts: DataFrame):
-        passes, leaks = F.isnull("refusal"), F.size("leaking_columns") > 0
-        accepted_rows = F.when(passes, F.col("rows_in"))
+        accepted_rows = F.when(F.isnull("refusal"), F.col("rows_in"))
         staged = stage(
             verdicts,
             "verdicts",
             refused=F.count("refusal"),
-            leaking=F.count_if(leaks),
+            leaking=F.count_if(F.size("leaking_columns") > 0),
             accepted_rows=total(accepted_rows),
             largest=F.max(accepted_rows),
         )
         self.df = staged.df
-        self.accepted = staged.df.where(passes)
-        self.leaking = staged.df.where(leaks)
-        self.count: int = staged.rows
+        self.accepted = staged.df.where("refusal is null")
         self.refused_count: int = staged.metrics["refused"]
         self.leaking_count: int = staged.metrics["leaking"]
-        self.accepted_rows: int = staged.metrics["accepted_rows"]
-        self.largest_accepted: int = staged.metrics["largest"] or 0
+        self.accepted_sizes = parts.Sizes(
+            staged.rows - self.refused_count, staged.metrics["accepted_rows"], staged.metrics["largest"] or 0
+        )
+
+    def without_refused(self, rows: DataFrame, refusals: Iterable[str] = guards.REFUSALS) -> DataFrame:
+        """The rows of the judged files, less those with one of these refusals."""
+        if not self.refused_count:
+            return rows
+        refused = self.df.where(F.col("refusal").isin(*refusals)).select("file_name")
+        return lookup_join(rows, refused, "file_name", self.refused_count, "left_anti")
 
-    def rows_of(self, rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        """The rows whose ``file_name`` is among some of these verdicts."""
-        return lookup_join(rows, chosen.select("file_name"), "file_name", self.count, "left_semi")
+    def only_leaking(self, rows: DataFrame) -> DataFrame:
+        """The rows of the files in which a leak was found."""
+        leaking = self.df.where(F.size("leaking_columns") > 0).select("file_name")
+        return lookup_join(rows, leaking, "file_name", self.leaking_count, "left_semi")
 
 
 class Protected(NamedTuple):
@@ -99,13 +105,13 @@ def screen_extracts(extracts: Sequence[Extract], reports: Reports) -> Verdicts:
 
 def stage_extracts(extracts: Sequence[Extract], verdicts: Verdicts, tokenizer: Tokenizer, staging: str) -> DataFrame:
     """Tokenize the accepted deliveries, minting once for all tables, and return their staged parts."""
-    accepted = only_deliveries(extracts, verdicts.accepted, verdicts.count)
+    accepted = only_deliveries(extracts, verdicts.accepted, verdicts.accepted_sizes.deliveries)
     tokenizations = [TableTokenization(extract.rows, extract.roles.keys, extract.roles.texts) for extract in accepted]
     resolution = tokenizer.resolve(union_all(tokenization.keys() for tokenization in tokenizations))
 
     def stage_table(place: int) -> DataFrame:
-        protected, folder = tokenizations[place].apply(resolution), f"{staging}/{place}"
-        staged = parts.stage_table_parts(protected, folder, verdicts.accepted_rows, verdicts.largest_accepted)
+        protected = tokenizations[place].apply(resolution)
+        staged = parts.stage_table_parts(protected, f"{staging}/{place}", verdicts.accepted_sizes)
         return staged.withColumn("table_name", F.lit(extracts[place].name))
 
     staged = map_together(verdicts.df.sparkSession, stage_table, range(len(extracts)))
@@ -120,14 +126,17 @@ def protect_extract(extract: Extract, tokenizer: Tokenizer, output: str, reports
     with parts.staging_below(spark, output) as staging:
         _write_folders(stage_extracts([extract], verdicts, tokenizer, staging), verdicts, output)
     schema = protected_schema(extract.rows.schema, extract.roles.keys + extract.roles.texts)
-    return Protected(verdicts.rows_of(parts.read_folders(spark, output, schema), verdicts.accepted), verdicts.df)
+    # The output may also hold the deliveries of earlier runs.
+    written = replace(extract, rows=parts.read_folders(spark, output, schema))
+    (own,) = only_deliveries([written], verdicts.accepted, verdicts.accepted_sizes.deliveries)
+    return Protected(own.rows, verdicts.df)
 
 
 def screen_files(chunks: DataFrame, reports: Reports) -> Verdicts:
     """Screen parsed files, and record the leaks in them as masked findings."""
     verdicts = Verdicts(guards.screen_chunks(chunks))
     if verdicts.leaking_count:
-        reports.write_findings(guards.as_findings(guards.chunk_leaks(verdicts.rows_of(chunks, verdicts.leaking))))
+        reports.write_findings(guards.as_findings(guards.chunk_leaks(verdicts.only_leaking(chunks))))
     return verdicts
 
 
@@ -152,7 +161,7 @@ def protect_files(
     if verdicts.refused_count:
         reports.write_refusals(verdicts.df)
 
-    accepted = verdicts.rows_of(chunks, verdicts.accepted)
+    accepted = verdicts.without_refused(chunks)
     bundles = records.chunk_bundles(accepted)
     protected = records.tokenize_chunks(accepted, bundles, tokenizer.resolve(bundles.keys()))
     if output is not None:
@@ -179,4 +188,4 @@ def protect_table(df: DataFrame, policy: Policy, tokenizer: Tokenizer, output: s
 
 def _write_folders(staged: DataFrame, verdicts: Verdicts, output: str) -> None:
     folder = F.concat(names.output_folder(F.col("file_name")), F.lit("/"))
-    parts.replace_folders(staged.withColumn("folder", folder), output, verdicts.count - verdicts.refused_count)
+    parts.replace_folders(staged.withColumn("folder", folder), output, verdicts.accepted_sizes.deliveries)

@@ -48,6 +48,11 @@ def lookup_join(
     return joined.to(rows.schema) if how in ("left_semi", "left_anti") else joined
 
 
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """The table, marked for broadcast if its counted rows allow that; for joins in which no key can be hot."""
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, rows) else table
+
+
 def estimate_uses(keys: DataFrame) -> DataFrame:
     """A thin sample of rows, each with the number of ``uses`` that it stands for."""
     one_in = max(slice_rows(keys.sparkSession) // _SAMPLES_PER_SLICE, 1)

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from cardveil.functions import cards, delimited, names
 from cardveil.functions.columns import once
+from cardveil.operators.bundles import PROTECTED, Bundles, CardCells
 from cardveil.operators.ordered import previous, scan
 from cardveil.operators.routing import parse_file_names
-from cardveil.operators.tokenize import PROTECTED, Bundles, CardCells
 from cardveil.operators.tokenizer import TokenLookup
 from cardveil.sources.landing import Landing
 from cardveil.sources.policies import COLUMN_LISTS, DEFAULT_SEPARATOR, tidy_policies

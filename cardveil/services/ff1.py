@@ -5,7 +5,6 @@ import re
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +41,10 @@ class FF1Service:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "FF1Service":
         """Read the secret, written in hexadecimal, from a file."""
-        try:
-            content = spark.read.text(storage.literal(path), wholetext=True).first()
-        except AnalysisException as error:
-            raise ConfigurationError(f"the secret file {path} cannot be read") from error
-        if content is None or not re.fullmatch(r"\s*(?:[0-9A-Fa-f]{2})+\s*", content.value):
+        written = storage.read_small_text(spark, path).strip()
+        if not re.fullmatch("(?:[0-9A-Fa-f]{2})+", written):
             raise ConfigurationError(f"the secret file {path} does not hold hexadecimal bytes")
-        return cls(bytes.fromhex(content.value.strip()))
+        return cls(bytes.fromhex(written))
 
     def mint(self, keys: DataFrame) -> DataFrame:
         """Answer a table of distinct ``card_key`` values with ``card_key`` and ``token``."""

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.errors import ConfigurationError, GuardError
+from cardveil.errors import GuardError
 from cardveil.settings import cores
 from cardveil.sources import parts, storage, transfer
 from cardveil.sources.policies import DEFAULT_SEPARATOR, Policy, Roles
@@ -44,9 +44,8 @@ def read_extract(
 
     ``multi_line`` lets quoted fields hold line breaks, at the price that a file is no longer split among tasks.
     """
-    if not storage.exists(spark, path):
-        raise ConfigurationError(f"there is no file or folder at {path}")
-    return spark.read.csv(storage.literal(path), header=True, sep=delimiter, escape='"', multiLine=multi_line)
+    pattern = storage.literal(storage.existing(spark, path))
+    return spark.read.csv(pattern, header=True, sep=delimiter, escape='"', multiLine=multi_line)
 
 
 def read_text_table(spark: SparkSession, path: str) -> DataFrame:

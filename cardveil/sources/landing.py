@@ -1,34 +1,19 @@
-"""The landing folder, as real files or as a table with one row per file.
+"""What the jobs need of a landing folder, and the kind that is kept as a table with one row per file.
 
-Both give their data files as *chunks*: short runs of a file's lines, each with the file's header line. A chunk
+A landing gives its data files as *chunks*: short runs of a file's lines, each with the file's header line. A chunk
 can be parsed on its own, so one job handles files of every layout, and a large file is shared among tasks.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import cached_property
-from itertools import pairwise
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.errors import ConfigurationError
 from cardveil.functions import delimited, names
-from cardveil.functions.columns import total
-from cardveil.functions.values import utc_time
-from cardveil.settings import cores, fits_broadcast
-from cardveil.sources import storage, transfer
-from cardveil.sources.scratch import stage
+from cardveil.sources import storage
 
 CHUNK_LINES = 256
 _PART_LINES = 256 * CHUNK_LINES
-_NARROW_ROW_BYTES = 64
-_PIECES = (
-    "file_name string, part bigint, filled_before bigint, lines array<string>, all_lines bigint, bytes bigint, "
-    "modified_at timestamp_ntz"
-)
 
 
 class Landing(Protocol):
@@ -56,7 +41,8 @@ class Landing(Protocol):
         """Take the named files out into an archive folder, and return what is left."""
 
 
-def _named_in(df: DataFrame, files: DataFrame) -> DataFrame:
+def named_in(df: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose ``file_name`` another table has."""
     return df.join(files.select("file_name"), "file_name", "left_semi")
 
 
@@ -96,179 +82,15 @@ class TableLanding:
         )
 
     def only(self, files: DataFrame) -> "TableLanding":
-        return TableLanding(_named_in(self._table, files))
+        return TableLanding(named_in(self._table, files))
 
     def archive(self, files: DataFrame, folder: str) -> "TableLanding":
         """A table's rows cannot be moved, so the archive lists them and the returned landing leaves them out."""
         delivery = ["file_name", "modified_at"]
-        finished = _named_in(self._table, files).select(delivery)
+        finished = named_in(self._table, files).select(delivery)
         finished.write.parquet(folder, mode="append")
         archived = files.sparkSession.read.schema(finished.schema).parquet(storage.literal(folder))
         return TableLanding(self._table.join(archived, delivery, "left_anti"))
 
     def _data_files(self) -> DataFrame:
         return self._table.where(names.is_data_file(F.col("file_name")) & F.col("file_text").isNotNull())
-
-
-class FolderLanding:
-    """The UTF-8 files directly in a folder, or the given files. Names that begin with ``.`` or ``_`` are hidden."""
-
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str], selection: Sequence[DataFrame] = ()):
-        self._spark = spark
-        self._paths = [paths] if isinstance(paths, str) else list(paths)
-        self._selection = selection
-        if isinstance(paths, str) and not storage.exists(spark, paths):
-            raise ConfigurationError(f"there is no file or folder at {paths}")
-
-    def files(self) -> DataFrame:
-        return self._listing
-
-    def manifest(self) -> DataFrame:
-        read = self._pieces.groupBy("file_name").agg(F.sum("all_lines").alias("lines"), F.sum("bytes").alias("bytes"))
-        # Every line was counted with a line feed. The file is one byte shorter if the last line has none, and three
-        # bytes longer if it starts with a byte order mark. With any other size it was not read whole.
-        surplus, lines = F.col("size_bytes") - F.col("bytes"), F.col("lines")
-        line_feeds = F.when(F.col("size_bytes") == 0, 0).when(surplus.isin(0, 3), lines)
-        line_feeds = line_feeds.when(surplus.isin(-1, 2), lines - 1)
-        listed = self._listing.join(read, "file_name", "left")
-        return listed.select("file_name", "modified_at", "size_bytes", line_feeds.alias("line_feeds"))
-
-    def headers(self) -> DataFrame:
-        return self._splits().select("file_name", "header_line").dropna().distinct()
-
-    def chunks(self) -> DataFrame:
-        before = F.col("lines_before") + F.col("filled_before")
-        whole = _named_in(self._splits(), self.manifest().dropna(subset="line_feeds"))
-        splits = stage(whole, "splits", bytes=total(F.octet_length(F.concat_ws("", "file_name", "header_line"))))
-        small = fits_broadcast(self._spark, splits.rows + splits.metrics["bytes"] // _NARROW_ROW_BYTES)
-        return self._pieces.join(splits.df.hint("broadcast" if small else "merge"), ["file_name", "part"]).select(
-            "file_name",
-            "modified_at",
-            "header_line",
-            "part",
-            F.greatest(before, F.lit(1)).alias("first_record"),
-            F.when(before == 0, F.slice("lines", 2, CHUNK_LINES)).otherwise(F.col("lines")).alias("lines"),
-        )
-
-    def only(self, files: DataFrame) -> "FolderLanding":
-        subset = FolderLanding(self._spark, self._paths, [*self._selection, files])
-        # What has been listed or read already is reused, so that a run sees each file in one state.
-        for name in {"_listing", "_pieces"} & vars(self).keys():
-            setattr(subset, name, _named_in(getattr(self, name), files))
-        return subset
-
-    def archive(self, files: DataFrame, folder: str) -> "FolderLanding":
-        """Move each file to ``folder/its modification time/``, so that deliveries of one name are all kept."""
-        root = storage.qualify(self._spark, folder)
-
-        def move(store: transfer.Files, file: dict) -> dict:
-            target = f"{root}/{file['stamp']}/{file['file_name']}"
-            if store.exists(file["path"]) and not store.exists(target):
-                store.move(file["path"], target)
-            return {"archived": store.exists(target)}
-
-        # A file that was delivered again since the listing has not been processed, so it stays.
-        present = describe_files(self._read("binaryFile"))
-        unchanged = present.join(_named_in(self._listing, files), ["file_name", "modified_at"], "left_semi")
-        stamp = F.regexp_replace(F.col("modified_at").cast("string"), "[^0-9]", "").alias("stamp")
-        moves = stage(unchanged.select("path", "file_name", stamp), "finished").df
-        shared_out = moves.repartition(cores(self._spark), "file_name")
-        stage(transfer.for_each_file(shared_out, move, "archived boolean"), "archived")
-        return FolderLanding(self._spark, self._paths, self._selection)
-
-    def _read(self, source: str, **options: str) -> DataFrame:
-        # A file that is renamed after the listing, or cannot be read, must not stop the others.
-        reader = self._spark.read.format(source).options(ignoreMissingFiles=True, ignoreCorruptFiles=True, **options)
-        return reader.load([storage.literal(path) for path in self._paths])
-
-    def _selected(self, df: DataFrame) -> DataFrame:
-        for files in self._selection:
-            df = _named_in(df, files)
-        return df
-
-    @cached_property
-    def _listing(self) -> DataFrame:
-        """The scan has no row for a file of no bytes, so those are listed by name and have no time."""
-        scan = self._read("binaryFile")
-        listed = storage.files_of(scan).select(F.substring_index("path", "/", -1).alias("file_name"))
-        described = listed.join(describe_files(scan).drop("path"), "file_name", "left").fillna({"size_bytes": 0})
-        return stage(self._selected(described), "listing").df
-
-    @cached_property
-    def _pieces(self) -> DataFrame:
-        """The data files, read once and without a shuffle, in runs of lines. A part is one of Spark's file splits."""
-        line = _without_carriage_return(F.make_valid_utf8("value"))
-        lines = self._read("text", lineSep="\n", pathGlobFilter=f"*{names.DATA_SUFFIX}").select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("part"),
-            F.when(delimited.is_filled_line(line), line).alias("line"),
-            (F.octet_length("value") + 1).alias("bytes"),
-            utc_time(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        )
-        pieces = lines.mapInArrow(_gather_lines, _PIECES).withColumns(
-            {
-                "file_name": _decoded(F.col("file_name")),
-                "filled_lines": F.size("lines"),
-                "opening": F.when(F.col("filled_before") == 0, F.get("lines", 0)),
-            }
-        )
-        return self._selected(stage(pieces, "lines").df)
-
-    def _splits(self) -> DataFrame:
-        """For each part, the file's header line and the number of filled lines in the parts before it."""
-        in_order = Window.partitionBy("file_name").orderBy("part")
-        whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (
-            self._pieces.groupBy("file_name", "part")
-            .agg(F.sum("filled_lines").alias("filled_lines"), F.max("opening").alias("opening"))
-            .select(
-                "file_name",
-                "part",
-                (F.sum("filled_lines").over(in_order) - F.col("filled_lines")).alias("lines_before"),
-                F.first("opening", ignorenulls=True).over(whole_file).alias("header_line"),
-            )
-        )
-
-
-def describe_files(scan: DataFrame) -> DataFrame:
-    """Path, name, time and size from a ``binaryFile`` scan or stream. The content is never read."""
-    return scan.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        utc_time(F.col("modificationTime")).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-    )
-
-
-def _gather_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn lines, in the order in which a task reads them, into one row per short run within one part."""
-    current, filled_before = None, 0
-    for batch in batches:
-        moves_on = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_name", "part")])
-        part_starts = (place + 1 for place in pc.indices_nonzero(moves_on).to_pylist())
-        for start, end in pairwise(sorted({*range(0, len(batch), CHUNK_LINES), *part_starts, len(batch)})):
-            run = batch[start:end]
-            if current != (part := (run["file_name"][0].as_py(), run["part"][0].as_py())):
-                current, filled_before = part, 0
-            filled = run["line"].drop_null()
-            yield pa.record_batch(
-                {
-                    "file_name": run["file_name"][:1],
-                    "part": run["part"][:1],
-                    "filled_before": [filled_before],
-                    "lines": pa.ListArray.from_arrays([0, len(filled)], filled),
-                    "all_lines": [len(run)],
-                    "bytes": [pc.sum(run["bytes"]).as_py()],
-                    "modified_at": run["modified_at"][:1],
-                }
-            )
-            filled_before += len(filled)
-
-
-def _decoded(uri_segment: Column) -> Column:
-    decoded = F.url_decode(F.replace(uri_segment, F.lit("+"), F.lit("%2B")))
-    return F.when(uri_segment.contains("%"), decoded).otherwise(uri_segment)
-
-
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -7,6 +7,7 @@ are the parts of complete deliveries brought to their folders, verified there an
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,21 +22,31 @@ DELIVERY = ["table_name", "file_name"]
 
 _TAG = "delivery__"
 
+# With this few deliveries, every task can write a part of each without the parts becoming small.
+_FEW_DELIVERIES = 4
 
-def stage_table_parts(df: DataFrame, folder: str, rows: int, largest: int) -> DataFrame:
-    """Stage a table's rows apart by ``file_name``, and list the parts as read back.
 
-    ``rows`` bounds the size of the table and ``largest`` that of one delivery.
-    """
-    spark = df.sparkSession
-    tag = F.xxhash64("file_name")
-    tagged = df.withColumn(_TAG, tag)
-    if largest <= slice_rows(spark):
-        tagged = tagged.repartition(max(cores(spark), math.ceil(rows / (4 * slice_rows(spark)))), _TAG)
-    elif largest < rows:
-        # Rebalancing gathers small deliveries into one part each and splits large ones. A lone one needs neither.
-        tagged = tagged.hint("rebalance", _TAG)
-    tagged.write.partitionBy(_TAG).parquet(folder)
+class Sizes(NamedTuple):
+    """Upper bounds of what is to be written: the deliveries, their rows, and the rows of the largest."""
+
+    deliveries: int
+    rows: int
+    largest: int
+
+
+def _gathered(tagged: DataFrame, sizes: Sizes) -> DataFrame:
+    """The rows arranged so that parts are neither tiny nor too large for a task."""
+    spark = tagged.sparkSession
+    if sizes.largest <= slice_rows(spark):
+        return tagged.repartition(max(cores(spark), math.ceil(sizes.rows / slice_rows(spark))), _TAG)
+    # Rebalancing gathers small deliveries into one part each and splits large ones.
+    return tagged if sizes.deliveries <= _FEW_DELIVERIES else tagged.hint("rebalance", _TAG)
+
+
+def stage_table_parts(df: DataFrame, folder: str, sizes: Sizes) -> DataFrame:
+    """Stage a table's rows apart by ``file_name``, and list the parts as read back."""
+    spark, tag = df.sparkSession, F.xxhash64("file_name")
+    _gathered(df.withColumn(_TAG, tag), sizes).write.partitionBy(_TAG).parquet(folder)
     return (
         read_folders(spark, folder, "file_name string")
         .groupBy("file_name", F.col("_metadata.file_name").alias("part"))

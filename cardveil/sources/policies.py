@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,11 +94,7 @@ def policies_for(policies: DataFrame, *tables: str) -> dict[str, Policy]:
 def read_policies(spark: SparkSession, path: str) -> DataFrame:
     """Load a JSON object keyed by table as a table of policies. A missing or invalid file stops the run."""
     try:
-        document = spark.read.text(storage.literal(path), wholetext=True).first()
-    except AnalysisException as error:
-        raise ConfigurationError(f"the policy file {path} cannot be read") from error
-    try:
-        return policies_from_json(spark, json.loads(document.value if document else ""))
+        return policies_from_json(spark, json.loads(storage.read_small_text(spark, path)))
     except json.JSONDecodeError as error:
         raise ConfigurationError(f"the policy file {path} is not valid JSON: {error}") from error
 

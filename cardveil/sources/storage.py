@@ -1,11 +1,14 @@
 """Single file-system calls through Hadoop, so that a path means what it means to Spark's readers."""
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from cardveil.errors import ConfigurationError
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -39,6 +42,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path of an input, which stops the run if there is nothing at it."""
+    if not exists(spark, path):
+        raise ConfigurationError(f"there is no file or folder at {path}")
+    return path
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    """The content of a configuration file."""
+    files, location = hadoop_path(spark, existing(spark, path))
+    if not files.getFileStatus(location).isFile():
+        raise ConfigurationError(f"{path} is not a file")
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig", errors="replace")
+
+
 def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """The bytes and the number of row groups of a single Parquet file; None for a folder."""
     files, location = hadoop_path(spark, path)

@@ -27,9 +27,7 @@ def as_pairs(df: DataFrame, key_column: str = "card_key", token_column: str = "t
 
 def read_pairs(spark: SparkSession, path: str, key_column: str = "card_key", token_column: str = "token") -> DataFrame:
     """The pairs of a map that another system keeps as plain Parquet."""
-    if not storage.exists(spark, path):
-        raise TokenMapError(f"there is no token map at {path}")
-    return as_pairs(spark.read.parquet(storage.literal(path)), key_column, token_column)
+    return as_pairs(spark.read.parquet(storage.literal(storage.existing(spark, path))), key_column, token_column)
 
 
 def dedup_token_map(pairs: DataFrame) -> DataFrame:

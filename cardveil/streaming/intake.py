@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardveil.errors import ConfigurationError
 from cardveil.functions import names
 from cardveil.jobs.intake import Intake
 from cardveil.jobs.publish import PUBLISHED
 from cardveil.operators.routing import data_files
 from cardveil.sources import storage
-from cardveil.sources.landing import FolderLanding, Landing, TableLanding, describe_files
+from cardveil.sources.landing import Landing, TableLanding
+from cardveil.sources.landing_folder import FolderLanding, describe_files
 from cardveil.sources.queue_log import QueueLog
 from cardveil.sources.versioned import MergedTable
 from cardveil.streaming.base import StreamJob
@@ -82,9 +82,7 @@ class FolderIntakeStream(IntakeStream):
         files_per_batch: int = FILES_PER_BATCH,
     ):
         super().__init__(spark, folder, intake, log)
-        if not storage.exists(spark, landing_folder):
-            raise ConfigurationError(f"there is no folder at {landing_folder}")
-        self._landing_folder = storage.qualify(spark, landing_folder)
+        self._landing_folder = storage.qualify(spark, storage.existing(spark, landing_folder))
         self._files_per_batch = files_per_batch
 
     def watch(self, poll_seconds: int | None = None) -> StreamingQuery:
@@ -104,7 +102,8 @@ class FolderIntakeStream(IntakeStream):
     def _unannounced(self) -> DataFrame:
         """The oldest of them, one batch's worth; the others are found again by the next batch."""
         version = F.struct("modified_at", "size_bytes")
-        judged = self._outcomes.current().select("file_name", version.alias("judged"))
-        present = data_files(FolderLanding(self.spark, self._landing_folder).files()).join(judged, "file_name", "left")
+        listed = data_files(FolderLanding(self.spark, self._landing_folder).files())
+        outcomes = _latest_outcomes(self._outcomes.read().join(listed, "file_name", "left_semi"))
+        present = listed.join(outcomes.select("file_name", version.alias("judged")), "file_name", "left")
         unannounced = present.where(F.coalesce(F.col("judged") != version, F.col("size_bytes") == 0))
         return unannounced.orderBy("modified_at", "file_name").limit(self._files_per_batch).select("file_name")

@@ -1,6 +1,7 @@
 """What counts as a card, and what becomes of it. All numbers are public test numbers or made up for the test."""
 
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -84,6 +85,17 @@ def test_the_luhn_check_is_false_for_anything_but_digits(spark, from_sql):
     assert [valid for _, valid in rows(numbered(spark, values).select("id", check))] == [True, True] + [False] * 7
 
 
+def test_the_search_finds_what_the_plain_pattern_finds_for_every_shape_of_number(spark):
+    groups = ["", "1", "12", "123", "1234", "12345"]
+    starts = ["", "0", "00", "000", "x", "1234 "]
+    grouped = [start + link.join(parts) for start in starts for link in " ." for parts in product(groups, repeat=4)]
+    plain = [start + "7" * digits for start in starts for digits in range(10, 22)]
+    texts = numbered(spark, [shape + end for shape in grouped + plain for end in ("", "-1234")])
+    expected = F.regexp_extract_all("text", F.lit(cards.CANDIDATE_PATTERN), 0)
+    assert rows(texts.where(cards.extract_candidates(F.col("text")) != expected)) == []
+    assert texts.where(F.size(expected) > 0).count() > 50
+
+
 @MANY_AT_ONCE
 @given(st.lists(TEXTS, min_size=25, max_size=40))
 def test_the_column_functions_agree_with_plain_python(spark, texts):

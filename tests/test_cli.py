@@ -7,7 +7,7 @@ import pytest
 
 from cardveil.cli import NEEDS_ATTENTION, OK, STOPPED, main
 from cardveil.jobs.health import HealthCheck
-from cardveil.sources.landing import FolderLanding
+from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.queue_log import QueueLog
 from cardveil.sources.token_store import TokenStore
 from tests.support import MASTERCARD, VISA, files_below, land, records_in, rows, table

@@ -12,7 +12,7 @@ from cardveil.jobs.intake import Intake
 from cardveil.jobs.publish import publish_extracts
 from cardveil.sources import parts, transfer
 from cardveil.sources.extracts import Extract
-from cardveil.sources.landing import FolderLanding
+from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import policies_for, policies_from_json
 from cardveil.sources.queue_log import QueueLog
 from cardveil.streaming.intake import FolderIntakeStream

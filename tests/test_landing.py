@@ -8,7 +8,8 @@ import pytest
 from cardveil.errors import ConfigurationError
 from cardveil.operators import records
 from cardveil.sources.extracts import read_extract
-from cardveil.sources.landing import FolderLanding, TableLanding
+from cardveil.sources.landing import TableLanding
+from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import policies_from_json
 from cardveil.sources.transfer import Files, column_names
 from tests.support import files_below, land, rows, session_settings, table

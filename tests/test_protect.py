@@ -8,7 +8,7 @@ from cardveil.operators.publication import compare_rows
 from cardveil.operators.tokenize import TableTokenization
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.sources.extracts import Extract, write_protected
-from cardveil.sources.landing import FolderLanding
+from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import Policy, policies_from_json
 from tests.support import AMEX, MASTERCARD, VISA, files_below, land, records_in, rows, table, token_of
 

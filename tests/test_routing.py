@@ -40,7 +40,9 @@ def test_only_the_exact_ending_decides_the_kind(spark):
 
 
 def test_output_folders_are_distinct_visible_and_flat(spark):
-    folders = applied(spark, names.output_folder, "a.csv", "a", "a~.csv", ".csv", "", "...csv", "_a.csv", "../a/b.csv")
+    odd = ["a", "a~.csv", ".csv", "", "...csv", "_a.csv", "../a/b.csv", "支" * 50 + "1.csv", "支" * 50 + "2.csv"]
+    folders = applied(spark, names.output_folder, "a.csv", *odd)
+    assert max(len(folder.encode()) for folder in folders) <= 255
     assert folders[0] == "a" and len(set(folders)) == len(folders)
     assert not any(folder.startswith((".", "_")) or "/" in folder or not folder for folder in folders)
 
