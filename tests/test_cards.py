@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cardveil.functions import cards
-from cardveil.operators import guards, segments
+from cardveil.operators import guards, near_misses, segments
 from cardveil.operators.tokenize import tokenize_columns, tokenize_text
-from cardveil.operators.tokenizer import Tokenizer
+from cardveil.operators.tokenizer import Tokenizer, read_token_map
 from cardveil.services.rehearsal import REHEARSAL_SERVICE
 from cardveil.sources.token_store import PAIR_SCHEMA
 from tests.support import AMEX, CANDIDATE, MASTERCARD, VISA, key_of, luhn, protected_text, rows, table
@@ -77,6 +77,14 @@ def test_leaks_are_the_cards_of_at_most_sixteen_digits(spark):
     assert rows(found) == [(place, case[3]) for place, case in enumerate(TEXT_CASES) if case[3]]
 
 
+def test_blind_spots_are_found_however_a_stored_card_is_grouped(spark):
+    stored = read_token_map(table(spark, PAIR_SCHEMA, ("0030569309025904", "short"), (VISA, "long")))
+    missed = ["3056 930902 5904", "3056930.9025904", "４１１１１１１１１１１１１１１１", "1234 4111 1111 1111 1111"]
+    others = ["30569309025904", "3056    930902 5904", "13056 930902 5904"]
+    found = near_misses.scan_blind_spots(numbered(spark, missed + others), "id", ["text"], stored)
+    assert rows(found, "id", "token", "misses") == [(0, "short", 1), (1, "short", 1), (2, "long", 1), (3, "long", 1)]
+
+
 @pytest.mark.parametrize("from_sql", [False, True])
 def test_the_luhn_check_is_false_for_anything_but_digits(spark, from_sql):
     cards.register_sql_functions(spark)
