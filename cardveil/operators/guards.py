@@ -169,7 +169,7 @@ def reconcile_row_counts(keyed: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     ins, outs = ("rows_in", "keyed_in", "distinct_keys"), ("rows_out", "keyed_out", "distinct_tokens")
     before = counts(keyed, "card_key", ins)
-    after = counts(tokenizer.attach(keyed, token=F.col("card_key")), "token", outs)
+    after = counts(tokenizer.attach(keyed, {"token": F.col("card_key")}), "token", outs)
     report = before.join(after, DELIVERY, "full").fillna(0)
     balanced = (F.array(*ins) == F.array(*outs)).alias("balanced")
     return report.select(*DELIVERY, *[name for pair in zip(ins, outs) for name in pair], balanced)

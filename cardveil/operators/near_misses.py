@@ -45,7 +45,7 @@ def scan_blind_spots(df: DataFrame, row_key: str, columns: Sequence[str], stored
         .select(row_key, "column_name", F.explode(spans).alias("number"))
     )
     return (
-        stored.attach(numbers, {"token": cards.normalize_key(cards.digits_of(F.col("number")))})
+        stored.attach(numbers, {"token": cards.normalize_key(cards.digits_of(F.col("number")))}, costly=True)
         .where(F.col("token").isNotNull())
         .groupBy(row_key, "column_name", "token")
         .agg(F.count(F.lit(1)).alias("misses"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardveil.functions import cards
 from cardveil.functions.columns import as_text, cells_of, listed, string_columns, total, union_all
 from cardveil.operators.guards import find_leaks
-from cardveil.operators.lookup import lookup_join
+from cardveil.operators.lookup import broadcast_if_few
 from cardveil.operators.tokenizer import Tokenizer, TokenLookup
 from cardveil.sources.extracts import Extract
 from cardveil.sources.parts import DELIVERY
@@ -66,7 +66,8 @@ def merged_spellings(values: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         .where("spellings > 1")
     )
     zero_key = (F.col("card_key") == cards.ZERO_KEY).alias("zero_key")
-    return tokenizer.attach(keys, token=F.col("card_key")).select("token", "spellings", "value_count", zero_key)
+    tokens = tokenizer.attach(keys, {"token": F.col("card_key")}, costly=True)
+    return tokens.select("token", "spellings", "value_count", zero_key)
 
 
 def map_coverage(values: DataFrame, columns: DataFrame, stored: TokenLookup) -> DataFrame:
@@ -74,7 +75,7 @@ def map_coverage(values: DataFrame, columns: DataFrame, stored: TokenLookup) ->
     keys = _uses(values.where(~cards.is_overlong(F.col("value"))), *COLUMN, "card_key")
     is_stored = F.col("token").isNotNull()
     return (
-        union_all([stored.attach(keys, {"token": F.col("card_key")}), columns])
+        union_all([stored.attach(keys, {"token": F.col("card_key")}, costly=True), columns])
         .groupBy(COLUMN)
         .agg(
             total("uses").alias("keyed_values"),
@@ -91,7 +92,10 @@ def already_tokenized_files(values: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = pairs.select(F.posexplode(F.array("card_key", "token")).alias("side", "card_key")).dropna()
     known = ends.groupBy("card_key").agg((F.min("side") == 0).alias("as_key"), (F.max("side") == 1).alias("as_token"))
     return (
-        lookup_join(values.select(*DELIVERY, "card_key").distinct(), known, "card_key", 2 * pairs.count())
+        values.select(*DELIVERY, "card_key")
+        .distinct()
+        # From here on even the hottest key has only one row per delivery.
+        .join(broadcast_if_few(known, 2 * pairs.count()), "card_key", "left")
         .groupBy(DELIVERY)
         .agg(
             F.count("card_key").alias("distinct_keys"),
@@ -115,7 +119,7 @@ def audit_skip_lists(extracts: Sequence[Extract], stored: TokenLookup) -> DataFr
     leaks = union_all(find_leaks(e.rows, e.roles.skipped, F.lit(e.name).alias("table_name")) for e in extracts)
     verdict = F.when(F.col("known_cards") > 0, "exposed").when(F.col("leaks") > 0, "noisy").otherwise("quiet")
     return (
-        union_all([stored.attach(leaks, {"token": F.col("card_key")}), *filled])
+        union_all([stored.attach(leaks, {"token": F.col("card_key")}, costly=True), *filled])
         .groupBy(COLUMN)
         .agg(
             total("filled_cells").alias("filled_cells"),

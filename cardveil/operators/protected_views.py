@@ -14,7 +14,12 @@ from cardveil.operators.tokenizer import Tokenizer
 def with_tokens(df: DataFrame, tokenizer: Tokenizer, **columns: str) -> DataFrame:
     """For each ``name=column``, replace the card column by its token under the new name."""
     keys = {name: cards.normalize_key(F.col(column)) for name, column in columns.items()}
-    return tokenizer.attach(df, **keys).drop(*columns.values())
+    return tokenizer.attach(df, keys).drop(*columns.values())
+
+
+def as_tokens(found: DataFrame, tokenizer: Tokenizer, name: str = "card_token") -> DataFrame:
+    """Replace the ``card_key`` in the result of a search or an aggregation by its token."""
+    return tokenizer.attach(found, {name: F.col("card_key")}, costly=True).drop("card_key")
 
 
 def typed_auths(auths: DataFrame, *columns: str) -> DataFrame:
@@ -40,7 +45,7 @@ def protected_master(master: DataFrame, tokenizer: Tokenizer, *columns: str, par
 def protected_mentions(notes: DataFrame, text_columns: Sequence[str], tokenizer: Tokenizer) -> DataFrame:
     """``note_id``, ``logged_at`` and ``card_token`` for every card that a note's texts mention."""
     logged_at = values.parse_stamp(F.col("logged_stamp")).alias("logged_at")
-    return with_tokens(mentioned_keys(notes, text_columns, "note_id", logged_at), tokenizer, card_token="card_key")
+    return as_tokens(mentioned_keys(notes, text_columns, "note_id", logged_at), tokenizer)
 
 
 def latest_deliveries(auths: DataFrame) -> DataFrame:
@@ -59,4 +64,4 @@ def key_uses(tokenizer: Tokenizer, **sources: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("source") == place).alias(name) for place, name in enumerate(sources)]
     value = F.col("value")
     keys = pooled.where(~cards.is_overlong(value)).groupBy(cards.normalize_key(value).alias("card_key")).agg(*counts)
-    return tokenizer.attach(keys, token=F.col("card_key")).drop("card_key")
+    return as_tokens(keys, tokenizer, "token")

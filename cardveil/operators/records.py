@@ -13,7 +13,7 @@ from cardveil.functions import cards, delimited, names
 from cardveil.functions.columns import once
 from cardveil.operators.bundles import PROTECTED, Bundles, CardCells
 from cardveil.operators.ordered import previous, scan
-from cardveil.operators.routing import parse_file_names
+from cardveil.operators.routing import parse_file_names, with_policy
 from cardveil.operators.tokenizer import TokenLookup
 from cardveil.sources.landing import Landing
 from cardveil.sources.policies import COLUMN_LISTS, DEFAULT_SEPARATOR, tidy_policies
@@ -24,8 +24,6 @@ _LAYOUT = ["table_name", "header", "key_slots", "text_slots", "scan_slots", "mis
 
 def _with_layout(files: DataFrame, policies: DataFrame) -> DataFrame:
     """Split ``header_line`` with the table's separator, and find the header positions (slots) of each role."""
-    governed_by = F.when(F.col("file_name") != names.IMPORT_FILE, F.col("table_name"))
-    rules = tidy_policies(policies).withColumnRenamed("table_name", "policy_name").drop("container")
     defaults = {field: F.coalesce(field, F.array()) for field in COLUMN_LISTS}
 
     def slots(listed: Column, wanted: bool = True) -> Column:
@@ -33,8 +31,7 @@ def _with_layout(files: DataFrame, policies: DataFrame) -> DataFrame:
         return F.array_compact(chosen)
 
     return (
-        parse_file_names(files)
-        .join(rules, governed_by == F.col("policy_name"), "left")
+        with_policy(parse_file_names(files), policies)
         .withColumns(defaults | {"field_sep": F.coalesce("field_sep", F.lit(DEFAULT_SEPARATOR))})
         .withColumn("sep_pattern", delimited.separator_pattern(F.col("field_sep")))
         .withColumn("header", F.coalesce(_fields(F.col("header_line")), F.array()))

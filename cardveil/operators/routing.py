@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardveil.functions import names
+from cardveil.operators.lookup import lookup_join
 from cardveil.sources.policies import tidy_policies
 
 # container/table/yyyy/mm/stem
 _DATA_FOLDER_DEPTH = 5
 
+# With its lists of columns, one policy can take the room of this many narrow rows.
+_POLICY_WEIGHT = 20
+
 
 def classify_arrivals(manifest: DataFrame) -> DataFrame:
     """Add each file's ``kind``, and whether it is ``ready``: a data file with a header and one more line."""
@@ -28,6 +32,13 @@ def parse_file_names(files: DataFrame) -> DataFrame:
     return files.withColumns({"table_name": names.table_of(name), "name_date": names.name_date(name)})
 
 
+def with_policy(files: DataFrame, policies: DataFrame) -> DataFrame:
+    """Add the fields of each ``table_name``'s policy; they are null without one, and for the import of pairs."""
+    governed = files.withColumn("policy", F.when(F.col("file_name") != names.IMPORT_FILE, F.col("table_name")))
+    rules = tidy_policies(policies).withColumnRenamed("table_name", "policy")
+    return lookup_join(governed, rules, "policy", policies.count() * _POLICY_WEIGHT).drop("policy")
+
+
 def destination_paths(deliveries: DataFrame, policies: DataFrame) -> DataFrame:
     """Give each ``table_name`` and ``file_name`` its ``route``: undated, no_container or protect.
 
@@ -37,7 +48,7 @@ def destination_paths(deliveries: DataFrame, policies: DataFrame) -> DataFrame:
     route = F.when(names.name_date(name).isNull(), "undated").when(container.isNull(), "no_container")
     protect = F.col("route") == "protect"
     return (
-        deliveries.join(tidy_policies(policies).select("table_name", "container", "field_sep"), "table_name", "left")
+        with_policy(deliveries, policies)
         .withColumn("route", route.otherwise("protect"))
         .select(
             *deliveries.columns,

@@ -80,7 +80,7 @@ def number_segments(df: DataFrame, row_key: str, columns: Sequence[str]) -> Data
 def attach_segment_tokens(segments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Give a ``token`` to each segment whose candidate is a card, and keep all the others."""
     key = cards.candidate_key(F.col("candidate"))
-    return tokenizer.attach(segments, token=F.when((F.col("candidate") != "") & cards.luhn_valid(key), key))
+    return tokenizer.attach(segments, {"token": F.when((F.col("candidate") != "") & cards.luhn_valid(key), key)})
 
 
 def reassemble_text(segments: DataFrame, row_key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Giving keys their tokens: from the map where it has them, else from the token service."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +19,30 @@ _KEY, _TOKEN = "__lookup_key", "__lookup_token"
 
 @dataclass(frozen=True)
 class TokenLookup:
-    """Pairs with one row per ``card_key``, and a counted upper bound of their number."""
+    """Pairs with one row per ``card_key``, and a counted upper bound of their number.
+
+    ``otherwise`` may give the token of a key that the pairs lack.
+    """
 
     pairs: DataFrame
     rows: int
+    otherwise: Callable[[Column], Column] | None = None
 
-    def attach(self, df: DataFrame, keys: dict[str, Column]) -> DataFrame:
-        """Set each named column to the token of its key expression, or to null. No row is added or lost."""
+    def attach(self, df: DataFrame, keys: dict[str, Column], costly: bool = False) -> DataFrame:
+        """Set each named column to the token of its key expression, or to null. No row is added or lost.
+
+        A large lookup reads the rows a second time, to find hot keys. If they are the narrow result of ``costly``
+        work, such as a search or an aggregation, they are staged rather than computed again.
+        """
+        if costly and not fits_broadcast(df.sparkSession, self.rows):
+            df = stage(df, "found").df
         table = self.pairs.select(F.col("card_key").alias(_KEY), F.col("token").alias(_TOKEN))
+        token = F.coalesce(_TOKEN, self.otherwise(F.col(_KEY))) if self.otherwise else F.col(_TOKEN)
         result = df
         for name, key in keys.items():
             uses = estimate_uses(df.select(key.alias(_KEY)))
             joined = lookup_join(result.withColumn(_KEY, key), table, _KEY, self.rows, key_uses=uses)
-            result = joined.withColumn(name, F.col(_TOKEN)).drop(_KEY, _TOKEN)
+            result = joined.withColumn(name, token).drop(_KEY, _TOKEN)
         return result
 
 
@@ -114,16 +126,13 @@ class Tokenizer:
             self.store.append(resolution.new_pairs)
         return resolution
 
-    def attach(self, df: DataFrame, **keys: Column) -> DataFrame:
-        """Set each named column to the token of its key expression; a null key gives a null token."""
-        if self.store or not isinstance(self.service, ExpressionService):
-            return self.resolve(keys_of(df, *keys.values())).attach(df, keys)
-        # With nothing to store and no request to save, unseen keys are answered in place, in the same pass.
-        held = {name: F.col(f"{_KEY}_{name}") for name in keys}
-        keyed = df.withColumns({f"{_KEY}_{name}": key for name, key in keys.items()})
-        stored = self._fixed_map.attach(keyed, held)
-        tokens = {name: F.coalesce(name, self.service.token(key)) for name, key in held.items()}
-        return stored.withColumns(tokens).drop(*[f"{_KEY}_{name}" for name in keys])
+    def attach(self, df: DataFrame, keys: dict[str, Column], costly: bool = False) -> DataFrame:
+        """Like :meth:`TokenLookup.attach`, but every key gets a token; only a null key gives a null one."""
+        if not self.store and isinstance(self.service, ExpressionService):
+            # With nothing to store and no request to save, unseen keys are answered in place, in the same pass.
+            return replace(self._fixed_map, otherwise=self.service.token).attach(df, keys, costly)
+        df = stage(df, "found").df if costly else df
+        return self.resolve(keys_of(df, *keys.values())).attach(df, keys)
 
     @cached_property
     def _fixed_map(self) -> TokenLookup:

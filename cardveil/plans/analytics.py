@@ -103,5 +103,5 @@ def leak_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards that stood in clear in an unlisted column, by token and with their status, for reissuing."""
     tables = Warehouse(spark, data_dir)
     tokenizer = tables.tokenizer()
-    leaks = views.with_tokens(union_all(map(guards.extract_leaks, tables.extracts())), tokenizer, card_token="card_key")
+    leaks = views.as_tokens(union_all(map(guards.extract_leaks, tables.extracts())), tokenizer)
     return analytics.leak_exposure(leaks, views.protected_master(tables["card_master"], tokenizer, "card_status"))

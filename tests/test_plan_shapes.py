@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cardveil.plans import analytics, audits, landing, operations, text
-from tests.support import plan_of
+from tests.support import plan_of, session_settings
 
 
 @pytest.mark.parametrize(
@@ -46,5 +46,10 @@ def test_the_path_prefix_of_markers_reaches_the_scan(spark, sample_dir):
     assert "StringStartsWith(object_path,trigger/)" in plan_of(landing.audit_markers(spark, sample_dir), "formatted")
 
 
+def test_files_are_not_gathered_by_table_even_if_spark_would_broadcast_nothing(spark, sample_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(landing.read_extracts(spark, sample_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_rows_are_not_shuffled_while_their_tokens_can_be_broadcast(spark, sample_dir):
     assert "Exchange hashpartitioning" not in plan_of(text.tokenize_key_columns(spark, sample_dir))
