@@ -4,8 +4,10 @@ The exit status is 0 if all went well, 1 if a file was refused or needs an opera
 """
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +77,12 @@ class Commands:
         running = stream.watch(None if options.once else options.poll_seconds)
         while not running.awaitTermination(METRICS_PERIOD_SECONDS):
             with scratch.scope():
-                self._check_health()
+                self._health.run(self._landing(), self._queue_log())
         return _summarize(stream.result().select("outcome"), good=[PUBLISHED, MERGED])
 
     def status(self) -> int:
         """Show stale uploads, failed files, and differences between the queue and the folder."""
-        alerts = self._check_health()
+        alerts = self._health.run(self._landing(), self._queue_log())
         alerts.df.orderBy("alert", "file_name").show(self._options.rows, truncate=False)
         return NEEDS_ATTENTION if alerts.rows else OK
 
@@ -106,7 +108,9 @@ class Commands:
 
     def query(self) -> int:
         """Run a ready-made query over a folder of tables, and show or write its result."""
-        result = QUERIES[self._options.name](self._spark, self._options.tables)
+        query = QUERIES[self._options.name]
+        writes = "work_dir" in inspect.signature(query).parameters
+        result = query(self._spark, self._options.tables, **({"work_dir": self._options.work_dir} if writes else {}))
         if self._options.output:
             result.write.parquet(self._options.output)
         else:
@@ -128,8 +132,9 @@ class Commands:
     def _queue_log(self) -> QueueLog:
         return QueueLog(self._spark, self._state("queue"))
 
-    def _check_health(self) -> scratch.Staged:
-        return HealthCheck(self._spark, self._state("health")).run(self._landing(), self._queue_log())
+    @cached_property
+    def _health(self) -> HealthCheck:
+        return HealthCheck(self._spark, self._state("health"))
 
     def _store(self, create: bool) -> TokenStore:
         return TokenStore(self._spark, self._state("token_map"), create=create)
@@ -230,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("tables", help="folder with one NAME.parquet per table")
     query.add_argument("--output", help="new folder for the whole result as Parquet")
+    query.add_argument("--work-dir", help="private folder in which to keep what the query stores on the way")
     for showing in (status, query):
         showing.add_argument("--rows", type=int, default=20, help="rows to show")
     return parser

@@ -53,14 +53,18 @@ class Warehouse:
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
-            self._tables[table] = self.spark.read.parquet(storage.literal(f"{self._data_dir}/{table}.parquet"))
+            self._tables[table] = self.spark.read.parquet(storage.literal(self.location(table)))
         return self._tables[table]
 
+    def location(self, table: str) -> str:
+        """A table's file or folder."""
+        return f"{self._data_dir}/{table}.parquet"
+
     def to_search(self, table: str) -> DataFrame:
         """A table for a job that searches its cells, shared out among all cores if it is mostly text."""
         if table not in _TEXT_TABLES:
             return self[table]
-        return read_text_table(self.spark, f"{self._data_dir}/{table}.parquet")
+        return read_text_table(self.spark, self.location(table))
 
     def path(self, name: str) -> str:
         """A place in the work folder."""

@@ -16,7 +16,9 @@ def fits_broadcast(spark: SparkSession, rows: int) -> bool:
     """Whether a counted number of narrow rows, such as key-token pairs, may be sent to every executor."""
     if (limit := spark.conf.get(BROADCAST_ROWS, None)) is not None:
         return rows <= int(limit)
-    heaps = ["spark.driver.memory"] if is_local(spark) else ["spark.driver.memory", "spark.executor.memory"]
+    heaps = ["spark.driver.memory"]
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        heaps.append("spark.executor.memory")
     smallest = min(_gigabytes(spark.conf.get(heap, "1g")) for heap in heaps)
     return rows <= min(smallest * _BROADCAST_ROWS_PER_GB, _MAX_BROADCAST_ROWS)
 
@@ -26,11 +28,6 @@ def _gigabytes(size: str) -> float:
     return int(written[1]) / (1024 if written[2] == "m" else 1) if written else 1
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in the application's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def fits_hash_join(spark: SparkSession, rows: int) -> bool:
     """Whether each task's share of so many narrow rows with different keys may be held in memory."""
     partitions = spark.conf.get("spark.sql.shuffle.partitions")

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError
-from cardveil.settings import is_local
 from cardveil.sources import storage
 
 # Small row groups, whose size is checked from the first row on, bound the memory used when single rows are large.
@@ -119,9 +118,9 @@ def _application_root(spark: SparkSession) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``; only a session on one machine may do without the setting."""
     if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if is_local(spark):
+    if spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster"):
         return f"file:{tempfile.gettempdir()}"
     raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")

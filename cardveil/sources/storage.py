@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at a path."""
+    files, location = hadoop_path(spark, path)
+    return files.isFile(location)
+
+
 def existing(spark: SparkSession, path: str) -> str:
     """The path of an input, which stops the run if there is nothing at it."""
     if not exists(spark, path):
@@ -51,9 +57,9 @@ def existing(spark: SparkSession, path: str) -> str:
 
 def read_small_text(spark: SparkSession, path: str) -> str:
     """The content of a configuration file."""
-    files, location = hadoop_path(spark, existing(spark, path))
-    if not files.getFileStatus(location).isFile():
-        raise ConfigurationError(f"{path} is not a file")
+    if not is_file(spark, path):
+        raise ConfigurationError(f"there is no file at {path}")
+    files, location = hadoop_path(spark, path)
     with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig", errors="replace")
 

@@ -1,6 +1,8 @@
-"""What all streams share: a checkpoint, writes that are safe to repeat, and replay from a stored table."""
+"""What all streams share: a checkpoint, writes that are safe to repeat, and feeding from a stored table."""
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources import scratch, storage
-from cardveil.sources.scratch import Staged
+from cardveil.sources.scratch import OwnFolder, Staged
 from cardveil.sources.versioned import KeyedTable
 
+FILES_PER_BATCH = 1000
+
+# By default Spark would pass over files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in one folder, and carries on from there after a stop.
@@ -54,20 +61,32 @@ class StreamJob(ABC):
             .start()
         )
 
+    def catch_up(self, folder: str, columns: Sequence[str] = ("*",), batches: int = 2) -> DataFrame:
+        """Take in the files of a Parquet folder that this stream has not seen, oldest first, and give the result."""
+        table = self.spark.read.parquet(storage.literal(folder))
+        per_batch = min(math.ceil(len(table.inputFiles()) / batches), FILES_PER_BATCH)
+        files = self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+        self.start(files.schema(table.schema).parquet(storage.literal(folder)).select(*columns)).awaitTermination()
+        return self.result()
+
     def replay(self, table: DataFrame, batches: int = 2) -> DataFrame:
-        """Feed all rows of a stored table through a new stream, stopping and restarting it after every batch.
+        """Feed all rows of a table through this stream once, stopping after every batch, and give the result.
 
-        Rows are dealt to the batches regardless of their order, so many of them arrive late.
+        Rows are dealt to the batches regardless of their order, so many of them arrive late. The batches are kept,
+        raw, in a folder beside the stream's, from which a later call carries on without reading the table again.
         """
-        folder = scratch.new_folder(self.spark, "replay")
-        turn = F.floor(F.rand(seed=0) * batches)
-        table.withColumn("turn__", turn).write.partitionBy("turn__").parquet(f"{folder}/waiting")
-        storage.make_folder(self.spark, f"{folder}/arrived")
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
+        folder = f"{self.folder}_input"
+        waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
+        if not storage.exists(self.spark, waiting):
+            dealt = OwnFolder(self.spark, folder, "dealing").path
+            table.withColumn("turn__", F.floor(F.rand(seed=0) * batches)).write.partitionBy("turn__").parquet(dealt)
+            storage.rename(self.spark, dealt, waiting)
+        storage.make_folder(self.spark, arrived)
+        files = self.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
         for number in range(batches):
-            if storage.exists(self.spark, waiting := f"{folder}/waiting/turn__={number}"):
-                storage.rename(self.spark, waiting, f"{folder}/arrived/{number}")
-            self.start(reader.parquet(f"{folder}/arrived")).awaitTermination()
+            if storage.exists(self.spark, batch := f"{waiting}/turn__={number}"):
+                storage.rename(self.spark, batch, f"{arrived}/{number}")
+            self.start(files.parquet(storage.literal(arrived))).awaitTermination()
         return self.result()
 
 

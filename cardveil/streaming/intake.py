@@ -13,9 +13,8 @@ from cardveil.sources.landing import Landing, TableLanding
 from cardveil.sources.landing_folder import FolderLanding, describe_files
 from cardveil.sources.queue_log import QueueLog
 from cardveil.sources.versioned import MergedTable
-from cardveil.streaming.base import StreamJob
+from cardveil.streaming.base import ANY_FILE_AGE, FILES_PER_BATCH, StreamJob
 
-FILES_PER_BATCH = 1000
 POLL_SECONDS = 10
 
 _VERSION = ["file_name", "modified_at", "size_bytes"]
@@ -58,9 +57,8 @@ class IntakeStream(StreamJob):
 def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream with one row per data file in a folder: the existing ones oldest first, then each new one."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # By default Spark would pass over files that are a week older than the newest it has seen.
     files = files.options(
-        pathGlobFilter=f"*{names.DATA_SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        pathGlobFilter=f"*{names.DATA_SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
     return describe_files(files.load(storage.literal(folder)))
 
@@ -94,15 +92,17 @@ class FolderIntakeStream(IntakeStream):
         return self.start(arrivals.union(ticks.select(F.lit(None))), **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.dropna().union(self._unannounced()).distinct()
+        listed = data_files(FolderLanding(self.spark, self._landing_folder).files())
+        # An announced file may have been withdrawn while earlier batches ran.
+        announced = listed.join(batch, "file_name", "left_semi").select("file_name")
+        arrived = announced.union(self._unannounced(listed)).distinct()
         paths = [f"{self._landing_folder}/{row.file_name}" for row in arrived.take(2 * self._files_per_batch)]
         if paths:
             self._take_in(FolderLanding(self.spark, paths), batch_id)
 
-    def _unannounced(self) -> DataFrame:
+    def _unannounced(self, listed: DataFrame) -> DataFrame:
         """The oldest of them, one batch's worth; the others are found again by the next batch."""
         version = F.struct("modified_at", "size_bytes")
-        listed = data_files(FolderLanding(self.spark, self._landing_folder).files())
         outcomes = _latest_outcomes(self._outcomes.read().join(listed, "file_name", "left_semi"))
         present = listed.join(outcomes.select("file_name", version.alias("judged")), "file_name", "left")
         unannounced = present.where(F.coalesce(F.col("judged") != version, F.col("size_bytes") == 0))

@@ -1,6 +1,7 @@
 """The operators that split hot groups give what their plain counterparts give, and do split them."""
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from cardveil.operators import ordered
 from cardveil.operators.graph import connected_components, follow_links
 from cardveil.operators.lookup import lookup_join
+from cardveil.settings import fits_broadcast
 from tests.support import plan_of, rows, session_settings, table
 
 UNMERGED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
@@ -41,6 +43,16 @@ def test_a_large_table_is_not_broadcast_and_its_hot_keys_are_spread(spark, as_if
         assert largest_task(joined) < 200 and largest_task(facts.join(names, "key", "left")) >= 400
 
 
+@pytest.mark.parametrize(
+    ("master", "own_heap", "executor_heap", "limit"),
+    [("local[8]", "4g", "1g", 1_000_000), ("yarn", "64g", "512m", 125_000), ("yarn", "64g", "64G", 2_000_000)],
+)
+def test_the_broadcast_limit_follows_the_smallest_heap(master, own_heap, executor_heap, limit):
+    heaps = {"spark.driver.memory": own_heap, "spark.executor.memory": executor_heap}
+    session = SimpleNamespace(conf=heaps, sparkContext=SimpleNamespace(master=master))
+    assert fits_broadcast(session, limit) and not fits_broadcast(session, limit + 1)
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_an_ordered_scan_is_a_window(spark, either_size, by):
     df = skewed(spark, 900).withColumns(

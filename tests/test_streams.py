@@ -1,5 +1,6 @@
 """A stream that fails after any of its writes, and is started again, still counts every row once."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -48,3 +49,25 @@ def stops(monkeypatch) -> list[str]:
 def test_a_stop_after_every_write_changes_nothing(spark, awkward_dir, stops, query):
     assert_matches_sql(query(spark, awkward_dir), getattr(streams_sql, query.__name__.upper()), awkward_dir)
     assert len(stops) >= 2
+
+
+def test_a_second_run_in_one_work_folder_counts_nothing_again(spark, awkward_dir, tmp_path):
+    streams.stream_leak_alerts(spark, awkward_dir, str(tmp_path))
+    alerts = streams.stream_leak_alerts(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(alerts, streams_sql.STREAM_LEAK_ALERTS, awkward_dir)
+
+
+@pytest.mark.parametrize("query", [streams.stream_daily_spend, streams.stream_leak_alerts])
+def test_a_growing_folder_is_streamed_where_it_lies(spark, awkward_dir, tmp_path, query):
+    data, work = tmp_path / "data", tmp_path / "work"
+    (data / "card_auths.parquet").mkdir(parents=True)
+    for name in ("token_map.parquet", "table_policies.parquet"):
+        pq.write_table(pq.read_table(f"{awkward_dir}/{name}"), data / name)
+    auths = pq.read_table(f"{awkward_dir}/card_auths.parquet")
+
+    for files in ({"a": auths[400:], "b": auths[200:400]}, {"c": auths[:200]}):
+        for name, part in files.items():
+            pq.write_table(part, data / "card_auths.parquet" / name)
+        result = query(spark, str(data), str(work))
+    assert_matches_sql(result, getattr(streams_sql, query.__name__.upper()), awkward_dir)
+    assert not list(work.glob("*_input"))
