@@ -7,12 +7,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardveil.errors import CardveilError, ConfigurationError
+from cardveil.errors import CardveilError, ConcurrentWriteError, ConfigurationError
 from cardveil.jobs import map_upkeep
 from cardveil.jobs.destination import Destination
 from cardveil.jobs.health import HealthCheck
@@ -76,7 +77,8 @@ class Commands:
         )
         running = stream.watch(None if options.once else options.poll_seconds)
         while not running.awaitTermination(METRICS_PERIOD_SECONDS):
-            with scratch.scope():
+            # Somebody may be running the same check through the status command, which must not stop the intake.
+            with scratch.scope(), suppress(ConcurrentWriteError):
                 self._health.run(self._landing(), self._queue_log())
         return _summarize(stream.result().select("outcome"), good=[PUBLISHED, MERGED])
 
@@ -250,4 +252,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.run(Commands(get_session(settings=dict(options.conf or [])), options))
     except CardveilError as error:
         _log.error("%s", error)
-        return STOPPED
+    except Exception:
+        _log.exception("the run failed")
+    return STOPPED

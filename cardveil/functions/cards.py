@@ -111,6 +111,11 @@ def mask(key: Column) -> Column:
     return F.lpad(F.substring(key, -4, 4), KEY_DIGITS, "*")
 
 
+def blank_candidates(text: Column) -> Column:
+    """The text with asterisks in place of every candidate."""
+    return F.regexp_replace(text, _SEARCH, "*" * KEY_DIGITS)
+
+
 def replace_candidates(text: Column, candidates: Column, replacements: Column) -> Column:
     """The text with its i-th candidate replaced by the i-th replacement; a null replacement keeps it."""
     inserts = F.zip_with(replacements, candidates, lambda new, old: F.coalesce(new, old))

@@ -1,8 +1,12 @@
-"""Append-only records of what the guards found. They locate card numbers but never repeat them."""
+"""Append-only records of what the guards found. They locate card numbers but never repeat them.
+
+That goes for column names too: in a file sent without its header, they are the first record.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardveil.functions.cards import blank_candidates
 from cardveil.functions.values import utc_time
 from cardveil.sources import storage
 from cardveil.sources.scratch import Staged, dated_folder
@@ -26,13 +30,15 @@ class Reports:
 
     def write_findings(self, findings: DataFrame) -> Staged:
         """Append one masked record per leak, with the time of the scan, and read these records back."""
-        return self.findings.append(findings.select(*FINDING_COLUMNS, utc_time(F.now()).alias("scanned_at")))
+        safe = findings.withColumn("column_name", blank_candidates(F.col("column_name")))
+        return self.findings.append(safe.select(*FINDING_COLUMNS, utc_time(F.now()).alias("scanned_at")))
 
     def write_refusals(self, verdicts: DataFrame) -> None:
         """Append one record per delivery that has a ``refusal``, with the ``columns`` that caused it."""
         refused = verdicts.where(F.col("refusal").isNotNull())
         now = utc_time(F.now()).alias("refused_at")
-        self.refusals.append(refused.select("table_name", "file_name", "refusal", "columns", now))
+        columns = F.transform("columns", blank_candidates).alias("columns")
+        self.refusals.append(refused.select("table_name", "file_name", "refusal", columns, now))
 
 
 def write_json_lines(series: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ from cardveil.sources.scratch import OwnFolder, Staged, write_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
+COMPACT_AFTER = 16
+
 _FOLDER_NAME = re.compile(r"([0-9]+)-(added|whole)-[0-9a-f]+")
 
 
@@ -116,10 +118,10 @@ class MergedTable(VersionedTable):
     when some of its input has been merged before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, compact_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, compact_after: int | None = None):
         super().__init__(spark, path, schema)
         self.merge = merge
-        self.compact_after = compact_after
+        self.compact_after = compact_after or COMPACT_AFTER
 
     def current(self) -> DataFrame:
         """The merged table."""

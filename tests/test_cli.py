@@ -76,6 +76,7 @@ def test_an_empty_landing_folder_is_no_error(run, tmp_path, capsys):
         "watch --once @mistyped @policies.json --state @state --destination @out --create-map --rehearsal",
         "merge-map @pairs.csv --state @state",
         "merge-map @mistyped.csv --state @state",
+        "query spend_per_token @mistyped --output @out",
     ],
 )
 def test_a_mistake_in_the_setup_stops_the_run_before_anything_is_published(run, tmp_path, line):

@@ -1,10 +1,11 @@
-"""A stream that fails after any of its writes, and is started again, still counts every row once."""
+"""Streams count every row once, whatever happens between and within their batches."""
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cardveil.plans import streams, streams_sql
+from cardveil.plans import intake, intake_sql, streams, streams_sql
+from cardveil.sources import versioned
 from cardveil.sources.scratch import OwnFolder
 from cardveil.streaming.base import StreamJob
 from tests.support import assert_matches_sql
@@ -51,6 +52,25 @@ def test_a_stop_after_every_write_changes_nothing(spark, awkward_dir, stops, que
     assert len(stops) >= 2
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (intake.stream_ingest_files, intake_sql.STREAM_INGEST_FILES),
+        (streams.stream_arrivals, streams_sql.STREAM_ARRIVALS),
+        (streams.stream_upload_timeouts, streams_sql.STREAM_UPLOAD_TIMEOUTS),
+        (streams.stream_queue_metrics, streams_sql.STREAM_QUEUE_METRICS),
+        (streams.stream_daily_spend, streams_sql.STREAM_DAILY_SPEND),
+        (streams.stream_leak_alerts, streams_sql.STREAM_LEAK_ALERTS),
+    ],
+    ids=["intake", "arrivals", "timeouts", "queue", "spend", "leaks"],
+)
+def test_compacting_at_every_update_changes_nothing(spark, awkward_dir, monkeypatch, query, statement):
+    replay = StreamJob.replay
+    monkeypatch.setattr(StreamJob, "replay", lambda job, table, batches: replay(job, table, batches=3))
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 1)
+    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+
+
 def test_a_second_run_in_one_work_folder_counts_nothing_again(spark, awkward_dir, tmp_path):
     streams.stream_leak_alerts(spark, awkward_dir, str(tmp_path))
     alerts = streams.stream_leak_alerts(spark, awkward_dir, str(tmp_path))
