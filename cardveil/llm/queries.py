@@ -11,13 +11,24 @@ from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError
 from cardveil.llm.byte_bpe import ByteBpe
+from cardveil.llm.decontaminate import find_leaks
 from cardveil.llm.exact_dedup import find_copies
 from cardveil.llm.line_dedup import drop_common_lines
+from cardveil.llm.quality import QualityModel
 from cardveil.llm.sanitise import ENTITY_KINDS, sanitise
 from cardveil.llm.simhash import find_near_copies
+from cardveil.llm.site_templates import extract_main_text
+from cardveil.llm.token_files import read_token_files, write_token_files
+from cardveil.llm.toxicity import ToxicityModel
 from cardveil.sources.extracts import read_text_table
+from cardveil.sources.scratch import new_folder
 
-BYTE_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_BPE_RANKS, WORD_BPE, END_ID = "byte_bpe_multi_50k.tiktoken", "word_bpe_49k.json", 2
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
+QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.5
+
+# The labels that no model sees, so that it can be judged on them: the number of folds, and the one held out.
+QUALITY_HOLD_OUT, TOXICITY_HOLD_OUT = (4, 2), (5, 0)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,7 +47,44 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group of fingerprints at most two bits apart."""
-    return find_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    return find_near_copies(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality from 0 to 1, whether that passes, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return _predictions(quality_model(docs, data_dir).score(docs), QUALITY_HOLD_OUT, QUALITY_THRESHOLD)
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
+    """The model behind ``quality_scores``, learned from any documents and the folder's labels."""
+    return QualityModel.fit(docs, _training_labels(docs.sparkSession, data_dir, "quality", QUALITY_HOLD_OUT))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, whether it is taken for toxic, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ToxicityModel.fit(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HOLD_OUT))
+    return _predictions(model.score(docs), TOXICITY_HOLD_OUT, TOXICITY_THRESHOLD)
+
+
+def _is_held_out(folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, column: str, hold_out: tuple[int, int]) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(*hold_out))
+    return labels.select("doc_id", F.col(column).alias("label"))
+
+
+def _predictions(scored: DataFrame, hold_out: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", _is_held_out(*hold_out).alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +131,20 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ in white space at most, and the one of them that stays."""
     return find_copies(read_table(spark, data_dir, "documents"))
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write all documents as token files, in ``output`` or in scratch space, and list what is read back from them."""
+    path = output or new_folder(spark, "token-files")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_files(docs, path, tokenizer_file(WORD_BPE, tokenizer_dir), END_ID, by_word=True)
+    return read_token_files(spark, path).selectExpr(
+        "doc_id", "start", "length(ids) div 4 as n_tokens", "crc32(ids) as ids_crc32"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, verbatim or edited, and which."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -1,15 +1,16 @@
-"""Running numpy and tokenizer code inside tasks, on a few megabytes of text at a time."""
+"""Running numpy and tokenizer code inside tasks, on about a megabyte of text at a time."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
+import numpy.typing as npt
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
@@ -26,7 +27,7 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments) -> C
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts or bytes into runs of whole values of a few megabytes."""
+    """Cut a batch of texts or bytes into runs of whole values of about a megabyte."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
     runs = (np.cumsum(sizes, dtype=np.int64) - sizes) // _SLICE_BYTES
     starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
@@ -46,8 +47,21 @@ def column_function(compute: Callable[..., pa.Array], result_type: str) -> Calla
     return in_slices
 
 
+def flat_values(values: pa.Array, dtype: npt.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts or binary values as one array of ``dtype``, and the bounds of each value in it."""
+    _, offsets, data = values.buffers()
+    edges = np.frombuffer(offsets, np.int32)[values.offset : values.offset + len(values) + 1]
+    flat = np.frombuffer(data, np.uint8)[edges[0] : edges[-1]].view(dtype)
+    return flat, (edges - edges[0]) // flat.itemsize
+
+
+def binary_values(flat: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The reverse of ``flat_values``: the bytes between each two neighbouring bounds, without a copy."""
+    edges = (bounds * flat.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(edges), pa.py_buffer(flat)])
+
+
 def join_bytes(pieces: pa.BinaryArray, bounds: np.ndarray) -> pa.BinaryArray:
-    """Concatenate the pieces between each two neighbouring bounds, without copying them."""
-    _, offsets, data = pieces.buffers()
-    edges = np.frombuffer(offsets, np.int32)[pieces.offset + bounds]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(edges), data])
+    """Concatenate the pieces between each two neighbouring bounds."""
+    flat, edges = flat_values(pieces, np.uint8)
+    return binary_values(flat, edges[bounds])

@@ -1,61 +1,99 @@
 """Words of many texts at once. Python looks at each different word once, and Arrow and numpy do the rest."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CACHE_BYTES = 32 << 20
+from cardveil.llm.tasks import flat_values, join_bytes
 
+# A key is a word's bytes, padded with zeros, and then its length. A word too long for that is never cached.
+_KEY_BYTES = 24
+_KEY_MASKS = np.tril(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8), -1)
+_HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_SLOT_BITS = 22
 
-@dataclass(frozen=True)
-class Words:
-    """The words of consecutive texts: text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``.
 
-    ``entries`` gives each word's place in ``descriptions``, so equal words have equal entries.
-    """
-
-    bounds: np.ndarray
-    entries: np.ndarray
-    descriptions: pa.Array
-
-    def text_numbers(self) -> np.ndarray:
-        """The text that each word is in."""
-        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-
-    def field(self, name: str) -> np.ndarray:
-        """One field of each word's description."""
-        return self.descriptions.field(name).to_numpy().take(self.entries)
+class WordCache:
+    """Remembers the bytes that ``describe`` gives for each word, and starts afresh when ``max_bytes`` are used.
 
-    def per_text(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        """Reduce one value per word to one per text."""
-        return combine.reduceat(values, self.bounds[:-1], dtype=np.float64)
-
-
-class WordTable:
-    """Splits texts at ASCII white space, and remembers what ``describe`` said of each word in a bounded cache.
-
-    A text without words is given one empty word.
+    It is a hash table in numpy arrays: for millions of words, a dictionary takes several times the time and memory.
     """
 
-    def __init__(self, describe: Callable[[list[str]], pa.Array], cache_bytes: int = _CACHE_BYTES):
+    def __init__(self, describe: Callable[[list[str]], pa.BinaryArray | list[bytes]], max_bytes: int = 96 << 20):
         self._describe = describe
-        self._cache_bytes = cache_bytes
-        self._known = pa.array([], pa.string())
-        self._descriptions = describe([])
+        self._max_bytes = max_bytes
+        self._clear()
+
+    def _clear(self) -> None:
+        # Entry 0 marks a free slot, and has a key that no word has.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._keys, self._ends, self._pool = bytearray(b"\xff" * _KEY_BYTES), bytearray(8), bytearray()
 
-    def split(self, texts: pa.Array) -> Words:
-        """The words of texts that are not null."""
-        while len(self._known) and self._known.nbytes + self._descriptions.nbytes > self._cache_bytes:
-            # Frequent words were met first, so the older half is the one worth keeping.
-            half = len(self._known) // 2
-            self._known, self._descriptions = self._known[:half], self._descriptions[:half]
+    def describe_texts(self, texts: pa.Array) -> pa.BinaryArray:
+        """For each text, the descriptions of its words one after the other.
 
+        Words end at ASCII white space, and a text that has none is given one empty word.
+        """
         words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.string())))
-        known = len(self._known)
-        numbered = pa.concat_arrays([self._known, words.values]).dictionary_encode()
-        described = self._describe(numbered.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
-        self._known, self._descriptions = numbered.dictionary, pa.concat_arrays([self._descriptions, described])
-        return Words(words.offsets.to_numpy(), numbered.indices.to_numpy()[known:], self._descriptions)
+        return join_bytes(self._describe_words(words.values), words.offsets.to_numpy())
+
+    def _describe_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        if len(self._keys) + len(self._pool) > self._max_bytes:
+            self._clear()
+        entries = self._find(_keys_of(words))
+        if len(missing := np.flatnonzero(entries == 0)):
+            unseen = words.take(missing).dictionary_encode()
+            entries[missing] = self._add(unseen.dictionary)[unseen.indices.to_numpy()]
+        buffers = [None, pa.py_buffer(self._ends), pa.py_buffer(self._pool)]
+        return pa.Array.from_buffers(pa.binary(), len(self._keys) // _KEY_BYTES, buffers).take(entries)
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The entry of each key, or 0. Keys that meet another word's entry try the next slot."""
+        stored = np.frombuffer(self._keys, np.uint64).reshape(-1, keys.shape[1])
+        found, searching, slots = np.empty(len(keys), np.int32), np.arange(len(keys)), _first_slots(keys)
+        while len(searching):
+            found[searching] = entries = self._slots.take(slots, mode="wrap")
+            differs = (stored.take(entries, axis=0) != keys).T
+            taken = np.flatnonzero((differs[0] | differs[1] | differs[2]) & (entries > 0))
+            searching, slots, keys = searching[taken], slots[taken] + 1, keys.take(taken, axis=0)
+        return found
+
+    def _add(self, words: pa.StringArray) -> np.ndarray:
+        """Describe different, unseen words, and return their entries."""
+        described = self._describe(words.to_numpy(zero_copy_only=False).tolist())
+        descriptions, bounds = flat_values(pa.array(described, pa.binary()), np.uint8)
+        keys, entries = _keys_of(words), len(self._keys) // _KEY_BYTES + np.arange(len(words))
+        self._keys += keys.tobytes()
+        self._ends += (bounds[1:] + len(self._pool)).tobytes()
+        self._pool += descriptions.tobytes()
+
+        has_room = (pc.binary_length(words).to_numpy() < _KEY_BYTES) & (entries < len(self._slots) // 2)
+        homeless, slots = entries[has_room], _first_slots(keys[has_room])
+        while len(homeless):
+            free = self._slots[slots] == 0
+            self._slots[slots[free]] = homeless[free]
+            lost = self._slots[slots] != homeless
+            homeless, slots = homeless[lost], (slots[lost] + 1) % len(self._slots)
+        return entries
+
+
+def _keys_of(words: pa.StringArray) -> np.ndarray:
+    data, bounds = flat_values(words, np.uint8)
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    from_each_byte = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", padded, strides=(1,))
+    lengths = np.minimum(np.diff(bounds), _KEY_BYTES)
+    keys = from_each_byte[bounds[:-1]].view(np.uint8).reshape(-1, _KEY_BYTES)
+    keys &= _KEY_MASKS.take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
+
+
+def _first_slots(keys: np.ndarray) -> np.ndarray:
+    return (keys @ _HASH_FACTORS >> 64 - _SLOT_BITS).view(np.int64)
+
+
+def text_numbers(bounds: np.ndarray) -> np.ndarray:
+    """The number of the text that each word is in, from the bounds of the texts."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
