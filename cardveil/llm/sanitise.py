@@ -55,7 +55,7 @@ _DETECTORS = {
     ),
     "phone": _Detector(
         r"\+",
-        r"\+[\x20().0-9-]+[0-9]",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
         lambda value: F.length(digits_of(value)).between(10, 15),
         digits_of,
     ),
