@@ -115,8 +115,11 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _segment_counts(fingerprint: Column, segment_bits: int) -> Column:
     """A fingerprint's grid point as one number, in which each segment holds the count of its own set bits."""
-    lowest_bits = int(np.uint64(sum(1 << shift for shift in range(0, _BITS, segment_bits))).astype(np.int64))
-    return sum(F.shiftrightunsigned(fingerprint, bit).bitwiseAND(lowest_bits) for bit in range(segment_bits))
+    top = _BITS - segment_bits
+    lowest_bits = sum(1 << shift for shift in range(0, top, segment_bits))
+    counts = sum(F.shiftrightunsigned(fingerprint, bit).bitwiseAND(lowest_bits) for bit in range(segment_bits))
+    # Adding into the sign bit would count as an overflow.
+    return counts.bitwiseOR(F.shiftleft(F.bit_count(F.shiftrightunsigned(fingerprint, top)).cast("bigint"), top))
 
 
 def _visit_cells(fingerprints: DataFrame, segment_bits: int, radius: int) -> DataFrame:
