@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardveil.operators import minting, token_map
-from cardveil.operators.tokenizer import Tokenizer, read_token_map
+from cardveil.operators.tokenizer import mint_tokens, unseen_keys
 from cardveil.services import TokenService
+from cardveil.sources import scratch
 from cardveil.sources.reports import Reports
 from cardveil.sources.token_store import DEFAULT_FILES, TokenStore
 
@@ -27,7 +28,7 @@ def merge_token_map(store: TokenStore, imports: DataFrame, reports: Reports, fil
 
     A delivery with a null token is reported and left out whole.
     """
-    pairs = _checked_pairs(store)
+    pairs, _ = store.checked_pairs()
     accepted, refused = token_map.split_imports(imports)
     if refused.rows:
         _log.warning("%d imports hold null tokens and were refused", refused.rows)
@@ -39,12 +40,16 @@ def merge_token_map(store: TokenStore, imports: DataFrame, reports: Reports, fil
 
 def compact_token_map(store: TokenStore, files: int = DEFAULT_FILES) -> DataFrame:
     """Rewrite the map as one row per key, and return it as read back, with what each key had before."""
-    return store.rewrite(token_map.compact_pairs(_checked_pairs(store)), files).df
+    pairs, _ = store.checked_pairs()
+    return store.rewrite(token_map.compact_pairs(pairs), files).df
 
 
 def grow_token_map(store: TokenStore, keys: DataFrame, service: TokenService) -> DataFrame:
     """Mint a token for every ``card_key`` that the map lacks, and return the appended pairs as read back."""
-    return store.append(Tokenizer(store.pairs(), service).resolve(keys).new_pairs).df
+    pairs, _ = store.checked_pairs()
+    with scratch.scope():
+        unseen = scratch.stage(unseen_keys(keys, pairs), "unseen")
+        return store.append(mint_tokens(unseen.df, unseen.rows, service)).df
 
 
 def append_minted_pairs(store: TokenStore, requests: DataFrame, reports: Reports) -> DataFrame:
@@ -54,12 +59,6 @@ def append_minted_pairs(store: TokenStore, requests: DataFrame, reports: Reports
     return store.append(minting.recover_pairs(requests, store.pairs())).df
 
 
-def _checked_pairs(store: TokenStore) -> DataFrame:
-    pairs = store.pairs()
-    read_token_map(pairs)
-    return pairs
-
-
 def _as_refusals(df: DataFrame, table: str, id_column: str, refusal: Column) -> DataFrame:
     return df.select(
         F.lit(table).alias("table_name"),

@@ -7,12 +7,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.errors import TokenMapError, TokenServiceError
+from cardveil.errors import TokenServiceError
 from cardveil.operators.lookup import estimate_uses, lookup_join
 from cardveil.services import ExpressionService, TokenService
 from cardveil.settings import fits_broadcast
 from cardveil.sources.scratch import stage
-from cardveil.sources.token_store import TokenStore, dedup_token_map
+from cardveil.sources.token_store import TokenStore, count_sound_pairs, dedup_token_map
 
 _KEY, _TOKEN = "__lookup_key", "__lookup_token"
 
@@ -57,11 +57,8 @@ class Resolution(TokenLookup):
 
 
 def read_token_map(pairs: DataFrame) -> TokenLookup:
-    """The map in force for stored pairs. A null token stops the run, before a smallest token can hide it."""
-    rows, tokens = pairs.agg(F.count(F.lit(1)), F.count("token")).first()
-    if tokens < rows:
-        raise TokenMapError(f"the token map holds {rows - tokens} pairs without a token")
-    return TokenLookup(dedup_token_map(pairs), rows)
+    """The map in force for stored pairs, none of which may lack its token."""
+    return TokenLookup(dedup_token_map(pairs), count_sound_pairs(pairs))
 
 
 def keys_of(df: DataFrame, *keys: Column) -> DataFrame:
@@ -141,9 +138,8 @@ class Tokenizer:
     def _with_stored_tokens(self, claims: DataFrame) -> DataFrame:
         """Both sides have one row per key, so this join has no hot key."""
         spark = claims.sparkSession
-        pairs = self.store.pairs() if self.store else self._token_map
-        stored = read_token_map(pairs) if self.store else self._fixed_map
-        if not fits_broadcast(spark, stored.rows):
+        pairs, stored_rows = self.store.checked_pairs() if self.store else (self._token_map, self._fixed_map.rows)
+        if not fits_broadcast(spark, stored_rows):
             asked = stage(claims, "claims")
             claims = asked.df
             if fits_broadcast(spark, asked.rows):

@@ -19,26 +19,40 @@ _FINDINGS = (
     "scanned_at timestamp_ntz"
 )
 _REFUSALS = "table_name string, file_name string, refusal string, columns array<string>, refused_at timestamp_ntz"
+_FAULTS = "file_name string, fault string, detail string, read_at timestamp_ntz"
+
+_MAX_APPENDS = 64
 
 
 class Reports:
-    """The tables ``findings`` and ``refusals`` below one folder."""
+    """The tables ``findings``, ``refusals`` and ``faults`` below one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.findings = VersionedTable(spark, f"{folder}/findings", _FINDINGS)
         self.refusals = VersionedTable(spark, f"{folder}/refusals", _REFUSALS)
+        self.faults = VersionedTable(spark, f"{folder}/faults", _FAULTS)
 
     def write_findings(self, findings: DataFrame) -> Staged:
         """Append one masked record per leak, with the time of the scan, and read these records back."""
         safe = findings.withColumn("column_name", blank_candidates(F.col("column_name")))
-        return self.findings.append(safe.select(*FINDING_COLUMNS, utc_time(F.now()).alias("scanned_at")))
+        return _append(self.findings, safe.select(*FINDING_COLUMNS, utc_time(F.now()).alias("scanned_at")))
 
     def write_refusals(self, verdicts: DataFrame) -> None:
         """Append one record per delivery that has a ``refusal``, with the ``columns`` that caused it."""
         refused = verdicts.where(F.col("refusal").isNotNull())
         now = utc_time(F.now()).alias("refused_at")
         columns = F.transform("columns", blank_candidates).alias("columns")
-        self.refusals.append(refused.select("table_name", "file_name", "refusal", columns, now))
+        _append(self.refusals, refused.select("table_name", "file_name", "refusal", columns, now))
+
+    def write_faults(self, faults: DataFrame | None) -> None:
+        """Append what went wrong in reading a landing's files, if anything did."""
+        if faults is not None:
+            _append(self.faults, faults.withColumn("read_at", utc_time(F.now())))
+
+
+def _append(table: VersionedTable, records: DataFrame) -> Staged:
+    table.gather(_MAX_APPENDS)
+    return table.append(records)
 
 
 def write_json_lines(series: DataFrame, folder: str) -> DataFrame:

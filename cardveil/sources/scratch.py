@@ -1,14 +1,14 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a result there cuts its lineage, freezes it and survives the loss of any executor. These tables can
-hold card numbers, so the folder needs the same access control as the token map. Each application works in
-a folder of its own, which is removed when it ends.
+hold card numbers, so each application works in a folder of its own that no other user can enter. Jobs free their
+tables as they finish, and what is left is removed when the application ends.
 """
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -38,10 +38,11 @@ class OwnFolder:
         self._entries: list[str] = []
         self.path = f"{parent}/{self._name}"
 
-    def list_in(self, index: str) -> None:
-        """Create an empty file with this folder's name in another folder."""
-        storage.touch(self._spark, entry := f"{index}/{self._name}")
-        self._entries.append(entry)
+    def list_as(self, entry: str) -> bool:
+        """Create a file that holds this folder's name, unless somebody else has taken its path."""
+        if created := storage.create_once(self._spark, entry, self._name, draft=f"{self.path}/_entry"):
+            self._entries.append(entry)
+        return created
 
     def remove(self) -> None:
         """Delete the files that list the folder, then the folder with all that was written to it."""
@@ -50,9 +51,9 @@ class OwnFolder:
             files.delete(location, True)
 
     def remove_at_exit(self) -> None:
-        """Create the folder now, and delete it when the application ends."""
+        """Create the folder now, for its owner only, and delete it when the application ends."""
+        storage.make_private_folder(self._spark, self.path)
         files, location = storage.hadoop_path(self._spark, self.path)
-        files.mkdirs(location)
         files.deleteOnExit(location)
 
 
@@ -96,7 +97,7 @@ def stage(df: DataFrame, label: str, **metrics: Column) -> Staged:
 
 @contextmanager
 def scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, so that a stream does not pile them up."""
+    """Remove the scratch folders made inside the block when it ends, so that they do not pile up."""
     folders: list[OwnFolder] = []
     reset = _scope.set(folders)
     try:
@@ -107,6 +108,13 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
+def result_of(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Run a job and keep its result, but none of the scratch tables that it made on the way."""
+    path = new_folder(spark, label)
+    with scope():
+        return write_table(job(), path).df
+
+
 def _application_root(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _roots_lock:

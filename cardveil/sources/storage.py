@@ -1,5 +1,6 @@
 """Single file-system calls through Hadoop, so that a path means what it means to Spark's readers."""
 
+import os
 import re
 from contextlib import closing
 from urllib.parse import unquote
@@ -20,9 +21,9 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def hadoop_setting(spark: SparkSession, name: str) -> str | None:
-    """One value of the configuration that Spark's file systems use."""
-    return spark._jsc.hadoopConfiguration().get(name)
+def file_system_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings of the session's file systems, credentials included."""
+    return dict(spark._jsc.hadoopConfiguration().getValByRegex(r"^d?fs\."))
 
 
 def qualify(spark: SparkSession, path: str) -> str:
@@ -48,6 +49,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """A name for a file's present content, made of its time and size."""
+    files, location = hadoop_path(spark, path)
+    status = files.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def bytes_below(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    files, location = hadoop_path(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def existing(spark: SparkSession, path: str) -> str:
     """The path of an input, which stops the run if there is nothing at it."""
     if not exists(spark, path):
@@ -91,17 +105,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file where there is none yet."""
+def make_private_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that only its owner can enter, where the file system has permissions."""
     files, location = hadoop_path(spark, path)
-    files.create(location, False).close()
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder another path on the same file system."""
-    files, location = hadoop_path(spark, source)
-    if not files.rename(location, hadoop_path(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+    files.mkdirs(location)
+    files.setPermission(location, _java_class(spark, "org.apache.hadoop.fs.permission.FsPermission")("700"))
+
+
+def create_once(spark: SparkSession, path: str, text: str, draft: str) -> bool:
+    """Create a small file with its whole text in one step, by way of a new ``draft``. False if it exists already."""
+    files, target = hadoop_path(spark, qualify(spark, path))
+    source = hadoop_path(spark, qualify(spark, draft))[1]
+    with closing(files.create(source, False)) as stream:
+        stream.write(text.encode())
+    files.mkdirs(target.getParent())
+    if target.toUri().getScheme() != "file":
+        return not files.exists(target) and files.rename(source, target)
+    # Only the local file system lets a rename replace a file, so there a link is made instead.
+    try:
+        os.link(source.toUri().getPath(), target.toUri().getPath())
+    except FileExistsError:
+        return False
+    return True
 
 
 def literal(path: str) -> str:

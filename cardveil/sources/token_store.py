@@ -12,9 +12,11 @@ from cardveil.sources.versioned import Version, VersionedTable
 PAIR_SCHEMA = "card_key string, token string"
 DEFAULT_FILES = 24
 
-# A stream appends with nearly every batch; after this many appends the map is gathered into few files again.
+# A stream appends with nearly every batch; after this many appends the small ones are gathered.
 _MAX_APPENDS = 64
 
+_ADOPTED = "adopted"
+
 
 def as_pairs(df: DataFrame, key_column: str = "card_key", token_column: str = "token") -> DataFrame:
     """Two columns of any table as ``card_key`` and ``token``, both text."""
@@ -35,6 +37,14 @@ def dedup_token_map(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("card_key").isNotNull()).groupBy("card_key").agg(F.min("token").alias("token"))
 
 
+def count_sound_pairs(pairs: DataFrame) -> int:
+    """The number of pairs. A null token stops the run, before a smallest token can hide it."""
+    rows, tokens = pairs.agg(F.count(F.lit(1)), F.count("token")).first()
+    if tokens < rows:
+        raise TokenMapError(f"the token map holds {rows - tokens} pairs without a token")
+    return rows
+
+
 class TokenStore:
     """A map that grows by appends and is rewritten without ever overwriting a stored pair.
 
@@ -50,27 +60,51 @@ class TokenStore:
         self._table = VersionedTable(spark, self.path, PAIR_SCHEMA)
         self._adopted = adopted
         self._last_read: list[Version] | None = None
+        self._sound_rows: dict[str, int] = {}
         if adopted is None and not create and not self._table.versions():
             raise TokenMapError(f"there is no token map at {self.path}")
 
     def pairs(self) -> DataFrame:
         """All stored pairs as they lie, repeats included."""
-        self._last_read = versions = self._table.versions()
-        if self._adopted is not None and not any(version.whole for version in versions):
-            return as_pairs(self._adopted).unionByName(self._table.read(versions))
-        return self._table.read(versions)
+        self._last_read = self._table.versions()
+        return self._read(self._sources(self._last_read))
+
+    def checked_pairs(self) -> tuple[DataFrame, int]:
+        """The same with an upper bound of their number, unless one lacks its token.
+
+        Each version is checked once, and one that this store wrote was checked on its way out. A long run
+        therefore reads the map only to look keys up.
+        """
+        pairs, sources = self.pairs(), self._sources(self._last_read)
+        if unchecked := [source for source in sources if source not in self._sound_rows]:
+            rows = count_sound_pairs(self._read(unchecked))
+            self._sound_rows |= dict.fromkeys(unchecked, 0) | {unchecked[0]: rows}
+        self._sound_rows = {source: self._sound_rows[source] for source in sources}
+        return pairs, sum(self._sound_rows.values())
 
     def append(self, new_pairs: DataFrame) -> Staged:
         """Store pairs whose keys are not in the map yet, and read them back. Either all of them appear or none."""
-        appended = self._table.append(new_pairs, based_on=self._take_last_read())
-        if len(self._table.versions()) > _MAX_APPENDS:
-            self._table.replace(self.pairs().hint("rebalance"), self._take_last_read())
+        appended = self._note(self._table.append(new_pairs, self._take_last_read(), tokens=F.count("token")))
+        self._note(self._table.gather(_MAX_APPENDS, tokens=F.count("token")))
         return appended
 
     def rewrite(self, pairs: DataFrame, files: int = DEFAULT_FILES) -> Staged:
         """Make these pairs the map, and read them back. Until then, readers see the map as it was."""
         in_files = pairs.repartition(files, "card_key").sortWithinPartitions("card_key")
-        return self._table.replace(in_files, self._take_last_read())
+        return self._note(self._table.replace(in_files, self._take_last_read(), tokens=F.count("token")))
+
+    def _sources(self, versions: list[Version]) -> list[str]:
+        uses_adopted = self._adopted is not None and not any(version.whole for version in versions)
+        return [_ADOPTED] * uses_adopted + [version.path for version in versions]
+
+    def _read(self, sources: list[str]) -> DataFrame:
+        own = self._table.read([version for version in self._last_read if version.path in sources])
+        return as_pairs(self._adopted).unionByName(own) if _ADOPTED in sources else own
+
+    def _note(self, written: Staged | None) -> Staged | None:
+        if written and written.rows == written.metrics["tokens"] > 0:
+            self._sound_rows[self._table.last_written] = written.rows
+        return written
 
     def _take_last_read(self) -> list[Version] | None:
         last_read, self._last_read = self._last_read, None

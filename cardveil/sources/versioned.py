@@ -1,8 +1,11 @@
 """Parquet tables that change by adding folders, so that a stop never damages what is stored.
 
-Every write goes to a new numbered folder. It counts once an empty file of the same name is in ``_commits``.
+Every write goes to a new numbered folder. It counts once a file in ``_commits``, named by the number alone, holds
+the folder's name. Only one writer can create that file. Small versions are gathered with their like, never with a
+much larger one, so a row is rewritten a number of times that grows only with the logarithm of the table's size.
 """
 
+import math
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -19,16 +22,25 @@ Merge = Callable[[DataFrame], DataFrame]
 
 COMPACT_AFTER = 16
 
-_FOLDER_NAME = re.compile(r"([0-9]+)-(added|whole)-[0-9a-f]+")
+# A version is gathered with those after it if it is at most this many times their size.
+_GATHER_RATIO = 2
+
+_FOLDER_NAME = re.compile(r"([0-9]+)-(added|whole|since([0-9]+))-[0-9a-f]+")
+_WHOLE = -1
 
 
 class Version(NamedTuple):
-    """One completed write: either added rows, or the whole table."""
+    """One completed write. It stands for all writes from the number ``since`` up to its own."""
 
     number: int
-    whole: bool
+    since: int
     path: str
 
+    @property
+    def whole(self) -> bool:
+        """Whether it was written as the whole table."""
+        return self.since == _WHOLE
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer drops from any plan that uses it."""
@@ -53,13 +65,24 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self._own: list[OwnFolder] = []
+        self._committed: dict[str, Version] = {}
 
     def versions(self) -> list[Version]:
         """The versions that make up the table, oldest first."""
-        names = map(_FOLDER_NAME.fullmatch, storage.names_in(self.spark, f"{self.path}/_commits"))
-        found = sorted(Version(int(n[1]), n[2] == "whole", f"{self.path}/{n[0]}") for n in names if n)
-        start = max((index for index, version in enumerate(found) if version.whole), default=0)
-        return found[start:]
+        commits = (name for name in storage.names_in(self.spark, f"{self.path}/_commits") if name[0].isdigit())
+        live, below = {}, math.inf
+        for commit in sorted(commits, reverse=True):
+            if int(commit.partition("-")[0]) < below:
+                live[commit] = self._committed.get(commit) or self._read_commit(commit)
+                below = live[commit].since
+        self._committed = live
+        return sorted(live.values())
+
+    def _read_commit(self, commit: str) -> Version:
+        """Tables of release 0.1 have empty commit files that are named like their folders."""
+        folder = storage.read_small_text(self.spark, f"{self.path}/_commits/{commit}") if commit.isdigit() else commit
+        number, kind, since = _FOLDER_NAME.fullmatch(folder).groups()
+        return Version(int(number), _WHOLE if kind == "whole" else int(since or number), f"{self.path}/{folder}")
 
     def next_number(self) -> int:
         """The lowest number that no write has completed or passed."""
@@ -74,30 +97,49 @@ class VersionedTable:
         paths = [storage.literal(version.path) for version in (self.versions() if versions is None else versions)]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
-    def append(self, rows: DataFrame, number: int | None = None, based_on: list[Version] | None = None) -> Staged:
+    @property
+    def last_written(self) -> str:
+        """The folder of the last write that this object completed."""
+        return self._own[-1].path
+
+    def append(self, rows: DataFrame, based_on: list[Version] | None = None, **metrics: Column) -> Staged:
         """Add rows and read them back, with any columns that they have beyond the table's."""
-        return self._write(rows, "added", number, based_on)
+        return self._write(rows, None, None, based_on, **metrics)
 
-    def replace(self, rows: DataFrame, based_on: list[Version] | None = None) -> Staged:
+    def replace(self, rows: DataFrame, based_on: list[Version] | None = None, **metrics: Column) -> Staged:
         """Make these rows the whole table and read them back. They may be computed from the table itself."""
-        return self._write(rows, "whole", None, based_on)
+        return self._write(rows, _WHOLE, None, based_on, **metrics)
+
+    def gather(self, max_versions: int, **metrics: Column) -> Staged | None:
+        """If there are more versions than this, rewrite the small recent ones as one, and return it."""
+        if len(live := self.versions()) <= max_versions:
+            return None
+        recent = self._small_recent(live, at_least=max(len(live) // 4, 2))
+        return self._write(self.read(recent).hint("rebalance"), recent[0].since, None, live, **metrics)
+
+    def _small_recent(self, live: list[Version], at_least: int) -> list[Version]:
+        sizes = [storage.bytes_below(self.spark, version.path) for version in live]
+        first = len(live) - at_least
+        while first > 0 and sizes[first - 1] <= _GATHER_RATIO * sum(sizes[first:]):
+            first -= 1
+        return live[first:]
 
     def _write(
-        self, rows: DataFrame, kind: str, number: int | None, based_on: list[Version] | None, **metrics: Column
+        self, rows: DataFrame, since: int | None, number: int | None, based_on: list[Version] | None, **metrics: Column
     ) -> Staged:
         based_on = self.versions() if based_on is None else based_on
-        label = f"{_number_after(based_on) if number is None else number:010d}-{kind}"
-        folder = OwnFolder(self.spark, self.path, label)
+        commit = f"{_number_after(based_on) if number is None else number:010d}"
+        kind = {None: "added", _WHOLE: "whole"}.get(since, f"since{since}")
+        folder = OwnFolder(self.spark, self.path, f"{commit}-{kind}")
         written = write_table(rows, folder.path, **metrics)
-        if self.versions() != based_on:
-            folder.remove()
-            raise ConcurrentWriteError(f"another job has changed {self.path}; run this one again")
-        if kind == "added" and number is None and not written.rows:
+        if since is None and number is None and not written.rows:
             folder.remove()
             return Staged(no_rows(self.spark, rows.schema), 0, written.metrics)
+        if self.versions() != based_on or not folder.list_as(f"{self.path}/_commits/{commit}"):
+            folder.remove()
+            raise ConcurrentWriteError(f"another job has changed {self.path}; run this one again")
 
-        folder.list_in(f"{self.path}/_commits")
-        if kind == "whole":
+        if since is not None:
             self._remove_own_folders(keep={version.path for version in based_on})
         self._own.append(folder)
         return written
@@ -114,11 +156,13 @@ class MergedTable(VersionedTable):
     """A versioned table whose rows are folded together by ``merge``, such as "the latest row per key".
 
     An update appends only its own rows, so its cost does not grow with the table, and readers merge what has
-    piled up. Every so many updates the merged table is written whole. ``merge`` must give the same result
+    piled up. Every so many updates the recent ones are written merged. ``merge`` must give the same result
     when some of its input has been merged before.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Merge, compact_after: int | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge, compact_after: int | None = None
+    ):
         super().__init__(spark, path, schema)
         self.merge = merge
         self.compact_after = compact_after or COMPACT_AFTER
@@ -133,8 +177,9 @@ class MergedTable(VersionedTable):
         if number is not None and number < _number_after(live):
             return None
         if len(live) < self.compact_after:
-            return self._write(rows, "added", number, live, **metrics)
-        return self._write(self._merged_with(live, rows), "whole", number, live, **metrics)
+            return self._write(rows, None, number, live, **metrics)
+        recent = self._small_recent(live, at_least=math.ceil(len(live) / 4))
+        return self._write(self._merged_with(recent, rows), recent[0].since, number, live, **metrics)
 
     def _merged_with(self, versions: list[Version], rows: DataFrame) -> DataFrame:
         return self.merge(self.read(versions).unionByName(rows))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from cardveil.jobs.protect import require_private_store
 from cardveil.operators.tokenize import protected_schema, tokenize_table
 from cardveil.operators.tokenizer import Tokenizer
-from cardveil.sources.versioned import VersionedTable
+from cardveil.sources.versioned import MergedTable
 from cardveil.streaming.base import StreamJob
 
 
@@ -26,7 +26,8 @@ class TokenizeStream(StreamJob):
     ):
         super().__init__(spark, folder)
         require_private_store(tokenizer, f"{folder}/rows")
-        self._rows = VersionedTable(spark, f"{folder}/rows", protected_schema(schema, [*key_columns, *text_columns]))
+        written = protected_schema(schema, [*key_columns, *text_columns])
+        self._rows = MergedTable(spark, f"{folder}/rows", written, merge=lambda rows: rows.hint("rebalance"))
         self._tokenizer = tokenizer
         self._key_columns = key_columns
         self._text_columns = text_columns
@@ -34,7 +35,7 @@ class TokenizeStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not self._rows.has(batch_id):
             protected = tokenize_table(batch, self._tokenizer, self._key_columns, self._text_columns)
-            self._rows.append(protected.rows, batch_id)
+            self._rows.update(protected.rows, batch_id)
 
     def result(self) -> DataFrame:
         return self._rows.read()

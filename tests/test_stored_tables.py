@@ -15,7 +15,7 @@ from cardveil.plans.warehouse import Warehouse
 from cardveil.sources import scratch, token_store
 from cardveil.sources.token_store import PAIR_SCHEMA, TokenStore
 from cardveil.sources.versioned import KeyedTable, MergedTable
-from tests.support import assert_matches_sql, rows, table
+from tests.support import assert_matches_sql, land, rows, table
 
 IMPORTS = "delivery_id bigint, card_key string, token string"
 
@@ -81,6 +81,50 @@ def test_a_rewrite_cannot_lose_what_another_job_appended_meanwhile(spark, store)
     assert rows(store.pairs()) == [("k1", "a"), ("k2", "b")]
 
 
+def test_of_two_appends_that_both_pass_their_check_only_the_first_commits(spark, store, monkeypatch):
+    commit = scratch.OwnFolder.list_as
+
+    def overtaken(folder: scratch.OwnFolder, entry: str) -> bool:
+        monkeypatch.undo()
+        TokenStore(spark, store.path, create=True).append(pairs(spark, k1="first"))
+        return commit(folder, entry)
+
+    monkeypatch.setattr(scratch.OwnFolder, "list_as", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        store.append(pairs(spark, k1="second"))
+    assert rows(store.pairs()) == [("k1", "first")]
+
+
+def test_each_version_of_the_map_is_checked_once_and_an_own_one_never_read_for_it(spark, tmp_path, monkeypatch):
+    counted, count = [], token_store.count_sound_pairs
+    monkeypatch.setattr(token_store, "count_sound_pairs", lambda df: counted.append(count(df)) or counted[-1])
+    store = TokenStore(spark, str(tmp_path), adopted=pairs(spark, k1="a", k2="b"))
+    for key in ("k3", "k4"):
+        store.checked_pairs()
+        store.append(pairs(spark, **{key: "t"}))
+    assert store.checked_pairs()[1] == 4 and counted == [2]
+    TokenStore(spark, str(tmp_path)).append(pairs(spark, k5=None))
+    with pytest.raises(TokenMapError):
+        store.checked_pairs()
+
+
+def test_a_map_with_the_commit_files_of_the_first_release_is_continued(spark, tmp_path):
+    pairs(spark, k1="a").write.parquet(str(tmp_path / "0000000000-whole-0a"))
+    land(tmp_path / "_commits", {"0000000000-whole-0a": ""})
+    store = TokenStore(spark, str(tmp_path))
+    store.append(pairs(spark, k2="b"))
+    assert rows(store.pairs()) == [("k1", "a"), ("k2", "b")]
+
+
+def test_small_updates_never_rewrite_a_large_version(spark, tmp_path):
+    ids = MergedTable(spark, str(tmp_path), "id bigint", lambda found: found.distinct(), compact_after=3)
+    ids.update(spark.range(50_000))
+    (large,) = ids.versions()
+    for number in range(5):
+        ids.update(spark.range(49_999, 50_001 + number, numPartitions=1))
+    assert ids.versions()[0] == large and len(ids.versions()) <= 3 and ids.current().count() == 50_005
+
+
 def test_many_appends_are_gathered_without_losing_a_pair(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "_MAX_APPENDS", 2)
     store = TokenStore(spark, str(tmp_path), adopted=pairs(spark, old="o"))
@@ -135,6 +179,7 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
         passing = Path(urlparse(scratch.stage(spark.range(3), "passing").df.inputFiles()[0]).path)
         assert passing.exists()
     assert not passing.parent.exists() and kept.df.count() == 3
+    assert passing.parents[1].stat().st_mode & 0o777 == 0o700
 
 
 def test_a_cluster_must_name_its_shared_folder():

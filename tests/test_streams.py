@@ -14,10 +14,10 @@ from tests.support import assert_matches_sql
 @pytest.fixture
 def stops(monkeypatch) -> list[str]:
     """Makes every stream fail straight after each commit to a stored table, and starts it again until it ends."""
-    commit, start, stopped_after = OwnFolder.list_in, StreamJob.start, []
+    commit, start, stopped_after = OwnFolder.list_as, StreamJob.start, []
 
-    def commit_and_fail(folder: OwnFolder, index: str) -> None:
-        commit(folder, index)
+    def commit_and_fail(folder: OwnFolder, entry: str) -> None:
+        commit(folder, entry)
         stopped_after.append(folder.path)
         raise RuntimeError("stopped on purpose")
 
@@ -31,7 +31,7 @@ def stops(monkeypatch) -> list[str]:
                 assert "stopped on purpose" in str(failure)
         raise AssertionError("the stream keeps repeating its writes")
 
-    monkeypatch.setattr(OwnFolder, "list_in", commit_and_fail)
+    monkeypatch.setattr(OwnFolder, "list_as", commit_and_fail)
     monkeypatch.setattr(StreamJob, "start", start_until_done)
     return stopped_after
 
