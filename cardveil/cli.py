@@ -25,8 +25,7 @@ from cardveil.operators.records import without_import
 from cardveil.operators.routing import data_files
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.plans.catalog import QUERIES
-from cardveil.services import TokenService
-from cardveil.services.configured import configured_service
+from cardveil.services.configured import Services, configured_service, supply
 from cardveil.services.ff1 import FF1Service
 from cardveil.services.rehearsal import REHEARSAL_SERVICE
 from cardveil.services.remote import ServiceSettings, http_service
@@ -141,24 +140,22 @@ class Commands:
     def _store(self, create: bool) -> TokenStore:
         return TokenStore(self._spark, self._state("token_map"), create=create)
 
-    def _service(self) -> TokenService:
-        options = self._options
-        if options.service_settings:
-            return http_service(ServiceSettings.from_file(options.service_settings))
-        if options.ff1_secret:
-            return FF1Service.from_file(self._spark, options.ff1_secret)
-        if service := REHEARSAL_SERVICE if options.rehearsal else configured_service(self._spark):
-            return service
-        raise ConfigurationError("name a token service with --service-settings or --ff1-secret")
-
     def _tokenizer(self) -> Tokenizer:
-        return Tokenizer(self._store(self._options.create_map), self._service())
+        return Tokenizer(self._store(self._options.create_map), configured_service(self._spark))
 
     def _intake(self) -> Intake:
         destination = Destination(self._spark, self._options.destination, self._state("publishing"))
         return Intake(self._policies(), self._tokenizer(), destination, self._reports(), self._options.archive)
 
 
+def _named_services(spark: SparkSession, options: argparse.Namespace) -> Services:
+    return Services(
+        custom=REHEARSAL_SERVICE if options.rehearsal else None,
+        remote=options.service_settings and http_service(ServiceSettings.from_file(options.service_settings)),
+        ff1=options.ff1_secret and FF1Service.from_file(spark, options.ff1_secret),
+    )
+
+
 def _summarize(outcomes: DataFrame, good: Sequence[str]) -> int:
     counts = dict(outcomes.toDF("outcome").groupBy("outcome").count().collect())
     print(", ".join(f"{outcome}: {count}" for outcome, count in sorted(counts.items())) or "no data files")
@@ -192,6 +189,10 @@ def _add_protect_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("policies", help="JSON file of column policies, keyed by table")
     _add_state_options(command)
     command.add_argument("--create-map", action="store_true", help="start an empty token map if there is none")
+    _add_service_options(command)
+
+
+def _add_service_options(command: argparse.ArgumentParser) -> None:
     service = command.add_mutually_exclusive_group()
     service.add_argument("--service-settings", metavar="FILE", help="JSON settings of an HTTP token service")
     service.add_argument("--ff1-secret", metavar="FILE", help="hexadecimal AES key for built-in FF1 tokens")
@@ -206,6 +207,7 @@ def _add_intake_options(command: argparse.ArgumentParser) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cardveil", description=__doc__)
+    parser.set_defaults(rehearsal=False, service_settings=None, ff1_secret=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(run: Callable[[Commands], int], options: Callable[[argparse.ArgumentParser], None] | None = None):
@@ -233,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.adopt_map, _add_import_options)
     add(Commands.compact_map, _add_rewrite_options)
 
-    query = add(Commands.query)
+    query = add(Commands.query, _add_service_options)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("tables", help="folder with one NAME.parquet per table")
     query.add_argument("--output", help="new folder for the whole result as Parquet")
@@ -243,13 +245,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(options: argparse.Namespace) -> int:
+    spark = get_session(settings=dict(options.conf or []))
+    earlier = supply(_named_services(spark, options))
+    try:
+        with scratch.scope():
+            return options.run(Commands(spark, options))
+    finally:
+        supply(earlier)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        return options.run(Commands(get_session(settings=dict(options.conf or [])), options))
+        return _run(options)
     except CardveilError as error:
         _log.error("%s", error)
     except Exception:

@@ -8,9 +8,6 @@ from cardveil.operators import minting, profiling, sketches, token_map
 from cardveil.operators.tokenizer import distinct_keys
 from cardveil.plans.warehouse import CARD_COLUMNS, Warehouse
 from cardveil.services.configured import configured_ff1, configured_remote
-from cardveil.services.ff1 import FF1Service
-from cardveil.services.rehearsal import REHEARSAL_SECRET, REHEARSAL_SETTINGS, rehearsal_transport
-from cardveil.services.remote import http_service
 
 
 def _auth_keys(tables: Warehouse, *columns: str) -> DataFrame:
@@ -35,19 +32,14 @@ def grow_token_map(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def mint_via_service(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Fetch and append tokens for the authorizations' unseen keys through the HTTP client.
-
-    If the session names no service, the client talks to the rehearsal stand-in instead of a network.
-    """
+    """Fetch and append tokens for the authorizations' unseen keys from the outside service."""
     tables = Warehouse(spark, data_dir, work_dir)
-    service = configured_remote(spark) or http_service(REHEARSAL_SETTINGS, rehearsal_transport)
-    return map_upkeep.grow_token_map(tables.store, _auth_keys(tables), service)
+    return map_upkeep.grow_token_map(tables.store, _auth_keys(tables), configured_remote(spark))
 
 
 def mint_tokens_ff1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encrypt every key of the authorizations with FF1, under the session's secret or else the rehearsal one."""
-    service = configured_ff1(spark) or FF1Service(REHEARSAL_SECRET)
-    return service.mint(distinct_keys(_auth_keys(Warehouse(spark, data_dir))))
+    """Encrypt every key of the authorizations with FF1, under the secret that was named."""
+    return configured_ff1(spark).mint(distinct_keys(_auth_keys(Warehouse(spark, data_dir))))
 
 
 def mint_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

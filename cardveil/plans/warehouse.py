@@ -13,7 +13,6 @@ from cardveil.operators.segments import mentioned_keys
 from cardveil.operators.tokenizer import Tokenizer, TokenLookup, read_token_map
 from cardveil.services import TokenService
 from cardveil.services.configured import configured_service
-from cardveil.services.rehearsal import REHEARSAL_SERVICE
 from cardveil.sources import storage
 from cardveil.sources.extracts import Extract, read_text_table
 from cardveil.sources.landing import TableLanding
@@ -42,7 +41,7 @@ TRAINED_UNTIL = datetime(2025, 1, 1)
 class Warehouse:
     """The tables in ``data_dir``, which are only read, and a ``work_dir`` for all that a job writes.
 
-    Unseen keys go to the token service that the session's settings name, or else to the rehearsal formula.
+    Unseen keys go to the token service that was named; see :mod:`cardveil.services.configured`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
@@ -99,7 +98,7 @@ class Warehouse:
 
     def service(self) -> TokenService:
         """What answers for unseen keys."""
-        return configured_service(self.spark) or REHEARSAL_SERVICE
+        return configured_service(self.spark)
 
     def tokenizer(self) -> Tokenizer:
         """A tokenizer for analyses, which stores nothing."""

@@ -1,7 +1,14 @@
-"""Choosing the token service by session settings, which name files and so never hold a secret themselves."""
+"""Which token service the ready-made queries use. There is no default: without one, a query that needs it stops.
+
+A program supplies services with :func:`supply`. Otherwise the session's settings choose; they name files, and so
+never hold a secret themselves.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from cardveil.errors import ConfigurationError
 from cardveil.services import TokenService
 from cardveil.services.ff1 import FF1Service
 from cardveil.services.remote import BatchService, ServiceSettings, http_service
@@ -10,18 +17,52 @@ FF1_SECRET_FILE = "spark.cardveil.ff1SecretFile"
 SERVICE_SETTINGS_FILE = "spark.cardveil.serviceSettingsFile"
 
 
-def configured_ff1(spark: SparkSession) -> FF1Service | None:
-    """FF1 with the secret that the session names, if it names one."""
-    path = spark.conf.get(FF1_SECRET_FILE, None)
-    return FF1Service.from_file(spark, path) if path else None
+@dataclass(frozen=True)
+class Services:
+    """The services at hand, by kind. Where any kind will do, the first of them is used."""
+
+    custom: TokenService | None = None
+    remote: BatchService | None = None
+    ff1: FF1Service | None = None
+
+
+_supplied = Services()
+
+
+def supply(services: Services) -> Services:
+    """Use these services from now on in this process, before any that a session names. Returns the earlier ones."""
+    global _supplied
+    earlier, _supplied = _supplied, services
+    return earlier
+
+
+def configured_ff1(spark: SparkSession) -> FF1Service:
+    """FF1 with the supplied secret, or the one that the session names."""
+    return _supplied.ff1 or FF1Service.from_file(spark, _named_file(spark, FF1_SECRET_FILE, "--ff1-secret"))
+
+
+def configured_remote(spark: SparkSession) -> BatchService:
+    """The outside service that was supplied, or the one that the session names."""
+    if _supplied.remote:
+        return _supplied.remote
+    return http_service(ServiceSettings.from_file(_named_file(spark, SERVICE_SETTINGS_FILE, "--service-settings")))
 
 
-def configured_remote(spark: SparkSession) -> BatchService | None:
-    """The outside service that the session names, if it names one."""
-    path = spark.conf.get(SERVICE_SETTINGS_FILE, None)
-    return http_service(ServiceSettings.from_file(path)) if path else None
+def configured_service(spark: SparkSession) -> TokenService:
+    """A supplied service if there is one, else the session's outside service, else its FF1 secret."""
+    if supplied := _supplied.custom or _supplied.remote or _supplied.ff1:
+        return supplied
+    if spark.conf.get(SERVICE_SETTINGS_FILE, None):
+        return configured_remote(spark)
+    if spark.conf.get(FF1_SECRET_FILE, None):
+        return configured_ff1(spark)
+    raise ConfigurationError(
+        f"name a token service with --service-settings or --ff1-secret, or in {SERVICE_SETTINGS_FILE} "
+        f"or {FF1_SECRET_FILE}"
+    )
 
 
-def configured_service(spark: SparkSession) -> TokenService | None:
-    """The outside service if there is one, else FF1 if there is a secret."""
-    return configured_remote(spark) or configured_ff1(spark)
+def _named_file(spark: SparkSession, setting: str, option: str) -> str:
+    if path := spark.conf.get(setting, None):
+        return path
+    raise ConfigurationError(f"this job needs a file named with {option}, or in {setting}")

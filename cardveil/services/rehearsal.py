@@ -1,28 +1,19 @@
-"""Stand-ins for a token service, for rehearsals on invented data.
+"""A stand-in for a token service, for rehearsals on invented data. It is used only when asked for by name.
 
 The formula is one-to-one but it is not encryption: anyone can invert it. Never use it on real numbers.
 """
 
-from typing import Any
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardveil.functions.cards import KEY_DIGITS
 from cardveil.services import ExpressionService
-from cardveil.services.remote import ServiceSettings
 
 # token = (key * FACTOR + OFFSET) mod MODULUS, which stays within a signed 64-bit integer.
 FACTOR = 773
 OFFSET = 1234567890123457
 MODULUS = 10**KEY_DIGITS
 
-# A public FF1 secret, and settings that name no real service.
-REHEARSAL_SECRET = bytes.fromhex("000102030405060708090A0B0C0D0E0F")
-REHEARSAL_SETTINGS = ServiceSettings("rehearsal:login", "rehearsal:encode", "rehearsal", "rehearsal")
-
-_SESSION = "rehearsal-session"
-
 
 def rehearsal_token(key: Column) -> Column:
     """The formula's token of a key."""
@@ -30,15 +21,3 @@ def rehearsal_token(key: Column) -> Column:
 
 
 REHEARSAL_SERVICE = ExpressionService(rehearsal_token)
-
-
-def rehearsal_transport(
-    settings: ServiceSettings, url: str, body: dict[str, Any], session: str | None
-) -> tuple[int, Any]:
-    """Answer the HTTP client's requests with the formula's tokens, inside the task and without a network."""
-    if url == settings.login_url:
-        return 200, {"auth": {"client_token": _SESSION}}
-    if session != _SESSION:
-        return 403, None
-    tokens = ((int(item["value"]) * FACTOR + OFFSET) % MODULUS for item in body["batch_input"])
-    return 200, {"data": {"batch_results": [{"encoded_value": f"{t:0{KEY_DIGITS}d}"} for t in tokens]}}

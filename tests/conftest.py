@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardveil.operators.tokenizer import Tokenizer
+from cardveil.services.configured import supply
 from cardveil.services.rehearsal import REHEARSAL_SERVICE
 from cardveil.session import get_session
 from cardveil.sources.reports import Reports
 from cardveil.sources.token_store import TokenStore
 from tests import awkward_tables
-from tests.support import AS_IF_LARGE, session_settings
+from tests.support import AS_IF_LARGE, made_up_services, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    supply(made_up_services())
     yield session
     session.stop()
 

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardveil import settings
+from cardveil.services.configured import Services
+from cardveil.services.ff1 import FF1Service
+from cardveil.services.rehearsal import REHEARSAL_SERVICE
+from cardveil.services.remote import ServiceSettings, http_service
+from cardveil.settings import BROADCAST_ROWS, SLICE_ROWS
 
 # Nothing counts as small enough to broadcast, a few rows make a key hot, and the clock has summer time.
 AS_IF_LARGE = {
-    settings.BROADCAST_ROWS: "0",
-    settings.SLICE_ROWS: "16",
+    BROADCAST_ROWS: "0",
+    SLICE_ROWS: "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
@@ -30,6 +34,9 @@ CANDIDATE = re.compile(r"(?<![0-9])0{0,2}(?:[0-9]{14,16}|(?:[0-9]{4}[-\s]){3}[0-
 # Public test card numbers, not real accounts.
 VISA, MASTERCARD, AMEX = "4111111111111111", "5555555555554444", "378282246310005"
 
+# A public FF1 secret.
+FF1_SECRET = bytes(range(16))
+
 
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(digits[::-1])) % 10 == 0
@@ -47,6 +54,19 @@ def token_of(number: str) -> str:
     return f"{(int(number) * 773 + 1234567890123457) % 10**16:016d}"
 
 
+def made_up_services() -> Services:
+    """The rehearsal formula, also behind the HTTP client with made-up credentials and no network, and FF1."""
+    settings = ServiceSettings("test:login", "test:encode", "made-up", "made-up")
+
+    def answer(_settings: ServiceSettings, url: str, body: dict, _session: str | None) -> tuple[int, dict]:
+        if url == "test:login":
+            return 200, {"auth": {"client_token": "made-up"}}
+        tokens = [(int(item["value"]) * 773 + 1234567890123457) % 10**16 for item in body["batch_input"]]
+        return 200, {"data": {"batch_results": [{"encoded_value": f"{token:016d}"} for token in tokens]}}
+
+    return Services(REHEARSAL_SERVICE, http_service(settings, answer), FF1Service(FF1_SECRET))
+
+
 def protected_text(text: str | None) -> str | None:
     def replace(match: re.Match) -> str:
         digits = re.sub("[^0-9]", "", match[0])

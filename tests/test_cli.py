@@ -76,7 +76,7 @@ def test_an_empty_landing_folder_is_no_error(run, tmp_path, capsys):
         "watch --once @mistyped @policies.json --state @state --destination @out --create-map --rehearsal",
         "merge-map @pairs.csv --state @state",
         "merge-map @mistyped.csv --state @state",
-        "query spend_per_token @mistyped --output @out",
+        "query spend_per_token @mistyped --output @out --rehearsal",
     ],
 )
 def test_a_mistake_in_the_setup_stops_the_run_before_anything_is_published(run, tmp_path, line):
@@ -88,6 +88,21 @@ def test_a_query_can_be_written_out(spark, run, tmp_path, sample_dir):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
+@pytest.mark.parametrize(
+    "query",
+    ["tokenize_key_columns", "grow_token_map", "mint_tokens_ff1 --rehearsal", "mint_via_service --ff1-secret @secret"],
+)
+def test_a_query_never_makes_tokens_without_the_service_that_it_needs(run, tmp_path, sample_dir, query):
+    name, _, options = query.partition(" ")
+    assert run(f"query {name} {sample_dir} --output @result {options}") == STOPPED
+    assert not (tmp_path / "result").exists()
+
+
+def test_a_query_uses_the_secret_that_is_named(spark, run, tmp_path, awkward_dir):
+    assert run(f"query mint_tokens_ff1 {awkward_dir} --output @result --ff1-secret @secret") == OK
+    assert rows(spark.read.parquet(str(tmp_path / "result")))[0] == ("0000000000000000", "2769449929752245")
+
+
 def test_an_upload_is_stale_an_hour_after_its_first_sighting_and_forgotten_when_it_goes(spark, tmp_path):
     health, log = HealthCheck(spark, str(tmp_path / "health")), QueueLog(spark, str(tmp_path / "queue"))
     with_upload, without = land(tmp_path / "before", {"a.csv.tmp": "x"}), land(tmp_path / "after", {"notes.txt": "x"})

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError, TokenServiceError
 from cardveil.plans.tokens import mint_tokens_ff1
-from cardveil.services import remote
+from cardveil.services import configured, remote
 from cardveil.services.configured import FF1_SECRET_FILE, configured_service
 from cardveil.services.ff1 import FF1Service
-from cardveil.services.rehearsal import REHEARSAL_SECRET
 from cardveil.services.remote import BatchService, ServiceClient, ServiceSettings
-from tests.support import VISA, key_of, plan_of, rows, run_sql, session_settings, table
+from tests.support import FF1_SECRET, VISA, key_of, plan_of, rows, run_sql, session_settings, table
 
 # The key, tweak and results of NIST's published FF1 samples for radix 10.
 SAMPLE_KEY = "2B7E151628AED2A6ABF7158809CF4F3CEF4359D8D580AA4F7F036D6F04FC6A94"
@@ -57,7 +56,7 @@ def plain_ff1(spark, secret: bytes):
 def test_ff1_gives_every_key_of_a_table_its_own_sixteen_digits(spark, awkward_dir):
     pairs = rows(mint_tokens_ff1(spark, awkward_dir))
     values = run_sql("SELECT unnest([card_no, account_no]) FROM card_auths", awkward_dir)[0].to_pylist()
-    encrypt = plain_ff1(spark, REHEARSAL_SECRET)
+    encrypt = plain_ff1(spark, FF1_SECRET)
     assert pairs == [(key, encrypt(key)) for key in sorted(set(map(key_of, values)) - {None})]
     assert len({token for _, token in pairs}) == len(pairs)
     assert all(len(token) == 16 and token.isdigit() for _, token in pairs)
@@ -69,7 +68,8 @@ def test_ff1_is_a_permutation(spark):
     assert FF1Service(bytes(16), digits=6).mint(keys).select("token").distinct().count() == 20_000
 
 
-def test_the_ff1_secret_shows_in_no_plan_and_no_representation(spark, tmp_path):
+def test_the_ff1_secret_shows_in_no_plan_and_no_representation(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(configured, "_supplied", configured.Services())
     (tmp_path / "secret").write_text(f"{SAMPLE_KEY}\n")
     with session_settings(spark, {FF1_SECRET_FILE: str(tmp_path / "secret")}):
         service = configured_service(spark)
