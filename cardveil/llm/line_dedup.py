@@ -9,7 +9,6 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardveil.functions.columns import total
 from cardveil.llm.documents import row_key, whole_text
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources.scratch import stage
@@ -32,11 +31,11 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_length: int =
     common = stage(counted.where(F.col("documents") >= min_documents).drop("documents"), "common-lines")
 
     lost = lookup_join(lines, common.df, "line_hash", common.rows, "inner").where("not (row_key.doc_id <=> keeper)")
-    by_document = lost.groupBy("row_key").agg(F.collect_set("position").alias("dropped"))
-    losses = stage(by_document, "lost-lines", positions=total(F.size("dropped")))
+    losses = stage(lost.groupBy("row_key").agg(F.collect_set("position").alias("dropped")), "lost-lines").df
 
-    texts = docs.select(row_key(), whole_text().alias("text"))
-    marked = lookup_join(texts, losses.df, "row_key", losses.metrics["positions"])
+    # Much of any real corpus loses a line, so the losses are never broadcast. Being staged, they get a shuffle of
+    # their own, which lets Spark split the partition of a row that is repeated very often.
+    marked = docs.select(row_key(), whole_text().alias("text")).join(losses.hint("shuffle_hash"), "row_key", "left")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     reassembled = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")
     return marked.withColumn("lines", F.split("text", "\n")).select(
