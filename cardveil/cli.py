@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from cardveil.errors import CardveilError, ConcurrentWriteError, ConfigurationError
 from cardveil.jobs import map_upkeep
+from cardveil.jobs.audit import audit_written
 from cardveil.jobs.destination import Destination
 from cardveil.jobs.health import HealthCheck
 from cardveil.jobs.intake import MERGED, Intake
 from cardveil.jobs.protect import protect_files
 from cardveil.jobs.publish import PUBLISHED
+from cardveil.jobs.uploads import FINISHED, INTACT, finish_uploads
 from cardveil.operators.queue import METRICS_PERIOD_SECONDS
 from cardveil.operators.records import without_import
 from cardveil.operators.routing import data_files
@@ -32,12 +34,13 @@ from cardveil.services.remote import ServiceSettings, http_service
 from cardveil.session import get_session
 from cardveil.sources import scratch
 from cardveil.sources.extracts import read_seed
+from cardveil.sources.landing import with_unread_reason
 from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import read_policies
 from cardveil.sources.queue_log import DROPPED, QueueLog
 from cardveil.sources.reports import Reports
 from cardveil.sources.token_store import DEFAULT_FILES, TokenStore, read_pairs
-from cardveil.streaming.intake import FILES_PER_BATCH, POLL_SECONDS, FolderIntakeStream
+from cardveil.streaming.intake import FILES_PER_BATCH, POLL_SECONDS, RESCAN_SECONDS, VANISHED, FolderIntakeStream
 
 OK, NEEDS_ATTENTION, STOPPED = 0, 1, 2
 
@@ -55,9 +58,9 @@ class Commands:
         """Write delimited files as Parquet without card numbers, one folder each."""
         landing = self._landing()
         protected = protect_files(landing, self._policies(), self._tokenizer(), self._options.output, self._reports())
-        files = without_import(data_files(landing.files())).join(protected.verdicts, "file_name", "left")
-        outcome = F.when(F.isnull("rows_in"), "empty").otherwise(F.coalesce("refusal", F.lit("protected")))
-        return _summarize(files.select(outcome), good=["protected"])
+        files = with_unread_reason(without_import(data_files(landing.files())), landing)
+        outcome = F.when(F.isnull("rows_in"), F.col("unread")).otherwise(F.coalesce("refusal", F.lit("protected")))
+        return _summarize(files.join(protected.verdicts, "file_name", "left").select(outcome), good=["protected"])
 
     def ingest(self) -> int:
         """Validate, protect, publish and mark a file or all files of a folder."""
@@ -74,12 +77,23 @@ class Commands:
         stream = FolderIntakeStream(
             self._spark, self._state("stream"), self._intake(), self._queue_log(), options.input, options.batch_files
         )
-        running = stream.watch(None if options.once else options.poll_seconds)
+        running = stream.watch(None if options.once else options.poll_seconds, options.rescan_seconds)
         while not running.awaitTermination(METRICS_PERIOD_SECONDS):
             # Somebody may be running the same check through the status command, which must not stop the intake.
             with scratch.scope(), suppress(ConcurrentWriteError):
                 self._health.run(self._landing(), self._queue_log())
-        return _summarize(stream.result().select("outcome"), good=[PUBLISHED, MERGED])
+        return _summarize(stream.result().select(F.coalesce("outcome", "status")), good=[PUBLISHED, MERGED, VANISHED])
+
+    def finish_uploads(self) -> int:
+        """Copy what is missing or damaged from a staging area to the destination, verify it, and mark it."""
+        finished = finish_uploads(self._options.staging, self._options.destination, self._policies(), self._reports())
+        return _summarize(finished.select("outcome"), good=[INTACT, FINISHED])
+
+    def audit(self) -> int:
+        """Check that written Parquet folders hold known tokens and no card numbers."""
+        pairs = self._store(create=False).pairs()
+        audited = audit_written(dict(self._options.folders), self._policies(), pairs, self._reports())
+        return _summarize(audited.select(F.when(F.col("clean"), "clean").otherwise("with findings")), good=["clean"])
 
     def status(self) -> int:
         """Show stale uploads, failed files, and differences between the queue and the folder."""
@@ -226,7 +240,17 @@ def _parser() -> argparse.ArgumentParser:
     watch = add(Commands.watch, _add_intake_options)
     watch.add_argument("--once", action="store_true", help="stop when the files that are there now are done")
     watch.add_argument("--poll-seconds", type=int, default=POLL_SECONDS, help="how often to look for new files")
-    watch.add_argument("--batch-files", type=int, default=FILES_PER_BATCH, help="new files to take at a time")
+    watch.add_argument("--batch-files", type=int, default=FILES_PER_BATCH, help="files to take at a time")
+    watch.add_argument("--rescan-seconds", type=int, default=RESCAN_SECONDS, help="how often to rescan the folder")
+
+    uploads = add(Commands.finish_uploads, _add_state_options)
+    uploads.add_argument("staging", help="folder with one folder of parts per delivery")
+    uploads.add_argument("policies", help="JSON file of column policies, keyed by table")
+    uploads.add_argument("--destination", required=True, help="root of the published area")
+
+    audit = add(Commands.audit, _add_state_options)
+    audit.add_argument("policies", help="JSON file of column policies, keyed by table")
+    audit.add_argument("folders", type=_setting, nargs="+", metavar="TABLE=FOLDER", help="a table's written data")
 
     status = add(Commands.status, _add_state_options)
     status.add_argument("input", help="the landing folder")

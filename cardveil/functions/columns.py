@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -51,6 +52,11 @@ def listed(spark: SparkSession, column: str, names: Iterable[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias(column))
 
 
+def secret_value(spark: SparkSession, secret: bytes) -> Column:
+    """A secret as the value of a subquery. As a literal it would show in query plans, and from there in event logs."""
+    return spark.createDataFrame(pa.table({"secret": [secret]})).scalar()
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once per row. Inlined into the body of an array function it would run per element."""
     return F.transform(F.array(value), use)[0]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cardveil.functions.columns import union_all
 from cardveil.operators.routing import with_listed_objects
-from cardveil.settings import cores
 from cardveil.sources import parts, storage, transfer
 from cardveil.sources.parts import DELIVERY
 from cardveil.sources.scratch import OwnFolder, Staged, stage
@@ -29,17 +28,16 @@ def _latest_attempts(journal: DataFrame) -> DataFrame:
 class Destination:
     """Publishes staged deliveries below ``root``, at most once each.
 
-    Before anything is copied, the staged parts and their targets go into a journal in ``state_folder``. After
-    a stop, the journal tells this job's own unfinished work from somebody else's data, and the same parts are
-    copied on. ``inventory`` is an optional listing of objects that count as published although they are not
-    below ``root``, such as those moved to cold storage.
+    Parts are written once, in a hidden folder below ``root``, and then renamed. Before that, they and their targets
+    go into a journal in ``state_folder``. After a stop, the journal tells this job's own unfinished work from
+    somebody else's data, and the same parts are moved on. ``inventory`` is an optional listing of objects that
+    count as published although they are not below ``root``, such as those moved to cold storage.
     """
 
     def __init__(self, spark: SparkSession, root: str, state_folder: str, inventory: DataFrame | None = None):
         self.spark = spark
         self.root = storage.qualify(spark, root).rstrip("/")
-        self._state_folder = storage.qualify(spark, state_folder)
-        self._journal = MergedTable(spark, f"{self._state_folder}/journal", _JOURNAL, _latest_attempts)
+        self._journal = MergedTable(spark, f"{state_folder}/journal", _JOURNAL, _latest_attempts)
         self._inventory = inventory
 
     def with_standing(self, routed: DataFrame) -> Staged:
@@ -66,8 +64,8 @@ class Destination:
         return replace(found, df=stage(judged, "standings").df)
 
     def new_staging_folder(self) -> OwnFolder:
-        """A place for staged parts that outlives a stop."""
-        return OwnFolder(self.spark, self._state_folder, "staging")
+        """A place for protected parts that outlives a stop, and that readers of the destination pass over."""
+        return OwnFolder(self.spark, self.root, "_staging")
 
     def publish(self, deliveries: Staged, new_parts: DataFrame, staging: OwnFolder) -> DataFrame:
         """Publish newly staged parts and finish begun deliveries. Those now out are returned with a ``row_count``.
@@ -81,16 +79,17 @@ class Destination:
         free = deliveries.df.where(F.col("standing") == FREE)
         planned = new_parts.select(*DELIVERY, "part_no", "source", "rows").join(free, DELIVERY)
         entries = planned.select(*DELIVERY, "version", attempt, "marker_path", "source", target, "rows")
-        wanted = [self._journal.update(entries).df.where(F.col("attempt") == number)]
+        journalled = self._journal.update(entries, new=F.count_if(F.col("attempt") == number))
+        wanted = [journalled.df.where(F.col("attempt") == number)]
 
         done = []
         if deliveries.metrics["present"]:
             wanted.append(self._attempts_at(deliveries.df.where(F.col("standing") == BEGUN)))
             finished = self._attempts_at(deliveries.df.where(F.col("standing") == DONE))
             done.append(finished.groupBy(DELIVERY).agg(F.sum("rows").alias("row_count")))
-        delivered = parts.publish_parts(union_all(wanted), self.root)
-        if delivered.metrics["marked"] == delivered.rows:
-            staging.remove()
+        count = journalled.metrics["new"] + deliveries.metrics["present"]
+        delivered = parts.publish_parts(union_all(wanted), count, self.root)
+        staging.remove()
         return union_all([delivered.df, *done])
 
     def _attempts_at(self, deliveries: DataFrame) -> DataFrame:
@@ -113,5 +112,6 @@ class Destination:
             found = with_listed_objects(routed, self._inventory).select(*routed.columns, listed)
         if not storage.exists(self.spark, root):
             return found.withColumns({"has_data": F.lit(False), "marked": F.lit(False)})
-        shared_out = found.repartition(cores(self.spark), *DELIVERY)
-        return transfer.for_each_file(shared_out, look, "has_data boolean, marked boolean")
+        counted = stage(found, "routed")
+        shared_out = transfer.spread(counted.df, counted.rows, *DELIVERY)
+        return transfer.for_each_file(shared_out, look, "has_data boolean, marked boolean", root)

@@ -16,8 +16,8 @@ from cardveil.operators import queue, records, routing
 from cardveil.operators.bundles import Bundles
 from cardveil.operators.lookup import broadcast_if_few
 from cardveil.operators.tokenizer import Resolution, Tokenizer
-from cardveil.sources import storage
-from cardveil.sources.landing import Landing
+from cardveil.sources import scratch, storage
+from cardveil.sources.landing import Landing, with_unread_reason
 from cardveil.sources.queue_log import DROPPED, FAILED, PENDING, PROCESSED, PROCESSING, QueueLog
 from cardveil.sources.reports import Reports
 from cardveil.sources.scratch import Staged, stage
@@ -95,10 +95,18 @@ class Intake:
         outcomes = self._process(landing).withColumn("status", F.when(succeeded(), PROCESSED).otherwise(FAILED))
         log.record(outcomes, F.array("status"), reason=F.when(~succeeded(), F.col("outcome")))
         if _log.isEnabledFor(logging.INFO):
-            _log.info("files processed: %d, failed: %d, queued: %d", *queue.queue_totals(log.events()).first())
+            queued, processed = outcomes.agg(F.count("*"), F.count_if(succeeded())).first()
+            _log.info("files queued: %d, processed: %d, failed: %d", queued, processed, queued - processed)
         return outcomes
 
     def _process(self, landing: Landing) -> DataFrame:
+        # Asking for the faults reads the landing, whose tables must outlive the scratch tables of the work on it.
+        self.reports.write_faults(landing.faults())
+        outcomes = scratch.result_of(self.destination.spark, lambda: self._outcomes(landing), "outcomes")
+        self.reports.write_refusals(outcomes.withColumn("refusal", F.when(~succeeded(), F.col("outcome"))))
+        return outcomes.select("file_name", "outcome", "data_path", "row_count", "keys_added")
+
+    def _outcomes(self, landing: Landing) -> DataFrame:
         files = self._triage(landing)
         taken_on = _chosen(landing, files, (F.col("route") == "merge") | (F.col("standing") == FREE))
         parsed = records.stage_chunks(records.parse_chunks(taken_on, self.policies), merges=_can_merge())
@@ -117,15 +125,14 @@ class Intake:
 
         added = resolution.pairs.where("is_new").groupBy("file_name").agg(F.count(F.lit(1)).alias("keys_added"))
         outcomes = outcomes.replace("merge", "bad_import" if imported is None else MERGED, "outcome")
-        outcomes = stage(outcomes.join(added, "file_name", "left").fillna({"keys_added": 0}), "outcomes").df
-        self.reports.write_refusals(outcomes.withColumn("refusal", F.when(~succeeded(), F.col("outcome"))))
-        return outcomes.select("file_name", "outcome", "data_path", "row_count", "keys_added")
+        return outcomes.join(added, "file_name", "left").fillna({"keys_added": 0})
 
     def _triage(self, landing: Landing) -> Staged:
         """Each data file's route and standing. Time and size tell one delivery of a name from the next."""
-        routed = routing.route_files(routing.classify_arrivals(landing.manifest()), self.policies).withColumns(
+        arrivals = with_unread_reason(routing.classify_arrivals(landing.manifest()), landing)
+        routed = routing.route_files(arrivals, self.policies).withColumns(
             {
-                "route": F.when(F.col("ready"), F.col("route")).otherwise("empty"),
+                "route": F.when(F.col("ready"), F.col("route")).otherwise(F.col("unread")),
                 "version": F.concat_ws(" ", F.col("modified_at").cast("string"), F.col("size_bytes").cast("string")),
             }
         )

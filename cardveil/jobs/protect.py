@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError, GuardError
@@ -19,7 +19,7 @@ from cardveil.operators.tokenize import TableTokenization, protected_schema, tok
 from cardveil.operators.tokenizer import Tokenizer
 from cardveil.session import map_together
 from cardveil.settings import fits_broadcast
-from cardveil.sources import parts, storage
+from cardveil.sources import parts, scratch, storage
 from cardveil.sources.extracts import Extract, write_protected
 from cardveil.sources.landing import Landing
 from cardveil.sources.parts import DELIVERY
@@ -34,7 +34,7 @@ _MAX_NAMED_DELIVERIES = 256
 class Verdicts:
     """The guards' verdict on each delivery, computed once."""
 
-    def __init__(self, verdicts: DataFrame):
+    def __init__(self, verdicts: DataFrame, **metrics: Column):
         accepted_rows = F.when(F.isnull("refusal"), F.col("rows_in"))
         staged = stage(
             verdicts,
@@ -43,8 +43,10 @@ class Verdicts:
             leaking=F.count_if(F.size("leaking_columns") > 0),
             accepted_rows=total(accepted_rows),
             largest=F.max(accepted_rows),
+            **metrics,
         )
         self.df = staged.df
+        self.metrics = staged.metrics
         self.accepted = staged.df.where("refusal is null")
         self.refused_count: int = staged.metrics["refused"]
         self.leaking_count: int = staged.metrics["leaking"]
@@ -123,7 +125,7 @@ def protect_extract(extract: Extract, tokenizer: Tokenizer, output: str, reports
     require_private_store(tokenizer, output)
     spark = extract.rows.sparkSession
     verdicts = screen_extracts([extract], reports)
-    with parts.staging_below(spark, output) as staging:
+    with scratch.scope(), parts.staging_below(spark, output) as staging:
         _write_folders(stage_extracts([extract], verdicts, tokenizer, staging), verdicts, output)
     schema = protected_schema(extract.rows.schema, extract.roles.keys + extract.roles.texts)
     # The output may also hold the deliveries of earlier runs.
@@ -134,14 +136,18 @@ def protect_extract(extract: Extract, tokenizer: Tokenizer, output: str, reports
 
 def screen_files(chunks: DataFrame, reports: Reports) -> Verdicts:
     """Screen parsed files, and record the leaks in them as masked findings."""
-    verdicts = Verdicts(guards.screen_chunks(chunks))
+    verdicts = Verdicts(guards.screen_chunks(chunks), header_leaks=total("header_leaks"))
+    if verdicts.metrics["header_leaks"]:
+        reports.write_findings(guards.as_findings(guards.header_leaks(chunks)))
     if verdicts.leaking_count:
         reports.write_findings(guards.as_findings(guards.chunk_leaks(verdicts.only_leaking(chunks))))
     return verdicts
 
 
 def stage_files(protected_chunks: DataFrame, verdicts: Verdicts, staging: str) -> DataFrame:
-    """Stage the accepted files, each under its own header, and return their parts."""
+    """Stage the accepted files, each under its own header less any card number in it, and return their parts."""
+    if verdicts.metrics["header_leaks"]:
+        protected_chunks = guards.with_safe_header(protected_chunks)
     staged = parts.stage_chunk_parts(protected_chunks, staging)
     return parts.complete_parts(staged.withColumn("table_name", names.table_of(F.col("file_name"))), verdicts.accepted)
 
@@ -156,6 +162,7 @@ def protect_files(
     """
     if output is not None:
         require_private_store(tokenizer, output)
+    reports.write_faults(landing.faults())
     chunks = records.stage_chunks(records.without_import(records.parse_chunks(landing, policies))).df
     verdicts = screen_files(chunks, reports)
     if verdicts.refused_count:
@@ -170,19 +177,25 @@ def protect_files(
     return Protected(protected, verdicts.df)
 
 
-def protect_table(df: DataFrame, policy: Policy, tokenizer: Tokenizer, output: str) -> DataFrame:
-    """Protect one table as a whole and read it back. A failed guard raises, naming all offending columns."""
+def protect_table(
+    df: DataFrame, policy: Policy, tokenizer: Tokenizer, output: str, is_repeatable: bool = False
+) -> DataFrame:
+    """Protect one table as a whole and read it back. A failed guard raises, naming all offending columns.
+
+    So that what is written is what was screened, the table is first copied to scratch space, unless it
+    ``is_repeatable``: every reading gives the same rows, as for a fixed list of Parquet files.
+    """
     require_private_store(tokenizer, output)
     if missing := policy.missing_columns(df):
         raise GuardError(f"{policy.table_name} is refused: missing_column in {missing}")
-    # The input may be a text file or any query. It is read once, so that what is written is what was screened.
-    df = stage(df, "input").df
-    roles = policy.roles(df, ignore=(), any_type=True)
-    verdict = guards.screen_table(df, roles).first()
-    if verdict.refusal:
-        raise GuardError(f"{policy.table_name} is refused: {verdict.refusal} in {verdict['columns']}")
-    protected = tokenize_table(df, tokenizer, roles.keys, roles.texts).rows
-    write_protected(protected, output, expected_rows=verdict.rows_in)
+    with scratch.scope():
+        df = df if is_repeatable else stage(df, "input").df
+        roles = policy.roles(df, ignore=(), any_type=True)
+        verdict = guards.screen_table(df, roles).first()
+        if verdict.refusal:
+            raise GuardError(f"{policy.table_name} is refused: {verdict.refusal} in {verdict['columns']}")
+        protected = tokenize_table(df, tokenizer, roles.keys, roles.texts).rows
+        write_protected(protected, output, expected_rows=verdict.rows_in)
     return df.sparkSession.read.schema(protected.schema).parquet(storage.literal(output))
 
 

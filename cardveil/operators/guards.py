@@ -94,13 +94,14 @@ def screen_chunks(chunks: DataFrame) -> DataFrame:
         F.col("records").alias("rows_in"),
         F.size("scan_slots").alias("scanned_columns"),
         F.aggregate("slot_leaks", F.lit(0), lambda so_far, more: so_far + more).alias("leaks"),
+        _leak_count(F.array_join("header", cards.CELL_BREAK)).alias("header_leaks"),
         _faults(
             missing_column=F.col("missing_columns"),
             overlength=header_names(F.filter("key_slots", is_overlong)),
             leak=header_names(F.filter("scan_slots", lambda _, place: F.get("slot_leaks", place) > 0)),
         ),
     )
-    return _verdicts(checks, [*DELIVERY, "scanned_columns"], ["rows_in", "leaks"])
+    return _verdicts(checks, [*DELIVERY, "scanned_columns"], ["rows_in", "leaks", "header_leaks"])
 
 
 def leak_gate(verdicts: DataFrame) -> DataFrame:
@@ -126,12 +127,13 @@ def _leaks_in_cells(cells: DataFrame) -> DataFrame:
         .select("*", F.posexplode(cards.extract_candidates(cell)).alias("ordinal", "candidate"))
         .where(cards.is_leak(candidate))
         .withColumns({"ordinal": F.col("ordinal") + 1, "card_key": cards.candidate_key(candidate)})
+        .withColumn("digits", cards.candidate_digits(candidate))
         .drop("cell", "candidate")
     )
 
 
 def find_leaks(df: DataFrame, columns: Sequence[str], *keep: str | Column) -> DataFrame:
-    """One row per leak in the given columns: ``keep``, ``column_name``, ``ordinal`` and the raw ``card_key``."""
+    """One row per leak in the given columns: ``keep``, ``column_name``, ``ordinal``, ``card_key`` and ``digits``."""
     return _leaks_in_cells(cells_of(df, columns, *keep))
 
 
@@ -139,7 +141,7 @@ def extract_leaks(extract: Extract) -> DataFrame:
     """The leaks in an extract's scanned columns, located by delivery and ``row_id``. Copies count once."""
     row_id = named(extract.row_id) if extract.row_id else F.lit(None)
     place = [F.lit(extract.name).alias("table_name"), "file_name", row_id.try_cast("bigint").alias("row_id")]
-    return find_leaks(extract.rows, extract.roles.scanned, *place).distinct()
+    return find_leaks(extract.rows, extract.roles.scanned, *place).drop("digits").distinct()
 
 
 def chunk_leaks(chunks: DataFrame) -> DataFrame:
@@ -149,6 +151,22 @@ def chunk_leaks(chunks: DataFrame) -> DataFrame:
     return _leaks_in_cells(cells.withColumnRenamed("record_no", "row_id"))
 
 
+def header_leaks(chunks: DataFrame) -> DataFrame:
+    """The leaks among landed files' column names, as ``row_id`` 0. A file sent without its header can have them."""
+    headers = chunks.select(*DELIVERY, "header").distinct()
+    cells = headers.select(*DELIVERY, F.lit(0).cast("bigint").alias("row_id"), F.explode("header").alias("column_name"))
+    return _leaks_in_cells(cells.withColumn("cell", F.col("column_name")))
+
+
+def with_safe_header(chunks: DataFrame) -> DataFrame:
+    """Put asterisks in place of the numbers in every column name that holds a leak."""
+
+    def safe(name: Column) -> Column:
+        return F.when(_leak_count(name) > 0, cards.blank_candidates(name)).otherwise(name)
+
+    return chunks.withColumn("header", F.transform("header", safe))
+
+
 def as_findings(leaks: DataFrame) -> DataFrame:
     """Leaks with their number masked, fit for a report."""
     return leaks.withColumn("masked", cards.mask(F.col("card_key"))).select(FINDING_COLUMNS)

@@ -41,7 +41,8 @@ def protect_documents(spark: SparkSession, data_dir: str, work_dir: str | None =
     tables = Warehouse(spark, data_dir, work_dir)
     policy = Policy("documents", text_columns=("text",), skip_columns=("doc_id",))
     output = tables.path("protected/documents")
-    return protect.protect_table(tables.to_search("documents"), policy, tables.storing_tokenizer(), output)
+    documents = tables.to_search("documents")
+    return protect.protect_table(documents, policy, tables.storing_tokenizer(), output, is_repeatable=True)
 
 
 def protect_landing_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -80,11 +81,12 @@ def resume_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """Restart the intake from the queue log, and say for each queued or landed file what became of it."""
     tables = Warehouse(spark, data_dir, work_dir)
     log = QueueLog(spark, tables.path("queue"), adopted=tables["queue_events"])
-    return tables.intake(archive=True).resume(tables.landing(), log)
+    intake = tables.intake(archive=True)
+    return intake.resume(tables.landing().without_archived(intake.archive), log)
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay the landing folder through the continuous intake, with a restart between batches."""
+    """Stream the landed files through the continuous intake, with a restart between batches."""
     tables = Warehouse(spark, data_dir, work_dir)
-    stream = IntakeStream(spark, tables.path("intake"), tables.intake(), QueueLog(spark, tables.path("queue")))
-    return stream.replay(tables["landing_files"], batches=3)
+    folder, log = tables.stream_folder("intake", "landing_files"), QueueLog(spark, tables.path("queue"))
+    return IntakeStream(spark, folder, tables.intake(), log).catch_up(tables.location("landing_files"), batches=3)

@@ -1,31 +1,22 @@
 """The streaming jobs, each fed with a whole table in several batches. Run again in one work folder, they resume."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardveil.plans.warehouse import LISTED_AT, NOTE_COLUMNS, Warehouse
-from cardveil.sources import storage
 from cardveil.streaming import spend
-from cardveil.streaming.base import StreamJob
 from cardveil.streaming.leaks import LeakAlertStream
 from cardveil.streaming.queue import QueueMetricsStream
 from cardveil.streaming.tokenize import TokenizeStream
 from cardveil.streaming.watcher import ArrivalStream, UploadTimeoutStream
 
 
-def _feed(job: StreamJob, tables: Warehouse, name: str, columns: Sequence[str] = ("*",), batches: int = 2) -> DataFrame:
-    """A folder is streamed where it lies. A single file could only arrive whole, so it is replayed in pieces."""
-    if storage.is_file(tables.spark, tables.location(name)):
-        return job.replay(tables.to_search(name).select(*columns), batches)
-    return job.catch_up(tables.location(name), columns, batches)
-
-
 def stream_arrivals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One arrival record per data file, from the watcher's noisy events."""
     tables = Warehouse(spark, data_dir, work_dir)
-    return _feed(ArrivalStream(spark, tables.path("arrivals")), tables, "watch_events")
+    stream = ArrivalStream(spark, tables.stream_folder("arrivals", "watch_events"))
+    return stream.catch_up(tables.location("watch_events"))
 
 
 def stream_upload_timeouts(
@@ -33,33 +24,38 @@ def stream_upload_timeouts(
 ) -> DataFrame:
     """The uploads that were not moved to their final name within an hour."""
     tables = Warehouse(spark, data_dir, work_dir)
-    return _feed(UploadTimeoutStream(spark, tables.path("upload_timeouts"), as_of), tables, "watch_events")
+    stream = UploadTimeoutStream(spark, tables.stream_folder("upload_timeouts", "watch_events"), as_of)
+    return stream.catch_up(tables.location("watch_events"))
 
 
 def stream_queue_metrics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Processed, failed and waiting files per table, from status events that arrive late or twice."""
     tables = Warehouse(spark, data_dir, work_dir)
-    return _feed(QueueMetricsStream(spark, tables.path("queue_metrics")), tables, "queue_events")
+    stream = QueueMetricsStream(spark, tables.stream_folder("queue_metrics", "queue_events"))
+    return stream.catch_up(tables.location("queue_events"))
 
 
 def stream_tokenize_notes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The notes with tokens in their card column and their texts, while the map grows from batch to batch."""
     tables = Warehouse(spark, data_dir, work_dir)
     schema = tables["card_notes"].select("note_id", "card_no", *NOTE_COLUMNS).schema
-    stream = TokenizeStream(spark, tables.path("notes"), schema, tables.storing_tokenizer(), ["card_no"], NOTE_COLUMNS)
-    return _feed(stream, tables, "card_notes", schema.names, batches=3)
+    folder = tables.stream_folder("notes", "card_notes")
+    stream = TokenizeStream(spark, folder, schema, tables.storing_tokenizer(), ["card_no"], NOTE_COLUMNS)
+    return stream.catch_up(tables.location("card_notes"), schema.names, batches=3)
 
 
 def stream_daily_spend(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Spend per token and day, with repeats removed, corrections applied and late rows counted."""
     tables = Warehouse(spark, data_dir, work_dir)
-    stream = spend.DailySpendStream(spark, tables.path("daily_spend"), tables.storing_tokenizer())
-    return _feed(stream, tables, "card_auths", spend.INPUT_COLUMNS)
+    folder = tables.stream_folder("daily_spend", "card_auths")
+    stream = spend.DailySpendStream(spark, folder, tables.storing_tokenizer())
+    return stream.catch_up(tables.location("card_auths"), spend.INPUT_COLUMNS)
 
 
 def stream_leak_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """An alert for each delivery and unlisted column of the authorizations in which raw card numbers show up."""
     tables = Warehouse(spark, data_dir, work_dir)
     (auths,) = tables.extracts("card_auths")
-    stream = LeakAlertStream(spark, tables.path("leak_alerts"), auths.policy, "auth_id")
-    return _feed(stream, tables, "card_auths", ["auth_id", "file_name", *auths.roles.scanned])
+    folder = tables.stream_folder("leak_alerts", "card_auths")
+    stream = LeakAlertStream(spark, folder, auths.policy, "auth_id", tables.secret("leak_alerts"))
+    return stream.catch_up(tables.location("card_auths"), ["auth_id", "file_name", *auths.roles.scanned])

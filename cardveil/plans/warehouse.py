@@ -1,5 +1,6 @@
 """A folder with one ``name.parquet`` per table: the card extracts, the token map and the intake's records."""
 
+import secrets
 from datetime import datetime
 from functools import cached_property
 
@@ -70,6 +71,20 @@ class Warehouse:
         self._work_dir = self._work_dir or new_folder(self.spark, "work")
         return f"{self._work_dir}/{name}"
 
+    def stream_folder(self, name: str, table: str) -> str:
+        """The folder of a stream over a table. A single file is the whole table, so each version is streamed anew."""
+        if storage.is_file(self.spark, self.location(table)):
+            return self.path(f"{name}/{storage.file_version(self.spark, self.location(table))}")
+        return self.path(name)
+
+    def secret(self, name: str) -> bytes:
+        """A random secret that is made once per work folder, and kept where only its owner can read it."""
+        folder = self.path("secrets")
+        if not storage.exists(self.spark, path := f"{folder}/{name}"):
+            storage.make_private_folder(self.spark, folder)
+            storage.create_once(self.spark, path, secrets.token_hex(32), draft=f"{folder}/_{secrets.token_hex(8)}")
+        return bytes.fromhex(storage.read_small_text(self.spark, path))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store rows as a table in the work folder, in place of its earlier content, and read them back."""
         return VersionedTable(self.spark, self.path(name), rows.schema).replace(rows).df

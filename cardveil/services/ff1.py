@@ -4,12 +4,12 @@ import math
 import re
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError
 from cardveil.functions.cards import KEY_DIGITS
+from cardveil.functions.columns import secret_value
 from cardveil.settings import cores
 from cardveil.sources import storage
 
@@ -22,11 +22,7 @@ _MIN_DIGITS, _MAX_DIGITS = 6, 18
 
 @dataclass(frozen=True)
 class FF1Service:
-    """Encrypts each key into a token of as many digits, without any outside service.
-
-    The secret reaches the tasks as the value of a subquery. As a literal it would show in query plans, and
-    from there in event logs.
-    """
+    """Encrypts each key into a token of as many digits, without any outside service. No plan shows the secret."""
 
     secret: bytes = field(repr=False)
     tweak: bytes = b""
@@ -48,7 +44,7 @@ class FF1Service:
 
     def mint(self, keys: DataFrame) -> DataFrame:
         """Answer a table of distinct ``card_key`` values with ``card_key`` and ``token``."""
-        secret = keys.sparkSession.createDataFrame(pa.table({"secret": [self.secret]})).scalar()
+        secret = secret_value(keys.sparkSession, self.secret)
         left_digits = self.digits // 2
         right_digits = self.digits - left_digits
         state = keys.repartition(cores(keys.sparkSession), "card_key").select(

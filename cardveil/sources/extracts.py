@@ -82,6 +82,7 @@ def write_protected(df: DataFrame, path: str, expected_rows: int | None = None)
             storage.files_of(staged.df).toDF("source", "part_no"),
             lambda files, part: {"rows": files.footer(part["source"]).num_rows},
             "rows bigint",
+            staging,
         )
         unnamed = listed.withColumns({name: F.lit("") for name in (*parts.DELIVERY, "folder")})
         parts.replace_folders(unnamed, path, deliveries=1)

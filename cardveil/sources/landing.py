@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from cardveil.functions import delimited, names
 from cardveil.sources import storage
 
+UNREADABLE, NOT_UTF8 = "unreadable", "not_utf8"
+
 CHUNK_LINES = 256
 _PART_LINES = 256 * CHUNK_LINES
+_DELIVERY = ["file_name", "modified_at"]
 
 
 class Landing(Protocol):
@@ -34,6 +37,9 @@ class Landing(Protocol):
         A part is a run of chunks small enough for one task. A data file without records has an empty chunk.
         """
 
+    def faults(self) -> DataFrame | None:
+        """``file_name``, ``fault`` and ``detail`` of the files that were not read cleanly; None if all were."""
+
     def only(self, files: DataFrame) -> "Landing":
         """The files that a table names in ``file_name``."""
 
@@ -46,6 +52,14 @@ def named_in(df: DataFrame, files: DataFrame) -> DataFrame:
     return df.join(files.select("file_name"), "file_name", "left_semi")
 
 
+def with_unread_reason(files: DataFrame, landing: Landing) -> DataFrame:
+    """Add ``unread``: why a file gave no records, should it have given none. It is unreadable or empty."""
+    if (faults := landing.faults()) is None:
+        return files.withColumn("unread", F.lit("empty"))
+    unreadable = faults.where(F.col("fault") == UNREADABLE).select("file_name", F.col("fault").alias("unread"))
+    return files.join(unreadable, "file_name", "left").fillna({"unread": "empty"})
+
+
 class TableLanding:
     """Files held in a table as ``file_name``, ``modified_at`` and ``file_text``."""
 
@@ -81,16 +95,24 @@ class TableLanding:
             .repartition("file_name", "first_record")
         )
 
+    def faults(self) -> None:
+        return None
+
     def only(self, files: DataFrame) -> "TableLanding":
         return TableLanding(named_in(self._table, files))
 
     def archive(self, files: DataFrame, folder: str) -> "TableLanding":
         """A table's rows cannot be moved, so the archive lists them and the returned landing leaves them out."""
-        delivery = ["file_name", "modified_at"]
-        finished = named_in(self._table, files).select(delivery)
-        finished.write.parquet(folder, mode="append")
-        archived = files.sparkSession.read.schema(finished.schema).parquet(storage.literal(folder))
-        return TableLanding(self._table.join(archived, delivery, "left_anti"))
+        named_in(self._table, files).select(_DELIVERY).write.parquet(folder, mode="append")
+        return self.without_archived(folder)
+
+    def without_archived(self, folder: str) -> "TableLanding":
+        """What is left of the table once the deliveries that an archive lists, by name and time, have gone."""
+        spark = self._table.sparkSession
+        if not storage.exists(spark, folder):
+            return self
+        archived = spark.read.schema(self._table.select(_DELIVERY).schema).parquet(storage.literal(folder))
+        return TableLanding(self._table.join(archived, _DELIVERY, "left_anti"))
 
     def _data_files(self) -> DataFrame:
         return self._table.where(names.is_data_file(F.col("file_name")) & F.col("file_text").isNotNull())

@@ -3,59 +3,75 @@
 The data files are read once, line by line and without a shuffle, into *pieces*: short runs of lines within one of
 Spark's file splits. A split is a *part*. Each part then learns its file's header and the lines before it from a
 small summary, which makes its pieces chunks.
+
+The bytes read are compared with the size listed. A file that Spark did not read whole, because of a passing fault
+or because its reader hides or cannot open the name, is read again directly. Only if that fails too is it unreadable.
 """
 
+import codecs
+import re
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from copy import copy
 from functools import cached_property, reduce
-from itertools import pairwise
+from io import BufferedReader
+from itertools import count, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cardveil.functions import delimited, names
 from cardveil.functions.columns import total
-from cardveil.functions.values import utc_time
-from cardveil.settings import cores, fits_broadcast
+from cardveil.settings import fits_broadcast
 from cardveil.sources import storage, transfer
-from cardveil.sources.landing import CHUNK_LINES, named_in
-from cardveil.sources.scratch import stage
+from cardveil.sources.landing import CHUNK_LINES, NOT_UTF8, UNREADABLE, named_in
+from cardveil.sources.scratch import Staged, stage
+from cardveil.sources.versioned import no_rows
 
 _NARROW_ROW_BYTES = 64
 _PIECES = (
     "file_name string, part bigint, text binary, filled_before bigint, filled_lines bigint, all_lines bigint, "
-    "bytes bigint"
+    "bytes bigint, undecodable_lines bigint, error string"
 )
 
+# The names that Spark's reader hides or cannot open.
+_AWKWARD_NAME = re.compile(r"\A[._]|:")
+_DIRECT_PART_BYTES = 16 << 20
+
 
 class FolderLanding:
-    """The UTF-8 files directly in a folder, or the given files. Names that begin with ``.`` or ``_`` are hidden.
+    """One UTF-8 file, all files directly in a folder, or those of the given names that are in it.
 
     The methods are those of :class:`cardveil.sources.landing.Landing`.
     """
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, file_names: Sequence[str] | None = None):
+        folder = storage.qualify(spark, storage.existing(spark, path))
+        if storage.is_file(spark, folder):
+            folder, *file_names = folder.rsplit("/", 1)
         self._spark = spark
-        self._snapshot = _Snapshot(spark, [storage.existing(spark, paths)] if isinstance(paths, str) else paths)
+        self._snapshot = _Snapshot(spark, folder, file_names)
         self._selections: list[DataFrame] = []
 
     def files(self) -> DataFrame:
-        return reduce(named_in, self._selections, self._snapshot.listing)
+        return self._selected(self._snapshot.listing)
 
     def manifest(self) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("all_lines", "bytes")]
-        listed = self.files().join(self._snapshot.pieces.groupBy("file_name").agg(*sums), "file_name", "left")
-        # Every line was counted with a line feed. The file is one byte shorter if the last line has none, and three
-        # bytes longer if it starts with a byte order mark. With any other size it was not read whole.
-        surplus = F.col("size_bytes") - F.col("bytes")
-        line_feeds = (
-            F.when(F.col("size_bytes") == 0, 0)
-            .when(surplus.isin(0, 3), F.col("all_lines"))
-            .when(surplus.isin(-1, 2), F.col("all_lines") - 1)
-        )
-        return listed.select("file_name", "modified_at", "size_bytes", line_feeds.alias("line_feeds"))
+        manifest = self._selected(self._snapshot.content.manifest.df)
+        return manifest.select("file_name", "modified_at", "size_bytes", "line_feeds")
+
+    def faults(self) -> DataFrame | None:
+        """A line that is not UTF-8 is read with U+FFFD in place of its bad bytes, which is reported as a fault."""
+        manifest = self._snapshot.content.manifest
+        if not manifest.metrics["faults"]:
+            return None
+        return self._selected(manifest.df).where(F.isnotnull("fault")).select("file_name", "fault", "detail")
 
     def headers(self) -> DataFrame:
         return self._parts().select("file_name", "header_line").dropna().distinct()
@@ -64,8 +80,8 @@ class FolderLanding:
         parts = stage(self._parts(), "parts", bytes=total(F.octet_length(F.concat_ws("", "file_name", "header_line"))))
         small = fits_broadcast(self._spark, parts.rows + parts.metrics["bytes"] // _NARROW_ROW_BYTES)
         before = F.col("lines_before") + F.col("filled_before")
-        pieces = self._snapshot.pieces.join(parts.df.hint("broadcast" if small else "merge"), ["file_name", "part"])
-        return pieces.select(
+        summaries = parts.df.hint("broadcast" if small else "merge")
+        return self._snapshot.content.pieces.join(summaries, ["file_name", "part"]).select(
             "file_name",
             "modified_at",
             "header_line",
@@ -81,33 +97,38 @@ class FolderLanding:
 
     def archive(self, files: DataFrame, folder: str) -> "FolderLanding":
         """Move each file to ``folder/its modification time/``, so that deliveries of one name are all kept."""
-        root = storage.qualify(self._spark, folder)
+        source, root = self._snapshot.folder, storage.qualify(self._spark, folder)
 
         def move(store: transfer.Files, file: dict) -> dict:
-            target = f"{root}/{file['stamp']}/{file['file_name']}"
-            if store.exists(file["path"]) and not store.exists(target):
-                store.move(file["path"], target)
-            return {"archived": store.exists(target)}
+            name, stamps = file["file_name"], (file["stamp"] + (f"-{n}" if n else "") for n in count())
+            if is_there := store.exists(f"{source}/{name}"):
+                stamp = next(stamp for stamp in stamps if not store.exists(f"{root}/{stamp}/{name}"))
+                store.move(f"{source}/{name}", f"{root}/{stamp}/{name}")
+            return {"archived": is_there}
 
         # A file that was delivered again since the listing has not been processed, so it stays.
         finished = named_in(self.files(), files)
-        unchanged = describe_files(self._snapshot.read("binaryFile")).join(finished, finished.columns, "left_semi")
+        unchanged = self._snapshot.list_now().join(finished, finished.columns, "left_semi")
         stamp = F.regexp_replace(F.col("modified_at").cast("string"), "[^0-9]", "").alias("stamp")
-        moves = stage(unchanged.select("path", "file_name", stamp), "finished")
+        moves = stage(unchanged.select("file_name", stamp), "finished")
         if moves.rows:
-            shared_out = moves.df.repartition(min(cores(self._spark), moves.rows), "file_name")
-            stage(transfer.for_each_file(shared_out, move, "archived boolean"), "archived")
+            shared_out = transfer.spread(moves.df, moves.rows, "file_name")
+            stage(transfer.for_each_file(shared_out, move, "archived boolean", source, root), "archived")
 
         left = copy(self)
-        left._snapshot = _Snapshot(self._spark, self._snapshot.paths)
+        left._snapshot = _Snapshot(self._spark, source, self._snapshot.file_names)
         return left
 
+    def _selected(self, files: DataFrame) -> DataFrame:
+        return reduce(named_in, self._selections, files)
+
     def _parts(self) -> DataFrame:
         """For each part of the files that were read whole: the header line, and the filled lines in earlier parts."""
         in_order = Window.partitionBy("file_name").orderBy("part")
         whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
-            self._snapshot.pieces.groupBy("file_name", "part")
+            self._snapshot.content.pieces.where(F.isnotnull("part"))
+            .groupBy("file_name", "part")
             .agg(F.sum("filled_lines").alias("filled_lines"), F.max("opening").alias("opening"))
             .join(self.manifest().dropna(subset="line_feeds"), "file_name")
             .select(
@@ -120,51 +141,121 @@ class FolderLanding:
         )
 
 
+class _Content(NamedTuple):
+    """The data files' pieces, and every file's line feeds or its fault."""
+
+    pieces: DataFrame
+    manifest: Staged
+
+
 class _Snapshot:
     """Files as first listed and first read, so that a run sees each of them in one state."""
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, file_names: Sequence[str] | None):
         self._spark = spark
-        self.paths = paths
+        self.folder = folder
+        self.file_names = file_names
 
-    def read(self, source: str, **options: str) -> DataFrame:
-        """A new scan. A file that is renamed after the listing, or cannot be read, does not stop the others."""
-        reader = self._spark.read.format(source).options(ignoreMissingFiles=True, ignoreCorruptFiles=True, **options)
-        return reader.load([storage.literal(path) for path in self.paths])
+    def list_now(self) -> DataFrame:
+        """A new listing."""
+        return transfer.list_folder(self._spark, self.folder, self.file_names).where("is_file").drop("is_file")
 
     @cached_property
     def listing(self) -> DataFrame:
-        """The scan has no row for a file of no bytes, so those are listed by name and have no time."""
-        scan = self.read("binaryFile")
-        listed = storage.files_of(scan).select(F.substring_index("path", "/", -1).alias("file_name"))
-        described = listed.join(describe_files(scan).drop("path"), "file_name", "left")
-        return stage(described.fillna({"size_bytes": 0}), "listing").df
+        """The first listing."""
+        return stage(self.list_now(), "listing").df
 
     @cached_property
-    def pieces(self) -> DataFrame:
-        """The pieces of the data files. The one that holds a part's first filled line has it as its ``opening``."""
-        lines = self.read("text", lineSep="\n", pathGlobFilter=f"*{names.DATA_SUFFIX}").selectExpr(
-            "_metadata.file_name", "_metadata.file_block_start as part", "binary(value) as line"
-        )
-        pieces = (
-            lines.mapInArrow(_gather_lines, _PIECES)
-            .withColumns({"file_name": _decoded(F.col("file_name")), "text": F.expr("make_valid_utf8(string(text))")})
-            .withColumn("opening", F.when(F.col("filled_before") == 0, delimited.first_line(F.col("text"))))
-        )
-        return stage(pieces, "pieces").df
+    def content(self) -> _Content:
+        """What Spark reads, and then what it left unread."""
+        listing, schema = self.listing, to_arrow_schema(StructType.fromDDL(_PIECES))
+        pieces = _stage_pieces(self._scan(schema))
+        manifest = _stage_manifest(listing, pieces)
+        if unread_count := manifest.metrics["unread"]:
+            unread = manifest.df.where(F.col("fault") == UNREADABLE).select("file_name")
+            again = _stage_pieces(self._read_directly(transfer.spread(unread, unread_count, "file_name"), schema))
+            pieces = pieces.join(unread, "file_name", "left_anti").unionByName(again)
+            manifest = _stage_manifest(listing, pieces)
+        return _Content(pieces, manifest)
+
+    def _scan(self, schema: pa.Schema) -> DataFrame:
+        """Spark's reading, in which no file's fault stops the others."""
+        if self.file_names is None:
+            paths = [self.folder]
+        else:
+            paths = [f"{self.folder}/{name}" for name in self.file_names if not _AWKWARD_NAME.search(name)]
+        reader = self._spark.read.options(ignoreMissingFiles=True, ignoreCorruptFiles=True)
+        # A named file that has just been withdrawn makes Spark refuse the whole list.
+        with suppress(AnalysisException):
+            scan = reader.text(list(map(storage.literal, paths)), lineSep="\n", pathGlobFilter=f"*{names.DATA_SUFFIX}")
+            lines = scan.selectExpr("_metadata.file_name", "_metadata.file_block_start part", "binary(value) line")
+            pieces = lines.mapInArrow(lambda batches: _gather_lines(batches, schema), _PIECES)
+            return pieces.withColumn("file_name", _decoded(F.col("file_name")))
+        return no_rows(self._spark, _PIECES)
 
+    def _read_directly(self, unread: DataFrame, schema: pa.Schema) -> DataFrame:
+        """Each file ends with a piece without text, which has the ``error`` if there was one."""
+        folder, files = self.folder, transfer.files_for(self._spark, self.folder)
 
-def describe_files(scan: DataFrame) -> DataFrame:
-    """Path, name, time and size from a ``binaryFile`` scan or stream. The content is never read."""
-    return scan.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        utc_time(F.col("modificationTime")).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+                end = {"file_name": name, "all_lines": 0, "bytes": 0}
+                try:
+                    yield from _gather_lines(_lines_of(files, folder, name), schema)
+                except OSError as error:
+                    end["error"] = str(error)
+                yield pa.RecordBatch.from_pylist([end], schema)
+
+        return unread.mapInArrow(read, _PIECES)
+
+
+def _stage_pieces(pieces: DataFrame) -> DataFrame:
+    """The piece that holds a part's first filled line gets it as its ``opening``."""
+    decoded = pieces.withColumn("text", F.expr("make_valid_utf8(string(text))"))
+    opening = F.when(F.col("filled_before") == 0, delimited.first_line(F.col("text")))
+    return stage(decoded.withColumn("opening", opening), "pieces").df
+
+
+def _stage_manifest(listing: DataFrame, pieces: DataFrame) -> Staged:
+    sums = [F.sum(name).alias(name) for name in ("all_lines", "bytes", "undecodable_lines")]
+    read = pieces.groupBy("file_name").agg(*sums, F.max("error").alias("error"))
+    # Every line was counted with a line feed. The file is one byte shorter if the last line has none, and three
+    # bytes longer if it starts with a byte order mark. With any other size it was not read whole.
+    surplus = F.when(F.isnull("error"), F.col("size_bytes") - F.col("bytes"))
+    line_feeds = (
+        F.when(F.col("size_bytes") == 0, 0)
+        .when(surplus.isin(0, 3), F.col("all_lines"))
+        .when(surplus.isin(-1, 2), F.col("all_lines") - 1)
     )
+    is_unread, is_garbled = names.is_data_file(F.col("file_name")) & line_feeds.isNull(), F.col("undecodable_lines") > 0
+    reason = F.coalesce("error", F.lit("it changed while it was being read"))
+    manifest = listing.join(read, "file_name", "left").select(
+        *listing.columns,
+        line_feeds.alias("line_feeds"),
+        F.when(is_unread, UNREADABLE).when(is_garbled, NOT_UTF8).alias("fault"),
+        F.when(is_unread, reason).when(is_garbled, F.format_string("lines: %d", "undecodable_lines")).alias("detail"),
+    )
+    return stage(manifest, "manifest", faults=F.count("fault"), unread=F.count_if(F.col("fault") == UNREADABLE))
+
+
+def _lines_of(files: transfer.Files, folder: str, name: str) -> Iterator[pa.RecordBatch]:
+    """A file's lines as Spark's reader gives them, a part to a batch."""
+    store, path = files.locate(f"{folder}/{name}")
+    with BufferedReader(store.open_input_stream(path, compression=None)) as stream:
+        for part, lines in enumerate(iter(lambda: stream.readlines(_DIRECT_PART_BYTES), [])):
+            if part == 0:
+                lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
+            bare = [line.removesuffix(b"\n") for line in lines]
+            yield pa.record_batch({"file_name": [name] * len(bare), "part": [part] * len(bare), "line": bare})
+
+
+def _is_utf8(text: bytes) -> bool:
+    with suppress(UnicodeDecodeError):
+        return text.isascii() or bool(text.decode())
+    return False
 
 
-def _gather_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _gather_lines(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Join lines, in the order in which a task reads them, into pieces."""
     current, filled_before = None, 0
     for batch in batches:
@@ -177,9 +268,10 @@ def _gather_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 current, filled_before = part, 0
             text, filled = b"\n".join(lines[start:end]) + b"\n", is_blank[start:end].false_count
             counts = {"filled_before": filled_before, "filled_lines": filled, "all_lines": end - start}
-            pieces.append({**part, "text": text, **counts, "bytes": len(text)})
+            undecodable = 0 if _is_utf8(text) else sum(not _is_utf8(line) for line in lines[start:end])
+            pieces.append({**part, "text": text, **counts, "bytes": len(text), "undecodable_lines": undecodable})
             filled_before += filled
-        yield pa.RecordBatch.from_pylist(pieces)
+        yield pa.RecordBatch.from_pylist(pieces, schema)
 
 
 def _decoded(uri_segment: Column) -> Column:

@@ -1,7 +1,8 @@
 """Writing many deliveries at once, each into a Parquet folder of its own.
 
-Rows are first staged as *parts*, which are listed with their ``source`` path and their ``rows``. Only then
-are the parts of complete deliveries brought to their folders, verified there and marked.
+Rows are written once, as *parts* in a hidden folder of the store that they are meant for, and listed with their
+``source`` path and their ``rows``. Only then are the parts of complete deliveries renamed into their folders,
+verified there and marked.
 """
 
 import math
@@ -17,6 +18,7 @@ from cardveil.errors import GuardError
 from cardveil.settings import cores, slice_rows
 from cardveil.sources import storage, transfer
 from cardveil.sources.scratch import OwnFolder, Staged, stage
+from cardveil.sources.transfer import leaves_root, open_folder, write_chunks
 
 DELIVERY = ["table_name", "file_name"]
 
@@ -61,9 +63,9 @@ def stage_chunk_parts(chunks: DataFrame, folder: str) -> DataFrame:
 
     A ``part`` is a bounded stretch of one file. Only the parts of tasks that succeeded are listed.
     """
-    files = transfer.files_for(chunks.sparkSession)
+    files = transfer.files_for(chunks.sparkSession, folder)
     written = chunks.groupBy("file_name", "part").applyInArrow(
-        lambda part: transfer.write_chunks(files, folder, part), "file_name string, source string, rows bigint"
+        lambda part: write_chunks(files, folder, part), "file_name string, source string, rows bigint"
     )
     return stage(written, "parts").df
 
@@ -77,13 +79,13 @@ def complete_parts(parts: DataFrame, deliveries: DataFrame) -> DataFrame:
     return counted.join(deliveries, [*DELIVERY, "rows_in"], "left_semi")
 
 
-def publish_parts(parts: DataFrame, root: str) -> Staged:
-    """Copy each part to ``root/target`` and compare digests, then write ``root/marker_path`` once per delivery.
+def publish_parts(parts: DataFrame, count: int, root: str) -> Staged:
+    """Move each of about ``count`` parts to ``root/target``, then write ``root/marker_path`` once per delivery.
 
     A file that is already at its target is verified and left alone. Returns each delivery with the ``row_count``
     read back, which is null unless it was marked; the metric ``marked`` counts those that were.
     """
-    return _deliver(parts, root, transfer.copy_part, transfer.write_marker)
+    return _deliver(parts, count, root, transfer.place_part, transfer.write_marker)
 
 
 @contextmanager
@@ -100,16 +102,25 @@ def staging_below(spark: SparkSession, output: str) -> Iterator[str]:
 def replace_folders(parts: DataFrame, root: str, deliveries: int) -> None:
     """Move parts to ``root/folder``, in place of any earlier attempt, and end each folder with ``_SUCCESS``.
 
-    Parts are numbered, so a new attempt rewrites the same names and touches no other file.
+    Parts are numbered, so a new attempt rewrites the same names and touches no other file. The marker is set aside
+    before the first part moves, so after a stop a folder has its old rows, its new rows, or no marker.
     """
     targets = {
         "target": F.concat("folder", F.format_string(transfer.PART_NAME, "part_no")),
         "marker_path": F.concat("folder", F.lit("_SUCCESS")),
     }
     root = storage.qualify(parts.sparkSession, root)
+
+    def open_at_first_part(files: transfer.Files, part: dict) -> dict:
+        return {"foreign": part["part_no"] == 0 and not open_folder(files, f"{root}/{part['marker_path']}")}
+
     # The list is frozen first: recomputed after the loss of an executor, it would miss the parts already moved.
-    moves = stage(parts.withColumns(targets), "moves").df
-    marked = _deliver(moves, root, transfer.move_part, transfer.close_folder).metrics["marked"]
+    opened = transfer.for_each_file(parts.withColumns(targets), open_at_first_part, "foreign boolean", root)
+    listed = stage(opened, "moves", foreign=F.count_if("foreign"))
+    moves = listed.df
+    if listed.metrics["foreign"]:
+        moves = moves.join(moves.where(F.col("foreign")).select(DELIVERY), DELIVERY, "left_anti")
+    marked = _deliver(moves, listed.rows, root, transfer.move_part, transfer.close_folder).metrics["marked"]
     if marked != deliveries:
         raise GuardError(
             f"{deliveries - marked} of {deliveries} folders below {root} are not complete: "
@@ -119,6 +130,7 @@ def replace_folders(parts: DataFrame, root: str, deliveries: int) -> None:
 
 def _deliver(
     parts: DataFrame,
+    count: int,
     root: str,
     bring: Callable[[transfer.Files, str, str], int | None],
     finish: Callable[[transfer.Files, str, int], bool],
@@ -126,26 +138,22 @@ def _deliver(
     """``bring`` every part to its target, then ``finish`` each delivery all of whose rows arrived."""
 
     def bring_part(files: transfer.Files, part: dict) -> dict:
-        leaves_root = ".." in f"{part['target']}/{part['marker_path']}".split("/")
-        return {"rows_read": None if leaves_root else bring(files, part["source"], f"{root}/{part['target']}")}
+        if leaves_root(part["target"], part["marker_path"]):
+            return {"rows_read": None}
+        return {"rows_read": bring(files, part["source"], f"{root}/{part['target']}")}
 
     def finish_delivery(files: transfer.Files, delivery: dict) -> dict:
         marked = delivery["verified"] and finish(files, f"{root}/{delivery['marker_path']}", delivery["parts"])
         return {"row_count": delivery["rows_read"] if marked else None}
 
-    tasks = cores(parts.sparkSession)
-    wanted = parts.select(*DELIVERY, "marker_path", "source", "target", "rows").repartition(tasks, "source")
-    deliveries = (
-        transfer.for_each_file(wanted, bring_part, "rows_read bigint")
-        .repartition(tasks, *DELIVERY)
-        .groupBy(*DELIVERY, "marker_path")
-        .agg(
-            F.count(F.lit(1)).alias("parts"),
-            F.sum("rows_read").alias("rows_read"),
-            F.bool_and(F.equal_null("rows_read", "rows")).alias("verified"),
-        )
+    wanted = transfer.spread(parts.select(*DELIVERY, "marker_path", "source", "target", "rows"), count, "source")
+    brought = transfer.spread(transfer.for_each_file(wanted, bring_part, "rows_read bigint", root), count, *DELIVERY)
+    deliveries = brought.groupBy(*DELIVERY, "marker_path").agg(
+        F.count(F.lit(1)).alias("parts"),
+        F.sum("rows_read").alias("rows_read"),
+        F.bool_and(F.equal_null("rows_read", "rows")).alias("verified"),
     )
-    finished = transfer.for_each_file(deliveries, finish_delivery, "row_count bigint")
+    finished = transfer.for_each_file(deliveries, finish_delivery, "row_count bigint", root)
     return stage(finished.select(*DELIVERY, "row_count"), "delivered", marked=F.count("row_count"))
 
 

@@ -34,4 +34,4 @@ class QueueLog:
         events = files.select("file_name", F.explode(statuses).alias("status"), reason.alias("reason"))
         stamps = {"event_id": F.monotonically_increasing_id() + self._last_id + 1, "event_at": utc_time(F.now())}
         written = self._table.update(events.withColumns(stamps), last_id=F.max("event_id"))
-        self._last_id = written.metrics["last_id"]
+        self._last_id = written.metrics["last_id"] or self._last_id

@@ -62,6 +62,12 @@ def bytes_below(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder that are not hidden."""
+    files, pattern = hadoop_path(spark, f"{literal(folder)}/[^._]*")
+    return len(files.globStatus(pattern))
+
+
 def existing(spark: SparkSession, path: str) -> str:
     """The path of an input, which stops the run if there is nothing at it."""
     if not exists(spark, path):

@@ -6,11 +6,14 @@ may be repeated by a retried task.
 """
 
 import hashlib
+import math
 import posixpath
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -19,15 +22,23 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardveil.functions.delimited import NEXT_CELL, NULL_CELL
+from cardveil.functions.values import utc_time
+from cardveil.settings import cores
 from cardveil.sources import storage
 
 PART_NAME = "part-%05d.parquet"
 
+_MARKER_SET_ASIDE = "_REPLACING"
+
+_LEAST_FILES_PER_TASK, _MOST_FILES_PER_TASK, _MOST_BYTES_PER_TASK = 32, 512, 1 << 30
+_ENTRIES_PER_BATCH = 10_000
 _BLOCK_BYTES = 8 << 20
+_HIDDEN_FOLDER = re.compile(r"/[._][^/]*/")
 _NUMBERED_PART = re.compile(r"part-([0-9]+)\.parquet")
 _URI = re.compile(r"([a-z0-9]+):(?://([^/]*))?/(.*)", re.DOTALL)
 
@@ -45,8 +56,8 @@ _S3_SETTINGS = {
 class Files:
     """Resolves qualified paths, keeping one connection per store for the life of a task."""
 
-    def __init__(self, s3_settings: dict[str, str] | None = None):
-        self._s3_settings = s3_settings
+    def __init__(self, settings: dict[str, str] | None = None):
+        self._settings = settings or {}
         self._stores: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
@@ -58,20 +69,33 @@ class Files:
         return store, posixpath.join(base, path)
 
     def _connect(self, scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
-        if scheme in _S3_SCHEMES and self._s3_settings:
-            return fs.S3FileSystem(**self._s3_settings), authority
-        return fs.FileSystem.from_uri(f"{'s3' if scheme in _S3_SCHEMES else scheme}://{authority}/")
+        """Reach a store through the session's own connector if libhdfs is there, else through Arrow's client."""
+        if scheme != "file":
+            with suppress(OSError):
+                settings = self._settings | {"fs.defaultFS": f"{scheme}://{authority}/"}
+                return fs.HadoopFileSystem("default", 0, extra_conf=settings), "/"
+        if scheme in _S3_SCHEMES:
+            given = {name: self._settings.get(setting) for name, setting in _S3_SETTINGS.items()}
+            return fs.S3FileSystem(**{name: value for name, value in given.items() if value}), authority
+        return fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+
+    def entries(self, folder: str, names: Sequence[str] | None = None) -> list[fs.FileInfo]:
+        """The files and folders directly in a folder, or those of the given names that are there."""
+        store, path = self.locate(folder)
+        wanted = fs.FileSelector(path.rstrip("/")) if names is None else [f"{path}/{name}" for name in names]
+        return [entry for entry in store.get_file_info(wanted) if entry.type != fs.FileType.NotFound]
 
     def exists(self, uri: str) -> bool:
         """Whether there is a file at a path."""
         store, path = self.locate(uri)
         return store.get_file_info(path).is_file
 
-    def names_below(self, uri: str) -> list[str]:
-        """The names of the files at any depth below a folder."""
-        store, path = self.locate(uri)
-        below = fs.FileSelector(path.rstrip("/"), allow_not_found=True, recursive=True)
-        return [entry.base_name for entry in store.get_file_info(below) if entry.is_file]
+    def names_below(self, uri: str, hidden_folders: bool = True) -> list[str]:
+        """The names of the files at any depth below a folder, on request without those in hidden folders."""
+        store, path = self.locate(uri.rstrip("/"))
+        below = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+        shown = (entry for entry in below if hidden_folders or not _HIDDEN_FOLDER.search(entry.path, len(path)))
+        return [entry.base_name for entry in shown if entry.is_file]
 
     def create(self, uri: str) -> pa.NativeFile:
         """Open a file for writing, creating its folder."""
@@ -102,17 +126,23 @@ class Files:
     def copy(self, source: str, target: str) -> None:
         """Copy under a hidden name, compare digests, and only then rename, so that no reader sees a bad file.
 
-        A damaged copy fails the task, which Spark then tries again.
+        A damaged copy raises an error and is taken away again.
         """
         unfinished = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.tmp")
         sent = hashlib.md5(usedforsecurity=False)
-        with self.create(unfinished) as stream:
-            for block in self.blocks(source):
-                sent.update(block)
-                stream.write(block)
-        if self.digest(unfinished) != sent.hexdigest():
-            raise OSError(f"the copy meant for {target} differs from its source")
-        self.move(unfinished, target)
+        try:
+            with self.create(unfinished) as stream:
+                for block in self.blocks(source):
+                    sent.update(block)
+                    stream.write(block)
+            if self.digest(unfinished) != sent.hexdigest():
+                raise OSError(f"the copy meant for {target} differs from its source")
+            self.move(unfinished, target)
+        except OSError:
+            store, path = self.locate(unfinished)
+            with suppress(OSError):
+                store.delete_file(path)
+            raise
 
     def footer(self, uri: str) -> pq.FileMetaData:
         """The footer of a Parquet file."""
@@ -120,17 +150,25 @@ class Files:
         return pq.read_metadata(path, filesystem=store)
 
 
-def files_for(spark: SparkSession) -> Files:
-    """Reach S3 the way the session does. Other stores use the credentials of the executor's environment."""
-    settings = {name: storage.hadoop_setting(spark, setting) for name, setting in _S3_SETTINGS.items()}
-    return Files({name: value for name, value in settings.items() if value})
+def files_for(spark: SparkSession, *paths: str) -> Files:
+    """Access to qualified paths, with the session's file-system settings unless all are local."""
+    return Files(None if all(path.startswith("file:") for path in paths) else storage.file_system_settings(spark))
+
 
+def spread(df: DataFrame, count: int, *keys: str, size: int = 0) -> DataFrame:
+    """Deal the rows for ``count`` files out to tasks, by their number and the ``size`` in bytes to be copied."""
+    busy = min(cores(df.sparkSession), math.ceil(count / _LEAST_FILES_PER_TASK))
+    needed = max(math.ceil(count / _MOST_FILES_PER_TASK), math.ceil(size / _MOST_BYTES_PER_TASK))
+    return df.repartition(max(busy, min(needed, count), 1), *keys)
 
-def for_each_file(df: DataFrame, action: Callable[[Files, dict], dict[str, Any]], added: str) -> DataFrame:
-    """Run an action on every row inside the tasks, adding the columns that it returns."""
+
+def for_each_file(
+    df: DataFrame, action: Callable[[Files, dict], dict[str, Any]], added: str, *paths: str
+) -> DataFrame:
+    """Run an action on every row inside the tasks, adding the columns that it returns. It works below ``paths``."""
     schema = StructType([*df.schema, *StructType.fromDDL(added)])
     arrow_schema = to_arrow_schema(schema)
-    files = files_for(df.sparkSession)
+    files = files_for(df.sparkSession, *paths)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,15 +177,39 @@ def for_each_file(df: DataFrame, action: Callable[[Files, dict], dict[str, Any]]
     return df.mapInArrow(run, schema)
 
 
-def copy_part(files: Files, source: str, target: str) -> int | None:
-    """Copy a Parquet file unless it is at its target. Returns the rows read there, or None if it cannot be verified."""
-    if not files.exists(source):
-        return None
+def list_folder(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+    """``file_name``, ``modified_at``, ``size_bytes`` and ``is_file`` of a folder's entries, or of the named ones.
+
+    Unlike Spark's own listing, this has hidden names and empty files too. It is made in a task.
+    """
+    files = files_for(spark, folder)
+    schema = StructType.fromDDL("file_name string, millis bigint, size_bytes bigint, is_file boolean")
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(files.entries(folder, names), _ENTRIES_PER_BATCH):
+            listed = [(entry.base_name, (entry.mtime_ns or 0) // 10**6, entry.size, entry.is_file) for entry in some]
+            yield pa.record_batch(list(zip(*listed, strict=True)), arrow_schema)
+
+    modified_at = utc_time(F.timestamp_millis("millis")).alias("modified_at")
+    entries = spark.range(1, numPartitions=1).mapInArrow(run, schema)
+    return entries.select("file_name", modified_at, "size_bytes", "is_file")
+
+
+def leaves_root(*relative_paths: str) -> bool:
+    """Whether a path made from a policy or a file name would lead out of the folder that it is meant for."""
+    return any(".." in path.split("/") for path in relative_paths)
+
+
+def place_part(files: Files, source: str, target: str) -> int | None:
+    """Move a Parquet file to its target unless one is there. Returns the rows read there; None if it is unreadable."""
     if not files.exists(target):
-        files.copy(source, target)
-    elif files.digest(target) != files.digest(source):
-        return None
-    return files.footer(target).num_rows
+        if not files.exists(source):
+            return None
+        files.move(source, target)
+    with suppress(pa.ArrowInvalid):
+        return files.footer(target).num_rows
+    return None
 
 
 def move_part(files: Files, source: str, target: str) -> int:
@@ -164,22 +226,38 @@ def write_marker(files: Files, marker: str, _parts: int = 0) -> bool:
     return files.exists(marker)
 
 
+def open_folder(files: Files, marker: str) -> bool:
+    """Set a folder's marker aside before its parts change. A folder with somebody else's files is left as it is."""
+    folder = posixpath.dirname(marker)
+    if not all(map(_NUMBERED_PART.fullmatch, _data_names(files, folder))):
+        return False
+    if files.exists(marker):
+        files.move(marker, f"{folder}/{_MARKER_SET_ASIDE}")
+    return True
+
+
 def close_folder(files: Files, marker: str, parts: int) -> bool:
-    """Mark a folder whose data is its first so many numbered parts, unless it holds somebody else's files.
+    """Mark an opened folder whose data is its first so many numbered parts.
 
-    The parts by which an earlier attempt was longer are rewritten without rows.
+    The parts by which an earlier attempt was longer are first rewritten without rows.
     """
     folder = posixpath.dirname(marker)
-    found = [_NUMBERED_PART.fullmatch(name) for name in files.names_below(folder) if not name.startswith((".", "_"))]
-    if not all(found):
-        return False
-    for surplus in (part[0] for part in found if int(part[1]) >= parts):
-        schema = files.footer(f"{folder}/{PART_NAME % 0}").schema.to_arrow_schema()
-        with files.create(f"{folder}/{surplus}") as stream:
-            pq.write_table(schema.empty_table(), stream)
+    for name in _data_names(files, folder):
+        if not (numbered := _NUMBERED_PART.fullmatch(name)):
+            return False
+        if int(numbered[1]) >= parts:
+            schema = files.footer(f"{folder}/{PART_NAME % 0}").schema.to_arrow_schema()
+            with files.create(f"{folder}/{name}") as stream:
+                pq.write_table(schema.empty_table(), stream)
+    if files.exists(set_aside := f"{folder}/{_MARKER_SET_ASIDE}"):
+        files.move(set_aside, marker)
     return write_marker(files, marker)
 
 
+def _data_names(files: Files, folder: str) -> list[str]:
+    return [name for name in files.names_below(folder, hidden_folders=False) if not name.startswith((".", "_"))]
+
+
 def write_chunks(files: Files, folder: str, chunks: pa.Table) -> pa.Table:
     """Write the chunks of one part as Parquet, with a text column per header name, and describe what was written."""
     names = column_names(chunks["header"][0].as_py())

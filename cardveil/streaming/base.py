@@ -1,17 +1,21 @@
-"""What all streams share: a checkpoint, writes that are safe to repeat, and feeding from a stored table."""
+"""What all streams share: a checkpoint, writes that are safe to repeat, and following a stored table."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardveil.errors import ConfigurationError
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources import scratch, storage
-from cardveil.sources.scratch import OwnFolder, Staged
+from cardveil.sources.scratch import Staged
 from cardveil.sources.versioned import KeyedTable
 
 FILES_PER_BATCH = 1000
@@ -19,6 +23,18 @@ FILES_PER_BATCH = 1000
 # By default Spark would pass over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# No late row may be dropped, so Spark's state has no watermark and only grows. Unless the session chooses otherwise,
+# it is kept in RocksDB, and a checkpoint holds only a batch's changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+_SLICE = "__slice"
+
 
 class StreamJob(ABC):
     """A stream that keeps its checkpoint and its tables in one folder, and carries on from there after a stop.
@@ -52,43 +68,55 @@ class StreamJob(ABC):
             with scratch.scope():
                 self.process(batch, batch_id)
 
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(process_in_scope)
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
-
-    def catch_up(self, folder: str, columns: Sequence[str] = ("*",), batches: int = 2) -> DataFrame:
-        """Take in the files of a Parquet folder that this stream has not seen, oldest first, and give the result."""
-        table = self.spark.read.parquet(storage.literal(folder))
-        per_batch = min(math.ceil(len(table.inputFiles()) / batches), FILES_PER_BATCH)
-        files = self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
-        self.start(files.schema(table.schema).parquet(storage.literal(folder)).select(*columns)).awaitTermination()
-        return self.result()
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process_in_scope)
+        writer = writer.trigger(**(trigger or {"availableNow": True}))
+        with _state_off_the_heap(self.spark):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
-    def replay(self, table: DataFrame, batches: int = 2) -> DataFrame:
-        """Feed all rows of a table through this stream once, stopping after every batch, and give the result.
+    def catch_up(self, path: str, columns: Sequence[str] = ("*",), batches: int = 2) -> DataFrame:
+        """Take in what this stream has not seen of a Parquet folder or file, where it lies, and give the result.
 
-        Rows are dealt to the batches regardless of their order, so many of them arrive late. The batches are kept,
-        raw, in a folder beside the stream's, from which a later call carries on without reading the table again.
+        A folder's files come oldest first, and more may be added. A single file comes in slices, each in a run of
+        its own, and must not change; stream its next version into another folder.
         """
-        folder = f"{self.folder}_input"
-        waiting, arrived = f"{folder}/waiting", f"{folder}/arrived"
-        if not storage.exists(self.spark, waiting):
-            dealt = OwnFolder(self.spark, folder, "dealing").path
-            table.withColumn("turn__", F.floor(F.rand(seed=0) * batches)).write.partitionBy("turn__").parquet(dealt)
-            storage.rename(self.spark, dealt, waiting)
-        storage.make_folder(self.spark, arrived)
-        files = self.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
-        for number in range(batches):
-            if storage.exists(self.spark, batch := f"{waiting}/turn__={number}"):
-                storage.rename(self.spark, batch, f"{arrived}/{number}")
-            self.start(files.parquet(storage.literal(arrived))).awaitTermination()
+        table = self.spark.read.parquet(storage.literal(path))
+        if storage.is_file(self.spark, path):
+            self._take_slices(table, storage.file_version(self.spark, path), columns, batches)
+        else:
+            per_batch = min(max(math.ceil(storage.count_entries(self.spark, path) / batches), 1), FILES_PER_BATCH)
+            files = self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+            self.start(files.schema(table.schema).parquet(storage.literal(path)).select(*columns)).awaitTermination()
         return self.result()
 
+    def _take_slices(self, table: DataFrame, version: str, columns: Sequence[str], batches: int) -> None:
+        """What streams is one ticket per slice, which picks its rows from the file, so nothing raw is copied."""
+        tickets, prefix = f"{self.folder}/tickets", f"{version}-{batches}-"
+        issued = [name for name in storage.names_in(self.spark, tickets) if not name.startswith("_")]
+        if not all(name.startswith(prefix) for name in issued):
+            raise ConfigurationError(f"the stream in {self.folder} was fed with another version of its file")
+        rows = table.select(*columns, (F.col("_metadata.row_index") % batches).alias(_SLICE))
+        storage.make_folder(self.spark, tickets)
+        called = self.spark.readStream.option("maxFileAge", ANY_FILE_AGE).text(storage.literal(tickets))
+        stream = rows.join(F.broadcast(called.select(F.col("value").cast("bigint").alias(_SLICE))), _SLICE)
+        for number in range(max(len(issued) - 1, 0), batches):
+            if f"{prefix}{number}" not in issued:
+                storage.create_once(self.spark, f"{tickets}/{prefix}{number}", str(number), f"{tickets}/_{uuid4().hex}")
+            self.start(stream.drop(_SLICE)).awaitTermination()
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only for that moment."""
+    with _starting:
+        added = {name: value for name, value in _STATE_STORE.items() if spark.conf.get(name, None) is None}
+        for name, value in added.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
+
 
 def stage_offers(rows: DataFrame, key: str) -> Staged:
     """Stage a batch's rows, one per ``key``, for :func:`signed_changes`."""

@@ -1,21 +1,29 @@
 """The intake as a long-running stream of arriving files."""
 
+import math
+from time import monotonic
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardveil.functions import names
-from cardveil.jobs.intake import Intake
+from cardveil.jobs.intake import Intake, succeeded
 from cardveil.jobs.publish import PUBLISHED
+from cardveil.operators.lookup import lookup_join
+from cardveil.operators.queue import reconcile_ledger
 from cardveil.operators.routing import data_files
-from cardveil.sources import storage
-from cardveil.sources.landing import Landing, TableLanding
-from cardveil.sources.landing_folder import FolderLanding, describe_files
-from cardveil.sources.queue_log import QueueLog
+from cardveil.sources import scratch, storage
+from cardveil.sources.landing import UNREADABLE, Landing, TableLanding, named_in
+from cardveil.sources.landing_folder import FolderLanding
+from cardveil.sources.queue_log import DROPPED, PENDING, QueueLog
+from cardveil.sources.scratch import Staged, stage
+from cardveil.sources.transfer import list_folder
 from cardveil.sources.versioned import MergedTable
 from cardveil.streaming.base import ANY_FILE_AGE, FILES_PER_BATCH, StreamJob
 
-POLL_SECONDS = 10
+POLL_SECONDS, RESCAN_SECONDS = 10, 1000
+VANISHED = "vanished"
 
 _VERSION = ["file_name", "modified_at", "size_bytes"]
 _OUTCOMES = (
@@ -40,34 +48,36 @@ class IntakeStream(StreamJob):
         self._outcomes = MergedTable(spark, f"{folder}/outcomes", _OUTCOMES, _latest_outcomes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._take_in(TableLanding(batch), batch_id)
+        if not self._outcomes.has(batch_id):
+            self._take_in(TableLanding(batch), batch_id)
 
     def result(self) -> DataFrame:
         marked = (F.col("outcome") == PUBLISHED).alias("marked")
         return self._outcomes.current().select("file_name", "status", "outcome", "data_path", "row_count", marked)
 
-    def _take_in(self, landing: Landing, batch_id: int) -> None:
-        if not self._outcomes.has(batch_id):
-            outcomes = landing.files().join(self._intake.work_off(landing, self._log).drop("keys_added"), "file_name")
-            self._outcomes.update(outcomes.withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
-        # Files leave only once their outcome is stored, so that a repeated batch still finds those without one.
-        self._intake.clear_finished(landing, self._outcomes.read().join(landing.files(), _VERSION, "left_semi"))
+    def _take_in(self, landing: Landing, number: int) -> None:
+        outcomes = landing.files().join(self._intake.work_off(landing, self._log).drop("keys_added"), "file_name")
+        self._outcomes.update(outcomes.withColumn("batch", F.lit(number).cast("bigint")), number)
+        # Files leave only once their outcome is stored, so that a restart still finds those without one.
+        self._intake.clear_finished(landing, outcomes)
+
 
+def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``file_name`` of data files in a folder: the existing ones, then each new one.
 
-def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream with one row per data file in a folder: the existing ones oldest first, then each new one."""
+    Like any watcher it misses some: hidden names, files of no bytes, and names that it has seen before.
+    """
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = files.options(
-        pathGlobFilter=f"*{names.DATA_SUFFIX}", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
-    )
-    return describe_files(files.load(storage.literal(folder)))
+    files = files.options(pathGlobFilter=f"*{names.DATA_SUFFIX}", maxFileAge=ANY_FILE_AGE, ignoreMissingFiles=True)
+    return files.load(storage.literal(folder)).select(F.substring_index("path", "/", -1).alias("file_name"))
 
 
 class FolderIntakeStream(IntakeStream):
-    """Runs the intake on the files that arrive in a real folder. Senders must write under a partial name first.
+    """Runs the intake on a real folder, for a stream of announced ``file_name``s and for what a rescan finds.
 
-    Spark announces neither a name that it has seen before nor a file of no bytes. Every batch therefore also
-    takes the files that have changed since their outcome was stored, and the empty ones that have none.
+    An announcement is only a hint. The work is always what the folder holds: every data file whose name, time and
+    size have no stored outcome. So nothing is lost if the watcher misses a file, announces one that has gone, or
+    is restarted with another batch size. Senders must write under a partial name first.
     """
 
     def __init__(
@@ -82,28 +92,69 @@ class FolderIntakeStream(IntakeStream):
         super().__init__(spark, folder, intake, log)
         self._landing_folder = storage.qualify(spark, storage.existing(spark, landing_folder))
         self._files_per_batch = files_per_batch
+        self._announced = MergedTable(spark, f"{folder}/announced", "file_name string", lambda files: files.distinct())
+        self._rescan_seconds: float | None = None
+        self._rescanned_at, self._seen_listing = -math.inf, None
+
+    def watch(self, poll_seconds: int | None = None, rescan_seconds: float = RESCAN_SECONDS) -> StreamingQuery:
+        """Start watching, with a rescan now and every ``rescan_seconds``.
 
-    def watch(self, poll_seconds: int | None = None) -> StreamingQuery:
-        """Start watching. Without ``poll_seconds`` the stream works off what is there and stops."""
-        arrivals = stream_arrivals(self.spark, self._landing_folder, self._files_per_batch).select("file_name")
-        # Ticks make Spark run a batch when no new name has come, so that unannounced files need not wait for one.
+        Without ``poll_seconds`` the stream works off what is there and stops.
+        """
+        self._rescan_seconds = rescan_seconds
+        # Ticks make Spark run a batch when no new name has come, so that missed files need not wait for one.
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {}
-        return self.start(arrivals.union(ticks.select(F.lit(None))), **trigger)
+        return self.start(stream_arrivals(self.spark, self._landing_folder).union(ticks.select(F.lit(None))), **trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        listed = data_files(FolderLanding(self.spark, self._landing_folder).files())
-        # An announced file may have been withdrawn while earlier batches ran.
-        announced = listed.join(batch, "file_name", "left_semi").select("file_name")
-        arrived = announced.union(self._unannounced(listed)).distinct()
-        paths = [f"{self._landing_folder}/{row.file_name}" for row in arrived.take(2 * self._files_per_batch)]
-        if paths:
-            self._take_in(FolderLanding(self.spark, paths), batch_id)
-
-    def _unannounced(self, listed: DataFrame) -> DataFrame:
-        """The oldest of them, one batch's worth; the others are found again by the next batch."""
-        version = F.struct("modified_at", "size_bytes")
-        outcomes = _latest_outcomes(self._outcomes.read().join(listed, "file_name", "left_semi"))
-        present = listed.join(outcomes.select("file_name", version.alias("judged")), "file_name", "left")
-        unannounced = present.where(F.coalesce(F.col("judged") != version, F.col("size_bytes") == 0))
-        return unannounced.orderBy("modified_at", "file_name").limit(self._files_per_batch).select("file_name")
+        announced = stage(data_files(batch).select("file_name").distinct(), "announced")
+        listed, is_watching = self._list(), self._rescan_seconds is not None
+        if is_watching and monotonic() >= self._rescanned_at + self._rescan_seconds:
+            self.rescan()
+        elif is_watching and listed.metrics["digest"] != self._seen_listing:
+            self._work_off(listed.df, listed.rows)
+        elif announced.rows:
+            self._work_off(named_in(listed.df, announced.df), announced.rows)
+        self._seen_listing = listed.metrics["digest"]
+
+        if announced.rows and not self._announced.has(batch_id):
+            earlier = self._announced.read().union(self._outcomes.read().select("file_name"))
+            known = lookup_join(earlier, announced.df, "file_name", announced.rows, "left_semi")
+            self._log.record(announced.df.join(known, "file_name", "left_anti"), F.lit([PENDING, DROPPED]))
+            self._announced.update(announced.df, batch_id)
+
+    def rescan(self) -> None:
+        """Drop the queue's entries whose file has gone, and take every waiting file, announced or not."""
+        self._rescanned_at = monotonic()
+        with scratch.scope():
+            listed = self._list()
+            gone = stage(reconcile_ledger(self._log.events(), listed.df).where(F.col("finding") == VANISHED), "gone")
+            if gone.rows:
+                self._log.record(gone.df, F.lit([DROPPED]))
+            self._work_off(listed.df, listed.rows)
+
+    def result(self) -> DataFrame:
+        """The outcomes, with ``found_by``: the watcher or a rescan. An announced file never found has vanished."""
+        announced = self._announced.current().withColumn("found_by", F.lit("watcher"))
+        files = super().result().join(announced, "file_name", "full")
+        return files.fillna({"found_by": "rescan", "status": VANISHED, "marked": False})
+
+    def _list(self) -> Staged:
+        files = data_files(list_folder(self.spark, self._landing_folder).where("is_file")).select(_VERSION)
+        return stage(files, "listing", digest=F.bit_xor(F.xxhash64(*_VERSION)))
+
+    def _work_off(self, files: DataFrame, count: int) -> None:
+        """Take all of at most ``count`` files that still wait, oldest first and a batch's worth at a time."""
+        stored = lookup_join(self._outcomes.read(), files.select("file_name"), "file_name", count, "left_semi")
+        # A file that could not be read has not been judged, and one that should have left was delivered again.
+        waits = (F.col("outcome") == UNREADABLE) | (succeeded() & F.lit(self._intake.archive is not None))
+        turn = F.concat(F.date_format("modified_at", "yyyyMMddHHmmssSSS"), "file_name").alias("turn")
+        unjudged = files.join(_latest_outcomes(stored).where(~waits), _VERSION, "left_anti")
+        waiting, last_turn = stage(unjudged.select("file_name", turn), "waiting"), ""
+        for _ in range(0, waiting.rows, self._files_per_batch):
+            taken = waiting.df.where(F.col("turn") > last_turn).orderBy("turn").take(self._files_per_batch)
+            with scratch.scope():
+                landing = FolderLanding(self.spark, self._landing_folder, [file.file_name for file in taken])
+                self._take_in(landing, self._outcomes.next_number())
+            last_turn = taken[-1].turn

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardveil.functions import cards
-from cardveil.functions.columns import cells_of
+from cardveil.functions.columns import cells_of, secret_value
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources.policies import Policy
 from cardveil.sources.scratch import stage
@@ -27,14 +27,15 @@ def _add_up(alerts: DataFrame) -> DataFrame:
 class LeakAlertStream(StreamJob):
     """Raises an alert per delivery and scanned column in the batch that first shows a leak, then keeps counting.
 
-    No alert holds a number. To count different cards, the stream remembers a digest of each; card numbers are
-    few enough to be guessed from a digest, so its ``seen`` table needs the same access control as the map.
+    No alert holds a number. To count different cards, the stream remembers a digest of each. Card numbers are few
+    enough to be guessed from a plain digest, so it is keyed with ``secret``, which must be the same in every run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy, row_id: str):
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy, row_id: str, secret: bytes):
         super().__init__(spark, folder)
         self._policy = policy
         self._row_id = row_id
+        self._secret = secret
         self._seen = MergedTable(spark, f"{folder}/seen", "digest string", lambda digests: digests.distinct())
         self._alerts = MergedTable(spark, f"{folder}/alerts", _ALERTS, _add_up)
 
@@ -44,11 +45,13 @@ class LeakAlertStream(StreamJob):
         cells = cells_of(stream, scanned, "file_name", row_id)
         cells = cells.where(cards.is_long_enough(cell) & cards.has_candidate(cell))
         leaks = F.posexplode(F.filter(cards.extract_candidates(cell), cards.is_leak)).alias("place", "leak")
-        digest = F.sha2(F.to_json(F.array(*_PLACE, cards.candidate_key(F.col("leak")))), 256)
-        return cells.select(*_PLACE, "row_id", leaks).withColumn("digest", digest).drop("leak")
+        return cells.select(*_PLACE, "row_id", leaks)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        per_card = batch.groupBy(*_PLACE, "digest").agg(
+        card = F.to_json(F.array(*_PLACE, cards.candidate_key(F.col("leak")))).cast("binary")
+        digest = F.sha2(F.concat(secret_value(batch.sparkSession, self._secret), card), 256)
+        per_card = batch.withColumn("digest", digest).groupBy(*_PLACE, "digest")
+        per_card = per_card.agg(
             F.count(F.lit(1)).alias("leaks"),
             F.count_if(F.col("place") == 0).alias("leaking_rows"),
             F.min("row_id").alias("first_row_id"),

@@ -5,11 +5,14 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cardveil.errors import ConfigurationError
 from cardveil.jobs.destination import Destination
 from cardveil.jobs.intake import Intake
 from cardveil.jobs.publish import publish_extracts
+from cardveil.jobs.uploads import finish_uploads
+from cardveil.plans.intake import resume_ingest
 from cardveil.sources import parts, transfer
 from cardveil.sources.extracts import Extract
 from cardveil.sources.landing_folder import FolderLanding
@@ -174,6 +177,102 @@ def test_the_watcher_carries_on_after_a_failure_in_the_middle_of_a_batch(spark,
     assert files_below(tmp_path / "out") == before and list(files_below(tmp_path / "in")) == [FIRST]
 
 
+def watch_once(spark, intake, log, tmp_path, files_per_batch: int) -> list[tuple]:
+    stream = FolderIntakeStream(spark, str(tmp_path / "stream"), intake, log, str(tmp_path / "in"), files_per_batch)
+    stream.watch().awaitTermination()
+    return rows(stream.result(), "file_name", "found_by", "status", "outcome")
+
+
+def test_a_failed_batch_that_is_restarted_with_a_smaller_size_loses_no_file(spark, intake, log, tmp_path, monkeypatch):
+    stamped = "pay_2025-01-02T10:00.csv"
+    land(tmp_path / "in", {FIRST: GOOD, SECOND: "", stamped: GOOD, f"_{FIRST}": GOOD, f".{FIRST}": GOOD})
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(intake.reports, "write_faults", lambda _: 1 / 0)
+        watch_once(spark, intake, log, tmp_path, files_per_batch=5)
+    assert watch_once(spark, intake, log, tmp_path, files_per_batch=2) == [
+        (f".{FIRST}", "rescan", "failed", "no_container"),
+        (f"_{FIRST}", "rescan", "failed", "no_container"),
+        (stamped, "watcher", "failed", "undated"),
+        (FIRST, "watcher", "processed", "published"),
+        (SECOND, "rescan", "failed", "empty"),
+    ]
+
+
+def test_a_file_withdrawn_in_the_middle_of_a_batch_is_taken_when_it_returns(spark, intake, log, tmp_path, monkeypatch):
+    land(tmp_path / "in", {FIRST: GOOD})
+    read = FolderLanding.faults
+
+    def withdraw_and_read(landing: FolderLanding):
+        monkeypatch.undo()
+        (tmp_path / "in" / FIRST).rename(tmp_path / FIRST)
+        return read(landing)
+
+    monkeypatch.setattr(FolderLanding, "faults", withdraw_and_read)
+    assert watch_once(spark, intake, log, tmp_path, 9) == [(FIRST, "watcher", "failed", "unreadable")]
+    ((fault, detail),) = rows(intake.reports.faults.read(), "fault", "detail")
+    assert fault == "unreadable" and "No such file" in detail
+
+    (tmp_path / FIRST).rename(tmp_path / "in" / FIRST)
+    assert watch_once(spark, intake, log, tmp_path, 9) == [(FIRST, "watcher", "processed", "published")]
+
+
+def test_a_rescan_takes_what_was_never_announced_and_retries_no_failure(spark, intake, log, tmp_path):
+    folder = land(tmp_path / "in", {FIRST: GOOD, SECOND: LEAKY})
+    events = table(spark, "file_name string", (SECOND,), (SECOND,), ("gone.csv",), (f"{FIRST}.tmp",))
+    events.coalesce(1).write.parquet(str(tmp_path / "events"))
+    log.record(table(spark, "file_name string", ("interrupted.csv",)), F.lit(["processing"]))
+
+    archiving = replace(intake, archive=str(tmp_path / "archive"))
+    stream = FolderIntakeStream(spark, str(tmp_path / "stream"), archiving, log, folder)
+    assert rows(stream.catch_up(str(tmp_path / "events")), "status") == [("failed",), ("vanished",)]
+    stream.rescan()
+    stream.rescan()
+    assert rows(stream.result(), "file_name", "found_by", "status", "row_count") == [
+        ("gone.csv", "watcher", "vanished", None),
+        (FIRST, "rescan", "processed", 2),
+        (SECOND, "watcher", "failed", None),
+    ]
+    assert statuses(log, SECOND) == ["pending", "processing", "failed"]
+    assert statuses(log, "gone.csv")[-1] == statuses(log, "interrupted.csv")[-1] == "dropped"
+    assert list(files_below(tmp_path / "in")) == [SECOND]
+
+
+def test_a_second_restart_takes_no_finished_file_again(spark, awkward_dir, tmp_path):
+    assert resume_ingest(spark, awkward_dir, str(tmp_path)).where("final_status = 'processed'").count()
+    assert set(rows(resume_ingest(spark, awkward_dir, str(tmp_path)), "recovery")) == {("held",)}
+
+
+def test_uploads_are_finished_once_and_one_that_fails_gets_no_marker(spark, intake, tmp_path):
+    staged = {"_SUCCESS": "", ".a.crc": "", "a": "1", "b": "2", "c": "3"}
+    for stem in ("pay_20250101", "pay_20250102", "pay", "escape_20250101"):
+        land(tmp_path / "staging" / stem, staged)
+    land(tmp_path / "staging/pay_20250103", {"a": "1"})
+    land(tmp_path / "staging/pay_20250104", {"_SUCCESS": ""})
+    land(tmp_path / "out/ledger/pay/2025/01/pay_20250101", {"a": "1", "b": "damaged", "theirs": "x"})
+    land(tmp_path / "out/ledger/pay/2025/01/pay_20250102/c", {"in the way": ""})
+
+    def finish() -> list[tuple]:
+        finished = finish_uploads(str(tmp_path / "staging"), str(tmp_path / "out"), intake.policies, intake.reports)
+        return rows(finished.drop("data_path"))
+
+    assert finish() == [
+        ("escape_20250101", "failed", 0, 0, 0, None, False),
+        ("pay", "unroutable", *[None] * 5),
+        ("pay_20250101", "finished", 1, 1, 1, 1, True),
+        ("pay_20250102", "failed", 2, 0, 0, None, False),
+        ("pay_20250103", "incomplete", *[None] * 5),
+    ]
+    assert files_below(tmp_path / "out/ledger/pay/2025/01/pay_20250101") == dict(a=b"1", b=b"2", c=b"3", theirs=b"x")
+    assert markers(tmp_path) == {"pay/pay_20250101.trigger": b""}
+    assert rows(intake.reports.refusals.read(), "refusal") == [("upload_failed",)] * 2
+
+    def written_at() -> dict:
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "out").rglob("*") if path.is_file()}
+
+    before = written_at()
+    assert finish()[2] == ("pay_20250101", "intact", 0, 0, 3, 1, False) and written_at() == before
+
+
 def test_a_running_watcher_takes_a_corrected_file_under_its_old_name(spark, intake, log, tmp_path):
     folder = land(tmp_path / "in", {})
     stream = FolderIntakeStream(spark, str(tmp_path / "stream"), intake, log, folder)

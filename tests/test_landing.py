@@ -1,17 +1,19 @@
 """Reading real files. Their content, the deliberately corrupted bytes included, is made up for the test."""
 
 import os
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from cardveil.errors import ConfigurationError
 from cardveil.operators import records
+from cardveil.sources import landing_folder
 from cardveil.sources.extracts import read_extract
 from cardveil.sources.landing import TableLanding
 from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import policies_from_json
-from cardveil.sources.transfer import Files, column_names
+from cardveil.sources.transfer import Files, column_names, files_for
 from tests.support import files_below, land, rows, session_settings, table
 
 
@@ -43,6 +45,7 @@ def test_odd_names_marks_and_bytes_do_not_stop_the_reading(spark, tmp_path):
         ("a b+c%20[1]*.csv", 1, ["id", "memo"], ["007", "x"]),
         ("broken.csv", 1, ["id"], ["\N{REPLACEMENT CHARACTER}1"]),
     ]
+    assert rows(landing.faults()) == [("broken.csv", "not_utf8", "lines: 1")]
 
 
 def test_a_file_that_grows_after_the_listing_counts_as_unread(spark, tmp_path):
@@ -51,6 +54,19 @@ def test_a_file_that_grows_after_the_listing_counts_as_unread(spark, tmp_path):
     land(tmp_path, {"growing.csv": "id\n1\n22222\n"})
     assert rows(landing.manifest(), "file_name", "line_feeds") == [("growing.csv", None), ("still.csv", 2)]
     assert rows(landing.chunks(), "file_name") == [("still.csv",)]
+    assert rows(landing.faults()) == [("growing.csv", "unreadable", "it changed while it was being read")]
+
+
+@pytest.mark.parametrize("named", [False, True], ids=["whole folder", "named files"])
+def test_names_that_spark_hides_or_cannot_open_are_read_all_the_same(spark, tmp_path, monkeypatch, named):
+    monkeypatch.setattr(landing_folder, "_DIRECT_PART_BYTES", 3)
+    names = [".x.csv", "_a=b.csv", "_x.csv", "plain.csv", "x_2025-01-02T10:00.csv"]
+    folder = land(tmp_path, dict.fromkeys(names, b"\xef\xbb\xbfid\r\n\n1\n22\n333"))
+    landing = FolderLanding(spark, folder, [*names, "withdrawn.csv"] if named else None)
+    assert rows(landing.manifest(), "file_name", "line_feeds") == [(name, 4) for name in names]
+    assert landing.faults() is None
+    expected = [(name, number, ["id"], [str(number) * number]) for name in names for number in (1, 2, 3)]
+    assert records_of(landing, policies_from_json(spark, {})) == expected
 
 
 def test_archiving_leaves_a_file_that_was_delivered_again(spark, tmp_path):
@@ -81,11 +97,18 @@ def test_a_copy_that_arrives_damaged_never_gets_its_name(tmp_path, monkeypatch):
     monkeypatch.setattr(Files, "digest", lambda *_: "another digest")
     with pytest.raises(OSError, match="differs"):
         Files().copy(f"file:{tmp_path}/source", f"file:{tmp_path}/out/target")
-    assert not (tmp_path / "out" / "target").exists()
+    assert files_below(tmp_path / "out") == {}
+
+
+def test_a_store_is_reached_through_hadoop_with_the_settings_of_the_session(spark, monkeypatch):
+    monkeypatch.setattr("pyarrow.fs.HadoopFileSystem", lambda host, port, extra_conf: extra_conf)
+    settings, path = files_for(spark, "abfss://box@made-up/").locate("abfss://box@made-up/a/b")
+    assert (settings["fs.defaultFS"], path) == ("abfss://box@made-up/", "/a/b") and "fs.abfss.impl" in settings
 
 
-def test_hadoop_names_of_s3_use_the_given_settings():
+def test_without_libhdfs_the_settings_of_s3_go_to_the_client_of_arrow(monkeypatch):
+    monkeypatch.setattr("pyarrow.fs.HadoopFileSystem", Mock(side_effect=OSError("no libhdfs")))
     # Made-up settings; resolving a path sends no request.
-    settings = {"region": "made-up-1", "endpoint_override": "store.invalid", "access_key": "a", "secret_key": "b"}
-    store, path = Files(settings).locate("s3a://bucket/a/b")
+    settings = {"endpoint.region": "made-up-1", "endpoint": "store.invalid", "access.key": "a", "secret.key": "b"}
+    store, path = Files({f"fs.s3a.{name}": value for name, value in settings.items()}).locate("s3a://bucket/a/b")
     assert (store.type_name, store.region, path) == ("s3", "made-up-1", "bucket/a/b")

@@ -3,10 +3,11 @@
 import pytest
 
 from cardveil.errors import ConfigurationError, GuardError
+from cardveil.jobs.audit import audit_written
 from cardveil.jobs.protect import protect_extract, protect_files, protect_table
-from cardveil.operators.publication import compare_rows
 from cardveil.operators.tokenize import TableTokenization
 from cardveil.operators.tokenizer import Tokenizer
+from cardveil.sources import parts, transfer
 from cardveil.sources.extracts import Extract, write_protected
 from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import Policy, policies_from_json
@@ -120,11 +121,48 @@ def test_a_folder_with_files_of_somebody_else_keeps_them_and_is_not_marked(spark
     land(tmp_path, {"theirs.parquet": "theirs"})
     with pytest.raises(GuardError):
         write_protected(spark.range(3), str(tmp_path))
-    assert (tmp_path / "theirs.parquet").read_text() == "theirs" and not (tmp_path / "_SUCCESS").exists()
+    assert files_below(tmp_path) == {"theirs.parquet": b"theirs"}
 
 
-def test_comparing_rows_sees_a_lost_copy_and_a_changed_microsecond(spark):
-    source = spark.range(6).selectExpr("timestamp_micros(id % 3) as time", "int(null) as nothing")
-    assert compare_rows(source, source.repartition(4)).isEmpty()
-    target = spark.range(5).selectExpr("timestamp_micros(id % 4) as time", "int(null) as nothing")
-    assert rows(compare_rows(source, target), "source_rows", "target_rows") == [(0, 1), (2, 1), (2, 1)]
+@pytest.mark.parametrize("step", ["open_folder", "move_part", "close_folder"])
+def test_a_replacement_that_stops_after_any_step_never_leaves_mixed_rows_marked(spark, tmp_path, monkeypatch, step):
+    write_protected(spark.range(8, numPartitions=4), str(tmp_path))
+    new, module = spark.range(100, 103, numPartitions=2), parts if step == "open_folder" else transfer
+    sound = getattr(module, step)
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="division by zero"):
+        broken.setattr(module, step, lambda *arguments: sound(*arguments) / 0)
+        write_protected(new, str(tmp_path))
+    assert not (tmp_path / "_SUCCESS").exists() or rows(spark.read.parquet(str(tmp_path))) == rows(new)
+
+    write_protected(new, str(tmp_path))
+    assert (tmp_path / "_SUCCESS").exists() and rows(spark.read.parquet(str(tmp_path))) == rows(new)
+
+
+def test_a_card_in_a_header_is_masked_in_the_output_and_reported(spark, tokenizer, reports, tmp_path):
+    landing = FolderLanding(spark, land(tmp_path / "in", {"other.csv": f"20250101120000,{VISA}\n2,x\n"}))
+    protect_files(landing, policies_from_json(spark, {}), tokenizer, str(tmp_path / "out"), reports)
+    assert records_in(tmp_path / "out" / "other") == [{"20250101120000": "2", "*" * 16: "x"}]
+    assert rows(reports.findings.read(), "row_id", "column_name", "masked") == [(0, "*" * 16, "************1111")]
+
+
+def test_the_audit_passes_protected_output_and_finds_what_was_copied_in_raw(spark, tokenizer, reports, tmp_path):
+    deliveries = table(spark, SCHEMA, *[(1, "good.csv", VISA, "nothing", MASTERCARD, "a")] * 2)
+    protect_extract(Extract(deliveries, POLICY, "id"), tokenizer, str(tmp_path / "out"), reports)
+    # This token passes the Luhn check. It is fine in a text column, but not in one that nobody tokenizes.
+    pairs = tokenizer.store.pairs().union(table(spark, "card_key string, token string", *[("k", MASTERCARD)] * 2))
+    raw = table(spark, SCHEMA, (7, "raw.csv", VISA, f"{MASTERCARD} or {AMEX}", VISA, MASTERCARD))
+    raw.write.parquet(str(tmp_path / "out" / "raw"))
+    before = files_below(tmp_path / "out") | files_below(tmp_path / "state" / "token_map")
+
+    policy = {"key_columns": ["card"], "text_columns": ["memo"], "skip_columns": ["device", "card"]}
+    audited = audit_written({"pay": str(tmp_path / "out")}, policies_from_json(spark, {"pay": policy}), pairs, reports)
+    assert rows(audited) == [
+        ("pay", "good.csv", 2, 2, 0, [], True),
+        ("pay", "raw.csv", 1, 4, 3, ["card", "memo", "shop"], False),
+    ]
+    assert rows(reports.findings.read(), "row_id", "column_name", "ordinal", "masked") == [
+        (7, "card", 1, "************1111"),
+        (7, "memo", 2, "************0005"),
+        (7, "shop", 1, "************4444"),
+    ]
+    assert files_below(tmp_path / "out") | files_below(tmp_path / "state" / "token_map") == before

@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardveil.errors import ConfigurationError
 from cardveil.plans import intake, intake_sql, streams, streams_sql
 from cardveil.sources import versioned
 from cardveil.sources.scratch import OwnFolder
 from cardveil.streaming.base import StreamJob
+from cardveil.streaming.watcher import ArrivalStream
 from tests.support import assert_matches_sql
 
 
@@ -65,8 +67,8 @@ def test_a_stop_after_every_write_changes_nothing(spark, awkward_dir, stops, que
     ids=["intake", "arrivals", "timeouts", "queue", "spend", "leaks"],
 )
 def test_compacting_at_every_update_changes_nothing(spark, awkward_dir, monkeypatch, query, statement):
-    replay = StreamJob.replay
-    monkeypatch.setattr(StreamJob, "replay", lambda job, table, batches: replay(job, table, batches=3))
+    catch_up = StreamJob.catch_up
+    monkeypatch.setattr(StreamJob, "catch_up", lambda *arguments, **_: catch_up(*arguments, batches=3))
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 1)
     assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
@@ -90,4 +92,16 @@ def test_a_growing_folder_is_streamed_where_it_lies(spark, awkward_dir, tmp_path
             pq.write_table(part, data / "card_auths.parquet" / name)
         result = query(spark, str(data), str(work))
     assert_matches_sql(result, getattr(streams_sql, query.__name__.upper()), awkward_dir)
-    assert not list(work.glob("*_input"))
+
+
+def test_a_rerun_on_a_single_file_that_has_grown_is_complete(spark, awkward_dir, tmp_path):
+    events = pq.read_table(f"{awkward_dir}/watch_events.parquet")
+    for content in (events[: len(events) // 2], events):
+        pq.write_table(content, tmp_path / "watch_events.parquet")
+        result = streams.stream_arrivals(spark, str(tmp_path), str(tmp_path / "work"))
+    assert_matches_sql(result, streams_sql.STREAM_ARRIVALS, awkward_dir)
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
+
+    earlier = min((tmp_path / "work" / "arrivals").iterdir())
+    with pytest.raises(ConfigurationError):
+        ArrivalStream(spark, str(earlier)).catch_up(str(tmp_path / "watch_events.parquet"))
