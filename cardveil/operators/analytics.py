@@ -10,21 +10,18 @@ from cardveil.operators.graph import follow_links
 from cardveil.operators.lookup import lookup_join
 from cardveil.operators.ordered import following, previous, running_max, running_min, running_sum, scan
 from cardveil.settings import fits_broadcast
-from cardveil.sources.scratch import stage
+from cardveil.sources.scratch import Staged, stage
 
 HOT_SHARE = 0.002
 MENTION_WINDOW_HOURS = 168
 
 
-def spend_per_token(auths: DataFrame) -> DataFrame:
-    """Rows, amount and different merchants per ``card_token``."""
-    per_merchant = auths.groupBy(F.col("card_token").alias("token"), "merchant_code").agg(
-        F.count(F.lit(1)).alias("auth_rows"), F.sum("amount").alias("amount")
-    )
+def spend_per_token(per_merchant: DataFrame) -> DataFrame:
+    """Rows, amount and different merchants per ``token``, from the totals per key and merchant."""
     return per_merchant.groupBy("token").agg(
         F.sum("auth_rows").alias("auth_rows"),
         F.sum("amount").alias("total_amount"),
-        F.count("merchant_code").alias("merchants"),
+        F.count_distinct("merchant_code").alias("merchants"),
     )
 
 
@@ -101,29 +98,45 @@ def card_status_history(master: DataFrame) -> DataFrame:
 def spend_by_product(auths: DataFrame, master: DataFrame) -> DataFrame:
     """Monthly spend by the product that the card had at the time of each authorization.
 
-    Both tables are laid on one timeline per card, on which each authorization takes the latest record before
-    it. No authorization is ever paired with all the records of its card.
+    A card's authorizations are added up by month, except in the few months in which its product may have changed.
+    Only these totals are laid on a timeline per card, on which each takes the latest change before it.
     """
+    changes = _product_changes(master)
+    month = F.substring("stamp", 1, 6)
+    card_month = F.concat_ws(" ", "card_token", month).alias("card_month")
+    unsettled = changes.df.select(card_month).distinct().withColumn("unsettled", F.lit(True))
     stamp = F.translate(F.col("auth_time").cast("string"), "-: ", "").alias("stamp")
-    spent = auths.select("card_token", stamp, F.lit(True).alias("is_auth"), "amount")
-    changes = master.select(
-        "card_token",
-        F.col("updated_stamp").alias("stamp"),
-        F.lit(False).alias("is_auth"),
-        F.struct("updated_stamp", "record_id", "product").alias("record"),
+    spent = auths.select("card_token", stamp, "amount").dropna(subset=["card_token", "stamp"]).select("*", card_month)
+    totals = (
+        lookup_join(spent, unsettled, "card_month", changes.rows)
+        .groupBy("card_token", F.when(F.col("unsettled"), F.col("stamp")).otherwise(month).alias("stamp"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
     )
-    moments = union_all([spent, changes]).dropna(subset=["card_token", "stamp"])
+    moments = union_all([totals, changes.df]).withColumn("is_auth", F.isnull("record"))
     timeline = scan(moments, ["card_token"], ["stamp", "is_auth"], in_force=running_max("record"))
-    month = F.concat_ws("-", F.substring("stamp", 1, 4), F.substring("stamp", 5, 2)).alias("auth_month")
+    auth_month = F.concat_ws("-", F.substring("stamp", 1, 4), F.substring("stamp", 5, 2)).alias("auth_month")
     return (
         timeline.where("is_auth")
-        .groupBy(month, "in_force.product", "card_token")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
+        .groupBy(auth_month, "in_force.product", "card_token")
+        .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
         .groupBy("auth_month", "product")
         .agg(F.sum("rows").alias("auth_rows"), F.count(F.lit(1)).alias("cards"), F.sum("amount").alias("total_amount"))
     )
 
 
+def _product_changes(master: DataFrame) -> Staged:
+    """Each card's first ``record`` with its ``stamp``, and all its records if they do not agree on the product."""
+    record = F.struct("updated_stamp", "record_id", "product").alias("record")
+    records = stage(master.dropna(subset=["card_token", "updated_stamp"]).select("card_token", record), "records")
+    product = F.struct("record.product")
+    cards = records.df.groupBy("card_token").agg(
+        F.min("record").alias("record"), (F.min(product) != F.max(product)).alias("varies")
+    )
+    varying = lookup_join(records.df, cards.where("varies").select("card_token"), "card_token", records.rows, "left_semi")
+    changes = varying.unionByName(cards.where("not varies").drop("varies"))
+    return stage(changes.withColumn("stamp", F.col("record.updated_stamp")), "changes")
+
+
 def auths_before_mentions(mentions: DataFrame, auths: DataFrame, hours: int = MENTION_WINDOW_HOURS) -> DataFrame:
     """For each ``note_id`` and mentioned ``card_token``, the authorizations in the hours before ``logged_at``.
 

@@ -36,6 +36,14 @@ def protected_auths(auths: DataFrame, tokenizer: Tokenizer, *columns: str) -> Da
     return with_tokens(typed_auths(auths, "card_no", *columns), tokenizer, card_token="card_no")
 
 
+def spend_per_merchant(auths: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``auth_rows`` and ``amount`` per key and merchant, with the key's ``token``. Only totals are looked up."""
+    totals = auths.groupBy(cards.normalize_key(F.col("card_no")).alias("card_key"), "merchant_code").agg(
+        F.count(F.lit(1)).alias("auth_rows"), F.sum(values.parse_amount(F.col("amount"))).alias("amount")
+    )
+    return as_tokens(totals, tokenizer, "token")
+
+
 def protected_master(master: DataFrame, tokenizer: Tokenizer, *columns: str, parents: bool = False) -> DataFrame:
     """Card records with their ``card_token``, the named columns and, on request, their ``parent_token``."""
     tokens = {"card_token": "card_no"} | ({"parent_token": "parent_card_no"} if parents else {})

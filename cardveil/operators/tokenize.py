@@ -14,6 +14,7 @@ from cardveil.functions.columns import as_text, named, quoted
 from cardveil.operators.bundles import PROTECTED, TOKENS, Bundles, CardCells
 from cardveil.operators.tokenizer import Tokenizer, TokenLookup, keys_of
 from cardveil.settings import fits_broadcast
+from cardveil.sources.scratch import stage
 
 # In a wide table Spark rebuilds each row field by field at every step. Beyond this many, the columns that are
 # only copied therefore travel as one struct, which moves as a block of bytes.
@@ -37,10 +38,19 @@ class TableTokenization:
         self._keys = [cards.normalize_key(value) for value in as_text(df, self._key_columns)]
         self._texts = as_text(df, self._text_columns)
 
+    @cached_property
+    def _mentions(self) -> Column:
+        return cards.has_candidate(F.concat_ws(cards.CELL_BREAK, *self._texts))
+
+    @cached_property
+    def _with_numbers(self) -> DataFrame:
+        """The rows that need tokens. Most free text mentions no number, so those that do are set aside once."""
+        return self._df if self._keys else stage(self._df.where(self._mentions), "mentioning").df
+
     @cached_property
     def _bundles(self) -> Bundles:
         keys = F.array(*self._keys).cast("array<string>")
-        return Bundles(self._df, CardCells(keys, F.array(*self._texts) if self._texts else None))
+        return Bundles(self._with_numbers, CardCells(keys, F.array(*self._texts) if self._texts else None))
 
     def keys(self) -> DataFrame:
         """Every ``card_key`` that the table uses, possibly repeated."""
@@ -53,13 +63,11 @@ class TableTokenization:
         if not self._texts and not count_column and cheap_joins:
             attached = lookup.attach(df, dict(zip(self._key_columns, self._keys)))
             return attached.select(self._in_order([named(name) for name in self._key_columns]))
-        if self._keys or fits_broadcast(spark, self._bundles.entries):
-            return self._through_bundles(df, lookup, count_column)
-        # Most free text mentions no number at all, and such rows can go around the shuffle.
-        mentions = cards.has_candidate(F.concat_ws(cards.CELL_BREAK, *self._texts))
+        rewritten = self._through_bundles(self._with_numbers, lookup, count_column)
+        if self._keys:
+            return rewritten
         unchanged = self._in_order(self._texts) + ([F.lit(0).alias(count_column)] if count_column else [])
-        rewritten = self._through_bundles(df.where(mentions), lookup, count_column)
-        return rewritten.union(df.where(~mentions).select(unchanged))
+        return rewritten.union(df.where(~self._mentions).select(unchanged))
 
     def _through_bundles(self, df: DataFrame, lookup: TokenLookup, count_column: str | None) -> DataFrame:
         columns = self._in_order([F.get(PROTECTED, place) for place in range(len(self._tokenized))])
@@ -121,10 +129,11 @@ def tokenize_text_columns(df: DataFrame, columns: Sequence[str], tokenizer: Toke
 
 def tokenize_with_origins(df: DataFrame, tokenizer: Tokenizer, **columns: str) -> Tokenized:
     """For each ``name=column``, give ``name_token`` and ``name_origin`` (stored or minted) in its place."""
-    keys = {name: cards.normalize_key(named(column)) for name, column in columns.items()}
-    resolution = tokenizer.resolve(keys_of(df, *keys.values()))
+    tokenization = TableTokenization(df, list(columns.values()), [])
+    resolution = tokenizer.resolve(tokenization.keys())
     origin = F.when(F.col("is_new"), "minted").otherwise("stored").alias("origin")
     described = TokenLookup(resolution.pairs.withColumn("token", F.struct("token", origin)), resolution.rows)
     kept = [quoted(column) for column in df.columns if column not in columns.values()]
-    added = [F.col(name)[part].alias(f"{name}_{part}") for name in keys for part in ("token", "origin")]
-    return Tokenized(described.attach(df, keys).select(*kept, *added), resolution.new_pairs)
+    parts = ("token", "origin")
+    added = [named(column)[part].alias(f"{name}_{part}") for name, column in columns.items() for part in parts]
+    return Tokenized(tokenization.apply(described).select(*kept, *added), resolution.new_pairs)

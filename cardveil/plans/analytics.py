@@ -40,7 +40,7 @@ def _load_then_upsert(target: AuthTable | CardTable, deliveries: DataFrame) -> D
 def spend_per_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authorizations, spend and merchants per card, with each card shown as its token."""
     tables = Warehouse(spark, data_dir)
-    return analytics.spend_per_token(views.protected_auths(tables["card_auths"], tables.tokenizer(), "merchant_code"))
+    return analytics.spend_per_token(views.spend_per_merchant(tables["card_auths"], tables.tokenizer()))
 
 
 def approx_hot_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cardveil.plans import analytics, audits, landing, operations, text
+from cardveil.sources import scratch
 from tests.support import plan_of, session_settings
 
 
@@ -53,3 +54,22 @@ def test_files_are_not_gathered_by_table_even_if_spark_would_broadcast_nothing(s
 
 def test_rows_are_not_shuffled_while_their_tokens_can_be_broadcast(spark, sample_dir):
     assert "Exchange hashpartitioning" not in plan_of(text.tokenize_key_columns(spark, sample_dir))
+
+
+def test_two_card_columns_of_a_large_table_cost_its_rows_one_shuffle(spark, awkward_dir, as_if_large):
+    plan = plan_of(text.tokenize_key_columns(spark, awkward_dir), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*auth_id", plan)) == 1
+
+
+def test_after_its_search_a_text_table_is_read_once_more_and_not_shuffled(spark, awkward_dir, as_if_large):
+    plan = plan_of(text.tokenize_text(spark, awkward_dir), "formatted")
+    assert plan.count("documents.parquet") == 1
+
+
+@pytest.mark.parametrize("query", [analytics.spend_per_token, analytics.spend_by_product])
+def test_authorizations_are_added_up_before_anything_is_staged(spark, awkward_dir, as_if_large, monkeypatch, query):
+    plans, write = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda df, path, **m: plans.append(df) or write(df, path, **m))
+    query(spark, awkward_dir)
+    from_auths = [df for df in plans if any("card_auths" in path for path in df.inputFiles())]
+    assert from_auths and all("Aggregate" in plan_of(df).partition("Join")[0] for df in from_auths)
