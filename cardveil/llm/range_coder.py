@@ -5,7 +5,7 @@ one (order 1) and the previous two (order 2). Their mixture drives the coder. It
 goes on, apart for each combination of how often the two predictions have come true in a row and whether they agree.
 
 Every block starts with empty models, so it can be read alone. That also lets numpy code thousands of blocks side
-by side: each is a *lane* of the arrays below, and a step codes one id of every block. All arithmetic is on integers.
+by side: each is a *lane* of the arrays below, and a step codes one id of every block. All arithmetic is exact.
 Within a block, ids are replaced by *symbols*: their places in the sorted list of the block's different ids.
 """
 
@@ -15,89 +15,89 @@ import numpy as np
 
 BLOCK_LENGTH = 4096
 
-# Probabilities are multiples of 2 ** -22, of which order 0 always keeps enough to give every symbol some.
-_PRECISION = 22
-_MOST_PREDICTED = (1 << _PRECISION) - 16 * BLOCK_LENGTH
-_LEARNING_SHIFT = 6
+# Probabilities are multiples of 2 ** -18, of which order 0 always keeps enough to give every symbol some.
+_PRECISION = 18
+_MOST_PREDICTED = (1 << _PRECISION) - 2 * BLOCK_LENGTH
 _MAX_STREAK = 3
 _STATES = 2 * (_MAX_STREAK + 1) ** 2
 
+# Pairs of symbols are hashed into this many slots, which keeps the tables of all lanes close to the processor.
+_PAIR_SLOTS, _PAIR_FACTOR = 1024, 421
+
+# Every so many steps the weights move by this share, as a power of two, towards their models' success.
+_LEARNING_PERIOD, _LEARNING_SHIFT = 5, 4
+
 # The steps before which order 0 takes in the symbols seen since.
 _RECOUNTS = frozenset({0, 128, 512, 1280, 2560})
 
-# The coder's range starts at 62 bits, and gains a word of 32 whenever it falls below 30.
-_FULL_RANGE, _LEAST_RANGE, _WORD_BITS = 1 << 62, 1 << 30, 32
+# The coder's range gains a word whenever it gets too narrow. Within 53 bits, floating-point division is exact.
+_FULL_RANGE, _LEAST_RANGE, _WORD_BITS = 1 << 53, 1 << 21, 32
 
 
 class _Mixture:
-    """The models of all lanes. A step is ``predict``, for decoding ``locate``, then ``interval`` and ``learn``."""
+    """The models of all lanes. A step is ``predict``, for decoding ``locate``, and then ``observe``.
+
+    Arrays of two rows have order 1 in the first and order 2 in the second.
+    """
 
     def __init__(self, symbols: np.ndarray, alphabet_sizes: np.ndarray):
-        lanes, width = np.arange(len(alphabet_sizes), dtype=np.int32), int(alphabet_sizes.max())
+        lanes, self._sizes = np.arange(len(alphabet_sizes)), alphabet_sizes
         self._symbols, self._counted = symbols, 0
-        self._row, self._row2, self._weight_row = lanes * width, lanes * BLOCK_LENGTH, lanes * _STATES
-        self._counts = (np.arange(width) < alphabet_sizes[:, None]).astype(np.int32)
-        # An entry is a symbol above two bits of streak. At order 2 the previous symbol above it tells contexts apart.
-        self._followers1 = np.zeros(len(lanes) * width, np.int16)
-        self._followers2 = np.zeros(len(lanes) * BLOCK_LENGTH, np.int32)
-        states = np.tile(np.arange(_STATES, dtype=np.int32), len(lanes))
-        self._weights1, self._weights2 = ((states >> shift & 3) * (_MOST_PREDICTED // 8) for shift in (0, 2))
-        self._previous = self._before_previous = np.zeros_like(lanes)
+        self._counts = np.ones(alphabet_sizes.sum(), np.int32)
+        self._row, self._pair_row = alphabet_sizes.cumsum() - alphabet_sizes, len(self._counts) + lanes * _PAIR_SLOTS
+        # For each context, the symbol that followed it last, above two bits for how often in a row it has.
+        self._followers = np.zeros(len(self._counts) + len(lanes) * _PAIR_SLOTS, np.int16)
+        self._slots, self._previous = np.stack([self._row, self._pair_row]), np.zeros(len(lanes), np.int16)
+        states, self._state_row = np.tile(np.arange(_STATES, dtype=np.int32), len(lanes)), lanes * _STATES
+        self._weights_by_state = np.stack([states & 3, states >> 2 & 3]) ** 2 * (_MOST_PREDICTED // 24)
 
     def predict(self, step: int) -> None:
         if step in _RECOUNTS:
             self._recount(step)
-        self._slot1 = (self._row + self._previous).astype(np.intp)
-        self._slot2 = (self._row2 + (self._before_previous * 2531 + self._previous & BLOCK_LENGTH - 1)).astype(np.intp)
-        entry1, entry2 = self._followers1.take(self._slot1).astype(np.int32), self._followers2.take(self._slot2)
-        entry2 *= entry2 >> 16 == self._previous
-        self._guess1, self._streak1 = entry1 >> 2, entry1 & 3
-        self._guess2, self._streak2 = entry2 >> 2 & BLOCK_LENGTH - 1, entry2 & 3
-        agree = (self._guess1 == self._guess2) * np.int32(_STATES // 2)
-        self._state = (self._weight_row + self._streak1 + (self._streak2 << 2) + agree).astype(np.intp)
-        self._weight1, self._weight2 = self._weights1.take(self._state), self._weights2.take(self._state)
-        self._per_count = (((1 << _PRECISION) - self._weight1 - self._weight2) / self._totals).astype(np.int32)
+        entries = self._followers.take(self._slots)
+        self._guesses, self._streaks = guesses, streaks = entries >> 2, entries & 3
+        self._state = self._state_row + (streaks[0] + (streaks[1] << 2) + (guesses[0] == guesses[1]) * np.int16(16))
+        self._weights = weights = self._weights_by_state.take(self._state, axis=1)
+        self._per_count = (((1 << _PRECISION) - weights[0] - weights[1]) / self._totals).astype(np.int32)
 
     def _recount(self, step: int) -> None:
-        seen = (self._symbols[self._counted : step] + self._row).T.ravel()
-        self._counts += np.bincount(seen, minlength=self._counts.size).reshape(self._counts.shape)
-        self._counted, self._owners = step, None
-        ends = self._counts.cumsum(axis=1, dtype=np.int32)
-        self._totals = ends[:, -1].copy()
-        self._shares = (ends - self._counts << 16 | self._counts).ravel()
+        seen = np.add(self._symbols[self._counted : step].T, self._row[:, None], order="C")
+        self._counts += np.bincount(seen.ravel(), minlength=len(self._counts))
+        self._counted, self._totals, self._owners = step, self._sizes + float(step), None
+        below = self._counts.cumsum(dtype=np.int32) - self._counts
+        self._owner_row = below[self._row].astype(np.intp)
+        self._shares = below - below[self._row].repeat(self._sizes) << 16 | self._counts
 
     def locate(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point: with the two predictions cut out, only order 0 is left."""
         if self._owners is None:
-            lanes, width = self._counts.shape
-            self._owners = np.tile(np.arange(width, dtype=np.int16), lanes).repeat(self._counts.ravel())
-            self._owner_row = self._totals.cumsum() - self._totals
-        second_first = self._guess2 < self._guess1
-        start1 = (self._shares.take(self._row + self._guess1) >> 16) * self._per_count + self._weight2 * second_first
-        start2 = (self._shares.take(self._row + self._guess2) >> 16) * self._per_count + self._weight1 * ~second_first
-        cut1 = np.minimum(np.maximum(point, start1) - start1, self._weight1)
-        cut2 = np.minimum(np.maximum(point, start2) - start2, self._weight2)
-        count = ((point - cut1 - cut2) / self._per_count).astype(np.intp)
-        return self._owners.take(self._owner_row + count).astype(np.int32)
-
-    def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and width of a symbol's part of the mixed distribution."""
-        share = self._shares.take(self._row + symbol)
-        self._hit1, self._hit2 = self._guess1 == symbol, self._guess2 == symbol
-        predicted_below = self._weight1 * (self._guess1 < symbol) + self._weight2 * (self._guess2 < symbol)
-        predicted = self._weight1 * self._hit1 + self._weight2 * self._hit2
-        return (share >> 16) * self._per_count + predicted_below, (share & 0xFFFF) * self._per_count + predicted
-
-    def learn(self, symbol: np.ndarray) -> None:
-        """Move each weight towards its model's success, crediting order 2 first, and remember what followed."""
-        credit1, credit2 = np.int32(_MOST_PREDICTED) * (self._hit1 > self._hit2), np.int32(_MOST_PREDICTED) * self._hit2
-        self._weights1[self._state] = self._weight1 + (credit1 - self._weight1 >> _LEARNING_SHIFT)
-        self._weights2[self._state] = self._weight2 + (credit2 - self._weight2 >> _LEARNING_SHIFT)
-        entry = (symbol << 2) + 1
-        self._followers1[self._slot1] = entry + np.minimum(self._streak1, _MAX_STREAK - 1) * self._hit1
-        entry += self._previous << 16
-        self._followers2[self._slot2] = entry + np.minimum(self._streak2, _MAX_STREAK - 1) * self._hit2
-        self._before_previous, self._previous = self._previous, symbol
+            symbols = np.arange(len(self._counts)) - self._row.repeat(self._sizes)
+            self._owners = symbols.astype(np.int16).repeat(self._counts)
+        guesses, weights = self._guesses, self._weights
+        beyond = point - (self._shares.take(self._row + guesses) >> 16) * self._per_count
+        beyond[0] -= weights[1] * (guesses[1] < guesses[0])
+        beyond[1] -= weights[0] * (guesses[0] <= guesses[1])
+        cut = np.minimum(np.maximum(beyond, 0, out=beyond), weights, out=beyond)
+        return self._owners.take(self._owner_row + ((point - cut[0] - cut[1]) / self._per_count).astype(np.intp))
+
+    def observe(self, step: int, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of a symbol's part of the mixed distribution. The models then learn from it."""
+        place, weights, hits = self._row + symbol, self._weights, self._guesses == symbol
+        share, below, at = self._shares.take(place), weights * (self._guesses < symbol), weights * hits
+        start = (share >> 16) * self._per_count + below[0] + below[1]
+        width = (share & 0xFFFF) * self._per_count + at[0] + at[1]
+
+        self._followers.put(self._slots, np.minimum(self._streaks, _MAX_STREAK - 1) * hits + (symbol << 2 | 1))
+        self._slots[0] = place
+        np.add(self._pair_row, self._previous * _PAIR_FACTOR + symbol & _PAIR_SLOTS - 1, out=self._slots[1])
+        self._previous = symbol
+        if step % _LEARNING_PERIOD == 0:
+            # Where both were right, order 2 has the credit, so the two weights never claim too much together.
+            hits[0] &= ~hits[1]
+            learned = weights + (np.int32(_MOST_PREDICTED) * hits - weights >> _LEARNING_SHIFT)
+            for by_state, row in zip(self._weights_by_state, learned, strict=True):
+                by_state.put(self._state, row)
+        return start, width
 
 
 def encode(blocks: Sequence[np.ndarray], alphabet_sizes: Sequence[int]) -> list[bytes]:
@@ -115,10 +115,8 @@ def encode(blocks: Sequence[np.ndarray], alphabet_sizes: Sequence[int]) -> list[
     sums, first = np.zeros(lanes * capacity, np.int64), np.arange(lanes) * capacity
     low, span, cursor = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE), first.copy()
     for step in range(steps):
-        symbol = symbols[step].astype(np.int32)
         mixture.predict(step)
-        start, width = mixture.interval(symbol)
-        mixture.learn(symbol)
+        start, width = mixture.observe(step, symbols[step])
         unit = span >> _PRECISION
         low += unit * start
         span = unit * width
@@ -155,9 +153,8 @@ def decode(codes: Sequence[bytes], lengths: Sequence[int], alphabet_sizes: Seque
             offset[finished], span[finished] = 0, _FULL_RANGE
         mixture.predict(step)
         unit = span >> _PRECISION
-        symbols[step] = symbol = mixture.locate((offset // unit).astype(np.int32))
-        start, width = mixture.interval(symbol)
-        mixture.learn(symbol)
+        symbols[step] = symbol = mixture.locate((offset / unit).astype(np.int32))
+        start, width = mixture.observe(step, symbol)
         offset -= unit * start
         span = unit * width
         narrow = (span < _LEAST_RANGE).nonzero()[0]

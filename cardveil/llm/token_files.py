@@ -8,7 +8,7 @@ complete. Both go through Spark's own writers, so they reach any file system and
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from cardveil.operators import ordered
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources import storage
 
+_WORDS_PER_CALL = 200
+
 
 def write_token_files(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False, shard_ids: int = 8 << 20
@@ -82,11 +84,20 @@ def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Bin
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> pa.BinaryArray:
-        rows = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode_texts(texts: pa.Array) -> pa.BinaryArray:
+        rows = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return binary_values(np.fromiter(chain.from_iterable(rows), "<u4"), np.cumsum([0, *map(len, rows)]))
 
-    return WordCache(encode).describe_texts if by_word else lambda texts: encode(texts.to_pylist())
+    def encode_together(words: tuple[str, ...]) -> pa.BinaryArray:
+        encoding = tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_ends = np.cumsum([-1, *(len(word) + 1 for word in words)])
+        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_ends)
+        return binary_values(np.array(encoding.ids, "<u4"), bounds)
+
+    def encode_words(words: list[str]) -> pa.BinaryArray:
+        return pa.concat_arrays(list(map(encode_together, batched(words, _WORDS_PER_CALL))))
+
+    return WordCache(encode_words).describe_texts if by_word else encode_texts
 
 
 def _pack_part(
