@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cardveil.functions.columns import total, union_all
 from cardveil.llm.documents import keyed_rows, row_key, whole_text
@@ -27,6 +28,7 @@ from cardveil.operators.lookup import lookup_join
 from cardveil.sources.scratch import stage
 
 _SEED_WORDS = 3
+_BLOCK_BYTES = 32 << 20
 
 # A sequence is rare if, going by its words, it is expected at most once in this many positions.
 _RARE_ONE_IN = 2**24
@@ -56,7 +58,9 @@ class LeakRule:
         return min(max(self.min_similarity * item_words, self.least_words), self.enough_words, item_words)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 32 << 20) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """Say for every row which items of ``benchmark`` (``item_id``, ``text``) it holds.
 
     Returns one row per row: ``doc_id``, ``contaminated``, the sorted ``item_ids``, and the best ``similarity``,
@@ -79,7 +83,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = 32 << 20) -> DataFrame:
+def drop_leaks(
+    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
     """The rows that ``find_leaks`` finds clean, with all their columns unchanged."""
     found = stage(_leaks(docs, benchmark, rule, block_bytes).select("row_key").distinct(), "contaminated")
     return lookup_join(keyed_rows(docs), found.df, "row_key", found.rows, "left_anti").select("row.*")
@@ -109,7 +115,7 @@ def _leaks_of_block(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFr
     numbers = _number_words(words, vocabulary)
     seeds = _rare_seeds(np.log2(uses.sum() / uses)[numbers], bounds)
     index = per_worker(spark, _SeedIndex, items["item_id"].to_pylist(), vocabulary, numbers, bounds, seeds)
-    search = column_function(lambda texts: index().search(texts, rule), "array<struct<item_id bigint, similarity double>>")
+    search = column_function(lambda texts: index().search(texts, rule), from_arrow_type(_LEAKS))
     # An outer explode adds no filter of its own, which would run the search a second time.
     leaks = texts.select(row_key(), F.inline_outer(search("text")))
     return stage(leaks.where(F.isnotnull("similarity")), "leaks").df
@@ -155,7 +161,9 @@ def _sequence_keys(numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
 class _SeedIndex:
     """A block of the benchmark as numbered words, with its seeds sorted by key."""
 
-    def __init__(self, item_ids: list, vocabulary: pa.Array, numbers: np.ndarray, bounds: np.ndarray, seeds: np.ndarray):
+    def __init__(
+        self, item_ids: list, vocabulary: pa.Array, numbers: np.ndarray, bounds: np.ndarray, seeds: np.ndarray
+    ):
         self._item_ids, self._vocabulary, self._items = item_ids, vocabulary, np.split(numbers, bounds[1:-1])
         owners = np.searchsorted(bounds, seeds, "right") - 1
         self._keys, self._owners = np.unique(np.stack([_sequence_keys(numbers, seeds), owners]), axis=1).copy()

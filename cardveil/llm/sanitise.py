@@ -105,7 +105,7 @@ def sanitise(
     changed = marked.withColumn("spans", _all_spans(F.col("text"), F.col("entities"), F.col("hidden"))).select(
         "doc_id",
         replace_spans(F.col("text"), F.col("spans"), _placeholder).alias("text"),
-        F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"])).cast(_SPANS).alias("spans"),
+        F.transform("spans", lambda s: F.struct(s["kind"], s["start"], s["end"])).cast(_SPANS).alias("spans"),
     )
     unchanged = searched.where("size(entities) = 0").select("doc_id", "text", F.array().cast(_SPANS).alias("spans"))
     return changed.union(unchanged)
@@ -141,9 +141,10 @@ def _sightings(holders: DataFrame, context: int) -> DataFrame:
 
     def pairs_around(excerpt: Callable[[Column, Column], Column], span: Column) -> Column:
         # The excerpt is one code point too long at each end, so its outer pieces are empty or reach too far.
-        around = F.split(excerpt(F.greatest(span["start"] - context, F.lit(0)), span["end"] + context + 2), _BETWEEN_TERMS)
-        terms = once(around, lambda pieces: F.slice(pieces, 2, F.greatest(F.size(pieces) - 2, F.lit(0))))
-        return F.transform(terms, lambda term: F.struct(_entity_key(span).alias("entity"), _term_key(term).alias("term")))
+        around = excerpt(F.greatest(span["start"] - context, F.lit(0)), span["end"] + context + 2)
+        pieces, entity = F.split(around, _BETWEEN_TERMS), _entity_key(span).alias("entity")
+        terms = once(pieces, lambda found: F.slice(found, 2, F.greatest(F.size(found) - 2, F.lit(0))))
+        return F.transform(terms, lambda term: F.struct(entity, _term_key(term).alias("term")))
 
     pairs = with_excerpts(
         F.concat(F.lit(" "), "text", F.lit(" ")),
@@ -155,7 +156,8 @@ def _sightings(holders: DataFrame, context: int) -> DataFrame:
 
 def _disclosures(texts: DataFrame, holders: DataFrame, sightings: DataFrame, min_support: int) -> DataFrame:
     """The ``disclosure`` of every ``pair`` that has enough support, from counts over all documents."""
-    seen = sightings.groupBy("pair").agg(F.count("*").alias("with_both"), F.count_distinct("text_hash").alias("support"))
+    support = F.count_distinct("text_hash").alias("support")
+    seen = sightings.groupBy("pair").agg(F.count("*").alias("with_both"), support)
     pairs = stage(seen.where(F.col("support") >= min_support).select("pair.*", "with_both"), "pairs").df
 
     keys_per_document = {

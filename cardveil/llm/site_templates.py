@@ -41,8 +41,8 @@ def extract_main_text(
     """
     arrow_type = to_arrow_type(DataType.fromDDL(_OUTLINE))
     parse = column_function(lambda html: pa.array(map(outline, html.to_pylist()), arrow_type), _OUTLINE)
-    parsed = pages.select("page_id", "url", _host_key(F.col("url")).alias("host"), parse(whole_text("html")).alias("page"))
-    outlines = stage(parsed.select("page_id", "url", "host", "page.*"), "outlines").df
+    parsed = pages.select("page_id", "url", parse(whole_text("html")).alias("page"))
+    outlines = stage(parsed.select("page_id", "url", _host_key(F.col("url")).alias("host"), "page.*"), "outlines").df
     share = F.when(F.col("is_prose"), min_prose_share).otherwise(min_share)
     templates = stage(_templates(outlines, min_pages, share), "templates", subtrees=total(F.size("template")))
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _SLICE_BYTES = 1 << 20
 
@@ -34,7 +35,7 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
-def column_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+def column_function(compute: Callable[..., pa.Array], result_type: DataType | str) -> Callable[..., Column]:
     """A column function that calls ``compute`` on Arrow arrays, sliced by the bytes in the first of them."""
 
     @F.arrow_udf(result_type)

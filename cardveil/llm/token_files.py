@@ -43,9 +43,10 @@ def write_token_files(
     """
     spark = docs.sparkSession
     encoder = per_worker(spark, _text_encoder, storage.read_small_text(spark, tokenizer_file), by_word)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), F.spark_partition_id().alias("origin"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     # The origin lets even one row that is repeated without end be cut into several parts.
+    texts = texts.withColumn("origin", F.spark_partition_id())
     parts = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     pack = partial(_pack_part, encoder=encoder, end_id=end_id, shard_ids=shard_ids)
     shards = parts.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(pack, "content binary")
@@ -132,6 +133,6 @@ def _unpack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for content, part_start in zip(batch["content"], batch["start"].to_pylist(), strict=True):
             shard = Shard.from_bytes(content.as_py())
             bounds = np.concatenate([[0], shard.lengths.cumsum()])
-            starts = part_start + shard.ids_before + bounds[:-1]
-            documents = pa.record_batch({"doc_id": shard.doc_ids, "start": starts, "ids": binary_values(shard.ids, bounds)})
+            starts, ids = part_start + shard.ids_before + bounds[:-1], binary_values(shard.ids, bounds)
+            documents = pa.record_batch({"doc_id": shard.doc_ids, "start": starts, "ids": ids})
             yield from (documents[rows] for rows in slices(documents["ids"]))

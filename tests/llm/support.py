@@ -51,7 +51,7 @@ ODD_ROWS = [
     (9005, prose(9005)),
     (9006, prose(9006)),
     (9006, prose(9007)),
-    (-9008, "ÉTÉ Été \U0001f600 日本語 x\x00y ﻿"),
+    (-9008, "ÉTÉ\u00a0Été \U0001f600 日本語 x\x00y \ufeff"),
     (9009, LONG_TEXT),
 ]
 

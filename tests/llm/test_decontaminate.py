@@ -41,7 +41,8 @@ def test_the_alignment_is_that_of_the_textbook(item, passage):
 
 def test_seeding_finds_what_aligning_every_document_with_every_item_finds(spark, as_if_large):
     items = [(n, prose(5000 + n, 15 + 6 * n)) for n in range(8)]
-    corpus = [(n, f"{prose(n, 30)} {edited(items[n % 3 and n % 8][1], n) * (n < 70)} {prose(-n, 9)}") for n in range(99)]
+    planted = [edited(items[n % 3 and n % 8][1], n) for n in range(70)] + [""] * 29
+    corpus = [(n, f"{prose(n, 30)} {passage} {prose(-n, 9)}") for n, passage in enumerate(planted)]
 
     def holds(text: str, item: str) -> bool:
         return textbook_alignment(words_of(item), words_of(text)) / 2 >= LeakRule().words_needed(len(words_of(item)))
@@ -55,7 +56,7 @@ def test_seeding_finds_what_aligning_every_document_with_every_item_finds(spark,
 def test_case_punctuation_and_odd_rows(spark):
     item, other = "Which élan, said the zebra, outran seven quick lions at dawn?", prose(77, 20)
     items = benchmark(spark, (1, item), (1, item), (2, item), (None, other), (3, None), (4, ""), (5, "of the"))
-    restyled = "«WHICH ÉLAN»—said\nthe zebra...outran seven-quick lions at dawn"
+    restyled = "«WHICH ÉLAN»—said\nthe\u00a0zebra...outran seven-quick lions at dawn"
     cut_in_two = [(3, "which élan said the zebra outran"), (4, "seven quick lions at dawn")]
     leaking = [(None, restyled), (1, f"{LONG_TEXT} {item}"), (9006, other), (9006, other)]
     docs = documents(spark, *cut_in_two, *leaking, *ODD_ROWS).coalesce(1)

@@ -31,7 +31,7 @@ def test_every_shape_of_tree_gives_the_groups_of_brute_force(spark, as_if_large,
 
 
 def test_only_runs_of_ascii_white_space_are_alike(spark):
-    texts = ["a b", "a \t\r\n\v\fb", "a\nb", " a b", "A b", "a b", "ab"]
+    texts = ["a b", "a \t\r\n\v\fb", "a\nb", " a b", "A b", "a\u00a0b", "ab"]
     found = find_copies(documents(spark, *enumerate(texts)))
     assert rows(found, "doc_id", "keep_id") == list(enumerate([0, 0, 0, 3, 4, 5, 6]))
 

@@ -26,14 +26,15 @@ def brute_force(corpus: list[tuple]) -> Counter:
 
 def test_a_corpus_with_a_line_in_every_third_document_matches_brute_force(spark, either_size):
     corpus = [(n, "\n".join([prose(n % 3 and n, 20), "", prose(n % 25, 12), prose(n % 7, 3), ""])) for n in range(110)]
-    corpus += [*ODD_ROWS, (None, prose(0, 20)), corpus[3], (3, f"x\n{prose(0, 20)}"), (50, f"{prose(0, 20)}\nx\n" * 9000)]
+    hot = prose(0, 20)
+    corpus += [*ODD_ROWS, (None, hot), corpus[3], (3, f"x\n{hot}"), (50, f"{hot}\nx\n" * 9000)]
     assert counted(drop_common_lines(documents(spark, *corpus))) == brute_force(corpus)
 
 
 def test_the_thresholds_and_what_counts_as_the_same_line(spark):
     assert len(FORTY) == 40
     spellings = [FORTY, f" \t{FORTY}\r", FORTY.replace("Forty", "fORTY"), f"{FORTY}\nx\n{FORTY}", f"{FORTY}\n{FORTY}"]
-    different = [FORTY.replace("É", "é"), f" {FORTY}"]
+    different = [FORTY.replace("É", "é"), f"\u00a0{FORTY}"]
     too_short, too_rare = [FORTY[1:] + " "] * 5, [f"{FORTY}!\n{FORTY}!"] * 4
     staying = too_short + too_rare + different
     result = drop_common_lines(documents(spark, *enumerate(staying + spellings)))

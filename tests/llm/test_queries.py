@@ -44,7 +44,8 @@ def test_accuracy_on_the_held_out_labels(spark, sample_dir, query, label, folds,
 
 def test_each_sample_page_gives_its_article(spark, sample_dir):
     def article(page: str) -> str:
-        pieces = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        pieces = re.split("</?(?:p|h1|br)>", markup.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
 
     pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()

@@ -32,7 +32,8 @@ def brute_force(text: str | None) -> tuple:
 
 
 def test_entities_are_those_of_the_plain_patterns(spark):
-    pieces = [*"@.+- (é\U0001f600\n_0", "a@b.c", "x.y", "1.2.3.4", "0255", "256", VISA, "4111 1111", "+1 (555) 010", "01999"]
+    pieces = [*"@.+- (é\U0001f600\n_0", "a@b.c", "x.y", "1.2.3.4", "0255", "256"]
+    pieces += [VISA, "4111 1111", "+1 (555) 010", "01999"]
     chance = random.Random(0)
     corpus = [(n, "".join(chance.choices(pieces, k=25))) for n in range(1500)] + ODD_ROWS
     found = counted(sanitise(documents(spark, *corpus), min_support=10**6), "doc_id", "spans")
@@ -42,7 +43,8 @@ def test_entities_are_those_of_the_plain_patterns(spark):
 
 def test_terms_are_hidden_by_how_much_they_disclose(spark, either_size):
     # Among 1,000 documents, a term in the entity's 4 and one more has a disclosure of 1 - log(5/4) / log(250) = 0.96.
-    holders = [(n, f"Zorblat of Quux, flat 7b, oboist{' ' * n} z@q.example the {'.' * 300} zorblat Far") for n in range(4)]
+    ending = f"z@q.example the {'.' * 300} zorblat Far"
+    holders = [(n, f"Zorblat of Quux, flat 7b, oboist{' ' * n} {ending}") for n in range(4)]
     copies = [(n, "Plover at p@q.example") for n in range(4, 9)]
     clean = [(9, "Quux 7b oboist"), *((n, f"flat {prose(n, 8)}") for n in range(10, 1000))]
     result = rows(sanitise(documents(spark, *holders, *copies, *clean)))
@@ -61,8 +63,8 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, either_size):
 
 
 def test_overlapping_spans_and_wide_characters_are_replaced_cleanly(spark):
-    docs = documents(spark, (1, f"\U0001f600 {VISA}@a.b﻿\U0001f600 +378282246310005."), (None, "1.2.3.4"))
-    assert rows(sanitise(docs), "doc_id", "text") == [(None, "[ip]"), (1, "\U0001f600 [email]﻿\U0001f600 [phone].")]
+    docs = documents(spark, (1, f"\U0001f600 {VISA}@a.b\ufeff\U0001f600 +378282246310005."), (None, "1.2.3.4"))
+    assert rows(sanitise(docs), "doc_id", "text") == [(None, "[ip]"), (1, "\U0001f600 [email]\ufeff\U0001f600 [phone].")]
 
 
 def test_very_long_runs_and_very_many_entities_are_no_trouble(spark):

@@ -9,6 +9,8 @@ from cardveil.llm.site_templates import extract_main_text
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
 from tests.support import rows, table
 
+FRAGMENTS = "<p> </p> <li> <a> </a> <svg> <tr> <td> <h1> <main> </main> <![ <!-- < & &# x <i/>".split()
+
 
 def pages(spark, *values: tuple):
     return with_clashing_columns(table(spark, "page_id bigint, url string, html string", *values))
@@ -17,7 +19,8 @@ def pages(spark, *values: tuple):
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
-        ("<p> a\n\t b&nbsp;&amp;lt; &#x1F600;&eacute; <b>c</b>d<p>e<br>f</p>g", ["a b &lt; \U0001f600é cd", "e", "f", "g"]),
+        ("<p> a\n\t b&nbsp;&amp;lt; &#x1F600;&eacute; ", ["a b &lt; \U0001f600é"]),
+        ("<p><b>c</b>d<p>e<br>f</p>g", ["cd", "e", "f", "g"]),
         ("<title>t</title><style>p{}</style><p>a<script>x='</p>'</script>b<!-- <p>c -->c</p>", ["abc"]),
         ("<header>h</header><nav>n</nav><p>a</p><aside>s</aside><form>f</form><footer>f</footer>", ["a"]),
         ("<div>x</div><article><header><h1>t</h1></header><p>a<p><a href=b>b</a></article>", ["t", "a", "b"]),
@@ -36,7 +39,7 @@ def test_markup_alone(html, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <a> </a> <svg> <tr> <td> <h1> <main> </main> <![ <!-- < & &# x <i/>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     found = outline("".join(pieces))
     assert all(0 <= first <= last < len(found["blocks"]) for _, _, first, last in found["subtrees"])

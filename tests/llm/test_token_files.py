@@ -15,7 +15,7 @@ from cardveil.sources import storage
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import rows, session_settings
 
-PIECES = [*" \n\x1c\x85\xa0'.,!-_ΣİJß̸̌́=<é日²", "'s", "'LL", "The", "ing", "12", "<|endoftext|>"]
+PIECES = [*" \n\x1c\x85\xa0'.,!-_ΣİJß\u030c\u0301\u0338=<é日²", "'s", "'LL", "The", "ing", "12", "<|endoftext|>"]
 
 
 def shard_of(ids) -> Shard:

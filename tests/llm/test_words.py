@@ -6,6 +6,8 @@ from cardveil.llm import words
 from cardveil.llm.tasks import slices
 from cardveil.llm.words import WordCache
 
+TEXTS = st.text("aaaaaab\x00é \n\xa0", max_size=90)
+
 
 def bracketed(found: list[str]) -> list[bytes]:
     return [f"<{word}>".encode() for word in found]
@@ -16,7 +18,7 @@ def expected(text: str) -> bytes:
 
 
 @settings(deadline=None, max_examples=50)
-@given(st.lists(st.lists(st.text("aaaaaab\x00é \n\xa0", max_size=90), min_size=1), max_size=4), st.sampled_from([0, 9999]))
+@given(st.lists(st.lists(TEXTS, min_size=1), max_size=4), st.sampled_from([0, 9999]))
 def test_every_word_gets_its_own_description_whatever_is_cached(batches, max_bytes):
     cache = WordCache(bracketed, max_bytes)
     for texts in batches * 2:
