@@ -132,8 +132,8 @@ def _product_changes(master: DataFrame) -> Staged:
     cards = records.df.groupBy("card_token").agg(
         F.min("record").alias("record"), (F.min(product) != F.max(product)).alias("varies")
     )
-    varying = lookup_join(records.df, cards.where("varies").select("card_token"), "card_token", records.rows, "left_semi")
-    changes = varying.unionByName(cards.where("not varies").drop("varies"))
+    varying, steady = cards.where("varies").select("card_token"), cards.where("not varies").drop("varies")
+    changes = lookup_join(records.df, varying, "card_token", records.rows, "left_semi").unionByName(steady)
     return stage(changes.withColumn("stamp", F.col("record.updated_stamp")), "changes")
 
 

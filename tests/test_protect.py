@@ -75,7 +75,10 @@ def test_files_keep_their_own_header_and_order(spark, tokenizer, reports, tmp_pa
 def test_a_file_without_its_header_puts_no_number_into_the_reports(spark, tokenizer, reports, tmp_path):
     landing = FolderLanding(spark, land(tmp_path / "in", {"other.csv": f"1,{VISA}\n2,{MASTERCARD}\n"}))
     protect_files(landing, policies_from_json(spark, {}), tokenizer, None, reports)
-    assert rows(reports.findings.read(), "row_id", "column_name", "masked") == [(1, "*" * 16, "************4444")]
+    assert rows(reports.findings.read(), "row_id", "column_name", "masked") == [
+        (0, "*" * 16, "************1111"),
+        (1, "*" * 16, "************4444"),
+    ]
     assert rows(reports.refusals.read(), "refusal", "columns") == [("leak", ["*" * 16])]
 
 
