@@ -79,20 +79,20 @@ def dated_folder(spark: SparkSession, parent: str) -> str:
     return OwnFolder(spark, parent, f"{datetime.now(UTC):%Y%m%dT%H%M%S}").path
 
 
-def write_table(df: DataFrame, path: str, **metrics: Column) -> Staged:
+def write_table(df: DataFrame, path: str, compression: str | None = None, **metrics: Column) -> Staged:
     """Write a table to a new folder and read it back. Its rows and the given aggregates are measured on the way."""
     observation = Observation()
     measures = [measure.alias(name) for name, measure in metrics.items()]
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), *measures)
-    observed.write.options(**_WRITE_OPTIONS).parquet(path)
+    observed.write.options(**_WRITE_OPTIONS).parquet(path, compression=compression)
     measured = dict(observation.get)
     written = df.sparkSession.read.schema(df.schema).parquet(storage.literal(path))
     return Staged(written, measured.pop("rows"), measured)
 
 
-def stage(df: DataFrame, label: str, **metrics: Column) -> Staged:
-    """Compute a table once, in scratch space."""
-    return write_table(df, new_folder(df.sparkSession, label), **metrics)
+def stage(df: DataFrame, label: str, compression: str | None = None, **metrics: Column) -> Staged:
+    """Compute a table once, in scratch space, with the session's Parquet codec unless another is named."""
+    return write_table(df, new_folder(df.sparkSession, label), compression=compression, **metrics)
 
 
 @contextmanager
