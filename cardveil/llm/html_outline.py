@@ -48,15 +48,14 @@ class _Element:
     holder: "_Element | None" = None
     first_block: int = 0
     child_hashes: list[int] = field(default_factory=list)
-    is_prose: bool = True
 
 
 def outline(html: str) -> dict[str, list]:
     """A page's ``blocks`` in order, and its ``subtrees`` that hold text.
 
-    A block is its text, or None where the markup says that it is no part of the article. A subtree is its hash,
-    whether it is prose (within an article, or nothing but paragraphs and headings), and its first and last block.
-    The hash covers tags, order and text, but no attributes, which often vary between the pages of one template.
+    A block is its text, or None where the markup says that it is no part of the article. A subtree is its hash
+    and its first and last block. The hash covers tags, order and text, but no attributes, which often vary between
+    the pages of one template. It is odd for prose: what is within an article, or is only paragraphs and headings.
     """
     parser = _Outliner()
     parser.feed(html)
@@ -64,6 +63,10 @@ def outline(html: str) -> dict[str, list]:
     return {"blocks": parser.article_blocks(), "subtrees": parser.subtrees}
 
 
+def _subtree_hash(content: str, is_prose: bool) -> int:
+    return xxh64_intdigest(content.encode()) >> 2 << 1 | is_prose
+
+
 class _Outliner(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -75,7 +78,7 @@ class _Outliner(HTMLParser):
         self._linked_length = 0
         self._blocks: list[tuple[str, _Element, bool]] = []
         self._has_headline = False
-        self.subtrees: list[tuple[int, bool, int, int]] = []
+        self.subtrees: list[tuple[int, int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -145,12 +148,11 @@ class _Outliner(HTMLParser):
         if element.holder is element:
             self._end_block()
             if element.child_hashes:
-                digest = xxh64_intdigest(f"{element.tag}{element.child_hashes}".encode()) >> 1
+                digest = _subtree_hash(f"{element.tag}{element.child_hashes}", all(h % 2 for h in element.child_hashes))
                 element.parent.holder.child_hashes.append(digest)
-                element.parent.holder.is_prose &= element.is_prose
                 # An element around a single child covers the same blocks, and recurs only where the child does.
                 if len(element.child_hashes) > 1:
-                    self.subtrees.append((digest, element.is_prose, element.first_block, len(self._blocks) - 1))
+                    self.subtrees.append((digest, element.first_block, len(self._blocks) - 1))
         self._top = element.parent
         self._open[element.tag] -= 1
         return element.tag
@@ -158,11 +160,9 @@ class _Outliner(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             holder, place = self._top.holder, len(self._blocks)
-            digest = xxh64_intdigest(f"{holder.tag}>{text}".encode(), holder.zone) >> 1
-            is_prose = holder.zone > 0 or holder.tag in _PROSE
+            digest = _subtree_hash(f"{holder.tag}>{text}", holder.zone > 0 or holder.tag in _PROSE)
             holder.child_hashes.append(digest)
-            holder.is_prose &= is_prose
-            self.subtrees.append((digest, is_prose, place, place))
+            self.subtrees.append((digest, place, place))
             self._blocks.append((text, holder, 2 * self._linked_length > len(text)))
         self._pieces, self._linked_length = [], 0
 

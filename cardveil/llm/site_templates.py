@@ -19,7 +19,7 @@ from cardveil.llm.tasks import column_function
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources.scratch import stage
 
-_OUTLINE = "struct<blocks array<string>, subtrees array<struct<hash bigint, is_prose boolean, first int, last int>>>"
+_OUTLINE = "struct<blocks array<string>, subtrees array<struct<hash bigint, first int, last int>>>"
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 
 
@@ -42,8 +42,9 @@ def extract_main_text(
     arrow_type = to_arrow_type(DataType.fromDDL(_OUTLINE))
     parse = column_function(lambda html: pa.array(map(outline, html.to_pylist()), arrow_type), _OUTLINE)
     parsed = pages.select("page_id", "url", parse(whole_text("html")).alias("page"))
-    outlines = stage(parsed.select("page_id", "url", _host_key(F.col("url")).alias("host"), "page.*"), "outlines").df
-    share = F.when(F.col("is_prose"), min_prose_share).otherwise(min_share)
+    host = _host_key(F.col("url")).alias("host")
+    outlines = stage(parsed.select("page_id", "url", host, "page.*"), "outlines", compression="zstd").df
+    share = F.when(F.col("hash") % 2 == 1, min_prose_share).otherwise(min_share)
     templates = stage(_templates(outlines, min_pages, share), "templates", subtrees=total(F.size("template")))
 
     recurring = F.filter("subtrees", lambda subtree: F.array_contains("template", subtree["hash"]))
@@ -70,14 +71,15 @@ def _host_key(url: Column) -> Column:
 
 def _templates(outlines: DataFrame, min_pages: int, min_share: Column) -> DataFrame:
     """Each host's ``template``: no more hashes than the subtrees of its mean page, divided by ``min_share``."""
-    article = F.xxhash64("blocks").alias("article")
-    pages = outlines.where(F.isnotnull("host")).select("host", article, "subtrees")
-    hosts = stage(pages.groupBy("host").agg(F.count_distinct("article").alias("host_pages")), "hosts")
-    subtrees = pages.select("host", "article", F.inline("subtrees"))
-    counted = subtrees.groupBy("host", "hash", "is_prose").agg(F.count_distinct("article").alias("pages"))
+    versions = outlines.where(F.isnotnull("host")).select("host", F.xxhash64("blocks").alias("article"), "subtrees")
+    one_version = F.min_by("subtrees", F.xxhash64("subtrees")).alias("subtrees")
+    pages = versions.groupBy("host", "article").agg(one_version)
+    hosts = stage(pages.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
+    different = F.array_distinct(F.transform("subtrees", lambda subtree: subtree["hash"]))
+    counted = pages.select("host", F.explode(different).alias("hash")).groupBy("host", "hash").count()
     return (
-        lookup_join(counted.where(F.col("pages") >= min_pages), hosts.df, "host", hosts.rows, "inner")
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
+        lookup_join(counted.where(F.col("count") >= min_pages), hosts.df, "host", hosts.rows, "inner")
+        .where(F.col("count") >= min_share * F.col("host_pages"))
         .groupBy("host")
         .agg(F.collect_list("hash").alias("template"))
     )

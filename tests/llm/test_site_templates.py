@@ -42,7 +42,7 @@ def test_markup_alone(html, blocks):
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     found = outline("".join(pieces))
-    assert all(0 <= first <= last < len(found["blocks"]) for _, _, first, last in found["subtrees"])
+    assert all(0 <= first <= last < len(found["blocks"]) for _, first, last in found["subtrees"])
 
 
 def test_what_recurs_on_a_host_goes_although_no_markup_gives_it_away(spark, either_size):
