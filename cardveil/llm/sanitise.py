@@ -139,19 +139,22 @@ def _term_key(term: Column) -> Column:
 def _sightings(holders: DataFrame, context: int) -> DataFrame:
     """One row per document and ``pair`` of an entity and a term near it: at most ``context`` for each mention."""
 
-    def pairs_around(excerpt: Callable[[Column, Column], Column], span: Column) -> Column:
-        # The excerpt is one code point too long at each end, so its outer pieces are empty or reach too far.
+    def mention(excerpt: Callable[[Column, Column], Column], span: Column) -> Column:
         around = excerpt(F.greatest(span["start"] - context, F.lit(0)), span["end"] + context + 2)
-        pieces, entity = F.split(around, _BETWEEN_TERMS), _entity_key(span).alias("entity")
-        terms = once(pieces, lambda found: F.slice(found, 2, F.greatest(F.size(found) - 2, F.lit(0))))
-        return F.transform(terms, lambda term: F.struct(entity, _term_key(term).alias("term")))
-
-    pairs = with_excerpts(
-        F.concat(F.lit(" "), "text", F.lit(" ")),
-        lambda excerpt: F.flatten(F.transform("entities", lambda span: pairs_around(excerpt, span))),
+        return F.struct(_entity_key(span).alias("entity"), around.alias("around"))
+
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+    mentions = with_excerpts(padded, lambda excerpt: F.transform("entities", lambda span: mention(excerpt, span)))
+    # An excerpt is one code point too long at each end, so its outer pieces are empty or reach too far.
+    inner_pieces = F.slice("pieces", 2, F.greatest(F.size("pieces") - 2, F.lit(0)))
+    pairs = (
+        holders.select("row", F.xxhash64("text").alias("text_hash"), mentions.alias("mentions"))
+        .select("row", "text_hash", F.inline_outer("mentions"))
+        .withColumn("pieces", F.split("around", _BETWEEN_TERMS))
+        .withColumn("piece", F.explode(inner_pieces))
+        .select("row", "text_hash", F.struct("entity", _term_key(F.col("piece")).alias("term")).alias("pair"))
     )
-    paired = holders.select("row", F.xxhash64("text").alias("text_hash"), pairs.alias("pairs"))
-    return stage(paired.select("row", "text_hash", F.explode_outer("pairs").alias("pair")).distinct(), "sightings").df
+    return stage(pairs.distinct(), "sightings").df
 
 
 def _disclosures(texts: DataFrame, holders: DataFrame, sightings: DataFrame, min_support: int) -> DataFrame:
