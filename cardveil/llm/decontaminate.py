@@ -113,7 +113,7 @@ def _leaks_of_block(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFr
     uses[used.to_numpy()] += times.to_numpy()
 
     numbers = _number_words(words, vocabulary)
-    seeds = _rare_seeds(np.log2(uses.sum() / uses)[numbers], bounds)
+    seeds = _rare_seeds(numbers, bounds, np.log2(uses.sum() / uses))
     index = per_worker(spark, _SeedIndex, items["item_id"].to_pylist(), vocabulary, numbers, bounds, seeds)
     search = column_function(lambda texts: index().search(texts, rule), from_arrow_type(_LEAKS))
     # An outer explode adds no filter of its own, which would run the search a second time.
@@ -143,13 +143,18 @@ def _count_words(batches: Iterator[pa.RecordBatch], vocabulary: Callable[[], pa.
     yield pa.record_batch({"word": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
 
-def _rare_seeds(surprise: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where the seeds start among the items' words. An item of common words still gets its rarer half."""
-    seeds = [np.zeros(0, np.int64)]
+def _rare_seeds(numbers: np.ndarray, bounds: np.ndarray, word_bits: np.ndarray) -> np.ndarray:
+    """Where the seeds start among the items' words.
+
+    A sequence that many items share is that much less rare. An item of common words still gets its rarer half.
+    """
+    starts = np.arange(max(len(numbers) - _SEED_WORDS + 1, 0))
+    _, sequence, sharers = np.unique(_sequence_keys(numbers, starts), return_inverse=True, return_counts=True)
+    bits = sum(word_bits[numbers[starts + place]] for place in range(_SEED_WORDS)) - np.log2(sharers[sequence])
+    seeds = [starts[:0]]
     for start, end in pairwise(bounds):
-        if end - start >= _SEED_WORDS:
-            bits = np.convolve(surprise[start:end], np.ones(_SEED_WORDS), "valid")
-            seeds.append(start + np.flatnonzero(bits >= min(math.log2(_RARE_ONE_IN), np.median(bits))))
+        if len(own := np.arange(start, end - _SEED_WORDS + 1)):
+            seeds.append(own[bits[own] >= min(math.log2(_RARE_ONE_IN), np.median(bits[own]))])
     return np.concatenate(seeds)
 
 
