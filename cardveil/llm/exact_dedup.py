@@ -1,6 +1,6 @@
 """Exact deduplication by a tree merge of sorted digest runs.
 
-Every input partition is a leaf of a binomial tree and starts with its digests in sorted runs. In each round a
+Every input partition is a leaf of a binomial tree and starts with its digests in sorted runs. At each level a
 node sends its runs to the node whose number has the next low bits cleared, which merges them with its own and
 keeps one entry per text. The digests are cut into ranges that climb the tree side by side, so no node, not even
 the root, is one task, and a text with a billion copies is one entry per run. Texts are never shuffled.
@@ -16,7 +16,7 @@ from cardveil.llm.documents import keep_chosen, precedence, whole_text
 from cardveil.operators.lookup import lookup_join
 from cardveil.sources.scratch import stage
 
-# Partitions beyond this many share leaves, which bounds the number of rounds.
+# Partitions beyond this many share leaves, which bounds the number of levels.
 _MAX_LEAVES = 256
 
 # Every run of ASCII white space but the single space, which would be replaced by itself.

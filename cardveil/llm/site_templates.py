@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from cardveil.functions.columns import total
+from cardveil.functions.columns import once, total
 from cardveil.llm.documents import whole_text
 from cardveil.llm.html_outline import outline
 from cardveil.llm.tasks import column_function
@@ -47,7 +47,8 @@ def extract_main_text(
     share = F.when(F.col("hash") % 2 == 1, min_prose_share).otherwise(min_share)
     templates = stage(_templates(outlines, min_pages, share), "templates", subtrees=total(F.size("template")))
 
-    recurring = F.filter("subtrees", lambda subtree: F.array_contains("template", subtree["hash"]))
+    present = F.array_intersect("subtrees.hash", "template")
+    recurring = once(present, lambda hashes: F.filter("subtrees", lambda tree: F.array_contains(hashes, tree["hash"])))
     deleted = F.array_distinct(F.flatten(F.transform(recurring, lambda tree: F.sequence(tree["first"], tree["last"]))))
     staying = F.array_except(F.transform("blocks", lambda block, place: place), "deleted")
     return (

@@ -6,6 +6,8 @@ whatever those are called. In all of them a null text is empty, texts of any len
 id is judged like any other, and an empty table gives an empty result. Of repeated rows, deduplication keeps one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardveil.llm import queries
@@ -53,7 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read back."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        result = scratch.new_folder(spark, name)
-        with scratch.scope():
-            docs = scratch.write_table(apply(spark, docs, sf_dir), result).df
+        docs = scratch.result_of(spark, partial(apply, spark, docs, sf_dir), name)
     return docs
