@@ -127,12 +127,13 @@ def _counted(table: pa.Table) -> Counter:
     return Counter(zip(*[map(comparable, column.to_pylist()) for column in table.columns]))
 
 
-def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
-    expected = run_sql(statement, data_dir)
-    assert df.columns == expected.column_names
-    found, wanted = _counted(df.toArrow()), _counted(expected)
+def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> pa.Table:
+    expected, result = run_sql(statement, data_dir), df.toArrow()
+    assert df.columns == expected.column_names and len(expected) > 0
+    found, wanted = _counted(result), _counted(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+    return result
 
 
 @contextmanager

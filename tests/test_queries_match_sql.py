@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives exactly the rows of its statement."""
+"""Every query that SQL can state gives exactly the rows of its statement, with the right types and key."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -8,6 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from cardveil.plans.catalog import QUERIES
+from tests.result_shapes import assert_shape
 from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
 
 
@@ -23,7 +24,8 @@ def compare_selected(request, spark, data_dir: str) -> Iterator[dict[str, Future
     """Starts the comparisons of a class's selected tests side by side, since small jobs leave most cores idle."""
 
     def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+        result = QUERIES[name](spark, data_dir)
+        assert_shape(name, result, assert_matches_sql(result, statement_of(name), data_dir))
 
     names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
     pool = ThreadPoolExecutor(4)

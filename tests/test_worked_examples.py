@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import rows
+from tests.result_shapes import assert_shape
 from tests.worked_examples import EXAMPLES, Example
 
 
@@ -19,8 +19,8 @@ def check(spark, example: Example, folder: Path, like: str) -> None:
         schema = pa.schema(field.with_nullable(True) for field in pq.read_schema(model))
         pq.write_table(pa.Table.from_pylist(records, schema), folder / model.name)
     result = example.query(spark, str(folder)).where(example.where)
-    assert ", ".join(map(" ".join, result.dtypes)) == example.schema
-    assert Counter(map(repr, rows(result))) == Counter(map(repr, example.rows))
+    assert_shape(example.query.__name__, result, found := result.toArrow())
+    assert Counter(repr(tuple(row.values())) for row in found.to_pylist()) == Counter(map(repr, example.rows))
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,6 @@ class Example(NamedTuple):
 
     query: Callable
     tables: dict[str, list]
-    schema: str
     rows: list[tuple]
     where: str = "true"
 
@@ -168,15 +167,11 @@ EXAMPLES = [
     Example(
         landing.header_drift,
         DELIVERIES,
-        "file_name string, table_name string, previous_file string, added_columns array<string>, "
-        "removed_columns array<string>, reordered boolean",
         [("pay_2_20250102.csv", "pay", "pay_20250101.csv", ["Shop"], ["shop"], True)],
     ),
     Example(
         landing.policy_coverage,
         DELIVERIES,
-        "table_name string, column_name string, column_role string, has_policy boolean, table_files bigint, "
-        "files_with_column bigint",
         [
             ("pay", "card", "key", True, 4, 3),
             ("pay", "memo", "text", True, 4, 3),
@@ -191,13 +186,11 @@ EXAMPLES = [
     Example(
         landing.ragged_records,
         DELIVERIES,
-        "file_name string, record_no bigint, header_fields int, record_fields int, lost_values int",
         [("pay_2_20250102.csv", 1, 3, 2, 0), ("pay_2_20250102.csv", 2, 3, 6, 1)],
     ),
     Example(
         landing.leak_gate,
         DELIVERIES,
-        "file_name string, scanned_columns int, leaks bigint, leaking_columns array<string>, blocked boolean",
         [
             *((name, 1, 0, [], False) for name in ("pay_20250101.csv", "pay_2_20250102.csv", "pay.csv")),
             ("misc_20250101.csv", 3, 3, ["a"], True),
@@ -206,13 +199,11 @@ EXAMPLES = [
     Example(
         landing.duplicate_deliveries,
         DELIVERIES,
-        "file_name string, data_objects bigint, has_marker boolean, last_written timestamp_ntz",
         [("pay_20250101.csv", 3, True, at(40)), ("pay_20250103.csv", 0, True, at(50))],
     ),
     Example(
         landing.verify_publication,
         DELIVERIES,
-        "stem string, object_name string, published_path string, verdict string",
         [
             ("pay_20250101", "a", f"{JAN}01/a", "match"),
             ("pay_20250101", "b", f"{JAN}01/b", "unverified"),
@@ -224,8 +215,6 @@ EXAMPLES = [
     Example(
         landing.audit_markers,
         DELIVERIES,
-        "table_name string, stem string, data_objects bigint, data_bytes bigint, marked_at timestamp_ntz, "
-        "verdict string",
         [
             ("pay", "pay_20250101", 2, 3, at(20), "early_marker"),
             ("pay", "pay_20250103", 2, 24, at(50), "misplaced"),
@@ -245,15 +234,11 @@ EXAMPLES = [
                 ("payments_20250102.csv", at(0), "memo\nno card column\n"),
             ],
         },
-        "file_name string, record_no bigint, name_date string, rec_no string, card_no string, memo string, "
-        "amount string, posted_stamp string, remark string, channel string",
         [("payments_20250101.csv", 1, "20250101", None, "a", None, "007", None, None, None)],
     ),
     Example(
         operations.delivery_latency,
         DELIVERIES,
-        "table_name string, stem string, marked_at timestamp_ntz, arrived_at timestamp_ntz, latency_seconds double, "
-        "later_arrivals bigint",
         [
             ("pay", "pay_20250101", at(20), at(19.5), 0.5, 1),
             ("pay", "pay_20250103", at(50), None, None, 0),
@@ -264,20 +249,12 @@ EXAMPLES = [
     Example(
         operations.missing_deliveries,
         DELIVERIES,
-        "table_name string, gap_start date, gap_end date, missing_days int",
         [("pay", date(2025, 1, 2), date(2025, 1, 3), 2), ("pay", date(2025, 1, 5), date(2025, 1, 5), 1)],
     ),
-    Example(
-        operations.stale_uploads,
-        DELIVERIES,
-        "file_name string, first_seen timestamp_ntz, age_seconds bigint",
-        [("c.tmp", at(0.5), 31 * 86400 - 1)],
-    ),
+    Example(operations.stale_uploads, DELIVERIES, [("c.tmp", at(0.5), 31 * 86400 - 1)]),
     Example(
         streams.stream_arrivals,
         DELIVERIES,
-        "file_name string, first_event_id bigint, first_seen timestamp_ntz, event_count bigint, "
-        "completed_at timestamp_ntz, size_bytes bigint",
         [
             ("pay_20250101.csv", 1, at(0), 3, at(21), None),
             ("pay_20250104.csv", 4, at(5), 1, at(5), 9),
@@ -290,20 +267,16 @@ EXAMPLES = [
     Example(
         streams.stream_upload_timeouts,
         DELIVERIES,
-        "file_name string, final_name string, started_at timestamp_ntz, finished_at timestamp_ntz",
         [("a.csv.tmp", "a.csv", at(0), at(3601)), ("c.tmp", "c.csv", at(0.5), None)],
     ),
     Example(
         streams.stream_queue_metrics,
         QUEUE,
-        "table_name string, processed bigint, failed bigint, queue_size bigint",
         [("a", 1, 0, 0), ("b", 0, 0, 1), ("c", 0, 1, 0), ("d", 0, 0, 1), ("e", 0, 0, 1)],
     ),
     Example(
         operations.current_file_status,
         QUEUE,
-        "file_name string, event_id bigint, event_at timestamp_ntz, status string, reason string, attempts bigint, "
-        "restart_status string",
         [
             ("a.csv", 6, at(2004), "processed", None, 2, None),
             ("b.csv", 8, at(20), "pending", None, 1, "pending"),
@@ -315,7 +288,6 @@ EXAMPLES = [
     Example(
         operations.reconcile_queue,
         QUEUE,
-        "file_name string, finding string, last_status string, modified_at timestamp_ntz, watched boolean",
         [
             ("a.csv", "new", "processed", at(1), True),
             ("b.csv", "known", "pending", at(3), True),
@@ -325,23 +297,11 @@ EXAMPLES = [
             ("f.csv", "new", None, at(4), False),
         ],
     ),
-    Example(
-        operations.unresolved_failures,
-        QUEUE,
-        "file_name string, failed_at timestamp_ntz, reason string, failures bigint, hours_open bigint",
-        [("c.csv", at(30), "empty", 1, 31 * 24 - 1)],
-    ),
-    Example(
-        operations.oldest_pending,
-        QUEUE,
-        "file_name string, modified_at timestamp_ntz, queue_pos bigint, size_bytes bigint, bytes_ahead bigint",
-        [("e.csv", at(2), 1, 2, 0), ("b.csv", at(3), 2, 0, 2)],
-    ),
+    Example(operations.unresolved_failures, QUEUE, [("c.csv", at(30), "empty", 1, 31 * 24 - 1)]),
+    Example(operations.oldest_pending, QUEUE, [("e.csv", at(2), 1, 2, 0), ("b.csv", at(3), 2, 0, 2)]),
     Example(
         operations.processing_attempts,
         QUEUE,
-        "file_name string, attempt_no int, started_at timestamp_ntz, ending string, reason string, "
-        "wait_seconds double, work_seconds double",
         [
             ("a.csv", 1, at(1.5), "failed", "leak", 1.5, None),
             ("a.csv", 2, at(2000), "processed", None, None, 4.0),
@@ -349,31 +309,19 @@ EXAMPLES = [
             ("d.csv", 1, at(40), "open", None, None, None),
         ],
     ),
-    Example(
-        operations.ingest_metrics,
-        QUEUE,
-        "period_start timestamp_ntz, processed bigint, failed bigint, queue_size bigint",
-        [(at(-600), 0, 1, 3), (at(1400), 1, 1, 2)],
-    ),
+    Example(operations.ingest_metrics, QUEUE, [(at(-600), 0, 1, 3), (at(1400), 1, 1, 2)]),
     Example(
         tokens.compact_token_map,
         CARDS,
-        "card_key string, token string, stored_rows bigint, distinct_tokens bigint",
         [(K[1], "a", 3, 2), (K[2], "a", 1, 1), ("3", "c", 1, 1), (VISA, "v", 1, 1), (K[9], K[4], 1, 1)],
     ),
-    Example(tokens.grow_token_map, CARDS, "card_key string, token string", [(K[n], T[n]) for n in (0, 3, 4, 5, 6)]),
-    Example(tokens.mint_via_service, CARDS, "card_key string, token string", [(K[n], T[n]) for n in (0, 3, 4)]),
-    Example(tokens.new_seed_rows, CARDS, "card_key string, token string, delivery_id bigint", [(K[7], "y", 1)]),
-    Example(
-        tokens.mint_demand,
-        CARDS,
-        "file_name string, stored_keys bigint, reused_keys bigint, new_keys bigint, requests bigint, map_size bigint",
-        [("f1", 2, 0, 1, 1, 6), ("f2", 0, 1, 1, 1, 7), ("f3", 1, 0, 1, 1, 8)],
-    ),
+    Example(tokens.grow_token_map, CARDS, [(K[n], T[n]) for n in (0, 3, 4, 5, 6)]),
+    Example(tokens.mint_via_service, CARDS, [(K[n], T[n]) for n in (0, 3, 4)]),
+    Example(tokens.new_seed_rows, CARDS, [(K[7], "y", 1)]),
+    Example(tokens.mint_demand, CARDS, [("f1", 2, 0, 1, 1, 6), ("f2", 0, 1, 1, 1, 7), ("f3", 1, 0, 1, 1, 8)]),
     Example(
         tokens.mint_completeness,
         CARDS,
-        "request_id bigint, keys_sent int, items_returned int, missing_values int, verdict string",
         [
             (7, 3, 4, 0, "complete"),
             (2, 2, 1, 0, "short_reply"),
@@ -383,50 +331,23 @@ EXAMPLES = [
             (6, 3, 3, 0, "complete"),
         ],
     ),
-    Example(
-        tokens.append_minted_pairs,
-        CARDS,
-        "card_key string, token string, request_id bigint",
-        [(K[3], "t1", 7), (K[4], "t7", 6)],
-    ),
-    Example(
-        tokens.preview_map_imports,
-        CARDS,
-        "delivery_id bigint, pair_rows bigint, null_tokens bigint, refused boolean, new_keys bigint, "
-        "confirmed_keys bigint, overruled_keys bigint, conflicting_keys bigint",
-        [(1, 4, 0, False, 1, 1, 1, 1), (2, 3, 1, True, 1, 0, 0, 0)],
-    ),
+    Example(tokens.append_minted_pairs, CARDS, [(K[3], "t1", 7), (K[4], "t7", 6)]),
+    Example(tokens.preview_map_imports, CARDS, [(1, 4, 0, False, 1, 1, 1, 1), (2, 3, 1, True, 1, 0, 0, 0)]),
     Example(
         tokens.token_map_integrity,
         CARDS,
-        "table_name string, pair_rows bigint, null_keys bigint, null_tokens bigint, malformed_keys bigint, "
-        "malformed_tokens bigint, repeated_rows bigint, conflicting_keys bigint, shared_tokens bigint, "
-        "self_mapped_keys bigint, usable boolean",
         [("token_map", 8, 1, 0, 1, 7, 1, 1, 1, 0, True), ("map_imports", 7, 1, 1, 0, 5, 0, 1, 1, 1, False)],
     ),
-    Example(
-        tokens.token_collisions,
-        CARDS,
-        "token string, key_count bigint, keys_in_use bigint, auth_rows bigint",
-        [("a", 2, 2, 4)],
-    ),
-    Example(
-        tokens.token_conflict_groups,
-        CARDS,
-        "card_key string, group_key string, key_count bigint, token_count bigint",
-        [(K[n], K[1], 3, 4) for n in (1, 2, 7)],
-    ),
+    Example(tokens.token_collisions, CARDS, [("a", 2, 2, 4)]),
+    Example(tokens.token_conflict_groups, CARDS, [(K[n], K[1], 3, 4) for n in (1, 2, 7)]),
     Example(
         tokens.resolve_token_chains,
         {"token_map": ["card_key token", ("a", "b"), ("a", "x"), ("b", "c"), ("c", "end"), ("x", "x"), ("y", "x")]},
-        "card_key string, final_token string, hops int, looping boolean",
         [("a", "end", 3, False), ("b", "end", 2, False), ("x", None, None, True), ("y", None, None, True)],
     ),
     Example(
         tokens.map_coverage,
         CARDS,
-        "table_name string, column_name string, keyed_values bigint, stored_values bigint, distinct_keys bigint, "
-        "distinct_stored_keys bigint, hit_rate double",
         [
             ("card_auths", "card_no", 6, 4, 4, 2, 4 / 6),
             ("card_auths", "account_no", 4, 1, 3, 1, 0.25),
@@ -435,16 +356,10 @@ EXAMPLES = [
             ("card_master", "parent_card_no", 4, 1, 4, 1, 0.25),
         ],
     ),
-    Example(
-        tokens.unused_map_entries,
-        CARDS,
-        "card_key string, token string, reachable boolean",
-        [("3", "c", False), (K[9], K[4], True)],
-    ),
+    Example(tokens.unused_map_entries, CARDS, [("3", "c", False), (K[9], K[4], True)]),
     Example(
         audits.key_column_quality,
         {"card_notes": ["card_no", *zip([None, f"{VISA} ", "", "N/A", "1", "1", NO_CARD, f" {AMEX}", AMEX])]},
-        "table_name string, column_name string, value_class string, value_count bigint, distinct_values bigint",
         [
             ("card_notes", "card_no", *counts)
             for counts in [("missing", 1, 0), ("overlength", 1, 1), ("no_digits", 2, 2), ("too_short", 2, 1)]
@@ -454,28 +369,14 @@ EXAMPLES = [
     Example(
         audits.discover_card_columns,
         {"card_notes": ["note_1", (VISA,), (f"{VISA} ",), (f"{NO_CARD} x",), ("x",), (None,)]},
-        "table_name string, column_name string, filled_cells bigint, candidate_cells bigint, card_cells bigint, "
-        "whole_card_cells bigint, luhn_share double",
         [("card_notes", "note_1", 4, 3, 2, 1, 2 / 3), ("card_master", "product", 0, 0, 0, 0, None)],
         where="column_name in ('note_1', 'product', 'file_name', 'note_id')",
     ),
-    Example(
-        audits.merged_spellings,
-        CARDS,
-        "token string, spellings bigint, value_count bigint, zero_key boolean",
-        [("a", 2, 7, False), ("a", 2, 2, False)],
-    ),
-    Example(
-        audits.overlength_report,
-        CARDS,
-        "table_name string, file_name string, column_name string, overlong_values bigint, max_length int",
-        [("card_auths", "f1", "card_no", 1, 19)],
-    ),
+    Example(audits.merged_spellings, CARDS, [("a", 2, 7, False), ("a", 2, 2, False)]),
+    Example(audits.overlength_report, CARDS, [("card_auths", "f1", "card_no", 1, 19)]),
     Example(
         audits.reconcile_row_counts,
         CARDS,
-        "table_name string, file_name string, rows_in bigint, rows_out bigint, keyed_in bigint, keyed_out bigint, "
-        "distinct_keys bigint, distinct_tokens bigint, balanced boolean",
         [
             ("card_auths", "f1", 4, 4, 3, 3, 2, 1, False),
             ("card_auths", "f2", 1, 1, 1, 1, 1, 1, True),
@@ -488,15 +389,12 @@ EXAMPLES = [
     Example(
         audits.audit_skip_lists,
         CARDS,
-        "table_name string, column_name string, filled_cells bigint, leaks bigint, known_cards bigint, verdict string",
         [("card_auths", "ref_no", 2, 2, 1, "exposed"), ("card_auths", "wallet_no", 0, 0, 0, "quiet")],
         where="table_name = 'card_auths'",
     ),
     Example(
         audits.already_tokenized_files,
         CARDS,
-        "table_name string, file_name string, distinct_keys bigint, known_as_key bigint, known_as_token bigint, "
-        "luhn_valid_keys bigint, suspect boolean",
         [
             ("card_auths", "f1", 2, 2, 0, 0, False),
             ("card_auths", "f2", 1, 0, 0, 0, False),
@@ -509,75 +407,46 @@ EXAMPLES = [
     Example(
         text.extract_candidates,
         CARDS,
-        "note_id bigint, column_name string, ordinal int, start_pos int, candidate string, luhn_valid boolean, "
-        "card_key string",
         [(1, "note_1", 1, 2, VISA, True, VISA), (1, "note_1", 2, 20, "4111-1111-1111-1112", False, None)],
     ),
     Example(
         text.segment_text,
         CARDS,
-        "note_id bigint, column_name string, ordinal int, gap string, candidate string, token string",
         [
             (1, "note_1", 1, "é", VISA, "v"),
             (1, "note_1", 2, ", ", "4111-1111-1111-1112", None),
             (1, "note_1", 3, " or 4111.1111.1111.1111", "", None),
         ],
     ),
-    Example(
-        text.scan_blind_spots,
-        CARDS,
-        "note_id bigint, column_name string, token string, misses bigint",
-        [(1, "note_1", "v", 1)],
-    ),
-    Example(
-        text.mistyped_cards,
-        CARDS,
-        "note_id bigint, column_name string, ordinal int, neighbours int, token string, wrong_pos int",
-        [(1, "note_1", 2, 1, "v", 16)],
-    ),
+    Example(text.scan_blind_spots, CARDS, [(1, "note_1", "v", 1)]),
+    Example(text.mistyped_cards, CARDS, [(1, "note_1", 2, 1, "v", 16)]),
     Example(
         analytics.check_join_preservation,
         CARDS,
-        "link_name string, pairs_by_key bigint, pairs_by_token bigint, preserved boolean",
         [("auths_master", 10, 16, False), ("auths_notes", 1, 1, True), ("accounts_parents", 2, 2, True)],
     ),
-    Example(
-        analytics.tokens_without_master,
-        CARDS,
-        "token string, auth_rows bigint, note_rows bigint, named_as_parent boolean",
-        [(T[3], 1, 0, True), (T[4], 1, 1, False)],
-    ),
+    Example(analytics.tokens_without_master, CARDS, [(T[3], 1, 0, True), (T[4], 1, 1, False)]),
     Example(
         analytics.spend_per_token,
         CARDS,
-        "token string, auth_rows bigint, total_amount bigint, merchants bigint",
         [("a", 4, 205, 2), (None, 1, 7, 0), (T[3], 1, -30, 1), (T[4], 1, None, 1)],
     ),
     Example(
         analytics.spend_by_product,
         CARDS,
-        "auth_month string, product string, auth_rows bigint, cards bigint, total_amount bigint",
         [("2025-01", "basic", 3, 1, 200), ("2025-01", "gold", 1, 1, 5)]
         + [("2025-01", None, 1, 1, None), ("2025-02", None, 1, 1, -30)],
     ),
     Example(
         analytics.spend_by_product,
         AT_THE_EDGES,
-        "auth_month string, product string, auth_rows bigint, cards bigint, total_amount bigint",
         [("2024-12", None, 1, 1, 16), ("2025-01", None, 1, 1, 2)]
         + [("2025-01", "black", 3, 1, 5), ("2025-02", "black", 1, 1, 8)],
     ),
-    Example(
-        analytics.auths_before_mentions,
-        AT_THE_EDGES,
-        "note_id bigint, token string, auth_rows bigint, total_amount bigint",
-        [(1, "v", 2, 1)],
-    ),
+    Example(analytics.auths_before_mentions, AT_THE_EDGES, [(1, "v", 2, 1)]),
     Example(
         analytics.upsert_auths,
         CARDS,
-        "auth_id bigint, file_name string, deliveries bigint, auth_time timestamp_ntz, card_token string, "
-        "account_token string, amount bigint",
         [
             (1, "f1", 1, datetime(2025, 1, 1, 10), "a", T[3], 100),
             (2, "f2", 2, datetime(2025, 2, 3, 10), T[3], T[0], -30),
@@ -589,22 +458,17 @@ EXAMPLES = [
     Example(
         streams.stream_daily_spend,
         CARDS,
-        "token string, auth_date date, auth_count bigint, total_amount bigint",
         [("a", date(2025, 1, 1), 1, 100), ("a", date(2025, 1, 8), 1, 5)]
         + [(T[3], date(2025, 2, 3), 1, -30), (T[4], date(2025, 1, 8), 1, 0)],
     ),
     Example(
         streams.stream_leak_alerts,
         {"card_auths": ["auth_id file_name category", *[(9, "f", f"{VISA} {AMEX}")] * 2, (4, "f", f"0{AMEX}")]},
-        "file_name string, column_name string, leaks bigint, leaking_rows bigint, distinct_cards bigint, "
-        "first_auth_id bigint",
         [("f", "category", 5, 3, 2, 4)],
     ),
     Example(
         analytics.upsert_card_master,
         CARDS,
-        "card_token string, record_id bigint, parent_token string, product string, card_status string, "
-        "updated_stamp string",
         [
             ("a", 4, T[6], "gold", "closed", "20250105000000"),
             (T[6], 5, T[5], "basic", None, None),
@@ -614,7 +478,6 @@ EXAMPLES = [
     Example(
         analytics.card_status_history,
         CARDS,
-        "card_token string, valid_from string, valid_to string, card_status string, record_count bigint",
         [
             ("a", "20250101000000", "20250105000000", "open", 2),
             ("a", "20250105000000", None, "closed", 1),
@@ -624,13 +487,7 @@ EXAMPLES = [
     Example(
         analytics.card_family_roots,
         CARDS,
-        "card_token string, root_token string, hops int, family_size bigint, looping boolean",
         [("a", T[5], 2, 2, False), (T[6], T[5], 1, 2, False), ("v", "v", 0, 1, False)],
     ),
-    Example(
-        analytics.leak_exposure,
-        CARDS,
-        "token string, leaks bigint, leaking_files bigint, card_status string",
-        [("v", 2, 2, "open")],
-    ),
+    Example(analytics.leak_exposure, CARDS, [("v", 2, 2, "open")]),
 ]
