@@ -58,6 +58,15 @@ def test_each_way_of_ingesting_publishes_and_reports(run, tmp_path, capsys, comm
     assert run("status @in --state @state") == NEEDS_ATTENTION and "pay.csv" in capsys.readouterr().out
 
 
+def test_a_staged_delivery_is_uploaded_and_then_audited(spark, run, tmp_path, capsys):
+    assert run("protect @in @policies.json --state @state --create-map --rehearsal --output @staging") == OK
+    assert run("finish-uploads @staging @policies.json --state @state --destination @out") == OK
+    assert run("audit @policies.json pay=@out/ledger/pay --state @state") == OK
+    table(spark, "card string", (MASTERCARD,)).write.parquet(str(tmp_path / "out/ledger/pay/by_hand"))
+    assert run("audit @policies.json pay=@out/ledger/pay --state @state") == NEEDS_ATTENTION
+    assert capsys.readouterr().out == "protected: 1\nfinished: 1\nclean: 1\nclean: 1, with findings: 1\n"
+
+
 def test_an_empty_landing_folder_is_no_error(run, tmp_path, capsys):
     land(tmp_path / "empty", {})
     assert run("ingest @empty @policies.json --state @state --destination @out --create-map --rehearsal") == OK
