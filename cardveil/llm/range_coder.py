@@ -44,17 +44,20 @@ class _Mixture:
         lanes, self._sizes = np.arange(len(alphabet_sizes)), alphabet_sizes
         self._symbols, self._counted = symbols, 0
         self._counts = np.ones(alphabet_sizes.sum(), np.int32)
-        self._row, self._pair_row = alphabet_sizes.cumsum() - alphabet_sizes, len(self._counts) + lanes * _PAIR_SLOTS
+        self._row, first_pair = alphabet_sizes.cumsum() - alphabet_sizes, 4 * len(self._counts)
+        self._pair_row = first_pair + lanes * _PAIR_SLOTS
         # For each context, the symbol that followed it last, above two bits for how often in a row it has.
-        self._followers = np.zeros(len(self._counts) + len(lanes) * _PAIR_SLOTS, np.int16)
-        self._slots, self._previous = np.stack([self._row, self._pair_row]), np.zeros(len(lanes), np.int16)
+        # A symbol's share of order 0 lies right beside its follower, so that one trip to memory fetches both.
+        self._followers = np.zeros(first_pair + len(lanes) * _PAIR_SLOTS, np.int16)
+        self._shares = self._followers[:first_pair].view(np.int32)[1::2]
+        self._slots, self._previous = np.stack([self._row << 2, self._pair_row]), np.zeros(len(lanes), np.int16)
         states, self._state_row = np.tile(np.arange(_STATES, dtype=np.int32), len(lanes)), lanes * _STATES
         self._weights_by_state = np.stack([states & 3, states >> 2 & 3]) ** 2 * (_MOST_PREDICTED // 24)
 
     def predict(self, step: int) -> None:
         if step in _RECOUNTS:
             self._recount(step)
-        entries = self._followers.take(self._slots)
+        entries = self._followers[self._slots]
         self._guesses, self._streaks = guesses, streaks = entries >> 2, entries & 3
         self._state = self._state_row + (streaks[0] + (streaks[1] << 2) + (guesses[0] == guesses[1]) * np.int16(16))
         self._weights = weights = self._weights_by_state.take(self._state, axis=1)
@@ -66,7 +69,7 @@ class _Mixture:
         self._counted, self._totals, self._owners = step, self._sizes + float(step), None
         below = self._counts.cumsum(dtype=np.int32) - self._counts
         self._owner_row = below[self._row].astype(np.intp)
-        self._shares = below - below[self._row].repeat(self._sizes) << 16 | self._counts
+        self._shares[:] = below - below[self._row].repeat(self._sizes) << 16 | self._counts
 
     def locate(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds a point: with the two predictions cut out, only order 0 is left."""
@@ -74,7 +77,7 @@ class _Mixture:
             symbols = np.arange(len(self._counts)) - self._row.repeat(self._sizes)
             self._owners = symbols.astype(np.int16).repeat(self._counts)
         guesses, weights = self._guesses, self._weights
-        beyond = point - (self._shares.take(self._row + guesses) >> 16) * self._per_count
+        beyond = point - (self._shares[self._row + guesses] >> 16) * self._per_count
         beyond[0] -= weights[1] * (guesses[1] < guesses[0])
         beyond[1] -= weights[0] * (guesses[0] <= guesses[1])
         cut = np.minimum(np.maximum(beyond, 0, out=beyond), weights, out=beyond)
@@ -83,12 +86,12 @@ class _Mixture:
     def observe(self, step: int, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of a symbol's part of the mixed distribution. The models then learn from it."""
         place, weights, hits = self._row + symbol, self._weights, self._guesses == symbol
-        share, below, at = self._shares.take(place), weights * (self._guesses < symbol), weights * hits
+        share, below, at = self._shares[place], weights * (self._guesses < symbol), weights * hits
         start = (share >> 16) * self._per_count + below[0] + below[1]
         width = (share & 0xFFFF) * self._per_count + at[0] + at[1]
 
-        self._followers.put(self._slots, np.minimum(self._streaks, _MAX_STREAK - 1) * hits + (symbol << 2 | 1))
-        self._slots[0] = place
+        self._followers[self._slots] = np.minimum(self._streaks, hits * np.int16(_MAX_STREAK - 1)) + (symbol << 2 | 1)
+        np.left_shift(place, 2, out=self._slots[0])
         np.add(self._pair_row, self._previous * _PAIR_FACTOR + symbol & _PAIR_SLOTS - 1, out=self._slots[1])
         self._previous = symbol
         if step % _LEARNING_PERIOD == 0:
@@ -96,7 +99,7 @@ class _Mixture:
             hits[0] &= ~hits[1]
             learned = weights + (np.int32(_MOST_PREDICTED) * hits - weights >> _LEARNING_SHIFT)
             for by_state, row in zip(self._weights_by_state, learned, strict=True):
-                by_state.put(self._state, row)
+                by_state[self._state] = row
         return start, width
 
 

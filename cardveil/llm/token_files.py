@@ -9,6 +9,7 @@ complete. Both go through Spark's own writers, so they reach any file system and
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, chain
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +99,26 @@ def _text_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.Bin
     def encode_words(words: list[str]) -> pa.BinaryArray:
         return pa.concat_arrays(list(map(encode_together, batched(words, _WORDS_PER_CALL))))
 
-    return WordCache(encode_words).describe_texts if by_word else encode_texts
+    if not by_word:
+        return encode_texts
+    added = [f" {token.content}" for token in tokenizer.get_added_tokens_decoder().values()]
+    cache, probes = WordCache(encode_words), pa.array([f" {c.upper()}{c}. {c},{c}" for c in ascii_lowercase] + added)
+    if encode_texts(probes) == encode_texts(_fold_spellings(probes)):
+        return lambda texts: cache.describe_texts(_fold_spellings(texts))
+    return cache.describe_texts
+
+
+def _fold_spellings(texts: pa.Array) -> pa.StringArray:
+    """Lower-case capitalised words and set full stops and commas apart, which leaves far fewer different words.
+
+    It is used only with a tokenizer that is seen to do both anyway, so that no id changes.
+    """
+    data, edges = flat_values(texts.cast(pa.string()), np.uint8)
+    is_small, is_capital = data - ord("a") < len(ascii_lowercase), data - ord("A") < len(ascii_lowercase)
+    folded = data.copy()
+    folded[1 + np.flatnonzero((data[:-2] <= ord(" ")) & is_capital[1:-1] & is_small[2:])] += ord("a") - ord("A")
+    stops = 1 + np.flatnonzero(is_small[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
+    return binary_values(np.insert(folded, stops, ord(" ")), edges + np.searchsorted(stops, edges)).view(pa.string())
 
 
 def _pack_part(

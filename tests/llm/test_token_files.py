@@ -4,7 +4,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cardveil.llm import token_shards
 from cardveil.llm.queries import tokenizer_file
@@ -46,6 +46,14 @@ def test_files_give_back_the_ids_of_the_library_in_order(spark, tmp_path, as_if_
         read_token_files(spark, str(tmp_path))
 
 
+def test_a_tokenizer_that_tells_case_and_punctuation_apart_still_does_word_by_word(spark, tmp_path):
+    cased = Tokenizer(models.WordLevel({"end": 0, "go": 1, "Go": 2, "go.": 3, "?": 4}, unk_token="?"))
+    cased.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    cased.save(f"{tmp_path}/cased.json")
+    write_token_files(documents(spark, (1, "go Go go.")), f"{tmp_path}/out", f"{tmp_path}/cased.json", 0, by_word=True)
+    assert rows(read_token_files(spark, f"{tmp_path}/out")) == [(1, 0, np.array([1, 2, 3, 0], "<u4").tobytes())]
+
+
 def test_an_empty_table_gives_a_folder_that_reads_as_empty(spark, tmp_path):
     write_token_files(documents(spark), str(tmp_path), tokenizer_file("word_bpe_49k.json"), 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
