@@ -203,11 +203,9 @@ def leaves_root(*relative_paths: str) -> bool:
 
 def place_part(files: Files, source: str, target: str) -> int | None:
     """Move a Parquet file to its target unless one is there. Returns the rows read there; None if it is unreadable."""
-    if not files.exists(target):
-        if not files.exists(source):
-            return None
+    if not files.exists(target) and files.exists(source):
         files.move(source, target)
-    with suppress(pa.ArrowInvalid):
+    with suppress(FileNotFoundError, pa.ArrowInvalid):
         return files.footer(target).num_rows
     return None
 
