@@ -1,4 +1,5 @@
 import os
+import threading
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -49,6 +50,24 @@ def either_size(request) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def losses(spark) -> Iterator[None]:
+    """Keeps making Spark forget all shuffle output. A local session has no executor that could be stopped instead."""
+    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def forget() -> None:
+        # The pauses grow, so that every stage ends at last, however slow the machine.
+        pause = 0.2
+        while not done.wait(pause := pause * 1.04):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    forgetting = threading.Thread(target=forget)
+    forgetting.start()
+    yield
+    done.set()
+    forgetting.join()
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TokenStore:
     return TokenStore(spark, str(tmp_path / "state" / "token_map"), create=True)

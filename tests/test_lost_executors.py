@@ -1,32 +1,11 @@
 """Jobs give the same result when Spark has to recompute parts of them, as it does after losing an executor."""
 
-import threading
-from collections.abc import Iterator
-
 import pytest
 
 from cardveil.plans import analytics, analytics_sql, intake, intake_sql
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture
-def losses(spark) -> Iterator[None]:
-    """Keeps making Spark forget all shuffle output. A local session has no executor that could be stopped instead."""
-    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def forget() -> None:
-        # The pauses grow, so that every stage ends at last, however slow the machine.
-        pause = 0.2
-        while not done.wait(pause := pause * 1.04):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    forgetting = threading.Thread(target=forget)
-    forgetting.start()
-    yield
-    done.set()
-    forgetting.join()
-
-
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
