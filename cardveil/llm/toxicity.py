@@ -25,7 +25,8 @@ from cardveil.sources import scratch
 _FOLDS, _CALIBRATION_FOLD = 5, 0
 
 # A term enters a lexicon if it is in this many toxic texts, and its odds there are this many times those elsewhere.
-_MIN_TOXIC_TEXTS, _MIN_ODDS_RATIO = 3, 25
+# Among thousands of rare terms, some are in three or four toxic texts and no other by mere chance.
+_MIN_TOXIC_TEXTS, _MIN_ODDS_RATIO = 5, 25
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,9 @@ def _learn_lexicons(examples: DataFrame, sizes: dict[tuple, int], lexicon_size:
     lexicon_keys = per_worker(examples.sparkSession, LexiconKeys)
     keys = column_function(lambda texts: lexicon_keys()(texts), "array<bigint>")("text")
     groups = {(fold, label): f"texts_{fold}_{label}" for fold in range(_FOLDS) for label in (0, 1)}
-    tallies = [F.expr(f"count_if(fold = {fold} and label = {label}) as {name}") for (fold, label), name in groups.items()]
+    tallies = [
+        F.expr(f"count_if(fold = {fold} and label = {label}) as {groups[fold, label]}") for fold, label in groups
+    ]
     counts = examples.select("fold", "label", F.explode(keys).alias("key")).groupBy("key").agg(*tallies)
 
     def weight(left_out: int | None) -> Column:

@@ -2,13 +2,17 @@
 
 import html
 import re
+from hashlib import sha256
 from zlib import crc32
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from cardveil.llm import queries, queries_sql
-from cardveil.sources import scratch
+from cardveil.sources import scratch, storage
+from tests.llm.support import documents
 from tests.support import assert_matches_sql, plan_of, rows
 
 
@@ -42,6 +46,40 @@ def test_accuracy_on_the_held_out_labels(spark, sample_dir, query, label, folds,
     assert sum(right) >= least_accuracy * len(right) > 0
 
 
+def test_spans_are_reported_as_text_and_as_its_digest(spark, tmp_path):
+    # The address and the number are made up for the test.
+    documents(spark, (1, "é 10.0.0.1 a@b.example"), (2, None)).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "ip:2:10,email:11:22"
+    assert rows(queries.personal_data_spans(spark, str(tmp_path)).drop("sanitised_sha256")) == [
+        (1, 1, 1, 0, 0, sha256(spans.encode()).hexdigest(), spans),
+        (2, 0, 0, 0, 0, sha256().hexdigest(), ""),
+    ]
+
+
+def test_token_files_list_the_ids_of_the_library_although_stages_are_recomputed(spark, sample_dir, losses):
+    tokenizer = Tokenizer.from_str(storage.read_small_text(spark, queries.tokenizer_file(queries.WORD_BPE)))
+    expected, start = [], 0
+    for row in pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist():
+        ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2], "<u4")
+        expected.append((row["doc_id"], start, len(ids), crc32(ids)))
+        start += len(ids)
+    assert rows(queries.token_file_index(spark, sample_dir)) == expected
+
+
+def test_copies_are_the_same_although_stages_are_recomputed(spark, sample_dir, as_if_large, losses):
+    assert_matches_sql(queries.copy_groups(spark, sample_dir), queries_sql.COPY_GROUPS, sample_dir)
+
+
+def test_the_sample_documents_that_leak_are_those_that_contain_an_item(spark, sample_dir):
+    def words(text: str) -> str:
+        return " ".join(re.findall(r"\w+", text.lower()))
+
+    items = [words(text) for text in pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()]
+    texts = {row["doc_id"]: words(row["text"]) for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    expected = [(doc_id, any(item in text for item in items)) for doc_id, text in sorted(texts.items())]
+    assert rows(queries.benchmark_leaks(spark, sample_dir), "doc_id", "contaminated") == expected
+
+
 def test_each_sample_page_gives_its_article(spark, sample_dir):
     def article(page: str) -> str:
         markup = re.search("<article>(.*)</article>", page, re.DOTALL)[1]

@@ -64,7 +64,8 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, either_size):
 
 def test_overlapping_spans_and_wide_characters_are_replaced_cleanly(spark):
     docs = documents(spark, (1, f"\U0001f600 {VISA}@a.b\ufeff\U0001f600 +378282246310005."), (None, "1.2.3.4"))
-    assert rows(sanitise(docs), "doc_id", "text") == [(None, "[ip]"), (1, "\U0001f600 [email]\ufeff\U0001f600 [phone].")]
+    found = rows(sanitise(docs), "doc_id", "text")
+    assert found == [(None, "[ip]"), (1, "\U0001f600 [email]\ufeff\U0001f600 [phone].")]
 
 
 def test_very_long_runs_and_very_many_entities_are_no_trouble(spark):
