@@ -235,7 +235,12 @@ class Maker:
         )
 
     def queue_events(self) -> list[dict]:
-        return self.with_copies(
+        # One whole run in January, of a file that the watcher never saw.
+        late_run = [
+            {"event_id": 10**9 + n, "file_name": "unseen.csv", "event_at": datetime(2025, 1, 9, n), "status": status}
+            for n, status in enumerate(["processing", "processed"])
+        ]
+        return late_run + self.with_copies(
             [
                 {
                     "file_name": self.skewed(["token_map.csv", *self.names]),
