@@ -19,7 +19,7 @@ from cardveil.sources.scratch import stage
 # In a wide table Spark rebuilds each row field by field at every step. Beyond this many, the columns that are
 # only copied therefore travel as one struct, which moves as a block of bytes.
 _MANY_COLUMNS = 48
-_COPIED = "__copied"
+_COPIED, _MENTIONS = "__copied", "__mentions"
 
 
 class TableTokenization:
@@ -38,14 +38,16 @@ class TableTokenization:
         self._keys = [cards.normalize_key(value) for value in as_text(df, self._key_columns)]
         self._texts = as_text(df, self._text_columns)
 
-    @cached_property
-    def _mentions(self) -> Column:
-        return cards.has_candidate(F.concat_ws(cards.CELL_BREAK, *self._texts))
+    def _rows(self, mentioning: bool) -> DataFrame:
+        """Exploding keeps the search from being pushed below a repartitioning that was made to share it out."""
+        mentions = cards.has_candidate(F.concat_ws(cards.CELL_BREAK, *self._texts))
+        searched = self._df.withColumn(_MENTIONS, F.explode_outer(F.array(mentions)))
+        return searched.where(F.col(_MENTIONS) == mentioning).drop(_MENTIONS)
 
     @cached_property
     def _with_numbers(self) -> DataFrame:
         """The rows that need tokens. Most free text mentions no number, so those that do are set aside once."""
-        return self._df if self._keys else stage(self._df.where(self._mentions), "mentioning").df
+        return self._df if self._keys else stage(self._rows(mentioning=True), "mentioning").df
 
     @cached_property
     def _bundles(self) -> Bundles:
@@ -67,7 +69,7 @@ class TableTokenization:
         if self._keys:
             return rewritten
         unchanged = self._in_order(self._texts) + ([F.lit(0).alias(count_column)] if count_column else [])
-        return rewritten.union(df.where(~self._mentions).select(unchanged))
+        return rewritten.union(self._rows(mentioning=False).select(unchanged))
 
     def _through_bundles(self, df: DataFrame, lookup: TokenLookup, count_column: str | None) -> DataFrame:
         columns = self._in_order([F.get(PROTECTED, place) for place in range(len(self._tokenized))])
