@@ -3,10 +3,11 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 from xxhash import xxh64_intdigest
 
+from cardveil.llm.html_scan import END, START, scan
+
 # Elements by what they are to a reader.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
@@ -57,19 +58,24 @@ def outline(html: str) -> dict[str, list]:
     and its first and last block. The hash covers tags, order and text, but no attributes, which often vary between
     the pages of one template. It is odd for prose: what is within an article, or is only paragraphs and headings.
     """
-    parser = _Outliner()
-    parser.feed(html)
-    parser.close()
-    return {"blocks": parser.article_blocks(), "subtrees": parser.subtrees}
+    page = _Outliner()
+    for kind, value, attributes in scan(html):
+        if kind == START:
+            page.start_tag(value, attributes)
+        elif kind == END:
+            page.end_tag(value)
+        else:
+            page.add_text(value)
+    page.close()
+    return {"blocks": page.article_blocks(), "subtrees": page.subtrees}
 
 
 def _subtree_hash(content: str, is_prose: bool) -> int:
     return xxh64_intdigest(content.encode()) >> 2 << 1 | is_prose
 
 
-class _Outliner(HTMLParser):
+class _Outliner:
     def __init__(self):
-        super().__init__()
         self._top = self._root = _Element("")
         self._root.holder = self._root
         self._open: Counter[str] = Counter()
@@ -80,12 +86,11 @@ class _Outliner(HTMLParser):
         self._has_headline = False
         self.subtrees: list[tuple[int, int, int]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
             if tag in ("br", "hr") and not self._top.is_unseen:
                 self._end_block()
             return
-        attributes = {name: value or "" for name, value in attrs}
         is_furniture = self._is_furniture(tag, attributes)
         is_unseen = tag in _UNSEEN or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         if self._top.is_unseen or is_unseen or tag in _INLINE:
@@ -107,7 +112,7 @@ class _Outliner(HTMLParser):
 
     def _start_holder(self, tag: str, zone: int, is_furniture: bool) -> None:
         while (ended := self._top.holder.tag) == "p" or ended in _ENDS.get(tag, ()):
-            self.handle_endtag(ended)
+            self.end_tag(ended)
         self._end_block()
         zone = max(zone, self._top.holder.zone)
         self._top = element = _Element(tag, self._top, zone, is_furniture, first_block=len(self._blocks))
@@ -119,7 +124,7 @@ class _Outliner(HTMLParser):
             while element := element.parent:
                 element.is_furniture = False
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if not self._open[tag]:
             if tag == "p" and not self._top.is_unseen:
                 self._end_block()
@@ -127,18 +132,13 @@ class _Outliner(HTMLParser):
         while self._end_element() != tag:
             pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._top.is_unseen:
             self._pieces.append(data)
             if self._open["a"]:
                 self._linked_length += len(data.strip())
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on keywords that it does not know."""
-        return self.parse_bogus_comment(i, report)
-
     def close(self) -> None:
-        super().close()
         while self._top is not self._root:
             self._end_element()
         self._end_block()

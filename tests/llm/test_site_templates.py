@@ -1,5 +1,7 @@
 """The pages and addresses here, broken markup included, are made up for the test."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,6 +33,10 @@ def pages(spark, *values: tuple):
         ("<ul><li><a href=x>x</a><li>a<ul><li>b</ul><li class=ad>x<li>c</ul>", ["a", "b", "c"]),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b><![unknown[x]]>1 < 2", ["a", "b", "c", "1 < 2"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        (f"<p title='&#{'1' * 5000};'>&#{'1' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"]),
+        ("<script src=x />x = 1</script><p>a<script src=y /><p>b<SCRIPT>x</Script >c", ["a", "bc"]),
+        ("<P title='a > b' CLASS = ad>x</P><p title=it's>a<!-->b<?php x ?>c<a href=", ["abc"]),
+        ("<p>a<style>p {} <p>x", ["a"]),
     ],
     ids=lambda value: str(value)[:30],
 )
@@ -38,6 +44,13 @@ def test_markup_alone(html, blocks):
     assert [block for block in outline(html)["blocks"] if block] == blocks
 
 
+@pytest.mark.parametrize("left_open", ["<a ", "</a ", "<!--", "<![", "<?", "<a b='", "<script/>"])
+def test_markup_that_is_never_closed_does_not_stall_a_task(left_open):
+    started = time.process_time()
+    assert outline("<p>a" + left_open * 50_001)["blocks"] == ["a"]
+    assert time.process_time() - started < 10
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
