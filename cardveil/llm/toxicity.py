@@ -2,7 +2,8 @@
 
 Beside fixed word lists, the features use a lexicon learned from the labels. A text would look far too toxic to a
 lexicon that was learned from it, so the examples are dealt into folds, and each is described by the lexicon of the
-other folds. One fold is kept from the trees as well, and calibrates them.
+other folds. One fold is kept from the trees as well, and calibrates them. A lexicon's density is that of the text's
+densest passage, so abuse counts alike in a short text and in a long one.
 """
 
 import math

@@ -44,6 +44,9 @@ _LISTED = {
 }
 _FLAG_BITS = np.arange(256)[:, None] >> np.arange(8) & 1
 
+# Abuse is measured in the passage of this many words where it is densest, so that a long text cannot dilute it.
+_PASSAGE_WORDS = 100
+
 _STEM_LETTERS = 5
 _EDGES = punctuation + "¡¿«»“”„‘’…"
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi", "*._-")
@@ -95,17 +98,29 @@ class Featurizer:
         weights = np.stack([words["word_weight"], words["stem_weight"]])
         flagged = np.flatnonzero(flags)
         flag_counts = np.bincount(text[flagged] * 256 + flags[flagged], minlength=len(texts) * 256)
-        totals = [flag_counts.reshape(-1, 256) @ _FLAG_BITS, np.add.reduceat(weights, bounds[:-1], 1, np.float64).T]
+        style_counts = flag_counts.reshape(-1, 256) @ _FLAG_BITS[:, len(SEED_LEXICONS) :]
         is_abusive = (flags & _ABUSIVE > 0) | (weights[0] > 0)
         return np.column_stack(
             [
-                np.hstack(totals) / np.diff(bounds)[:, None],
+                *(_peak_density(flags >> kind & 1, text, bounds) for kind in range(len(SEED_LEXICONS))),
+                style_counts / np.diff(bounds)[:, None],
+                *(_peak_density(learned, text, bounds) for learned in weights),
                 np.maximum.reduceat(weights, bounds[:-1], axis=1).T,
                 _proximity(np.flatnonzero(is_abusive), np.flatnonzero(flags & _ADDRESSES), text),
             ]
         )
 
 
+def _peak_density(values: np.ndarray, text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text, the highest mean of its words' values over any passage; a shorter text is one passage."""
+    places = np.flatnonzero(values > 0)
+    before = np.concatenate([[0], values[places].cumsum(dtype=np.float64)])
+    ends = np.searchsorted(places, np.minimum(places + _PASSAGE_WORDS, bounds[text[places] + 1]))
+    peaks = np.zeros(len(bounds) - 1)
+    np.maximum.at(peaks, text[places], before[ends] - before[:-1])
+    return peaks / np.minimum(np.diff(bounds), _PASSAGE_WORDS)
+
+
 def _proximity(abusive: np.ndarray, addressing: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Per text, one over the fewest words from an abusive word to a second-person one; 0 if it lacks either."""
     closest = np.zeros(text[-1] + 1)

@@ -64,3 +64,9 @@ def test_features_see_through_disguises_and_stay_within_their_text():
         {"second_person_density": 1},
         {},
     ]
+
+
+def test_abuse_is_as_dense_in_a_long_text_as_in_its_worst_passage():
+    passage = f"idiot {prose(1, 98)} idiot"
+    texts = [passage, f"idiot {LONG_TEXT} {passage} {LONG_TEXT}", f"idiot {prose(1, 99)} idiot", "idiot"]
+    assert Featurizer({})(pa.array(texts))[:, FEATURES.index("insult_density")].tolist() == [0.02, 0.02, 0.01, 1]
