@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from cardveil.functions.cards import digits_of, luhn_valid
 from cardveil.functions.columns import once, total
 from cardveil.llm.documents import whole_text
-from cardveil.llm.spans import at_or_zero, matches, replace_spans, running, with_excerpts
+from cardveil.llm.spans import at_or_zero, matches, replace_spans, running
 from cardveil.operators.lookup import lookup_join
-from cardveil.sources.scratch import stage
+from cardveil.sources.scratch import Staged, stage
 
 
 @dataclass(frozen=True)
@@ -67,12 +67,10 @@ _TERM, _BETWEEN_TERMS = r"[\p{L}\p{M}\p{N}]+", r"[^\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
-def sanitise(
-    docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99, min_support: int = 3, context: int = 200
-) -> DataFrame:
+def sanitise(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.99, min_support: int = 3) -> DataFrame:
     """Replace personal data by its kind, and hide the terms that disclose it in the documents that hold it.
 
-    A term occurs with an entity where it stands within ``context`` code points of it, and that counts as evidence
+    A term occurs with an entity in every document that holds both, however far apart, and that counts as evidence
     once it is seen in ``min_support`` different texts. From a disclosure of ``generalise_at`` the term becomes
     ``[name]``, ``[number]`` or ``[word]`` throughout those documents, and from ``remove_at`` it is removed.
 
@@ -87,10 +85,13 @@ def sanitise(
     texts = docs.select("doc_id", whole_text().alias("text"))
     # Exploding keeps the filter from being pushed below the search, which would then run twice.
     searched = texts.select("*", F.explode(F.array(_entity_spans(F.col("text")))).alias("entities"))
-    holders = stage(searched.where("size(entities) > 0").withColumn("row", F.monotonically_increasing_id()), "holders")
+    keys = {"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}
+    holders = stage(searched.where("size(entities) > 0").withColumns(keys), "holders")
 
-    sightings = _sightings(holders.df, context)
-    scored = _disclosures(texts, holders.df, sightings, min_support)
+    documents = texts.count()
+    mentions = _mentions(holders.df, documents, generalise_at, min_support)
+    sightings = _sightings(texts, holders.df, mentions, min_support)
+    scored = _disclosures(sightings, documents, min_support)
     revealing = stage(scored.where(F.col("disclosure") >= generalise_at), "revealing")
     by_row = (
         lookup_join(sightings, revealing.df, "pair", revealing.rows, "inner")
@@ -136,45 +137,52 @@ def _term_key(term: Column) -> Column:
     return F.xxhash64(F.lower(term))
 
 
-def _sightings(holders: DataFrame, context: int) -> DataFrame:
-    """One row per document and ``pair`` of an entity and a term near it: at most ``context`` for each mention."""
+def _mentions(holders: DataFrame, documents: int, threshold: float, min_support: int) -> Staged:
+    """One row per document and ``entity`` with enough support, and the most documents that a revealing term is in.
 
-    def mention(excerpt: Callable[[Column, Column], Column], span: Column) -> Column:
-        around = excerpt(F.greatest(span["start"] - context, F.lit(0)), span["end"] + context + 2)
-        return F.struct(_entity_key(span).alias("entity"), around.alias("around"))
-
-    padded = F.concat(F.lit(" "), "text", F.lit(" "))
-    mentions = with_excerpts(padded, lambda excerpt: F.transform("entities", lambda span: mention(excerpt, span)))
-    # An excerpt is one code point too long at each end, so its outer pieces are empty or reach too far.
-    inner_pieces = F.slice("pieces", 2, F.greatest(F.size("pieces") - 2, F.lit(0)))
-    pairs = (
-        holders.select("row", F.xxhash64("text").alias("text_hash"), mentions.alias("mentions"))
-        .select("row", "text_hash", F.inline_outer("mentions"))
-        .withColumn("pieces", F.split("around", _BETWEEN_TERMS))
-        .withColumn("piece", F.explode(inner_pieces))
-        .select("row", "text_hash", F.struct("entity", _term_key(F.col("piece")).alias("term")).alias("pair"))
+    A term is with an entity in at most all ``with_entity`` of the entity's documents. So it cannot reach the threshold
+    if it is in more than ``max_with_term`` = with_entity * (documents / with_entity) ^ (1 - threshold).
+    """
+    entity = F.explode(F.array_distinct(F.transform("entities", _entity_key))).alias("entity")
+    held = holders.select("row", "text_hash", entity)
+    counts = held.groupBy("entity").agg(
+        F.count("*").alias("with_entity"),
+        F.count_distinct("text_hash").alias("support"),
+        F.bit_xor(F.xxhash64("row")).alias("rows_hash"),
+    )
+    # Entities in the very same documents are disclosed by the same terms, so one of them stands for all.
+    supported = counts.where(F.col("support") >= min_support).dropDuplicates(["with_entity", "rows_hash"])
+    limit = F.ceil(F.col("with_entity") * F.pow(F.lit(documents) / F.col("with_entity"), 1 - threshold))
+    entities = stage(supported.select("entity", "with_entity", limit.alias("max_with_term")), "entity-counts")
+    mentions = lookup_join(held, entities.df, "entity", entities.rows, "inner")
+    return stage(mentions, "mentions", max_with_term=F.max("max_with_term"))
+
+
+def _sightings(texts: DataFrame, holders: DataFrame, mentions: Staged, min_support: int) -> DataFrame:
+    """One row per document and ``pair`` of an entity and a term in it, unless their own counts rule the pair out."""
+    term = F.explode(F.array_distinct(F.transform(F.split("text", _BETWEEN_TERMS), _term_key))).alias("term")
+    counts = texts.select(term).groupBy("term").agg(F.count("*").alias("with_term"))
+    may_reveal = F.col("with_term").between(min_support, mentions.metrics["max_with_term"] or 0)
+    terms = stage(counts.where(may_reveal & (F.col("term") != _term_key(F.lit("")))), "term-counts")
+
+    exposed = lookup_join(holders.select("row", "text"), mentions.df.select("row"), "row", mentions.rows, "left_semi")
+    uses = stage(lookup_join(exposed.select("row", term), terms.df, "term", terms.rows, "inner"), "term-uses")
+    return (
+        lookup_join(uses.df, mentions.df, "row", mentions.rows, "inner")
+        .where(F.col("with_term") <= F.col("max_with_term"))
+        .select("row", "text_hash", F.struct("entity", "term").alias("pair"), "with_entity", "with_term")
     )
-    return stage(pairs.distinct(), "sightings").df
 
 
-def _disclosures(texts: DataFrame, holders: DataFrame, sightings: DataFrame, min_support: int) -> DataFrame:
+def _disclosures(sightings: DataFrame, documents: int, min_support: int) -> DataFrame:
     """The ``disclosure`` of every ``pair`` that has enough support, from counts over all documents."""
     support = F.count_distinct("text_hash").alias("support")
-    seen = sightings.groupBy("pair").agg(F.count("*").alias("with_both"), support)
-    pairs = stage(seen.where(F.col("support") >= min_support).select("pair.*", "with_both"), "pairs").df
-
-    keys_per_document = {
-        "entity": holders.select(F.explode(F.array_distinct(F.transform("entities", _entity_key)))),
-        "term": texts.select(F.explode(F.array_distinct(F.transform(F.split("text", _BETWEEN_TERMS), _term_key)))),
-    }
-    for name, keys in keys_per_document.items():
-        counts = stage(keys.toDF(name).groupBy(name).count().where(F.col("count") >= min_support), f"{name}-counts")
-        pairs = lookup_join(pairs, counts.df.withColumnRenamed("count", f"with_{name}"), name, counts.rows, "inner")
-
-    information = F.log(F.lit(texts.count()) / F.col("with_entity"))
+    pairs = sightings.groupBy("pair", "with_entity", "with_term").agg(F.count("*").alias("with_both"), support)
+
+    information = F.log(F.lit(documents) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     disclosure = F.try_divide(mutual_information, information)
-    return pairs.select(F.struct("entity", "term").alias("pair"), disclosure.alias("disclosure"))
+    return pairs.where(F.col("support") >= min_support).select("pair", disclosure.alias("disclosure"))
 
 
 def _all_spans(text: Column, entities: Column, hidden: Column) -> Column:

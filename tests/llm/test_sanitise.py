@@ -1,8 +1,10 @@
 """All addresses, names and numbers here are made up for the test, or are public test numbers."""
 
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 from cardveil.llm.sanitise import sanitise
 from tests.llm.support import ODD_ROWS, counted, documents, prose
@@ -49,7 +51,7 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, either_size):
     clean = [(9, "Quux 7b oboist"), *((n, f"flat {prose(n, 8)}") for n in range(10, 1000))]
     result = rows(sanitise(documents(spark, *holders, *copies, *clean)))
 
-    assert result[0][1] == f" of [name], flat [number], [word] [email] the {'.' * 300}  Far"
+    assert result[0][1] == f" of [name], flat [number], [word] [email] the {'.' * 300}  "
     assert [tuple(span) for span in result[0][2]] == [
         ("removed", 0, 7),
         ("generalised", 11, 15),
@@ -57,11 +59,56 @@ def test_terms_are_hidden_by_how_much_they_disclose(spark, either_size):
         ("generalised", 26, 32),
         ("email", 33, 44),
         ("removed", 350, 357),
+        ("removed", 358, 361),
     ]
     assert {text for _, text, _ in result[4:9]} == {"Plover at [email]"}
     assert result[9:] == [(doc_id, text, []) for doc_id, text in clean]
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
+    gap = "." * 5000
+    always_far = [(n, f"Zorblat{gap}{' ' * n} z@q.example") for n in range(3)]
+    seldom_near = [(n, f"Quux {gap * (n > 5)}{' ' * n}y@p.example") for n in range(3, 13)]
+    clean = [(n, "An example") for n in range(13, 10_000)]
+    result = sanitise(documents(spark, *always_far, *seldom_near, *clean)).where("size(spans) > 0")
+    assert rows(result.selectExpr("doc_id", "spans.kind")) == [(n, ["removed", "email"]) for n in range(13)]
+
+
+def test_the_hidden_terms_are_those_found_by_scoring_every_pair(spark, either_size):
+    chance, texts = random.Random(1), []
+    for n in range(400):
+        held = [k for k, share in enumerate([0.4, 0.1, 0.03, 0.02, 0.01, 0.005]) if chance.random() < share]
+        names = [f"n{k}x{j}" for k in range(6) for j in range(6) if chance.random() < (0.8 if k in held else j / 400)]
+        addresses = [f"a{k}@{host}.example" for k in held for host in "bc"[: 1 + k % 2]]
+        texts.append(" ".join([*names, prose(n, 60), *addresses]))
+    texts += texts[:40]
+
+    entity_in, term_in, best = defaultdict(set), defaultdict(set), defaultdict(float)
+    for n, text in enumerate(texts):
+        for _, start, end in brute_force(text):
+            entity_in[text[start:end]].add(n)
+        for term in re.findall(r"\w+", text.lower()):
+            term_in[term].add(n)
+    for with_entity, (term, with_term) in product(entity_in.values(), term_in.items()):
+        both = with_entity & with_term
+        if len({texts[n] for n in both}) >= 3:
+            disclosure = 1 + math.log(len(both) / len(with_term)) / math.log(len(texts) / len(with_entity))
+            best.update({(n, term): max(best[n, term], disclosure) for n in both})
+
+    def spans(n: int, text: str) -> tuple:
+        entities = brute_force(text)
+        terms = [
+            ("removed" if best[n, term[0].lower()] >= 0.99 else "generalised", *term.span())
+            for term in re.finditer(r"\w+", text)
+            if best[n, term[0].lower()] >= 0.9 and not any(start <= term.start() < end for _, start, end in entities)
+        ]
+        return (*terms, *entities)
+
+    found = counted(sanitise(documents(spark, *enumerate(texts))), "doc_id", "spans")
+    assert found == Counter((n, spans(n, text)) for n, text in enumerate(texts))
+    assert {span[0] for _, hidden in found for span in hidden} == {"email", "generalised", "removed"}
+
+
 def test_overlapping_spans_and_wide_characters_are_replaced_cleanly(spark):
     docs = documents(spark, (1, f"\U0001f600 {VISA}@a.b\ufeff\U0001f600 +378282246310005."), (None, "1.2.3.4"))
     found = rows(sanitise(docs), "doc_id", "text")
@@ -71,11 +118,20 @@ def test_overlapping_spans_and_wide_characters_are_replaced_cleanly(spark):
 def test_very_long_runs_and_very_many_entities_are_no_trouble(spark):
     runs = f"{'1 ' * 200_000}{'a' * 300_000} @ {'7' * 300_000}.1 x@{'y.' * 100_000}z"
     docs = documents(spark, (1, runs), (2, "é 10.0.0.1, " * 5000))
-    assert rows(sanitise(docs, context=20).selectExpr("doc_id", "size(spans)", "right(text, 9)")) == [
+    assert rows(sanitise(docs).selectExpr("doc_id", "size(spans)", "right(text, 9)")) == [
         (1, 1, "1 [email]"),
         (2, 5000, " é [ip], "),
     ]
 
 
+def test_a_long_directory_in_several_editions_loses_all_its_names(spark):
+    directory = " ".join(f"Name{n} a{n}@b.example" for n in range(3000))
+    docs = documents(spark, *((n, directory + "." * n) for n in range(3)), (3, "Other"))
+    assert rows(sanitise(docs), "doc_id", "text") == [
+        *((n, " ".join([" [email]"] * 3000) + "." * n) for n in range(3)),
+        (3, "Other"),
+    ]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert sanitise(documents(spark)).isEmpty()
