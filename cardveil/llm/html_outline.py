@@ -56,7 +56,7 @@ def outline(html: str) -> dict[str, list]:
 
     A block is its text, or None where the markup says that it is no part of the article. A subtree is its hash
     and its first and last block. The hash covers tags, order and text, but no attributes, which often vary between
-    the pages of one template. It is odd for prose: what is within an article, or is only paragraphs and headings.
+    the pages of one template. It is odd for prose: what is only paragraphs and headings, wherever it stands.
     """
     page = _Outliner()
     for kind, value, attributes in scan(html):
@@ -160,7 +160,10 @@ class _Outliner:
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             holder, place = self._top.holder, len(self._blocks)
-            digest = _subtree_hash(f"{holder.tag}>{text}", holder.zone > 0 or holder.tag in _PROSE)
+            is_prose = holder.tag in _PROSE
+            # An article's list item does not recur just because the menu has one with the same words.
+            within = " within" if holder.zone and not is_prose else ""
+            digest = _subtree_hash(f"{holder.tag}{within}>{text}", is_prose)
             holder.child_hashes.append(digest)
             self.subtrees.append((digest, place, place))
             self._blocks.append((text, holder, 2 * self._linked_length > len(text)))

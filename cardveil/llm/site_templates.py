@@ -29,8 +29,9 @@ def extract_main_text(
     """The article of each page of ``page_id``, ``url`` and ``html``, as its blocks joined by line feeds.
 
     A subtree belongs to a template if it is on at least ``min_pages`` and ``min_share`` of its host's pages.
-    Articles do share sentences, so prose must be on ``min_prose_share`` of them. Pages with the same article count
-    once, so an article that is served under many addresses is no template.
+    That holds within an article too. But articles do share sentences, so a subtree of nothing but paragraphs and
+    headings must be on ``min_prose_share`` of them. Pages with the same article count once, so an article that is
+    served under many addresses is no template.
 
     Returns one row per row: ``page_id``, ``url``, ``text``, its code points as ``n_chars``, and the number of
     ``template_blocks`` deleted. Character references are decoded, and white space within a block is one space.

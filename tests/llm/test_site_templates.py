@@ -75,6 +75,22 @@ def test_what_recurs_on_a_host_goes_although_no_markup_gives_it_away(spark, eith
     ]
 
 
+def test_within_an_article_only_paragraphs_and_headings_may_recur_on_half_the_pages(spark, either_size):
+    def page(number: int) -> tuple:
+        zone = ["main", "article", "div role=main"][number // 20]
+        shared = "<h2>Background</h2><p>Shared.</p><div>Buy now</div><ul><li>Hats<li>Coats</ul>" * (number % 2)
+        return number, f"https://{number // 20}.example/{number}", f"<{zone}><div>{prose(number)}</div>{shared}"
+
+    assert rows(extract_main_text(pages(spark, *map(page, range(60)))), "page_id", "text", "template_blocks") == [
+        (n, prose(n) + "\nBackground\nShared." * (n % 2), 3 * (n % 2)) for n in range(60)
+    ]
+
+
+def test_an_item_of_the_article_is_not_counted_with_its_like_in_the_menu():
+    in_menu, in_article = outline("<nav><li>Hats</li></nav><article><li>Hats</li></article>")["subtrees"]
+    assert in_menu[0] != in_article[0]
+
+
 def test_odd_rows(spark):
     hostless = [(n, [None, "no address"][n % 2], f"<div>Same</div>{n}") for n in range(10, 20)]
     odd = [(None, "//a", "\U0001f600"), (1, None, None), (2, "//a", ""), *[(3, "//a", f"<p>{LONG_TEXT}")] * 2]
