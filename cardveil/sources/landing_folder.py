@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from cardveil.functions import delimited, names
 from cardveil.functions.columns import total
-from cardveil.settings import fits_broadcast
+from cardveil.settings import cores, fits_broadcast
 from cardveil.sources import storage, transfer
 from cardveil.sources.landing import CHUNK_LINES, NOT_UTF8, UNREADABLE, named_in
 from cardveil.sources.scratch import Staged, stage
@@ -48,10 +48,11 @@ _DIRECT_PART_BYTES = 16 << 20
 class FolderLanding:
     """One UTF-8 file, all files directly in a folder, or those of the given names that are in it.
 
+    The names may be a table of different ``file_name``s, which is never collected.
     The methods are those of :class:`cardveil.sources.landing.Landing`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_names: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, path: str, file_names: Sequence[str] | DataFrame | None = None):
         folder = storage.qualify(spark, storage.existing(spark, path))
         if storage.is_file(spark, folder):
             folder, *file_names = folder.rsplit("/", 1)
@@ -151,7 +152,7 @@ class _Content(NamedTuple):
 class _Snapshot:
     """Files as first listed and first read, so that a run sees each of them in one state."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_names: Sequence[str] | None):
+    def __init__(self, spark: SparkSession, folder: str, file_names: Sequence[str] | DataFrame | None):
         self._spark = spark
         self.folder = folder
         self.file_names = file_names
@@ -169,7 +170,8 @@ class _Snapshot:
     def content(self) -> _Content:
         """What Spark reads, and then what it left unread."""
         listing, schema = self.listing, to_arrow_schema(StructType.fromDDL(_PIECES))
-        pieces = _stage_pieces(self._scan(schema))
+        read = self._read_splits if isinstance(self.file_names, DataFrame) else self._scan
+        pieces = _stage_pieces(read(schema))
         manifest = _stage_manifest(listing, pieces)
         if unread_count := manifest.metrics["unread"]:
             unread = manifest.df.where(F.col("fault") == UNREADABLE).select("file_name")
@@ -193,6 +195,25 @@ class _Snapshot:
             return pieces.withColumn("file_name", _decoded(F.col("file_name")))
         return no_rows(self._spark, _PIECES)
 
+    def _read_splits(self, schema: pa.Schema) -> DataFrame:
+        """Like ``_scan`` without a list of paths: the listing is cut into splits, which the tasks open themselves."""
+        folder, files, step = self.folder, transfer.files_for(self._spark, self.folder), _DIRECT_PART_BYTES
+        size, start = F.col("size_bytes"), F.col("start")
+        filled = self.listing.where(names.is_data_file(F.col("file_name")) & (size > 0))
+        cut = filled.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))))
+        splits = stage(cut, "splits", bytes=total(F.least(size - start, F.lit(step))))
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for split in (split for batch in batches for split in batch.to_pylist()):
+                # The manifest shows what is missing, and that file is read again.
+                with suppress(OSError):
+                    yield from _gather_lines(_lines_of_split(files, folder, **split), schema)
+
+        # The last split has no end, so that a file that has grown is noticed.
+        bounds = splits.df.select("file_name", start, F.when(start + step < size, start + step).alias("end"))
+        tasks = max(min(cores(self._spark), splits.rows), splits.metrics["bytes"] // step, 1)
+        return bounds.repartition(tasks, "file_name", "start").mapInArrow(read, _PIECES)
+
     def _read_directly(self, unread: DataFrame, schema: pa.Schema) -> DataFrame:
         """Each file ends with a piece without text, which has the ``error`` if there was one."""
         folder, files = self.folder, transfer.files_for(self._spark, self.folder)
@@ -249,6 +270,21 @@ def _lines_of(files: transfer.Files, folder: str, name: str) -> Iterator[pa.Reco
             yield pa.record_batch({"file_name": [name] * len(bare), "part": [part] * len(bare), "line": bare})
 
 
+def _lines_of_split(
+    files: transfer.Files, folder: str, file_name: str, start: int, end: int | None
+) -> Iterator[pa.RecordBatch]:
+    """The whole lines that begin from byte ``start`` and before ``end``, as one part."""
+    store, path = files.locate(f"{folder}/{file_name}")
+    with BufferedReader(store.open_input_file(path)) as stream:
+        if start:
+            stream.seek(start - 1)
+            stream.readline()
+        if text := stream.read(-1 if end is None else max(end - stream.tell(), 0)):
+            text += b"" if text.endswith(b"\n") else stream.readline()
+            lines = text.removeprefix(b"" if start else codecs.BOM_UTF8).removesuffix(b"\n").split(b"\n")
+            yield pa.record_batch({"file_name": [file_name] * len(lines), "part": [start] * len(lines), "line": lines})
+
+
 def _is_utf8(text: bytes) -> bool:
     with suppress(UnicodeDecodeError):
         return text.isascii() or bool(text.decode())

@@ -177,22 +177,30 @@ def for_each_file(
     return df.mapInArrow(run, schema)
 
 
-def list_folder(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str, names: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """``file_name``, ``modified_at``, ``size_bytes`` and ``is_file`` of a folder's entries, or of the named ones.
 
-    Unlike Spark's own listing, this has hidden names and empty files too. It is made in a task.
+    Unlike Spark's own listing, this has hidden names and empty files too. It is made in a task, or in the tasks
+    that read ``names`` if that is a table of ``file_name``.
     """
     files = files_for(spark, folder)
     schema = StructType.fromDDL("file_name string, millis bigint, size_bytes bigint, is_file boolean")
     arrow_schema = to_arrow_schema(schema)
 
-    def run(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(files.entries(folder, names), _ENTRIES_PER_BATCH):
+    def describe(wanted: Sequence[str] | None) -> Iterator[pa.RecordBatch]:
+        for some in batched(files.entries(folder, wanted), _ENTRIES_PER_BATCH):
             listed = [(entry.base_name, (entry.mtime_ns or 0) // 10**6, entry.size, entry.is_file) for entry in some]
             yield pa.record_batch(list(zip(*listed, strict=True)), arrow_schema)
 
+    def describe_named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from describe(batch["file_name"].to_pylist())
+
+    if isinstance(names, DataFrame):
+        entries = names.select("file_name").mapInArrow(describe_named, schema)
+    else:
+        entries = spark.range(1, numPartitions=1).mapInArrow(lambda _: describe(names), schema)
     modified_at = utc_time(F.timestamp_millis("millis")).alias("modified_at")
-    entries = spark.range(1, numPartitions=1).mapInArrow(run, schema)
     return entries.select("file_name", modified_at, "size_bytes", "is_file")
 
 

@@ -11,6 +11,7 @@ from cardveil.functions import names
 from cardveil.jobs.intake import Intake, succeeded
 from cardveil.jobs.publish import PUBLISHED
 from cardveil.operators.lookup import lookup_join
+from cardveil.operators.ordered import running_sum, scan
 from cardveil.operators.queue import reconcile_ledger
 from cardveil.operators.routing import data_files
 from cardveil.sources import scratch, storage
@@ -149,12 +150,14 @@ class FolderIntakeStream(IntakeStream):
         stored = lookup_join(self._outcomes.read(), files.select("file_name"), "file_name", count, "left_semi")
         # A file that could not be read has not been judged, and one that should have left was delivered again.
         waits = (F.col("outcome") == UNREADABLE) | (succeeded() & F.lit(self._intake.archive is not None))
-        turn = F.concat(F.date_format("modified_at", "yyyyMMddHHmmssSSS"), "file_name").alias("turn")
         unjudged = files.join(_latest_outcomes(stored).where(~waits), _VERSION, "left_anti")
-        waiting, last_turn = stage(unjudged.select("file_name", turn), "waiting"), ""
-        for _ in range(0, waiting.rows, self._files_per_batch):
-            taken = waiting.df.where(F.col("turn") > last_turn).orderBy("turn").take(self._files_per_batch)
+        waiting = stage(unjudged.select("file_name", "modified_at"), "waiting")
+        if not waiting.rows:
+            return
+        turns = scan(waiting.df, [], ["modified_at", "file_name"], turn=running_sum(F.lit(1)))
+        batch = F.floor((F.col("turn") - 1) / self._files_per_batch).alias("batch")
+        batches = stage(turns.select("file_name", batch), "batches").df
+        for number in range(math.ceil(waiting.rows / self._files_per_batch)):
             with scratch.scope():
-                landing = FolderLanding(self.spark, self._landing_folder, [file.file_name for file in taken])
+                landing = FolderLanding(self.spark, self._landing_folder, batches.where(F.col("batch") == number))
                 self._take_in(landing, self._outcomes.next_number())
-            last_turn = taken[-1].turn

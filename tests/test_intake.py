@@ -177,6 +177,15 @@ def test_the_watcher_carries_on_after_a_failure_in_the_middle_of_a_batch(spark,
     assert files_below(tmp_path / "out") == before and list(files_below(tmp_path / "in")) == [FIRST]
 
 
+def test_waiting_files_are_batched_oldest_first_and_read_without_a_list(spark, intake, log, tmp_path, monkeypatch):
+    folder = land(tmp_path / "in", {THIRD: GOOD, FIRST: GOOD, SECOND: GOOD})
+    stream, taken = FolderIntakeStream(spark, str(tmp_path / "stream"), intake, log, folder, files_per_batch=2), []
+    monkeypatch.setattr(stream, "_take_in", lambda landing, _: taken.append(rows(landing.headers(), "file_name")))
+    monkeypatch.setattr(type(spark.read), "text", lambda *_, **__: pytest.fail("read from a list of paths"))
+    stream.rescan()
+    assert taken == [[(FIRST,), (THIRD,)], [(SECOND,)]]
+
+
 def watch_once(spark, intake, log, tmp_path, files_per_batch: int) -> list[tuple]:
     stream = FolderIntakeStream(spark, str(tmp_path / "stream"), intake, log, str(tmp_path / "in"), files_per_batch)
     stream.watch().awaitTermination()

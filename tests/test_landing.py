@@ -69,6 +69,20 @@ def test_names_that_spark_hides_or_cannot_open_are_read_all_the_same(spark, tmp_
     assert records_of(landing, policies_from_json(spark, {})) == expected
 
 
+def test_files_named_in_a_table_are_read_whole_in_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_folder, "_DIRECT_PART_BYTES", 3)
+    files = {"_a:b.csv": b"\xef\xbb\xbfid\r\n\n1\n22\n333", "a.csv": "id\n1\n22\n333\n"}
+    files |= {"empty.csv": "", "grows.csv": "id"}
+    named = table(spark, "file_name string", *zip([*files, "withdrawn.csv"]))
+    landing = FolderLanding(spark, land(tmp_path, files | {"other.csv": "id\n1"}), named)
+    landing.files()
+    land(tmp_path, {"grows.csv": "id\n22222\n"})
+    assert rows(landing.manifest(), "file_name", "line_feeds") == list(zip(files, [4, 4, 0, None]))
+    assert rows(landing.chunks().where("file_name = 'a.csv'"), "part") == [(0,), (3,), (6,)]
+    expected = [(name, n, ["id"], [str(n) * n]) for name in ("_a:b.csv", "a.csv") for n in (1, 2, 3)]
+    assert records_of(landing, policies_from_json(spark, {})) == expected
+
+
 def test_archiving_leaves_a_file_that_was_delivered_again(spark, tmp_path):
     landing = FolderLanding(spark, land(tmp_path / "in", {"a b.csv": "1", "again.csv": "2", "other.csv": "3"}))
     landing.files()
