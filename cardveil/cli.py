@@ -40,7 +40,7 @@ from cardveil.sources.policies import read_policies
 from cardveil.sources.queue_log import DROPPED, QueueLog
 from cardveil.sources.reports import Reports
 from cardveil.sources.token_store import DEFAULT_FILES, TokenStore, read_pairs
-from cardveil.streaming.intake import FILES_PER_BATCH, POLL_SECONDS, RESCAN_SECONDS, VANISHED, FolderIntakeStream
+from cardveil.streaming.intake import POLL_SECONDS, RESCAN_SECONDS, VANISHED, FolderIntakeStream
 
 OK, NEEDS_ATTENTION, STOPPED = 0, 1, 2
 
@@ -240,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = add(Commands.watch, _add_intake_options)
     watch.add_argument("--once", action="store_true", help="stop when the files that are there now are done")
     watch.add_argument("--poll-seconds", type=int, default=POLL_SECONDS, help="how often to look for new files")
-    watch.add_argument("--batch-files", type=int, default=FILES_PER_BATCH, help="files to take at a time")
+    watch.add_argument("--batch-files", type=int, help="files to take at a time; by default all that are waiting")
     watch.add_argument("--rescan-seconds", type=int, default=RESCAN_SECONDS, help="how often to rescan the folder")
 
     uploads = add(Commands.finish_uploads, _add_state_options)

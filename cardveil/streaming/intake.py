@@ -1,6 +1,7 @@
 """The intake as a long-running stream of arriving files."""
 
 import math
+from collections.abc import Iterator
 from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from cardveil.sources.queue_log import DROPPED, PENDING, QueueLog
 from cardveil.sources.scratch import Staged, stage
 from cardveil.sources.transfer import list_folder
 from cardveil.sources.versioned import MergedTable
-from cardveil.streaming.base import ANY_FILE_AGE, FILES_PER_BATCH, StreamJob
+from cardveil.streaming.base import ANY_FILE_AGE, StreamJob
 
 POLL_SECONDS, RESCAN_SECONDS = 10, 1000
 VANISHED = "vanished"
@@ -79,6 +80,9 @@ class FolderIntakeStream(IntakeStream):
     An announcement is only a hint. The work is always what the folder holds: every data file whose name, time and
     size have no stored outcome. So nothing is lost if the watcher misses a file, announces one that has gone, or
     is restarted with another batch size. Senders must write under a partial name first.
+
+    Every run of the intake scans the token map and the destination's inventory, however few its files are. All
+    waiting files therefore share one run, unless ``files_per_batch`` asks for outcomes to be stored in smaller steps.
     """
 
     def __init__(
@@ -88,7 +92,7 @@ class FolderIntakeStream(IntakeStream):
         intake: Intake,
         log: QueueLog,
         landing_folder: str,
-        files_per_batch: int = FILES_PER_BATCH,
+        files_per_batch: int | None = None,
     ):
         super().__init__(spark, folder, intake, log)
         self._landing_folder = storage.qualify(spark, storage.existing(spark, landing_folder))
@@ -146,7 +150,7 @@ class FolderIntakeStream(IntakeStream):
         return stage(files, "listing", digest=F.bit_xor(F.xxhash64(*_VERSION)))
 
     def _work_off(self, files: DataFrame, count: int) -> None:
-        """Take all of at most ``count`` files that still wait, oldest first and a batch's worth at a time."""
+        """Take all of at most ``count`` files that still wait, oldest first."""
         stored = lookup_join(self._outcomes.read(), files.select("file_name"), "file_name", count, "left_semi")
         # A file that could not be read has not been judged, and one that should have left was delivered again.
         waits = (F.col("outcome") == UNREADABLE) | (succeeded() & F.lit(self._intake.archive is not None))
@@ -154,10 +158,17 @@ class FolderIntakeStream(IntakeStream):
         waiting = stage(unjudged.select("file_name", "modified_at"), "waiting")
         if not waiting.rows:
             return
+        for batch in self._batches(waiting):
+            with scratch.scope():
+                self._take_in(FolderLanding(self.spark, self._landing_folder, batch), self._outcomes.next_number())
+
+    def _batches(self, waiting: Staged) -> Iterator[DataFrame]:
+        """The files of each run, the oldest in the first. Within a run, the intake gives the files their turns."""
+        if self._files_per_batch is None or waiting.rows <= self._files_per_batch:
+            yield waiting.df
+            return
         turns = scan(waiting.df, [], ["modified_at", "file_name"], turn=running_sum(F.lit(1)))
         batch = F.floor((F.col("turn") - 1) / self._files_per_batch).alias("batch")
         batches = stage(turns.select("file_name", batch), "batches").df
         for number in range(math.ceil(waiting.rows / self._files_per_batch)):
-            with scratch.scope():
-                landing = FolderLanding(self.spark, self._landing_folder, batches.where(F.col("batch") == number))
-                self._take_in(landing, self._outcomes.next_number())
+            yield batches.where(F.col("batch") == number)

@@ -186,6 +186,16 @@ def test_waiting_files_are_batched_oldest_first_and_read_without_a_list(spark, i
     assert taken == [[(FIRST,), (THIRD,)], [(SECOND,)]]
 
 
+def test_a_large_backlog_is_taken_in_one_run(spark, intake, log, tmp_path, monkeypatch):
+    backlog = {f"pay_{number}_20250101.csv": GOOD for number in range(2500)}
+    stream = FolderIntakeStream(spark, str(tmp_path / "stream"), intake, log, land(tmp_path / "in", backlog))
+    taken = []
+    monkeypatch.setattr(stream, "_take_in", lambda landing, _: taken.append(rows(landing.files(), "file_name")))
+    stream.rescan()
+    assert len(taken) == 1
+    assert sorted(name for (name,) in taken[0]) == sorted(backlog)
+
+
 def watch_once(spark, intake, log, tmp_path, files_per_batch: int) -> list[tuple]:
     stream = FolderIntakeStream(spark, str(tmp_path / "stream"), intake, log, str(tmp_path / "in"), files_per_batch)
     stream.watch().awaitTermination()
