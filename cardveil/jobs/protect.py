@@ -112,8 +112,8 @@ def stage_extracts(extracts: Sequence[Extract], verdicts: Verdicts, tokenizer: T
     resolution = tokenizer.resolve(union_all(tokenization.keys() for tokenization in tokenizations))
 
     def stage_table(place: int) -> DataFrame:
-        protected = tokenizations[place].apply(resolution)
-        staged = parts.stage_table_parts(protected, f"{staging}/{place}", verdicts.accepted_sizes)
+        protected, shuffled = tokenizations[place].apply(resolution), tokenizations[place].shuffles_rows(resolution)
+        staged = parts.stage_table_parts(protected, f"{staging}/{place}", verdicts.accepted_sizes, shuffled)
         return staged.withColumn("table_name", F.lit(extracts[place].name))
 
     staged = map_together(verdicts.df.sparkSession, stage_table, range(len(extracts)))

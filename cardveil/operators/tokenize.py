@@ -60,10 +60,8 @@ class TableTokenization:
 
     def apply(self, lookup: TokenLookup, count_column: str | None = None) -> DataFrame:
         """The table with tokens in place of numbers, and optionally a count of each row's replacements."""
-        df, spark = self._df, self._df.sparkSession
-        cheap_joins = len(self._keys) < 2 or fits_broadcast(spark, lookup.rows)
-        if not self._texts and not count_column and cheap_joins:
-            attached = lookup.attach(df, dict(zip(self._key_columns, self._keys)))
+        if not count_column and self._joins_by_column(lookup):
+            attached = lookup.attach(self._df, dict(zip(self._key_columns, self._keys)))
             return attached.select(self._in_order([named(name) for name in self._key_columns]))
         rewritten = self._through_bundles(self._with_numbers, lookup, count_column)
         if self._keys:
@@ -71,6 +69,15 @@ class TableTokenization:
         unchanged = self._in_order(self._texts) + ([F.lit(0).alias(count_column)] if count_column else [])
         return rewritten.union(self._rows(mentioning=False).select(unchanged))
 
+    def shuffles_rows(self, lookup: TokenLookup) -> bool:
+        """Whether every row is shuffled to meet its tokens, because they are too many to broadcast."""
+        joined_rows = lookup.rows if self._joins_by_column(lookup) else self._bundles.entries
+        return bool(self._keys) and not fits_broadcast(self._df.sparkSession, joined_rows)
+
+    def _joins_by_column(self, lookup: TokenLookup) -> bool:
+        """Without texts, a join per key column will do, as long as the rows are shuffled once at most."""
+        return not self._texts and (len(self._keys) < 2 or fits_broadcast(self._df.sparkSession, lookup.rows))
+
     def _through_bundles(self, df: DataFrame, lookup: TokenLookup, count_column: str | None) -> DataFrame:
         columns = self._in_order([F.get(PROTECTED, place) for place in range(len(self._tokenized))])
         if count_column:

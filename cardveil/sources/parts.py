@@ -27,6 +27,10 @@ _TAG = "delivery__"
 # With this few deliveries, every task can write a part of each without the parts becoming small.
 _FEW_DELIVERIES = 4
 
+# Up to this many deliveries, a task can be given enough rows for a part of each: the wanted number, or the least.
+_MOST_PARTS_PER_TASK = 128
+_WANTED_PART_ROWS, _LEAST_PART_ROWS = 10_000, 1_000
+
 
 class Sizes(NamedTuple):
     """Upper bounds of what is to be written: the deliveries, their rows, and the rows of the largest."""
@@ -36,19 +40,27 @@ class Sizes(NamedTuple):
     largest: int
 
 
-def _gathered(tagged: DataFrame, sizes: Sizes) -> DataFrame:
+def _gathered(tagged: DataFrame, sizes: Sizes, shuffled: bool) -> DataFrame:
     """The rows arranged so that parts are neither tiny nor too large for a task."""
     spark = tagged.sparkSession
+    if shuffled and _FEW_DELIVERIES < sizes.deliveries <= _MOST_PARTS_PER_TASK:
+        average = sizes.rows // sizes.deliveries
+        tasks = max(cores(spark), math.ceil(average / _WANTED_PART_ROWS))
+        if average >= tasks * _LEAST_PART_ROWS:
+            return tagged.coalesce(tasks)
     if sizes.largest <= slice_rows(spark):
         return tagged.repartition(max(cores(spark), math.ceil(sizes.rows / slice_rows(spark))), _TAG)
     # Rebalancing gathers small deliveries into one part each and splits large ones.
     return tagged if sizes.deliveries <= _FEW_DELIVERIES else tagged.hint("rebalance", _TAG)
 
 
-def stage_table_parts(df: DataFrame, folder: str, sizes: Sizes) -> DataFrame:
-    """Stage a table's rows apart by ``file_name``, and list the parts as read back."""
+def stage_table_parts(df: DataFrame, folder: str, sizes: Sizes, shuffled: bool = False) -> DataFrame:
+    """Stage a table's rows apart by ``file_name``, and list the parts as read back.
+
+    Rows that have just been ``shuffled`` are written from where they are, unless that would make the parts tiny.
+    """
     spark, tag = df.sparkSession, F.xxhash64("file_name")
-    _gathered(df.withColumn(_TAG, tag), sizes).write.partitionBy(_TAG).parquet(folder)
+    _gathered(df.withColumn(_TAG, tag), sizes, shuffled).write.partitionBy(_TAG).parquet(folder)
     return (
         read_folders(spark, folder, "file_name string")
         .groupBy("file_name", F.col("_metadata.file_name").alias("part"))

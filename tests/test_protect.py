@@ -1,5 +1,7 @@
 """The guards and the protected folders. All numbers are public test numbers."""
 
+import re
+
 import pytest
 
 from cardveil.errors import ConfigurationError, GuardError
@@ -7,11 +9,24 @@ from cardveil.jobs.audit import audit_written
 from cardveil.jobs.protect import protect_extract, protect_files, protect_table
 from cardveil.operators.tokenize import TableTokenization
 from cardveil.operators.tokenizer import Tokenizer
+from cardveil.settings import BROADCAST_ROWS, cores
 from cardveil.sources import parts, transfer
 from cardveil.sources.extracts import Extract, write_protected
 from cardveil.sources.landing_folder import FolderLanding
 from cardveil.sources.policies import Policy, policies_from_json
-from tests.support import AMEX, MASTERCARD, VISA, files_below, land, records_in, rows, table, token_of
+from tests.support import (
+    AMEX,
+    MASTERCARD,
+    VISA,
+    files_below,
+    land,
+    plan_of,
+    records_in,
+    rows,
+    session_settings,
+    table,
+    token_of,
+)
 
 POLICY = Policy("pay", key_columns=("card",), text_columns=("memo",), skip_columns=("device",))
 SCHEMA = "id bigint, file_name string, card string, memo string, device string, shop string"
@@ -44,6 +59,31 @@ def test_each_accepted_delivery_gets_a_folder_and_each_other_a_report(spark, tok
     ]
 
 
+@pytest.mark.parametrize(("rows_per_core", "shuffles"), [(1200, 1), (2, 2)])
+def test_rows_shuffled_for_their_tokens_are_shuffled_again_only_to_avoid_tiny_parts(
+    spark, tokenizer, reports, tmp_path, monkeypatch, rows_per_core, shuffles
+):
+    count = 6 * rows_per_core * cores(spark)
+    deliveries = spark.range(count).selectExpr(
+        "id", "concat(id % 6, '.csv') file_name", "string(id % 500) card", f"'or {AMEX}' memo", "hex(id) shop"
+    )
+    plans, gather = [], parts._gathered
+
+    def gather_and_note(*arguments):
+        plans.append(plan_of(gathered := gather(*arguments), "formatted"))
+        return gathered
+
+    monkeypatch.setattr(parts, "_gathered", gather_and_note)
+    with session_settings(spark, {BROADCAST_ROWS: "100"}):
+        protected = protect_extract(Extract(deliveries, POLICY, "id"), tokenizer, str(tmp_path / "out"), reports)
+
+    assert [len(re.findall(r"\) Exchange\nInput .*shop", plan)) for plan in plans] == [shuffles]
+    assert rows(protected.rows) == [
+        (n, f"{n % 6}.csv", token_of(str(n % 500)), f"or {token_of(AMEX)}", f"{n:X}") for n in range(count)
+    ]
+    assert sorted(record["id"] for record in records_in(tmp_path / "out" / "0")) == list(range(0, count, 6))
+
+
 def test_a_delivery_that_lost_a_row_is_not_written(spark, tokenizer, reports, tmp_path, monkeypatch):
     sound = TableTokenization.apply
     monkeypatch.setattr(TableTokenization, "apply", lambda *arguments: sound(*arguments).where("id != 2"))
