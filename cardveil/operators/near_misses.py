@@ -1,5 +1,6 @@
 """Known cards that stay readable in protected text because the card pattern or the Luhn check passes them by."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from cardveil.functions import cards
 from cardveil.functions.columns import cells_of, once, union_all
 from cardveil.operators.lookup import lookup_join
 from cardveil.operators.tokenizer import TokenLookup
-from cardveil.settings import cores
+from cardveil.settings import cores, slice_rows
 from cardveil.sources.scratch import stage
 
 _ASCII_DIGITS = "0123456789"
@@ -84,9 +85,12 @@ def mistyped_cards(df: DataFrame, row_key: str, columns: Sequence[str], stored:
             _with_repairs(keys.where(~passes), "card_key").withColumnRenamed("position", "only_at"),
         ]
     )
+    # Spark takes the repairs to be as few as their numbers, and would broadcast them or give them too few tasks.
+    tasks = max(cores(df.sparkSession), math.ceil((failing.rows + stored.rows) / slice_rows(df.sparkSession)))
     nearest = (
         _with_repairs(failing.df.select("typed").distinct(), "typed")
-        .join(index, "repaired")
+        .repartition(tasks, "repaired")
+        .join(index.repartition(tasks, "repaired").hint("merge"), "repaired")
         .where((F.coalesce("only_at", "position") == F.col("position")) & (F.col("card_key") != F.col("typed")))
         .groupBy("typed")
         .agg(F.count(F.lit(1)).alias("neighbours"), F.min(F.struct("card_key", "token", "position")).alias("least"))

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from cardveil.operators.near_misses import mistyped_cards
+from cardveil.operators.tokenizer import read_token_map
 from cardveil.plans import analytics, audits, landing, operations, text
+from cardveil.settings import SLICE_ROWS, cores
 from cardveil.sources import scratch
-from tests.support import plan_of, session_settings
+from tests.support import plan_of, rows, session_settings, table, with_check_digit
 
 
 @pytest.mark.parametrize(
@@ -73,3 +76,18 @@ def test_authorizations_are_added_up_before_anything_is_staged(spark, awkward_di
     query(spark, awkward_dir)
     from_auths = [df for df in plans if any("card_auths" in path for path in df.inputFiles())]
     assert from_auths and all("Aggregate" in plan_of(df).partition("Join")[0] for df in from_auths)
+
+
+@pytest.mark.parametrize("slices_per_core", [2, 4])
+def test_repairs_of_mistyped_cards_are_never_broadcast_and_more_of_them_get_more_tasks(spark, slices_per_core):
+    # Card numbers made up for the test, each mistyped in its first digit.
+    tasks = slices_per_core * cores(spark)
+    keys = [with_check_digit(f"999{n:06}{n:06}") for n in range(5 * tasks)]
+    pairs = table(spark, "card_key string, token string", *[(key, f"t{n}") for n, key in enumerate(keys)])
+    notes = table(spark, "id bigint, note string", *[(n, f"card 8{key[1:]}") for n, key in enumerate(keys)])
+    with session_settings(spark, {SLICE_ROWS: "10"}):
+        found = mistyped_cards(notes, "id", ["note"], read_token_map(pairs))
+        assert rows(found) == [(n, "note", 1, 1, f"t{n}", 1) for n in range(len(keys))]
+    plan = plan_of(found)
+    assert set(re.findall(r"(\w+Join) \[repaired", plan)) == {"SortMergeJoin"}
+    assert set(re.findall(r"hashpartitioning\(repaired#\d+, (\d+)\)", plan)) == {str(tasks)}
