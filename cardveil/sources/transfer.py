@@ -5,6 +5,7 @@ doing that work in a loop outside the tasks would not scale with the number of f
 may be repeated by a retried task.
 """
 
+import gc
 import hashlib
 import math
 import posixpath
@@ -42,6 +43,9 @@ _HIDDEN_FOLDER = re.compile(r"/[._][^/]*/")
 _NUMBERED_PART = re.compile(r"part-([0-9]+)\.parquet")
 _URI = re.compile(r"([a-z0-9]+):(?://([^/]*))?/(.*)", re.DOTALL)
 
+# The garbage collector walks this many objects in a few milliseconds. A worker's imports alone make far more.
+_FEW_OBJECTS = 10_000
+
 # Hadoop's names for S3, and its S3 settings by the names that Arrow has for them.
 _S3_SCHEMES = ("s3", "s3a", "s3n")
 _S3_SETTINGS = {
@@ -173,10 +177,23 @@ def for_each_file(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([row | action(files, row) for row in batch.to_pylist()], arrow_schema)
+            # Not earlier, since Arrow imports pandas only when it builds its first batch.
+            _freeze_imports()
 
     return df.mapInArrow(run, schema)
 
 
+def _freeze_imports() -> None:
+    """Keep the garbage collector off what a Python worker has imported, which lives as long as the worker does.
+
+    Spark runs a full collection after every task, and walking pandas, Arrow and PySpark costs as much as writing
+    several hundred small files. A worker is frozen only once, so what its tasks make afterwards is still collected.
+    """
+    if len(gc.get_objects()) > _FEW_OBJECTS and gc.get_freeze_count() < _FEW_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def list_folder(spark: SparkSession, folder: str, names: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """``file_name``, ``modified_at``, ``size_bytes`` and ``is_file`` of a folder's entries, or of the named ones.
 
