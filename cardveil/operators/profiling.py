already_tokenized_files: shuffle card keys as numbers, not text

Symptom: The query shuffled 54 MB to compare one card column with the token map.
Evidence: Three shuffles carry each key as 16 characters that compress badly: 22 MB to drop a delivery's repeats, 24 MB to meet the map, and 7.5 MB for the map itself.
Fix: A key is always 16 digits, so it travels as a bigint; map entries of any other form match no key and are dropped before the shuffle. The join keeps all of the session's partitions, so that the smaller rows are not packed into fewer, larger tasks. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 307 -> 281 s, shuffle 0.60 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 260 -> 168 MB; at 6 GB of input CPU 1063 -> 778 s, shuffle 3.61 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 520 -> 772 MB; with hot keys, at 1 GB of input CPU 279 -> 298 s, shuffle 0.60 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 260 -> 168 MB.

@@ -13,6 +13,7 @@ from cardveil.functions.columns import as_text, cells_of, listed, string_columns
 from cardveil.operators.guards import find_leaks
 from cardveil.operators.lookup import broadcast_if_few
 from cardveil.operators.tokenizer import Tokenizer, TokenLookup
+from cardveil.settings import fits_broadcast
 from cardveil.sources.extracts import Extract
 from cardveil.sources.parts import DELIVERY
 
@@ -89,19 +90,31 @@ def map_coverage(values: DataFrame, columns: DataFrame, stored: TokenLookup) ->
 
 def already_tokenized_files(values: DataFrame, pairs: DataFrame) -> DataFrame:
     """Flag the deliveries whose card values the map knows more often as tokens than as keys."""
-    ends = pairs.select(F.posexplode(F.array("card_key", "token")).alias("side", "card_key")).dropna()
-    known = ends.groupBy("card_key").agg((F.min("side") == 0).alias("as_key"), (F.max("side") == 1).alias("as_token"))
+    # Every key has exactly 16 digits, so it is shuffled as a number, which takes far fewer bytes than its text.
+    number = F.col("card_key").try_cast("bigint").alias("number")
+    ends = pairs.select(F.posexplode(F.array("card_key", "token")).alias("side", "card_key"))
+    known = (
+        # Any other text in the map equals no key, even if it reads as the same number.
+        ends.where(cards.is_valid_key(F.col("card_key")))
+        .groupBy(number)
+        .agg((F.min("side") == 0).alias("as_key"), (F.max("side") == 1).alias("as_token"))
+    )
+    spark, known_rows = values.sparkSession, 2 * pairs.count()
+    # From here on even the hottest key has only one row per delivery.
+    keys = values.select(number, *DELIVERY).distinct()
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions.isdigit() and not fits_broadcast(spark, known_rows):
+        # Left to merge the join's partitions by their bytes, Spark would give a task many of these small rows to sort.
+        keys = keys.repartition(int(partitions), "number")
     return (
-        values.select(*DELIVERY, "card_key")
-        .distinct()
-        # From here on even the hottest key has only one row per delivery.
-        .join(broadcast_if_few(known, 2 * pairs.count()), "card_key", "left")
+        keys.join(broadcast_if_few(known, known_rows), "number", "left")
         .groupBy(DELIVERY)
         .agg(
-            F.count("card_key").alias("distinct_keys"),
+            F.count("number").alias("distinct_keys"),
             F.count_if("as_key").alias("known_as_key"),
             F.count_if("as_token").alias("known_as_token"),
-            F.count_if(cards.luhn_valid(F.col("card_key"))).alias("luhn_valid_keys"),
+            # Leading zeros add nothing to the Luhn sum.
+            F.count_if(cards.luhn_valid(F.col("number").cast("string"))).alias("luhn_valid_keys"),
         )
         .withColumn("suspect", F.col("known_as_token") > F.col("known_as_key"))
     )
